@@ -1,10 +1,26 @@
 """The DuckDB statements that say what the queries return, over views of the landed raw tables.
 
-A file may start with a line such as `-- uses: ingest_events, ingest_components` and then read
-those files' results as tables.
+They share no code or constants with the Spark jobs, so that each side checks the other. A file
+may start with a line such as `-- uses: ingest_events, ingest_components` and then read those
+files' results as tables, and it may write `$name` for an entry of `NOTATION`.
 """
 
 from pathlib import Path
+from string import Template
+
+# How the sources write values, as DuckDB literals.
+NOTATION = {
+    "markers": """[
+        '', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>',
+        '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']""",
+    "padding": r"'^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$'",
+    "number_form": r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'",
+    "date_form": r"'\d{4}-\d\d?-\d\d?'",
+    "time_form": (
+        r"'(\d{4}-\d\d?-\d\d?|\d\d?-[A-Za-z]{3}-\d{4}) \d\d?:\d\d?:\d\d?"
+        r"|\d\d?/\d\d?/\d{4} \d\d?:\d\d?'"
+    ),
+}
 
 _USES = "-- uses: "
 
@@ -13,9 +29,10 @@ class Statements:
     """The statements in `sql/` and in any further folders, by the name of their file."""
 
     def __init__(self, *more_folders: Path):
-        folders = (Path(__file__).with_name("sql"), *more_folders)
         self._texts = {
-            path.stem: path.read_text("utf-8") for folder in folders for path in folder.glob("*.sql")
+            path.stem: Template(path.read_text("utf-8")).safe_substitute(NOTATION)
+            for folder in (Path(__file__).with_name("sql"), *more_folders)
+            for path in folder.glob("*.sql")
         }
 
     def __contains__(self, name: str) -> bool:
@@ -23,8 +40,10 @@ class Statements:
 
     def text(self, name: str) -> str:
         """A complete statement, with everything that it uses as common table expressions."""
-        parts = (f"{part} AS MATERIALIZED (\n{self._texts[part]})" for part in self._needed_for(name))
-        return f"WITH {',\n'.join(parts)}\nSELECT * FROM {name}"
+        parts = ",\n".join(
+            f"{part} AS MATERIALIZED (\n{self._texts[part]})" for part in self._needed_for(name)
+        )
+        return f"WITH {parts}\nSELECT * FROM {name}"
 
     def _needed_for(self, name: str) -> list[str]:
         first_line = self._texts[name].partition("\n")[0]
