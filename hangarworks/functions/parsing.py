@@ -2,9 +2,10 @@
 
 Spark's casts are fast and know the calendar, but accept far more than the sources may write
 (zones, fractions, `1d`, `Infinity`). So a pattern settles the form and a cast the value.
-"""
 
-import sys
+The range checks name the parsed value twice. Spark then computes it once, in a method of its own,
+which keeps the code generated for a whole record small enough for the JVM to compile.
+"""
 
 from hangarworks.functions.text import matches
 
@@ -22,41 +23,48 @@ _US_DATE = r"\d\d?/\d\d?/\d{4}"
 
 
 def time_format(text: str) -> str:
-    """The name of the time format whose form the text has, even if the date is impossible."""
-    cases = (f"WHEN {matches(text, form)} THEN '{name}'" for name, form in TIME_FORMATS.items())
-    return f"CASE {' '.join(cases)} END"
+    """The name of the format that a readable time is written in."""
+    return _by_separators(text, {name: f"'{name}'" for name in TIME_FORMATS})
 
 
 def parse_time(text: str) -> str:
     """A time in any of the three formats, as a timestamp without zone."""
-    iso_text = f"""CASE
-        WHEN {matches(text, TIME_FORMATS["iso"])} THEN {text}
-        WHEN {matches(text, TIME_FORMATS["us"])} THEN {_us_to_iso(text)}
-        WHEN {matches(text, TIME_FORMATS["month_name"])} THEN {_month_name_to_iso(text)}
-    END"""
-    return _unless_year_zero(text, f"try_cast({iso_text} AS timestamp_ntz)")
+    space = f"instr({text}, ' ')"
+    year, clock = f"substr({text}, {space} - 4, 4)", f"substr({text}, {space})"
+    month = f"find_in_set(lower(substr({text}, {space} - 8, 3)), '{MONTH_ABBREVIATIONS}')"
+    day = f"substring_index({text}, '-', 1)"
+    as_iso = {
+        "iso": text,
+        "us": f"concat({year}, '-', {_us_month_and_day(text)}, {clock})",
+        "month_name": f"concat({year}, '-', string({month}), '-', {day}, {clock})",
+    }
+    checked = {
+        name: f"IF({matches(text, form)}, {as_iso[name]}, NULL)"
+        for name, form in TIME_FORMATS.items()
+    }
+    return _cast_to_calendar(_by_separators(text, checked))
 
 
 def parse_date(text: str) -> str:
     """The date of a year-month-day text or of a time in any of the three formats."""
-    plain = _unless_year_zero(text, f"try_cast({text} AS date)")
-    return f"IF({matches(text, _ISO_DATE)}, {plain}, CAST({parse_time(text)} AS date))"
+    plain = _cast_to_calendar(f"IF({matches(text, _ISO_DATE)}, {text}, NULL)")
+    return f"CAST(coalesce({parse_time(text)}, {plain}) AS date)"
 
 
 def parse_us_date(text: str) -> str:
     """A month/day/year date."""
-    iso_text = f"IF({matches(text, _US_DATE)}, {_us_to_iso(text)}, NULL)"
-    return _unless_year_zero(text, f"try_cast({iso_text} AS date)")
+    as_iso = f"concat(substr({text}, -4), '-', {_us_month_and_day(text)})"
+    return f"CAST({_cast_to_calendar(f'IF({matches(text, _US_DATE)}, {as_iso}, NULL)')} AS date)"
 
 
 def parse_number(text: str) -> str:
     """A finite decimal with optional sign and exponent."""
-    return finite(f"try_cast(IF({matches(text, '[-+.0-9eE]+')}, {text}, NULL) AS double)")
+    return finite(f"IF({matches(text, '[-+.0-9eE]+')}, try_cast({text} AS double), NULL)")
 
 
 def parse_integer(text: str) -> str:
     """Digits with an optional sign."""
-    return f"try_cast(IF({matches(text, '[-+]?[0-9]+')}, {text}, NULL) AS int)"
+    return f"IF({matches(text, '[-+]?[0-9]+')}, try_cast({text} AS int), NULL)"
 
 
 def parse_flag(text: str) -> str:
@@ -66,24 +74,23 @@ def parse_flag(text: str) -> str:
 
 def finite(number: str) -> str:
     """The number, or null if it is infinite or not a number."""
-    limit = f"{sys.float_info.max!r}D"
-    return f"IF({number} >= -{limit} AND {number} <= {limit}, {number}, NULL)"
+    return f"IF({number} - {number} = 0, {number}, NULL)"
 
 
-def _us_to_iso(text: str) -> str:
-    return rf"regexp_replace({text}, r'\A(\d+)/(\d+)/(\d+)', '$3-$1-$2')"
+def _by_separators(text: str, choices: dict[str, str]) -> str:
+    """Choose by the only format that the text can have, so that just one pattern is tried."""
+    return f"""CASE
+        WHEN contains({text}, '/') THEN {choices["us"]}
+        WHEN instr({text}, '-') = 5 THEN {choices["iso"]}
+        ELSE {choices["month_name"]}
+    END"""
 
 
-def _month_name_to_iso(text: str) -> str:
-    """An unknown month name gives month 0, which no cast accepts."""
-    dash = f"instr({text}, '-')"
-    year = f"substr({text}, {dash} + 5, 4)"
-    month = f"string(find_in_set(lower(substr({text}, {dash} + 1, 3)), '{MONTH_ABBREVIATIONS}'))"
-    day = f"substring_index({text}, '-', 1)"
-    clock = f"substring_index({text}, ' ', -1)"
-    return f"concat({year}, '-', {month}, '-', {day}, ' ', {clock})"
+def _us_month_and_day(text: str) -> str:
+    return f"replace(substring_index({text}, '/', 2), '/', '-')"
 
 
-def _unless_year_zero(text: str, value: str) -> str:
-    """Spark's calendar has a year 0; in the sources it is a placeholder."""
-    return f"IF(contains({text}, '0000'), NULL, {value})"
+def _cast_to_calendar(iso_text: str) -> str:
+    """Spark's calendar has a year 0; in the sources that is a placeholder."""
+    moment = f"try_cast({iso_text} AS timestamp_ntz)"
+    return f"IF({moment} = greatest({moment}, TIMESTAMP_NTZ '0001-01-01'), {moment}, NULL)"

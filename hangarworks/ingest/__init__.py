@@ -2,7 +2,4 @@
 
 Each `check_*` function gives one row per record: the columns of its table and, if it breaks a
 rule, the fault. `accepted` and `rejected` in `operators.rules` split the result.
-
-Lookups carry no broadcast hint. The registers grow with the fleet, so Spark broadcasts one only
-if it has measured it to be small, and otherwise splits the hot keys of a shuffled join.
 """

@@ -16,6 +16,7 @@ from hangarworks.functions.parsing import parse_flag, parse_number, parse_time
 from hangarworks.functions.text import is_blank, literal, one_of
 from hangarworks.ingest.lookups import with_aircraft_known, with_canonical_base
 from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.rules import Rule, apply_rules, json_object, with_parsed
 from hangarworks.sources.extracts import EVENT_FIELDS
 from hangarworks.sources.fleet import Fleet
@@ -70,11 +71,11 @@ def check_events(
     register = fleet.components().selectExpr(
         "component_id", "true AS component_known", "component_class AS registered_class"
     )
-    rows = with_aircraft_known(with_canonical_base(rows, aliases), fleet.aircraft())
+    rows = with_aircraft_known(with_canonical_base(rows, aliases), fleet.aircraft(), like=raw)
     duration = hours_between("parsed_opened_at", "parsed_closed_at")
     own_batch = "batch_id" if "batch_id" in raw.columns else "NULL"
     return apply_rules(
-        rows.join(register, "component_id", "left"),
+        look_up(rows, register, "component_id", like=raw),
         EVENT_RULES,
         key="event_id",
         raw_json=json_object(EVENT_FIELDS),

@@ -27,7 +27,7 @@ def check_flights(
     """
     records = derive(flight_records(files), month_date=date_from_epoch_millis("month_start"))
     return apply_rules(
-        with_aircraft_known(records, aircraft),
+        with_aircraft_known(records, aircraft, like=None),
         FLIGHT_RULES,
         key="aircraft_tail",
         raw_json=_raw_json(),

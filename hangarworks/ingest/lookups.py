@@ -1,19 +1,18 @@
 """Lookups that validation needs. They keep every row, so that rules can be tested in order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hangarworks.functions.text import trimmed
+from hangarworks.operators.lookup import look_up
 
 
 def with_canonical_base(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `canonical_base`: the code for the spelling in `base_code`, in any case or padding."""
-    crosswalk = aliases.selectExpr("spelling", "base_code AS canonical_base")
-    same_spelling = F.expr(f"lower({trimmed('base_code')}) = spelling")
-    return rows.join(crosswalk, same_spelling, "left").drop("spelling")
+    spelt = rows.selectExpr("*", f"lower({trimmed('base_code')}) AS spelling")
+    return look_up(spelt, aliases.selectExpr("spelling", "base_code AS canonical_base"), "spelling")
 
 
-def with_aircraft_known(rows: DataFrame, aircraft: DataFrame) -> DataFrame:
+def with_aircraft_known(rows: DataFrame, aircraft: DataFrame, like: DataFrame | None) -> DataFrame:
     """Add `aircraft_known`: true if `aircraft_tail` is in the aircraft dimension, else null."""
     tails = aircraft.selectExpr("aircraft_tail", "true AS aircraft_known")
-    return rows.join(tails, "aircraft_tail", "left")
+    return look_up(rows, tails, "aircraft_tail", like=like)

@@ -9,13 +9,15 @@ from hangarworks.ingest.flights import check_flights
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.ingest.registers import check_aircraft, check_components
 from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import is_plainly_small
 from hangarworks.operators.rules import accepted
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
 
 
 class FleetPreview:
-    """What a warehouse would hold after loading the folder. Nothing is written."""
+    """What a warehouse would hold after loading the folder. No table is written."""
 
     stored = False
 
@@ -71,8 +73,14 @@ class FleetPreview:
 
     @cached_property
     def _aircraft(self) -> DataFrame:
-        return keep_greatest(accepted(self.checked_aircraft()), tables.DIM_AIRCRAFT.key)
+        return _dimension(tables.DIM_AIRCRAFT, self.checked_aircraft())
 
     @cached_property
     def _components(self) -> DataFrame:
-        return keep_greatest(accepted(self.checked_components()), tables.DIM_COMPONENT.key)
+        return _dimension(tables.DIM_COMPONENT, self.checked_components())
+
+
+def _dimension(table: tables.Table, checked: DataFrame) -> DataFrame:
+    """Several steps look up a register, so one that is not tiny is validated only once."""
+    rows = keep_greatest(accepted(checked), table.key)
+    return rows if is_plainly_small(rows) else materialize(rows)

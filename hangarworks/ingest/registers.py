@@ -6,6 +6,7 @@ from hangarworks.domain import COMPONENT_CLASSES, FULL_HISTORY_BATCH
 from hangarworks.functions.parsing import parse_date, parse_number
 from hangarworks.functions.text import literal, one_of
 from hangarworks.ingest.lookups import with_aircraft_known
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.rules import Rule, apply_rules, json_object, with_parsed
 from hangarworks.sources.extracts import AIRCRAFT_FIELDS, COMPONENT_FIELDS
 
@@ -28,7 +29,7 @@ def check_aircraft(
     """Check the aircraft register. It must name a home base by its exact code."""
     rows = with_parsed(raw, entered_service_date=parse_date, monthly_flight_hours=parse_number)
     return apply_rules(
-        rows.join(bases.selectExpr("base_code", "true AS base_known"), "base_code", "left"),
+        look_up(rows, bases.selectExpr("base_code", "true AS base_known"), "base_code", like=raw),
         AIRCRAFT_RULES,
         key="aircraft_tail",
         raw_json=json_object(AIRCRAFT_FIELDS),
@@ -48,7 +49,7 @@ def check_components(
 ) -> DataFrame:
     """Check the component register against the aircraft dimension."""
     return apply_rules(
-        with_aircraft_known(with_parsed(raw, install_date=parse_date), aircraft),
+        with_aircraft_known(with_parsed(raw, install_date=parse_date), aircraft, like=raw),
         COMPONENT_RULES,
         key="component_id",
         raw_json=json_object(COMPONENT_FIELDS),

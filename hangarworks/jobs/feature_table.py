@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hangarworks.model.features import build_features
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import broadcast_if_small, look_up
 from hangarworks.sources.tables import FEATURES
 from hangarworks.sources.warehouse import WHOLE, Warehouse
 
@@ -24,13 +25,14 @@ def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
     also returned, with `old_prior_event_count` and a `change_kind` of inserted or changed.
     """
     stored = warehouse.read(FEATURES)
-    former = stored.join(merged, "event_id", "semi").select("component_id")
+    named = broadcast_if_small(merged.select("event_id").distinct())
+    former = stored.join(named, "event_id", "semi").select("component_id")
     touched = materialize(former.union(merged.select("component_id")).distinct())
     row = f"struct({', '.join(FEATURES.columns)})"
-    old = stored.join(touched, "component_id", "semi").selectExpr("event_id", f"{row} AS old")
+    old = look_up(stored, touched, "component_id", "semi", like=stored)
     changes = materialize(
         build_features(warehouse, touched)
-        .join(old, "event_id", "left")
+        .join(old.selectExpr("event_id", f"{row} AS old"), "event_id", "left")
         .where(f"NOT {row} <=> old")
         .selectExpr(
             *FEATURES.columns,

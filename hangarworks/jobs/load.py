@@ -16,6 +16,7 @@ from hangarworks.ingest.inventory import check_inventory
 from hangarworks.ingest.registers import check_aircraft, check_components
 from hangarworks.operators.dedupe import keep_greatest
 from hangarworks.operators.frames import derive, literal_frame, summarize
+from hangarworks.operators.lineage import materialize_measuring
 from hangarworks.operators.rules import accepted, rejected
 from hangarworks.session import concurrently
 from hangarworks.sources import tables
@@ -109,31 +110,29 @@ class Load:
         return self
 
     def __exit__(self, failure, *_) -> None:
-        try:
-            if failure is None and self._checked:
-                concurrently(self._warehouse.spark, self._store_rejects, self._store_funnel)
-        finally:
-            for checked in self._checked.values():
-                checked.unpersist()
+        if failure is None and self._checked:
+            concurrently(self._warehouse.spark, self._store_rejects, self._store_funnel)
 
     def store(self, source: str, checked: DataFrame) -> DataFrame:
         """Store a source's accepted rows, one per key, and return them with their repeats.
 
-        The checked rows are cached with their lineage, so the source is parsed once for the
-        table, the counts and the quarantine, and a lost executor costs only a recomputation.
+        The checked rows are checkpointed, so the source is read and parsed only once for the
+        table, the counts and the quarantine.
         """
         table = SOURCES[source]
-        self._checked[source] = checked = checked.persist()
-        counts = summarize(checked, read="count(1)", valid="count_if(rule_broken IS NULL)").first()
+        checked, counts = materialize_measuring(
+            checked, read="count(1)", valid="count_if(rule_broken IS NULL)"
+        )
+        self._checked[source] = checked
         rows = accepted(checked).selectExpr(*table.columns)
         if table.key:
             rows = keep_greatest(rows, table.key, table.precedence)
         else:
             rows = derive(rows, id="monotonically_increasing_id()")
         n_stored = self._warehouse.replace(table, rows, self._load_id)
-        self._count(table, "validate", counts.read, counts.valid)
+        self._count(table, "validate", counts["read"], counts["valid"])
         if table.key:
-            self._count(table, "dedupe", counts.valid, n_stored)
+            self._count(table, "dedupe", counts["valid"], n_stored)
         return accepted(checked)
 
     def _count(self, table: Table, stage: str, rows_in: int, rows_out: int) -> None:

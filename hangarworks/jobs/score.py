@@ -8,6 +8,7 @@ from hangarworks.model.features import build_features
 from hangarworks.model.store import ModelFolder, StoredModel
 from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import percentile_ranks
 from hangarworks.sources.tables import SCORED_EVENTS
 from hangarworks.sources.warehouse import Warehouse
@@ -32,8 +33,9 @@ def rescore_components(warehouse: Warehouse, stored: StoredModel, components: Da
     percentile ranks move. The table must have been scored with the same model.
     """
     fresh = _scores(build_features(warehouse, components), stored)
-    kept = warehouse.read(SCORED_EVENTS).join(components, "component_id", "anti")
-    return _publish(warehouse, fresh.unionByName(kept.selectExpr(*_UNRANKED_COLUMNS)))
+    scored = warehouse.read(SCORED_EVENTS).selectExpr(*_UNRANKED_COLUMNS)
+    kept = look_up(scored, components, "component_id", "anti", like=scored)
+    return _publish(warehouse, fresh.unionByName(kept))
 
 
 def _scores(features: DataFrame, stored: StoredModel) -> DataFrame:
@@ -44,5 +46,5 @@ def _scores(features: DataFrame, stored: StoredModel) -> DataFrame:
 
 def _publish(warehouse: Warehouse, scores: DataFrame) -> int:
     scores = materialize(scores)
-    ranked = scores.join(percentile_ranks(scores, "risk_score"), "risk_score")
+    ranked = look_up(scores, percentile_ranks(scores, "risk_score"), "risk_score", like=scores)
     return warehouse.replace(SCORED_EVENTS, derive(ranked, scored_at=time_literal(utc_now())))

@@ -21,6 +21,7 @@ from hangarworks.model.encoding import Encoding
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 from hangarworks.sources import files
 
 TREE_SETTINGS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20, "seed": 42}
@@ -58,7 +59,7 @@ class BoostedModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `risk_score` and `drivers`, which for trees are the same for every event."""
-        rows = _with_inputs(features.join(self.tail_shares, TAIL, "left"), self.encoding)
+        rows = _with_inputs(look_up(features, self.tail_shares, TAIL), self.encoding)
         drivers = ", ".join(
             f"named_struct('feature', '{name}', 'contribution', {double_literal(importance)})"
             for name, importance in self.global_drivers()
@@ -87,13 +88,13 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     in_other_folds = f"sum({{0}}) OVER (PARTITION BY {TAIL}) - {{0}}".format
     held_out_share = _smoothed(in_other_folds("n_long"), in_other_folds("n"), encoding)
     shares = counts.selectExpr(TAIL, "fold", f"{held_out_share} AS tail_share")
-    rows = _with_inputs(folded.join(shares, [TAIL, "fold"]), encoding)
+    rows = _with_inputs(look_up(folded, shares, [TAIL, "fold"], like=folded), encoding)
     rows = materialize(rows.selectExpr("inputs", LABEL, f"{encoding.class_weight()} AS weight"))
     learner = GBTClassifier(
         featuresCol="inputs", labelCol=LABEL, weightCol="weight", **(TREE_SETTINGS | tree_settings)
     )
     whole_shares = summarize(counts, [TAIL], tail_share=_smoothed("sum(n_long)", "sum(n)", encoding))
-    return BoostedModel(learner.fit(rows), encoding, materialize(whole_shares))
+    return BoostedModel(learner.fit(rows), encoding, whole_shares)
 
 
 def _smoothed(n_long: str, n_rows: str, encoding: Encoding) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hangarworks.functions.numbers import double_literal
 from hangarworks.functions.text import one_of
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
-from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.lookup import look_up
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,9 @@ def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
     terms = [(f"IF({is_seen}, {level_term(name)}, NULL)", "1D") for name, is_seen in seen.items()]
     terms += [(f"'{name}'", encoding.scaled(name)) for name in NUMERIC_FEATURES]
     entries = (f"named_struct('term', {term}, 'encoded_value', {value})" for term, value in terms)
-    tails = keep_greatest(train.selectExpr(TAIL, "true AS tail_seen"), TAIL)
+    tails = train.selectExpr(TAIL, "true AS tail_seen").distinct()
     return (
-        features.join(tails, TAIL, "left")
+        look_up(features, tails, TAIL)
         .selectExpr("event_id", f"inline(array({', '.join(entries)}))")
         .where("term IS NOT NULL" if encoding.n_rows else "false")
     )

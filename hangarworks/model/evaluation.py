@@ -12,6 +12,7 @@ from hangarworks.functions.numbers import double_literal, share
 from hangarworks.model.features import LABEL
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize, materialize_measuring
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import running_totals
 
 _SCORE_BINS = 2**16
@@ -149,7 +150,7 @@ def estimate_average_precision(
     close = estimates.where(f"NOT {too_loose}").drop("error")
     if not measured["n_loose"]:
         return close
-    crowded = scored.join(estimates.where(too_loose), list(by), "semi")
+    crowded = look_up(scored, estimates.where(too_loose).select(*by), by, "semi")
     return close.unionByName(average_precision(crowded, by))
 
 

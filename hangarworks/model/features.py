@@ -7,6 +7,7 @@ spares predicts a long repair well, but nobody knows it at that time.
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import derive
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import positions
 from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.tables import FEATURES
@@ -36,12 +37,12 @@ def build_features(fleet: Fleet, only_components: DataFrame | None = None) -> Da
     """
     events = fleet.events(*_FACT_INPUTS, *(() if fleet.stored else ("component_class",)))
     if only_components is not None:
-        events = events.join(only_components, "component_id", "semi")
+        events = look_up(events, only_components, "component_id", "semi", like=events)
     is_scan = fleet.stored and only_components is None
     ranked = positions(events, ["opened_at", "event_id"], ["component_id"], stored=is_scan)
     if fleet.stored:
         classes = fleet.components().select("component_id", "component_class")
-        ranked = ranked.join(classes, "component_id")
+        ranked = look_up(ranked, classes, "component_id", "inner", like=events)
     return derive(
         ranked,
         priority_code="coalesce(priority_code, 'Unknown')",

@@ -15,6 +15,7 @@ from hangarworks.model.features import (
     level_term,
 )
 from hangarworks.operators.frames import ddl, derive, literal_frame
+from hangarworks.operators.lookup import look_up
 from hangarworks.session import concurrently
 
 TERMS_TABLE = "model_terms.parquet"
@@ -84,7 +85,7 @@ class LinearModel:
         """
         names = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
         tails = self.tail_terms.selectExpr(TAIL, "coefficient AS tail_coefficient")
-        parts = features.join(tails, TAIL, "left").selectExpr(
+        parts = look_up(features, tails, TAIL).selectExpr(
             "*", *(f"{self._contribution(name)} AS from_{name}" for name in names)
         )
         intercept = self.terms["intercept"].coefficient if "intercept" in self.terms else 0

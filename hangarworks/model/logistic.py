@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hangarworks.functions.numbers import double_array, double_literal
 from hangarworks.functions.text import literals
@@ -20,11 +19,8 @@ from hangarworks.model.encoding import Encoding
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
 from hangarworks.model.linear import LinearModel, Term
 from hangarworks.operators.frames import derive, summarize
-from hangarworks.operators.lineage import (
-    BROADCAST_LIMIT_BYTES,
-    materialize,
-    materialize_measuring,
-)
+from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 
 # The last step is taken once it promises less than this share of the objective. Convergence is
 # quadratic, so what remains after that step is of the order of the square.
@@ -41,7 +37,6 @@ class _Point:
 
     shared: np.ndarray
     tails: DataFrame | None = None
-    tail_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -53,7 +48,6 @@ class _NewtonStep:
     shared: np.ndarray
     shared_change: np.ndarray
     derivatives: DataFrame
-    tail_bytes: int
 
     def taken(self, length: float) -> _Point:
         """The point after this share of the step. Each tail's change follows from the shared one."""
@@ -62,7 +56,7 @@ class _NewtonStep:
         rows = derive(self.derivatives.where(f"slot = {_TAIL_SLOT}"), change=change)
         moved = f"{double_literal(length)} * (gradient + {pull}) / (curvature[0] + 1)"
         tails = rows.selectExpr(TAIL, "n_rows", f"coefficient - {moved} AS coefficient")
-        return _Point(self.shared + length * self.shared_change, tails, self.tail_bytes)
+        return _Point(self.shared + length * self.shared_change, tails)
 
 
 def fit_logistic(train: DataFrame, encoding: Encoding) -> LinearModel:
@@ -107,9 +101,7 @@ def _design(train: DataFrame, encoding: Encoding, terms: list[Term]) -> DataFram
 
 def _newton_step(design: DataFrame, point: _Point) -> _NewtonStep:
     size = len(point.shared)
-    derivatives, measured = materialize_measuring(
-        _derivatives(_with_logit(design, point), size), tail_bytes=f"sum(octet_length({TAIL}) + 32)"
-    )
+    derivatives = materialize(_derivatives(_with_logit(design, point), size))
     equations = sorted(_without_tails(derivatives, size).collect())
     penalised = np.arange(size) > 0
     gradient = np.array([row.gradient for row in equations]) + penalised * point.shared
@@ -121,7 +113,6 @@ def _newton_step(design: DataFrame, point: _Point) -> _NewtonStep:
         shared=point.shared,
         shared_change=change,
         derivatives=derivatives,
-        tail_bytes=measured["tail_bytes"],
     )
 
 
@@ -135,9 +126,7 @@ def _with_logit(design: DataFrame, point: _Point) -> DataFrame:
     if point.tails is None:
         rows = derive(design, coefficient="0D")
     else:
-        tails = point.tails.select(TAIL, "coefficient")
-        is_small = point.tail_bytes <= BROADCAST_LIMIT_BYTES
-        rows = design.join(F.broadcast(tails) if is_small else tails, TAIL)
+        rows = look_up(design, point.tails.selectExpr(TAIL, "coefficient"), TAIL, like=design)
     products = " + ".join(f"shared[{slot}] * {value}" for slot, value in _active_terms())
     return rows.selectExpr(
         "*", f"{double_array(point.shared)} AS shared", f"coefficient + {products} AS logit"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import derive, summarize
+from hangarworks.operators.lookup import look_up
 
 
 def join_as_of(rows: DataFrame, snapshots: DataFrame, by: Sequence[str], day: str) -> DataFrame:
@@ -23,4 +24,4 @@ def join_as_of(rows: DataFrame, snapshots: DataFrame, by: Sequence[str], day: st
     carried = derive(
         days, snapshot=f"last(snapshot, true) OVER (PARTITION BY {', '.join(by)} ORDER BY {day})"
     )
-    return rows.join(carried.select(*place, "snapshot.*"), place, "left")
+    return look_up(rows, carried.select(*place, "snapshot.*"), place, like=rows)

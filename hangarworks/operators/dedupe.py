@@ -18,9 +18,7 @@ def keep_greatest(rows: DataFrame, key: str, precedence: Sequence[str] = ()) ->
 
     The choice is total, so it never depends on the order or the splitting of the input. It is an
     aggregate, so a key with very many rows leaves each task as one row. Grouping by the key's
-    hash as well has two effects: sorting compares numbers instead of ids with long common
-    prefixes, and a later join on the key gets an exchange of its own, without which Spark cannot
-    split the hot keys of the other side.
+    hash first lets the sort compare numbers instead of ids with long common prefixes.
     """
     others = [name for name in rows.columns if name != key]
     best = summarize(

@@ -5,9 +5,6 @@ import tempfile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# The most data that a job sends to every executor after having measured it.
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors reach: `spark.checkpoint.dir`.

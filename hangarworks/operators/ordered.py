@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 from hangarworks.functions.text import literal
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.session import min_slice_rows, task_count
 
-# Groups up to about this many rows are not worth cutting. The session setting overrides it.
-MIN_SLICE_ROWS = 25_000
-MIN_SLICE_ROWS_SETTING = "spark.hangarworks.minSliceRows"
-
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 
 
@@ -125,10 +122,7 @@ def _plan_slices(
 
 
 def _slice_rows(spark: SparkSession, n_rows: int) -> int:
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = _SLICES_PER_TASK * max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(least, math.ceil(n_rows / n_slices))
+    return max(min_slice_rows(spark), math.ceil(n_rows / (_SLICES_PER_TASK * task_count(spark))))
 
 
 def _count_below(sorted_array: str, length: int, key: str) -> str:

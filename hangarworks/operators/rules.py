@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hangarworks.functions.text import trimmed
+from hangarworks.functions.text import literals, trimmed
 
 FAULT_COLUMNS = ("record_key", "rule_broken", "bad_field", "bad_value", "raw_row_json")
 
@@ -42,19 +42,15 @@ def apply_rules(
     rows: DataFrame, rules: Sequence[Rule], *, key: str, raw_json: str, output: Sequence[str]
 ) -> DataFrame:
     """Give the `output` expressions of every row, and the fault columns of those that fail."""
-
-    def at_first_broken(value: Callable[[Rule], str]) -> str:
-        cases = (f"WHEN ({rule.holds}) IS NOT TRUE THEN {value(rule)}" for rule in rules)
-        return f"CASE {' '.join(cases)} END"
-
-    judged = rows.selectExpr("*", at_first_broken(lambda rule: f"'{rule.name}'") + " AS rule_broken")
+    cases = (f"WHEN ({rule.holds}) IS NOT TRUE THEN {n}" for n, rule in enumerate(rules, 1))
+    judged = rows.selectExpr("*", f"CASE {' '.join(cases)} END AS rule_number")
     return judged.selectExpr(
         *output,
-        f"IF(rule_broken IS NULL, NULL, {key}) AS record_key",
-        "rule_broken",
-        at_first_broken(lambda rule: f"'{rule.field}'") + " AS bad_field",
-        at_first_broken(lambda rule: rule.shown or rule.field) + " AS bad_value",
-        f"IF(rule_broken IS NULL, NULL, {raw_json}) AS raw_row_json",
+        f"IF(rule_number IS NULL, NULL, {key}) AS record_key",
+        f"elt(rule_number, {literals(rule.name for rule in rules)}) AS rule_broken",
+        f"elt(rule_number, {literals(rule.field for rule in rules)}) AS bad_field",
+        f"elt(rule_number, {', '.join(rule.shown or rule.field for rule in rules)}) AS bad_value",
+        f"IF(rule_number IS NULL, NULL, {raw_json}) AS raw_row_json",
     )
 
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import derive, summarize
+from hangarworks.operators.lookup import look_up
 
 MIN_FAILURES = 10
 
@@ -37,7 +38,7 @@ def fit_weibull(lives: DataFrame, by: Sequence[str], failed: str = "true") -> Da
     """
     lives = lives.selectExpr(*by, "hours", f"{failed} AS failed")
     longest = summarize(lives, by, longest="max(hours)")
-    groups = _binned(lives.join(longest, list(by)), by)
+    groups = _binned(look_up(lives, longest, by, "inner", like=lives), by)
     fittable = f"n_failures >= {MIN_FAILURES} AND failures_differ"
     shapes = derive(groups, weibull_shape=f"IF({fittable}, {_shape()}, NULL)")
     exposure = _over_bins("weibull_shape", _series("weibull_shape", "weight"))

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from hangarworks.domain import FULL_HISTORY_BATCH
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs.load import SOURCES, load_warehouse
 from hangarworks.model.store import ModelFolder
@@ -37,5 +38,6 @@ def seeded_warehouse(spark: SparkSession, raw_folder: str, *, events: bool = Tru
     content = {tables.DIM_AIRCRAFT: fleet.aircraft(), tables.DIM_COMPONENT: fleet.components()}
     if events:
         content[tables.FACT_EVENTS] = fleet.events()
-    concurrently(spark, *(partial(warehouse.replace, *entry) for entry in content.items()))
+    writes = (partial(warehouse.replace, *entry, FULL_HISTORY_BATCH) for entry in content.items())
+    concurrently(spark, *writes)
     return warehouse

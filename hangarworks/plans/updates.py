@@ -9,6 +9,7 @@ from hangarworks.jobs.merge import merge_event_updates
 from hangarworks.jobs.score import score_open_events
 from hangarworks.model.store import ModelFolder
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.rules import accepted
 from hangarworks.plans.scratch import seeded_warehouse
 from hangarworks.reports import queues, versions
@@ -28,8 +29,9 @@ def upsert_event_updates(spark: SparkSession, raw_folder: str) -> DataFrame:
 def update_batch_audit(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How many rows of each re-extract are rejected, superseded, inserted, updated or ignored."""
     fleet = FleetPreview(spark, raw_folder)
-    updates = fleet.raw.event_updates()
-    named = fleet.raw.events().join(updates.select("event_id").distinct(), "event_id", "semi")
+    history, updates = fleet.raw.events(), fleet.raw.event_updates()
+    ids = updates.select("event_id").distinct()
+    named = look_up(history, ids, "event_id", "semi", like=history)
     loaded = latest_versions(accepted(fleet.checked_events(named)), list(FACT_EVENTS.columns))
     return versions.batch_outcomes(fleet.checked_events(updates), loaded)
 

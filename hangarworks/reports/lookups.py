@@ -1,15 +1,22 @@
 """Steps that several reports share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.lookup import look_up
 from hangarworks.sources.fleet import Fleet
 
 
 def with_aircraft_model(rows: DataFrame, fleet: Fleet) -> DataFrame:
     """Add the `model` of each row's `aircraft_tail`, 'Unknown' where the register has none."""
     models = fleet.aircraft().selectExpr("aircraft_tail", "coalesce(model, 'Unknown') AS model")
-    return rows.join(models, "aircraft_tail")
+    return look_up(rows, models, "aircraft_tail", "inner")
+
+
+def with_class_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join to one row per `component_class`. The load admits five classes, so it is broadcast."""
+    return rows.join(F.broadcast(figures), "component_class")
 
 
 def last_events(events: DataFrame, *columns: str) -> DataFrame:

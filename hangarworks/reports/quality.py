@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hangarworks.functions.numbers import share
 from hangarworks.operators.frames import summarize
+from hangarworks.operators.lookup import look_up
 from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.tables import QUALITY_METRICS, QUARANTINE
 from hangarworks.sources.warehouse import Warehouse
@@ -51,7 +52,7 @@ def contradictions(fleet: Fleet) -> DataFrame:
     events = fleet.events("event_id", "component_id", "aircraft_tail", "base_code", "status", "closed_at")
     findings = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in _CONTRADICTIONS.items())
     return (
-        events.join(register, "component_id")
+        look_up(events, register, "component_id")
         .selectExpr("event_id", f"explode(array({findings})) AS finding", "base_code")
         .where("finding IS NOT NULL")
     )

@@ -18,7 +18,7 @@ from hangarworks.operators.weibull import (
     life_pattern,
     log_density,
 )
-from hangarworks.reports.lookups import last_events, with_aircraft_model
+from hangarworks.reports.lookups import last_events, with_aircraft_model, with_class_figures
 from hangarworks.sources.fleet import Fleet
 
 REPAIR_QUANTILES = {"median_hours": 0.5, "p90_hours": 0.9}
@@ -89,7 +89,7 @@ def failure_hours_histogram(fleet: Fleet, n_bins: int = 30) -> DataFrame:
         f"n >= {MIN_FAILURES} AND lo < hi"
     )
     bin_number = f"int(least({n_bins - 1}, floor(try_divide({n_bins} * (hours - lo), hi - lo))))"
-    counts = summarize(lives.join(ranges, _CLASS), [_CLASS, f"{bin_number} AS bin"], found="count(1)")
+    counts = summarize(with_class_figures(lives, ranges), [_CLASS, f"{bin_number} AS bin"], found="count(1)")
     grid = ranges.selectExpr(
         "*", f"(hi - lo) / {n_bins} AS width", f"explode(sequence(0, {n_bins - 1})) AS bin"
     )
@@ -119,7 +119,7 @@ def weibull_fit_distance(fleet: Fleet) -> DataFrame:
     """Each fit's Kolmogorov-Smirnov distance, and its likelihood beside a constant failure rate's."""
     failures = _stored_failures(fleet)
     counts = summarize(_failure_lives(failures), [_CLASS, "hours"], n="count(1)")
-    steps = running_totals(counts, ["hours"], {"n": "n"}, [_CLASS]).join(class_lives(failures), _CLASS)
+    steps = with_class_figures(running_totals(counts, ["hours"], {"n": "n"}, [_CLASS]), class_lives(failures))
     return summarize(
         derive(steps, fitted=f"-expm1(-{cumulative_hazard('hours')})"),
         [_CLASS, "n_fit"],

@@ -8,9 +8,10 @@ from hangarworks.functions.text import literals, one_of
 from hangarworks.operators.as_of import join_as_of
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.quantiles import exact_quantiles
 from hangarworks.operators.weibull import cumulative_hazard
-from hangarworks.reports.lookups import last_events
+from hangarworks.reports.lookups import last_events, with_class_figures
 from hangarworks.reports.reliability import class_lives
 from hangarworks.sources.fleet import Fleet
 
@@ -89,12 +90,11 @@ def demand_outlook(fleet: Fleet) -> DataFrame:
     plans = fleet.aircraft().selectExpr(
         "aircraft_tail", "base_code", "greatest(monthly_flight_hours, 0D) AS month_hours"
     )
-    fitted = (
-        fleet.components()
-        .join(last_events(events, "event_type", "hours_since_overhaul"), "component_id", "left")
-        .join(plans, "aircraft_tail")
-        .join(class_lives(events), "component_class")
+    components = fleet.components()
+    placed = look_up(components, plans, "aircraft_tail", "inner", like=components).join(
+        last_events(events, "event_type", "hours_since_overhaul"), "component_id", "left"
     )
+    fitted = with_class_figures(placed, class_lives(events))
     aged = derive(fitted, run=f"IF(NOT {IS_FAILURE}, hours_since_overhaul, 0D)")
     chance = f"-expm1({cumulative_hazard('run')} - {cumulative_hazard('run + month_hours')})"
     demand = summarize(

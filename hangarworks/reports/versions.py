@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hangarworks.operators.dedupe import version_order
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import with_previous
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import FACT_EVENTS
@@ -45,12 +46,12 @@ def reopened_events(versions: DataFrame) -> DataFrame:
     )
     suspects = summarize(
         sightings,
-        ["xxhash64(event_id)", "event_id"],
+        ["event_id"],
         last_open="max(IF(is_closed, NULL, record_loaded_at))",
         first_closed="min(IF(is_closed, record_loaded_at, NULL))",
     ).where("last_open > first_closed")
     history = with_previous(
-        sightings.join(suspects, "event_id", "semi").distinct(),
+        look_up(sightings, suspects.select("event_id"), "event_id", "semi", like=sightings).distinct(),
         "is_closed",
         by="event_id",
         time="record_loaded_at",
@@ -71,13 +72,12 @@ def batch_outcomes(checked_updates: DataFrame, loaded_events: DataFrame) -> Data
 
     No merge is played through. What the fact holds before a batch is the greatest of the loaded
     version and the earlier batches' versions: a running maximum over one row per batch.
+    `loaded_events` needs to hold only the events that the updates name.
     """
     checked = materialize(checked_updates.selectExpr(*FACT_EVENTS.columns, "rule_broken"))
     version = version_order(list(FACT_EVENTS.columns)[1:], FACT_EVENTS.precedence)
     offers = summarize(accepted(checked), ["event_id", "batch_id"], version=f"max({version})")
-    loaded = loaded_events.join(offers, "event_id", "semi").selectExpr(
-        "event_id", "string(NULL) AS delivery", f"{version} AS version"
-    )
+    loaded = loaded_events.selectExpr("event_id", "string(NULL) AS delivery", f"{version} AS version")
     contests = derive(
         offers.union(loaded),
         held="""max(version) OVER (PARTITION BY event_id ORDER BY batch_id NULLS FIRST

@@ -15,6 +15,7 @@ from hangarworks.functions.dates import date_literal, date_range, hours_between,
 from hangarworks.functions.numbers import double_array
 from hangarworks.operators.frames import derive, literal_frame, summarize
 from hangarworks.operators.lineage import materialize, materialize_measuring
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import positions
 from hangarworks.operators.sampling import weighted_sample
 from hangarworks.reports.lookups import with_aircraft_model
@@ -45,7 +46,7 @@ def monthly_summary(fleet: Fleet) -> DataFrame:
         ["year(opened_at) AS year", "month(opened_at) AS month", "base_code", "model", "component_class"],
         **measures,
     )
-    return cells.join(fleet.bases(), "base_code", "left").selectExpr(
+    return look_up(cells, fleet.bases(), "base_code").selectExpr(
         "year", "month", "base_code", "base_name", "model", "component_class", *measures
     )
 
@@ -56,17 +57,13 @@ def home_bases(fleet: Fleet, bases: DataFrame) -> DataFrame:
     described = bases.selectExpr(
         "base_code AS home_base_code", "base_name AS home_base_name", "planned_staffing"
     )
-    return (
-        fleet.events("event_id", "aircraft_tail", "base_code")
-        .join(homes, "aircraft_tail")
-        .join(described, "home_base_code", "left")
-        .selectExpr(
-            "event_id",
-            "aircraft_tail",
-            "base_code",
-            *described.columns,
-            "base_code != home_base_code AS away_from_home",
-        )
+    events = look_up(fleet.events("event_id", "aircraft_tail", "base_code"), homes, "aircraft_tail")
+    return look_up(events, described, "home_base_code").selectExpr(
+        "event_id",
+        "aircraft_tail",
+        "base_code",
+        *described.columns,
+        "base_code != home_base_code AS away_from_home",
     )
 
 

@@ -7,10 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Catch-all ids make every join of events to a register skewed.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job repeats some hundred generated classes over its passes and pieces; compile them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams remember every id they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Session settings of this library. They decide how work is shared out, never a result.
+BROADCAST_LIMIT_SETTING = "spark.hangarworks.broadcastLimitBytes"
+MIN_SLICE_ROWS_SETTING = "spark.hangarworks.minSliceRows"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +35,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """About how many tasks a shuffled stage has on this cluster."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job sends to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(64 * 1024 * 1024)))
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size up to which a group is ordered by one task, because cutting it would cost more."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "25000"))
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once and return their results in order.
 

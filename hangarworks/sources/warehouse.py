@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hangarworks.functions.text import literal
 from hangarworks.operators.dedupe import keep_greatest
 from hangarworks.operators.frames import ddl, derive, literal_frame
-from hangarworks.operators.lineage import BROADCAST_LIMIT_BYTES
+from hangarworks.operators.lookup import look_up
+from hangarworks.session import broadcast_limit
 from hangarworks.sources import files, tables
 from hangarworks.sources.tables import Table
 
@@ -54,7 +55,7 @@ class Warehouse:
         events = self.read(tables.FACT_EVENTS)
         if "component_class" in columns:
             classes = self.components().select("component_id", "component_class")
-            events = events.join(classes, "component_id")
+            events = look_up(events, classes, "component_id", "inner", like=events)
         return events.select(*columns) if columns else events
 
     def flight_hours(self) -> DataFrame:
@@ -130,7 +131,7 @@ class Warehouse:
         if len(sizes) < 2:
             return rows
         bulk = max(sizes, key=sizes.get)
-        if sum(sizes.values()) - sizes[bulk] > BROADCAST_LIMIT_BYTES:
+        if sum(sizes.values()) - sizes[bulk] > broadcast_limit(self.spark):
             return keep_greatest(rows, table.key, table.precedence)
         revised = F.broadcast(rows.where(f"load_id != {literal(bulk)}").select(table.key))
         contested = keep_greatest(rows.join(revised, table.key, "semi"), table.key, table.precedence)

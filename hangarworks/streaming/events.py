@@ -15,6 +15,7 @@ from hangarworks.jobs.score import rescore_components, score_open_events
 from hangarworks.model.store import ModelFolder
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import broadcast_if_small
 from hangarworks.sources.tables import FACT_EVENTS, Table
 from hangarworks.sources.warehouse import Warehouse
 from hangarworks.streaming.schedule import Schedule
@@ -53,7 +54,7 @@ def keep_scores_current(
     score_open_events(warehouse, models)
 
     def rescore(versions: DataFrame) -> None:
-        touched = _all_versions_of(warehouse, versions).select("component_id").distinct()
+        touched = _all_versions(warehouse, _ids(versions)).select("component_id").distinct()
         rescore_components(warehouse, stored, materialize(touched))
 
     return _start_merging(arriving, warehouse, aliases, schedule, rescore)
@@ -78,8 +79,9 @@ def track_overdue_events(
         warehouse.replace(OVERDUE_EVENTS, aged.where(f"hours_open > {LONG_REPAIR_HOURS}"))
 
     def update(versions: DataFrame) -> None:
-        changed = latest_versions(_all_versions_of(warehouse, versions), [*columns, "status"])
-        untouched = warehouse.read(OPEN_EVENTS).join(_ids(versions), "event_id", "anti")
+        ids = _ids(versions)
+        changed = latest_versions(_all_versions(warehouse, ids), [*columns, "status"])
+        untouched = warehouse.read(OPEN_EVENTS).join(ids, "event_id", "anti")
         publish(untouched.unionByName(changed.where(IS_OPEN).drop("status")), versions)
 
     loaded = warehouse.events()
@@ -97,9 +99,9 @@ def _start_merging(arriving, warehouse, aliases, schedule, after_merge) -> Strea
     return schedule.start(arriving, merge)
 
 
-def _all_versions_of(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    return warehouse.stored_rows(FACT_EVENTS).join(_ids(versions), "event_id", "semi")
+def _all_versions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
+    return warehouse.stored_rows(FACT_EVENTS).join(ids, "event_id", "semi")
 
 
 def _ids(versions: DataFrame) -> DataFrame:
-    return versions.select("event_id").distinct()
+    return broadcast_if_small(versions.select("event_id").distinct())
