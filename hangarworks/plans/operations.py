@@ -11,6 +11,11 @@ from hangarworks.ingest.preview import FleetPreview
 from hangarworks.reports import flying, spares, workload
 
 
+def event_status_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Open and closed events of each type and their share of long repairs, as a first check."""
+    return workload.status_summary(FleetPreview(spark, raw_folder))
+
+
 def star_monthly_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Maintenance per month, base, aircraft model and component class."""
     return workload.monthly_summary(FleetPreview(spark, raw_folder))

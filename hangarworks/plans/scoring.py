@@ -40,6 +40,12 @@ def top_risk_events(spark: SparkSession, raw_folder: str) -> DataFrame:
     return queues.top_risk_events(_scores(spark, raw_folder, IS_OPEN))
 
 
+def risk_score_distribution(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """All open events in order of risk, marking those that fit the planners' capacity."""
+    scored = _scores(spark, raw_folder, IS_OPEN).selectExpr("event_id", "risk_score")
+    return queues.score_distribution(materialize(scored))
+
+
 def base_risk_queues(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Each base's own queue of risky open events."""
     scored = _scores(spark, raw_folder, IS_OPEN).selectExpr(

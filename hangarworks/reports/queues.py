@@ -55,6 +55,13 @@ def flag_open_events(
     )
 
 
+def score_distribution(scored: DataFrame, capacity_pct: int = DEFAULT_CAPACITY_PCT) -> DataFrame:
+    """Every stored score with its rank, to show where the capacity cuts through the risks."""
+    return _ranked(scored, capacity_pct).selectExpr(
+        "position AS rank", "event_id", "risk_score", "flagged"
+    )
+
+
 def top_risk_events(scored: DataFrame, count: int = 10) -> DataFrame:
     """The few riskiest events. Each task offers only its own best, so nothing is fully sorted."""
     top = scored.orderBy(scored["risk_score"].desc(), "event_id").limit(count)

@@ -25,6 +25,19 @@ from hangarworks.sources.fleet import Fleet
 SURROGATE_PREFIX = "EVT"
 FIRST_SURROGATE_NUMBER = 100_000
 
+_SHARE_OVER_48H = f"avg(IF({IS_OPEN}, NULL, exceeds_48h))"
+
+
+def status_summary(fleet: Fleet) -> DataFrame:
+    """Per event type: how many events are open and closed, and how many closed ones took long."""
+    return summarize(
+        fleet.events("event_type", "status", "exceeds_48h"),
+        ["event_type"],
+        n_open=f"count_if({IS_OPEN})",
+        n_closed=f"count_if(NOT {IS_OPEN})",
+        share_over_48h=_SHARE_OVER_48H,
+    )
+
 
 def monthly_summary(fleet: Fleet) -> DataFrame:
     """Events per month, base that did the work, aircraft model and component class.
@@ -39,7 +52,7 @@ def monthly_summary(fleet: Fleet) -> DataFrame:
         "n_open": f"count_if({IS_OPEN})",
         "n_failures": f"count_if({IS_FAILURE})",
         "n_weekend": "count_if(weekday(opened_at) >= 5)",
-        "share_over_48h": "avg(IF(status = 'Closed', exceeds_48h, NULL))",
+        "share_over_48h": _SHARE_OVER_48H,
     }
     cells = summarize(
         with_aircraft_model(events, fleet),
