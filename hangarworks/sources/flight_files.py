@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from hangarworks.functions.dates import epoch_millis
 from hangarworks.functions.parsing import finite
-from hangarworks.operators.frames import summarize
+from hangarworks.operators.frames import literal_frame, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.sources.extracts import Reader
+from hangarworks.sources.files import listed_paths
 
 # The record schema: each field's column type, and the JSON values that count as having it.
 RECORD_FIELDS = {
@@ -20,11 +21,20 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 
 
 def read_flight_files(reader: Reader, path: str, *, landed: bool = False) -> DataFrame:
-    """One row of `file_name` and `json_text` per file, or the same from Parquet if `landed`."""
+    """One row of `file_name` and `json_text` per file, or the same from Parquet if `landed`.
+
+    Spark does not scan files of zero bytes. They are damaged exports all the same, so a batch
+    read adds them from the listing. A stream has no listing to ask and passes over them.
+    """
     if landed:
         return reader.schema("file_name string, json_text string").parquet(path)
-    files = reader.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS json_text")
+    scan = reader.text(path, wholetext=True)
+    name = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name".format
+    texts = scan.selectExpr(name("_metadata.file_path"), "value AS json_text")
+    if scan.isStreaming:
+        return texts
+    unscanned = listed_paths(scan).selectExpr(name("path")).subtract(texts.select("file_name"))
+    return texts.union(unscanned.selectExpr("file_name", "''"))
 
 
 def flight_records(files: DataFrame) -> DataFrame:
@@ -62,15 +72,14 @@ def write_flight_files(
     Rows are dealt to files by their place in the input, so no array outgrows its limit however
     many rows are equal. That deal is checkpointed because a retried task might deal differently.
     """
-    dealt = materialize(
-        flight_hours.selectExpr(
-            f"monotonically_increasing_id() DIV {records_per_file} AS file_number",
-            f"struct(aircraft_tail, {epoch_millis('month_start')} AS month_start, flight_hours)"
-            " AS record",
-        )
-    )
-    arrays = summarize(dealt, ["file_number"], value="to_json(collect_list(record))")
-    arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    record = f"struct(aircraft_tail, {epoch_millis('month_start')} AS month_start, flight_hours)"
+    file_number = f"monotonically_increasing_id() DIV {records_per_file}"
+    dealt = materialize(flight_hours.selectExpr(f"{file_number} AS file", f"{record} AS record"))
+    arrays = summarize(dealt, ["file"], value="to_json(collect_list(record))").select("value")
+    # Spark writes a file for the first partition even if it has no rows. Zero bytes would be a
+    # damaged export, so that partition is given an empty array.
+    leader = literal_frame(flight_hours.sparkSession, {"value": "string"}, [{"value": "[]"}])
+    leader.union(arrays).write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _elements(text: str) -> str:

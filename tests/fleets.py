@@ -1,5 +1,6 @@
 """Small raw folders. All content is made up for the tests, including the damage to it."""
 
+import csv
 import json
 import random
 from datetime import UTC, datetime, timedelta
@@ -120,6 +121,19 @@ def write_table(path, name, rows):
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_csv(path, rows, encoding="utf-8"):
+    """Write dictionaries as a CSV file, independently of Spark."""
+    with open(path, "w", newline="", encoding=encoding) as file:
+        writer = csv.DictWriter(file, list(rows[0]), lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def landed_rows(folder, name):
+    """A landed table's rows as dictionaries."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def write_fleet(folder, **content):
     """Write a raw folder. By default it has the lookups, one aircraft and one component."""
     content = LOOKUPS | {"raw_aircraft": [aircraft()], "raw_components": [component()]} | content
@@ -259,13 +273,13 @@ def _odd_flight_files(rng):
         flight_file("more types.json", ("T1", float(june), 1), ("T1", june, True), ("T1", [], 1)),
         ("strays.json", json.dumps([7, None, [], {}, json.dumps(json.loads(sound)[0])])),
         ("cut.json", sound[:-30]),
-        ("tail.json", sound + " x"),
+        ("text+after it.json", sound + " x"),
         ("two.json", sound + sound),
         ("comma.json", sound[:-1] + ",]"),
         ("quotes.json", sound.replace('"', "'")),
         ("object.json", json.dumps(json.loads(sound)[0])),
         ("null.json", "null"),
-        ("nothing.json", ""),
+        ("no bytes.json", ""),
         ("none.json", "[ ]"),
     ]
 
