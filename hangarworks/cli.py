@@ -69,8 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             setattr(args, name, opener(spark, getattr(args, name)))
     try:
         table = args.run(args)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(str(problem)) from problem
     if table is not None and args.output:
         table.write.parquet(args.output)
     elif table is not None:
@@ -135,11 +135,12 @@ def _refresh(args: argparse.Namespace) -> DataFrame:
 
 def _report(args: argparse.Namespace) -> DataFrame:
     """Run a report on the warehouse."""
-    return REPORTS[args.name](args.warehouse)
+    report = REPORTS[args.name](args.warehouse)
+    return report if args.output else report.orderBy(*report.columns)
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Write a fact in its source's file format, replacing what the target folder holds."""
+    """Write a fact in its source's file format, replacing an earlier export in the target folder."""
     if args.source == "flights":
         write_flight_files(args.warehouse.flight_hours(), args.target)
     else:

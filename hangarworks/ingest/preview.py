@@ -19,7 +19,7 @@ from hangarworks.sources.raw import RawFolder
 class FleetPreview:
     """What a warehouse would hold after loading the folder. No table is written."""
 
-    stored = False
+    scans_events = False
 
     def __init__(self, spark: SparkSession, raw_folder: str):
         self.spark = spark

@@ -15,7 +15,7 @@ from hangarworks.ingest.flights import check_flights
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.ingest.registers import check_aircraft, check_components
 from hangarworks.operators.dedupe import keep_greatest
-from hangarworks.operators.frames import derive, literal_frame, summarize
+from hangarworks.operators.frames import derive, literal_frame
 from hangarworks.operators.lineage import materialize_measuring
 from hangarworks.operators.rules import accepted, rejected
 from hangarworks.session import concurrently
@@ -49,38 +49,35 @@ def load_warehouse(
     if unknown := set(sources) - set(SOURCES):
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {list(SOURCES)}.")
 
-    with Load(warehouse, batch_id) as load:
-
-        def bases() -> None:
-            warehouse.replace(tables.DIM_BASE, raw.bases())
-
-        def aircraft() -> None:
-            load.store("aircraft", check_aircraft(raw.aircraft(), raw.bases(), batch_id))
-
-        def components() -> None:
-            checked = check_components(raw.components(), warehouse.aircraft(), batch_id)
-            load.store("components", checked)
-
-        def events() -> None:
-            load.store("events", check_events(raw.events(), warehouse, raw.base_aliases(), batch_id))
-
-        def calendar() -> None:
+    checks = {
+        "aircraft": lambda: check_aircraft(raw.aircraft(), raw.bases(), batch_id),
+        "components": lambda: check_components(raw.components(), warehouse.aircraft(), batch_id),
+        "events": lambda: check_events(raw.events(), warehouse, raw.base_aliases(), batch_id),
+        "flights": lambda: check_flights(raw.flight_files(), warehouse.aircraft(), batch_id),
+        "inventory": lambda: check_inventory(raw.stock_lines(), raw.base_aliases(), batch_id),
+    }
+
+    def store(source: str) -> None:
+        if source in sources:
+            load.store(source, checks[source]())
+
+    def store_maintenance() -> None:
+        store("components")
+        store("events")
+        if "events" in sources:
             warehouse.replace(tables.DIM_DATE, calendar_covering(warehouse.events("opened_at")))
 
-        def flights() -> None:
-            load.store("flights", check_flights(raw.flight_files(), warehouse.aircraft(), batch_id))
+    def store_fleet() -> None:
+        store("aircraft")
+        concurrently(raw.spark, store_maintenance, lambda: store("flights"))
 
-        def inventory() -> None:
-            load.store("inventory", check_inventory(raw.stock_lines(), raw.base_aliases(), batch_id))
+    def store_ground() -> None:
+        if "aircraft" in sources:
+            warehouse.replace(tables.DIM_BASE, raw.bases())
+        store("inventory")
 
-        waves = (
-            [("aircraft", bases), ("aircraft", aircraft), ("inventory", inventory)],
-            [("components", components), ("flights", flights)],
-            [("events", events)],
-            [("events", calendar)],
-        )
-        for wave in waves:
-            concurrently(raw.spark, *(step for source, step in wave if source in sources))
+    with Load(warehouse, batch_id) as load:
+        concurrently(raw.spark, store_fleet, store_ground)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

@@ -24,7 +24,15 @@ from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.sources import files
 
-TREE_SETTINGS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20, "seed": 42}
+# Every level of every tree is a pass over the rows, and with eight features a larger ensemble
+# ranks hardly any better.
+TREE_SETTINGS = {
+    "maxIter": 20,
+    "maxDepth": 3,
+    "minInstancesPerNode": 20,
+    "stepSize": 0.1,
+    "seed": 42,
+}
 
 _INPUTS = (*CODED_FEATURES, TAIL, *NUMERIC_FEATURES)
 _TAIL_PRIOR_ROWS = 50
@@ -90,9 +98,9 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     shares = counts.selectExpr(TAIL, "fold", f"{held_out_share} AS tail_share")
     rows = _with_inputs(look_up(folded, shares, [TAIL, "fold"], like=folded), encoding)
     rows = materialize(rows.selectExpr("inputs", LABEL, f"{encoding.class_weight()} AS weight"))
-    learner = GBTClassifier(
-        featuresCol="inputs", labelCol=LABEL, weightCol="weight", **(TREE_SETTINGS | tree_settings)
-    )
+    bins = {"maxBins": max(32, *(len(levels) + 1 for levels in encoding.levels.values()))}
+    settings = TREE_SETTINGS | bins | tree_settings
+    learner = GBTClassifier(featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings)
     whole_shares = summarize(counts, [TAIL], tail_share=_smoothed("sum(n_long)", "sum(n)", encoding))
     return BoostedModel(learner.fit(rows), encoding, whole_shares)
 

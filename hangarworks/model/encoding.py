@@ -1,5 +1,6 @@
 """What a model learns about its inputs from the training rows: levels, scaling, class weights."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ class Encoding:
 
     `levels` counts the rows with each value of each coded feature. `scaling` holds the mean and
     the population standard deviation of each numeric feature; a deviation of 0 is taken as 1,
-    and both are None if the feature is always null.
+    and both are None if the feature is always null or so large that its squares overflow.
     """
 
     n_rows: int
@@ -63,10 +64,7 @@ def learn_encoding(train: DataFrame) -> Encoding:
     if not groups:
         return Encoding(0, 0, levels, dict.fromkeys(NUMERIC_FEATURES, (None, None)))
     total = next(row for row in groups if all(row[name] is None for name in CODED_FEATURES))
-    scaling = {}
-    for name in NUMERIC_FEATURES:
-        center, spread = total[name]
-        scaling[name] = (center, 1.0 if spread == 0 else spread)
+    scaling = {name: _usable_scaling(*total[name]) for name in NUMERIC_FEATURES}
     return Encoding(total.n_rows, total.n_positive, levels, scaling)
 
 
@@ -87,3 +85,9 @@ def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
         .selectExpr("event_id", f"inline(array({', '.join(entries)}))")
         .where("term IS NOT NULL" if encoding.n_rows else "false")
     )
+
+
+def _usable_scaling(center: float | None, spread: float | None) -> tuple:
+    if spread is None or not math.isfinite(center + spread):
+        return None, None
+    return center, spread or 1.0

@@ -15,7 +15,7 @@ from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import running_totals
 
-_SCORE_BINS = 2**16
+_SCORE_BINS = 2**13
 
 # Over score steps: each step's gain in recall times its precision. Spark ML's `areaUnderPR`
 # interpolates between steps instead, which flatters a model whose scores are often equal.

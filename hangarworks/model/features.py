@@ -35,12 +35,16 @@ def build_features(fleet: Fleet, only_components: DataFrame | None = None) -> Da
     ordered by id. Stored events are ranked as they lie and get their class afterwards, so a
     filter on the result spares most of that join. Raw events have it from their validation.
     """
-    events = fleet.events(*_FACT_INPUTS, *(() if fleet.stored else ("component_class",)))
+    scanned = fleet.scans_events
+    events = fleet.events(*_FACT_INPUTS, *(() if scanned else ("component_class",)))
+    chosen = events
     if only_components is not None:
-        events = look_up(events, only_components, "component_id", "semi", like=events)
-    is_scan = fleet.stored and only_components is None
-    ranked = positions(events, ["opened_at", "event_id"], ["component_id"], stored=is_scan)
-    if fleet.stored:
+        like = events if scanned else None
+        chosen = look_up(events, only_components, "component_id", "semi", like=like)
+    ranked = positions(
+        chosen, ["opened_at", "event_id"], ["component_id"], stored=scanned and chosen is events
+    )
+    if scanned:
         classes = fleet.components().select("component_id", "component_class")
         ranked = look_up(ranked, classes, "component_id", "inner", like=events)
     return derive(

@@ -90,8 +90,7 @@ class TimeSplit:
 
 def split_by_time(features: DataFrame) -> TimeSplit:
     """Hold out all but the first two years of the events whose outcome is known."""
-    labelled = features.where(IS_FINISHED).selectExpr(
-        "event_id", "opened_at", LABEL, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES
-    )
+    useful = {"event_id", "opened_at", LABEL, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES}
+    labelled = features.where(IS_FINISHED).drop(*set(features.columns) - useful)
     labelled, measured = materialize_measuring(labelled, start="string(min(opened_at))")
     return TimeSplit(labelled, measured["start"] and datetime.fromisoformat(measured["start"]))

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarworks.session import task_count
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema text for a mapping of column names to types."""
@@ -26,6 +28,14 @@ def summarize(rows: DataFrame, by: Sequence[str] = (), /, **aggregates: str) ->
     return rows.groupBy(*map(F.expr, by)).agg(*measures)
 
 
+def sketch(rows: DataFrame, by: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
+    """Like `summarize`, for aggregates whose partial results are sketches of many kilobytes.
+
+    One task merges all sketches of a group, so there must be one per core, not one per file split.
+    """
+    return summarize(rows.coalesce(task_count(rows.sparkSession)), by, **aggregates)
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace the named columns, each given as a SQL expression."""
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -60,4 +60,4 @@ def ingest_funnel(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Load all sources and report what was rejected and how complete the events are."""
-    return quality.quality_figures(loaded_warehouse(spark, raw_folder))
+    return quality.quality_report(loaded_warehouse(spark, raw_folder)).figures

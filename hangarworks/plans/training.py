@@ -23,7 +23,8 @@ def build_features(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def time_split_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The sizes, windows and base rates of the two training years and of the held-out rest."""
-    return split_by_time(_features(spark, raw_folder)).summary()
+    events = FleetPreview(spark, raw_folder).events("opened_at", "status", features.LABEL)
+    return split_by_time(events).summary()
 
 
 def encode_features(spark: SparkSession, raw_folder: str) -> DataFrame:

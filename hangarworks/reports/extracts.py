@@ -9,7 +9,7 @@ from hangarworks.functions.parsing import parse_time, time_format
 from hangarworks.functions.text import trimmed
 from hangarworks.ingest.lookups import with_canonical_base
 from hangarworks.ingest.preview import FleetPreview
-from hangarworks.operators.frames import derive, literal_frame, summarize
+from hangarworks.operators.frames import derive, literal_frame, sketch, summarize
 from hangarworks.sources.flight_files import flight_records
 
 TIME_FIELDS = ("opened_at", "closed_at", "record_loaded_at")
@@ -104,7 +104,7 @@ def estimate_distinct_counts(events: DataFrame, aliases: DataFrame) -> DataFrame
     HyperLogLog sketches with a standard error under 1 percent are built per base and then merged
     for the total, so only sketches are shuffled.
     """
-    sketches = summarize(
+    sketches = sketch(
         with_canonical_base(events, aliases),
         ["coalesce(canonical_base, '(unknown)') AS base_code"],
         n_rows="count(1)",
@@ -121,13 +121,13 @@ def estimate_frequent_components(events: DataFrame, min_share: float = 0.002) ->
     No such component is missed, and none with under half that share is reported: the sketch has
     enough counters to keep its error below a quarter of the share, and the cut lies in between.
     """
-    counters, most_above_cut = round(20 / min_share), round(2 / min_share)
-    sketch = summarize(
+    counters, most_above_cut = round(11 / min_share), round(2 / min_share)
+    found = sketch(
         events.where("component_id IS NOT NULL"),
         n_total="count(1)",
         top=f"approx_top_k(component_id, {most_above_cut}, {counters})",
     )
-    return sketch.selectExpr("inline(top) AS (component_id, n_rows)", "n_total").where(
+    return found.selectExpr("inline(top) AS (component_id, n_rows)", "n_total").where(
         f"n_rows >= {0.75 * min_share!r}D * n_total"
     )
 

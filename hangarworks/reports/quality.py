@@ -1,5 +1,7 @@
 """What the load caught, and what is still wrong with the rows that it let through."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from hangarworks.functions.numbers import share
@@ -18,11 +20,20 @@ _CONTRADICTIONS = {
 }
 
 
-def quality_figures(warehouse: Warehouse) -> DataFrame:
-    """`section`, `item` and `figure`: totals, rejects per rule, and how filled optional fields are.
+class QualityReport(NamedTuple):
+    """The two tables that together say how far a warehouse can be trusted."""
+
+    figures: DataFrame
+    funnel: DataFrame
+
 
-    `funnel` gives the table that belongs beside these figures.
-    """
+def quality_report(warehouse: Warehouse) -> QualityReport:
+    """Read the quarantine, the quality metrics and the events. Absent tables count as empty."""
+    return QualityReport(quality_figures(warehouse), funnel(warehouse))
+
+
+def quality_figures(warehouse: Warehouse) -> DataFrame:
+    """One `figure` per `section` and `item`: totals, rejects per rule, and field completeness."""
     rules = summarize(warehouse.read(QUARANTINE), ["rule_broken"], quarantined="count(1)")
     filled = {name: f"count({name})" for name in OPTIONAL_EVENT_FIELDS}
     events = summarize(warehouse.events(), loaded="count(1)", **filled)

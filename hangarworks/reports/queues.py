@@ -9,7 +9,7 @@ from hangarworks.functions.drivers import drivers_from_json, drivers_text
 from hangarworks.functions.numbers import double_array, flagged_count
 from hangarworks.functions.text import literal
 from hangarworks.model.store import ModelFolder
-from hangarworks.operators.frames import derive, summarize
+from hangarworks.operators.frames import derive, sketch, summarize
 from hangarworks.operators.ordered import positions
 from hangarworks.sources.tables import SCORED_EVENTS
 from hangarworks.sources.warehouse import Warehouse
@@ -116,17 +116,17 @@ def queue_movements(
     )
 
 
-def estimate_thresholds(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def estimate_thresholds(scored: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """About the lowest flagged score at each capacity from 1 to 100 percent, without a ranking.
 
     One mergeable sketch serves all capacities. Its error in rank is at most 1 / `accuracy` of
     the open events.
     """
     shares = double_array(pct / 100 for pct in range(1, 101))
-    sketch = summarize(
+    found = sketch(
         scored, n_open="count(1)", negated=f"percentile_approx(-risk_score, {shares}, {accuracy})"
     )
-    return sketch.selectExpr("n_open", "posexplode(negated)").selectExpr(
+    return found.selectExpr("n_open", "posexplode(negated)").selectExpr(
         "pos + 1 AS capacity_pct",
         "n_open",
         f"{flagged_count('n_open', '(pos + 1)')} AS n_wanted",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarworks.domain import COMPONENT_CLASSES, IS_FAILURE, IS_FINISHED
 from hangarworks.functions.dates import days_between, month_start
 from hangarworks.functions.numbers import double_literal
-from hangarworks.operators.frames import derive, literal_frame, summarize
+from hangarworks.operators.frames import derive, literal_frame, sketch, summarize
 from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.ordered import running_totals, with_previous
 from hangarworks.operators.quantiles import exact_quantiles
@@ -155,14 +155,14 @@ def repair_time_by_base(fleet: Fleet) -> DataFrame:
     )
 
 
-def estimate_monthly_repair_times(fleet: Fleet, accuracy: int = 2_000) -> DataFrame:
+def estimate_monthly_repair_times(fleet: Fleet, accuracy: int = 1_000) -> DataFrame:
     """Repair-time quantiles per class and month from mergeable sketches, in one aggregation.
 
     The error in rank is at most 1 / `accuracy` of a month's repairs.
     """
     finished = fleet.events(_CLASS, "opened_at", "status", "duration_hours", "exceeds_48h").where(IS_FINISHED)
     shares = ", ".join(f"{q}D" for q in REPAIR_QUANTILES.values())
-    sketches = summarize(
+    sketches = sketch(
         finished,
         [_CLASS, f"{month_start('opened_at')} AS month_start"],
         n_closed="count(1)",

@@ -111,7 +111,7 @@ def seasonal_profile(fleet: Fleet, start: datetime, end: datetime) -> DataFrame:
 def sequence_numbers(fleet: Fleet) -> DataFrame:
     """Gapless numbers and surrogate keys for all events, in the order of their opening."""
     events = fleet.events("event_id", "opened_at")
-    return positions(events, ["opened_at", "event_id"], stored=fleet.stored).selectExpr(
+    return positions(events, ["opened_at", "event_id"], stored=fleet.scans_events).selectExpr(
         *events.columns,
         "position - 1 AS sequence_number",
         f"concat('{SURROGATE_PREFIX}', string({FIRST_SURROGATE_NUMBER} + position - 1)) AS surrogate_key",

@@ -56,6 +56,6 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     Every step has ended by the time this returns or raises, so no write is left running.
     """
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

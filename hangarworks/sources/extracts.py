@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from hangarworks.functions.text import present
+from hangarworks.sources.files import export_writer
 
 AIRCRAFT_FIELDS = (
     "aircraft_tail", "base_code", "model", "entered_service_date", "monthly_flight_hours",
@@ -53,4 +54,4 @@ def read_extract(
 
 def write_extract(rows: DataFrame, folder: str, fields: Sequence[str]) -> None:
     """Write CSV files with headers, replacing an earlier export in the folder."""
-    rows.select(*fields).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    export_writer(rows.select(*fields), folder, ".csv").options(**_DIALECT).csv(folder)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hangarworks.operators.lineage import shared_folder
 
@@ -59,6 +59,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Cannot publish {path}: another run has written it.")
 
 
+def export_writer(rows: DataFrame, folder: str, suffix: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export of the same kind, but no other content."""
+    for name in children(rows.sparkSession, folder):
+        is_export = name.startswith("part-") and name.endswith(suffix)
+        if not is_export and name not in ("_SUCCESS", "_temporary"):
+            raise FileExistsError(f"{folder} holds {name}, which no earlier export wrote.")
+    return rows.write.mode("overwrite")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage, which is removed when the application ends."""
     folder = f"{shared_folder(spark)}/hangarworks-{uuid.uuid4().hex}"

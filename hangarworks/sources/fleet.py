@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Fleet(Protocol):
-    """Implemented by `Warehouse` for stored tables and by `FleetPreview` for raw sources."""
+    """Implemented by `Warehouse` for stored tables and by `FleetPreview` for raw sources.
+
+    `scans_events` says that reading the events takes no shuffle, so they may be read repeatedly.
+    """
 
     spark: SparkSession
-    stored: bool
+    scans_events: bool
 
     def bases(self) -> DataFrame:
         """The base dimension."""

@@ -7,7 +7,7 @@ from hangarworks.functions.parsing import finite
 from hangarworks.operators.frames import literal_frame, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.sources.extracts import Reader
-from hangarworks.sources.files import listed_paths
+from hangarworks.sources.files import export_writer, listed_paths
 
 # The record schema: each field's column type, and the JSON values that count as having it.
 RECORD_FIELDS = {
@@ -79,7 +79,7 @@ def write_flight_files(
     # Spark writes a file for the first partition even if it has no rows. Zero bytes would be a
     # damaged export, so that partition is given an empty array.
     leader = literal_frame(flight_hours.sparkSession, {"value": "string"}, [{"value": "[]"}])
-    leader.union(arrays).write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    export_writer(leader.union(arrays), folder, ".txt").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _elements(text: str) -> str:

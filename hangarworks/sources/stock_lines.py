@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hangarworks.functions.dates import us_date_text
 from hangarworks.functions.text import is_blank, padded, trimmed
 from hangarworks.sources.extracts import Reader
+from hangarworks.sources.files import export_writer
 
 # The fields of a line from left to right, with their widths in characters.
 FIELD_WIDTHS = {
@@ -40,4 +41,4 @@ def write_stock_lines(inventory: DataFrame, folder: str) -> None:
     texts = {name: f"string({name})" for name in FIELD_WIDTHS}
     texts["snapshot_date"] = us_date_text("snapshot_date")
     fields = ", ".join(padded(texts[name], width) for name, width in FIELD_WIDTHS.items())
-    inventory.selectExpr(f"concat({fields}) AS value").write.mode("overwrite").text(folder)
+    export_writer(inventory.selectExpr(f"concat({fields}) AS value"), folder, ".txt").text(folder)

@@ -10,6 +10,7 @@ as writing the new rows; `compact` later drops the rows that lost.
 """
 
 from collections.abc import Iterable
+from functools import partial
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from hangarworks.functions.text import literal
 from hangarworks.operators.dedupe import keep_greatest
 from hangarworks.operators.frames import ddl, derive, literal_frame
 from hangarworks.operators.lookup import look_up
-from hangarworks.session import broadcast_limit
+from hangarworks.session import broadcast_limit, concurrently
 from hangarworks.sources import files, tables
 from hangarworks.sources.tables import Table
 
@@ -32,12 +33,15 @@ _EMPTY_NAME = "~"
 class Warehouse:
     """Reads and writes the tables below one folder. A table that is absent reads as empty."""
 
-    stored = True
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
 
+    @property
+    def scans_events(self) -> bool:
+        """False once so much has been merged that reading the events takes a shuffle."""
+        return self._revisions_are_small(self.loads(tables.FACT_EVENTS))
+
     def bases(self) -> DataFrame:
         """The base dimension."""
         return self.read(tables.DIM_BASE)
@@ -55,7 +59,8 @@ class Warehouse:
         events = self.read(tables.FACT_EVENTS)
         if "component_class" in columns:
             classes = self.components().select("component_id", "component_class")
-            events = look_up(events, classes, "component_id", "inner", like=events)
+            scan = self.stored_rows(tables.FACT_EVENTS)
+            events = look_up(events, classes, "component_id", "inner", like=scan)
         return events.select(*columns) if columns else events
 
     def flight_hours(self) -> DataFrame:
@@ -130,21 +135,26 @@ class Warehouse:
         sizes = self.loads(table)
         if len(sizes) < 2:
             return rows
-        bulk = max(sizes, key=sizes.get)
-        if sum(sizes.values()) - sizes[bulk] > broadcast_limit(self.spark):
+        if not self._revisions_are_small(sizes):
             return keep_greatest(rows, table.key, table.precedence)
+        bulk = max(sizes, key=sizes.get)
         revised = F.broadcast(rows.where(f"load_id != {literal(bulk)}").select(table.key))
         contested = keep_greatest(rows.join(revised, table.key, "semi"), table.key, table.precedence)
         return rows.join(revised, table.key, "anti").unionByName(contested)
 
+    def _revisions_are_small(self, sizes: dict[str, int]) -> bool:
+        return sum(sorted(sizes.values())[:-1]) <= broadcast_limit(self.spark)
+
     def _clear(self, table: Table, loads: set[str]) -> None:
         """Dynamic overwrite skips partitions that get no rows, so overwrite these with nothing."""
-        if not loads:
-            return
-        nothing = self.spark.range(0).selectExpr("id", "id AS load_id").write.partitionBy("load_id")
-        for load, path in self._folders(table):
-            if load in loads:
-                nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+        def clear(path: str) -> None:
+            nothing = self.spark.range(0).selectExpr("id", "id AS unused").write.partitionBy("unused")
+            nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+        if loads:
+            paths = (path for load, path in self._folders(table) if load in loads)
+            concurrently(self.spark, *(partial(clear, path) for path in paths))
 
     def _folders(self, table: Table) -> list[tuple[str, str]]:
         """Each load that was ever written, with its path."""

@@ -152,6 +152,13 @@ def test_exported_stock_lines_load_again(spark, odd_data, loaded, tmp_path):
     assert tuples(again) == tuples(loaded.inventory())
 
 
+def test_an_export_never_replaces_other_files(loaded, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        stock_lines.write_stock_lines(loaded.inventory(), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_of_a_field_named_twice_the_last_value_counts(spark):
     text = '[{"aircraft_tail": "T0", "aircraft_tail": "T1", "month_start": 5, "flight_hours": "1"}, 7]'
     columns = {"file_name": "string", "json_text": "string"}
