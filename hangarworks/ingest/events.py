@@ -71,11 +71,12 @@ def check_events(
     register = fleet.components().selectExpr(
         "component_id", "true AS component_known", "component_class AS registered_class"
     )
-    rows = with_aircraft_known(with_canonical_base(rows, aliases), fleet.aircraft(), like=raw)
+    like = fleet.events("aircraft_tail", "component_id", "base_code") if raw.isStreaming else raw
+    rows = with_aircraft_known(with_canonical_base(rows, aliases, like), fleet.aircraft(), like)
     duration = hours_between("parsed_opened_at", "parsed_closed_at")
     own_batch = "batch_id" if "batch_id" in raw.columns else "NULL"
     return apply_rules(
-        look_up(rows, register, "component_id", like=raw),
+        look_up(rows, register, "component_id", like=like),
         EVENT_RULES,
         key="event_id",
         raw_json=json_object(EVENT_FIELDS),

@@ -8,6 +8,7 @@ from hangarworks.functions.text import literal
 from hangarworks.ingest.lookups import with_aircraft_known
 from hangarworks.operators.frames import derive
 from hangarworks.operators.rules import Rule, apply_rules, json_object
+from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.flight_files import RECORD_FIELDS, flight_records
 
 FLIGHT_RULES = (
@@ -18,16 +19,15 @@ FLIGHT_RULES = (
 )
 
 
-def check_flights(
-    files: DataFrame, aircraft: DataFrame, batch_id: str = FULL_HISTORY_BATCH
-) -> DataFrame:
+def check_flights(files: DataFrame, fleet: Fleet, batch_id: str = FULL_HISTORY_BATCH) -> DataFrame:
     """Check every record of the export files; a damaged file counts as one bad record.
 
     Gives the fact's columns and the record's place: `file_name` and `record_number`.
     """
     records = derive(flight_records(files), month_date=date_from_epoch_millis("month_start"))
+    like = fleet.flight_hours() if files.isStreaming else None
     return apply_rules(
-        with_aircraft_known(records, aircraft, like=None),
+        with_aircraft_known(records, fleet.aircraft(), like),
         FLIGHT_RULES,
         key="aircraft_tail",
         raw_json=_raw_json(),

@@ -33,7 +33,7 @@ def check_inventory(
         backordered=parse_integer("qty_backorder"),
     )
     return apply_rules(
-        with_canonical_base(rows, aliases),
+        with_canonical_base(rows, aliases, like=rows),
         INVENTORY_RULES,
         key="base_code",
         raw_json=json_object([*FIELD_WIDTHS, "line_text"]),

@@ -1,4 +1,7 @@
-"""Lookups that validation needs. They keep every row, so that rules can be tested in order."""
+"""Lookups that validation needs. They keep every row, so that rules can be tested in order.
+
+`like` stands for cheap rows in which to look for hot keys, as in `look_up`.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,10 +9,11 @@ from hangarworks.functions.text import trimmed
 from hangarworks.operators.lookup import look_up
 
 
-def with_canonical_base(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def with_canonical_base(rows: DataFrame, aliases: DataFrame, like: DataFrame) -> DataFrame:
     """Add `canonical_base`: the code for the spelling in `base_code`, in any case or padding."""
-    spelt = rows.selectExpr("*", f"lower({trimmed('base_code')}) AS spelling")
-    return look_up(spelt, aliases.selectExpr("spelling", "base_code AS canonical_base"), "spelling")
+    spelling = f"lower({trimmed('base_code')}) AS spelling"
+    codes = aliases.selectExpr("spelling", "base_code AS canonical_base")
+    return look_up(rows.selectExpr("*", spelling), codes, "spelling", like=like.selectExpr(spelling))
 
 
 def with_aircraft_known(rows: DataFrame, aircraft: DataFrame, like: DataFrame | None) -> DataFrame:

@@ -65,7 +65,7 @@ class FleetPreview:
 
     def checked_flights(self) -> DataFrame:
         """Every flight-hour record and damaged file with its verdict."""
-        return check_flights(self.raw.flight_files(), self.aircraft())
+        return check_flights(self.raw.flight_files(), self)
 
     def checked_inventory(self) -> DataFrame:
         """Every stock line that is not blank with its verdict."""

@@ -31,7 +31,7 @@ def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
     row = f"struct({', '.join(FEATURES.columns)})"
     old = look_up(stored, touched, "component_id", "semi", like=stored)
     changes = materialize(
-        build_features(warehouse, touched)
+        build_features(warehouse, of_components=touched)
         .join(old.selectExpr("event_id", f"{row} AS old"), "event_id", "left")
         .where(f"NOT {row} <=> old")
         .selectExpr(

@@ -53,7 +53,7 @@ def load_warehouse(
         "aircraft": lambda: check_aircraft(raw.aircraft(), raw.bases(), batch_id),
         "components": lambda: check_components(raw.components(), warehouse.aircraft(), batch_id),
         "events": lambda: check_events(raw.events(), warehouse, raw.base_aliases(), batch_id),
-        "flights": lambda: check_flights(raw.flight_files(), warehouse.aircraft(), batch_id),
+        "flights": lambda: check_flights(raw.flight_files(), warehouse, batch_id),
         "inventory": lambda: check_inventory(raw.stock_lines(), raw.base_aliases(), batch_id),
     }
 

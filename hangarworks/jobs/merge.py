@@ -14,7 +14,7 @@ from hangarworks.operators.frames import summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import DIM_DATE
-from hangarworks.sources.warehouse import Warehouse
+from hangarworks.sources.warehouse import Warehouse, addition_to
 
 
 def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataF
     extend_calendar(warehouse, accepted(checked))
     batches = summarize(checked, ["batch_id"], content="sum(CAST(row_hash AS decimal(38)))")
     for batch_id, content in sorted(batches.collect()):
-        with Load(warehouse, batch_id, load_id=f"{batch_id} {content}") as load:
+        with Load(warehouse, batch_id, addition_to(batch_id, str(content))) as load:
             load.store("events", checked.where(f"batch_id = {literal(batch_id)}"))
     return accepted(checked).drop("row_hash")
 

@@ -11,8 +11,6 @@ from hangarworks.sources.extracts import EVENT_FIELDS
 from hangarworks.sources.tables import FACT_EVENTS, QUARANTINE
 from hangarworks.sources.warehouse import Warehouse
 
-_REPLAYED_LOAD = "replayed from quarantine"
-
 
 def replay_quarantined_events(warehouse: Warehouse, aliases: DataFrame) -> int:
     """Validate quarantined events again from their stored content; return how many now pass.
@@ -34,16 +32,9 @@ def replay_quarantined_events(warehouse: Warehouse, aliases: DataFrame) -> int:
     )
     if measured["n_recovered"]:
         extend_calendar(warehouse, accepted(checked))
-        _merge_recovered(warehouse, accepted(checked))
+        warehouse.add(FACT_EVENTS, latest_versions(accepted(checked), list(FACT_EVENTS.columns)))
     remaining = quarantine.where("source_table != 'events'").unionByName(
         quarantine_rows("events", checked, *bookkeeping)
     )
     warehouse.replace_loads(QUARANTINE, remaining, warehouse.loads(QUARANTINE))
     return measured["n_recovered"]
-
-
-def _merge_recovered(warehouse: Warehouse, recovered: DataFrame) -> None:
-    columns = list(FACT_EVENTS.columns)
-    earlier = warehouse.stored_rows(FACT_EVENTS, _REPLAYED_LOAD)
-    versions = recovered.selectExpr(*columns).unionByName(earlier.selectExpr(*columns))
-    warehouse.replace(FACT_EVENTS, latest_versions(versions, columns), _REPLAYED_LOAD)

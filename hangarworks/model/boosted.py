@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hangarworks.functions.drivers import MAX_DRIVERS
 from hangarworks.functions.numbers import double_literal
 from hangarworks.functions.text import literals
-from hangarworks.model.encoding import Encoding
+from hangarworks.model.encoding import Encoding, evenly_split
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
@@ -96,7 +96,8 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     in_other_folds = f"sum({{0}}) OVER (PARTITION BY {TAIL}) - {{0}}".format
     held_out_share = _smoothed(in_other_folds("n_long"), in_other_folds("n"), encoding)
     shares = counts.selectExpr(TAIL, "fold", f"{held_out_share} AS tail_share")
-    rows = _with_inputs(look_up(folded, shares, [TAIL, "fold"], like=folded), encoding)
+    rows = evenly_split(look_up(folded, shares, [TAIL, "fold"], like=folded), encoding)
+    rows = _with_inputs(rows, encoding)
     rows = materialize(rows.selectExpr("inputs", LABEL, f"{encoding.class_weight()} AS weight"))
     bins = {"maxBins": max(32, *(len(levels) + 1 for levels in encoding.levels.values()))}
     settings = TREE_SETTINGS | bins | tree_settings

@@ -10,6 +10,7 @@ from hangarworks.functions.numbers import double_literal
 from hangarworks.functions.text import one_of
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
 from hangarworks.operators.lookup import look_up
+from hangarworks.session import min_slice_rows, task_count
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,16 @@ def learn_encoding(train: DataFrame) -> Encoding:
     return Encoding(total.n_rows, total.n_positive, levels, scaling)
 
 
+def evenly_split(train: DataFrame, encoding: Encoding) -> DataFrame:
+    """The training rows in equal parts and a fixed order, for a fit that passes over them often.
+
+    One shuffle here keeps a large task from slowing every pass, and makes the fit repeatable.
+    """
+    spark = train.sparkSession
+    n_tasks = min(task_count(spark), math.ceil(encoding.n_rows / min_slice_rows(spark)))
+    return train.repartition(n_tasks, "event_id").sortWithinPartitions("event_id")
+
+
 def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
     """The linear model's inputs in long form: `event_id`, `term` and `encoded_value`.
 

@@ -21,38 +21,48 @@ LABEL = "exceeds_48h"
 TAIL = "aircraft_tail"
 CODED_FEATURES = tuple(name for name in CATEGORICAL_FEATURES if name != TAIL)
 
-_FACT_INPUTS = tuple(
-    name
-    for name in FEATURES.columns
-    if name not in ("component_class", "month", "prior_event_count")
+_HISTORY_ORDER = ("opened_at", "event_id")
+_DETAILS = (
+    "status",
+    LABEL,
+    "event_type",
+    "base_code",
+    "aircraft_tail",
+    "priority_code",
+    "component_age_hours",
+    "hours_since_overhaul",
 )
 
 
-def build_features(fleet: Fleet, only_components: DataFrame | None = None) -> DataFrame:
-    """One feature row per event, open or closed, of all components or of the given ids.
+def build_features(
+    fleet: Fleet, where: str = "true", of_components: DataFrame | None = None
+) -> DataFrame:
+    """One feature row per event that meets the SQL condition, of all components or the given ids.
 
-    `prior_event_count` counts the component's events that were opened earlier, with equal times
-    ordered by id. Stored events are ranked as they lie and get their class afterwards, so a
-    filter on the result spares most of that join. Raw events have it from their validation.
+    `prior_event_count` counts all of the component's events that were opened earlier, with equal
+    times ordered by id. Events that are only counted go through that sort without their details.
+    Stored events get their class after it, raw ones have it from their validation.
     """
     scanned = fleet.scans_events
-    events = fleet.events(*_FACT_INPUTS, *(() if scanned else ("component_class",)))
-    chosen = events
-    if only_components is not None:
+    details = _DETAILS if scanned else (*_DETAILS, "component_class")
+    events = fleet.events("component_id", *_HISTORY_ORDER, *details)
+    history = events.selectExpr(
+        "component_id", *_HISTORY_ORDER, f"IF({where}, struct({', '.join(details)}), NULL) AS own"
+    )
+    if of_components is not None:
         like = events if scanned else None
-        chosen = look_up(events, only_components, "component_id", "semi", like=like)
-    ranked = positions(
-        chosen, ["opened_at", "event_id"], ["component_id"], stored=scanned and chosen is events
+        history = look_up(history, of_components, "component_id", "semi", like=like)
+    is_scan = scanned and of_components is None
+    rows = (
+        positions(history, _HISTORY_ORDER, ["component_id"], stored=is_scan)
+        .where("own IS NOT NULL")
+        .selectExpr("component_id", *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count")
     )
     if scanned:
         classes = fleet.components().select("component_id", "component_class")
-        ranked = look_up(ranked, classes, "component_id", "inner", like=events)
-    return derive(
-        ranked,
-        priority_code="coalesce(priority_code, 'Unknown')",
-        month="month(opened_at)",
-        prior_event_count="position - 1",
-    ).selectExpr(*FEATURES.columns)
+        rows = look_up(rows, classes, "component_id", "inner", like=events.where(where))
+    rows = derive(rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)")
+    return rows.selectExpr(*FEATURES.columns)
 
 
 def level_term(feature: str) -> str:

@@ -33,14 +33,12 @@ def look_up(
 
     Hot keys are found in a sample. `like` names rows with the same keys that are cheap to read
     for that, such as the scan that `rows` come from; without it `rows` are checkpointed first.
+    A stream cannot be sampled, so for one pass what it has brought in the past.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _measured(table, keep=rows.isStreaming)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        # A stream cannot be sampled, but the size of a micro-batch bounds its hot keys.
-        return rows.join(table, keys, how)
     if like is None:
         rows = like = materialize(rows)
     return _salted_join(rows, table, keys, how, _hot_keys(like, keys))

@@ -34,7 +34,6 @@ def running_totals(
     the rows of a group apart: count equal values first, or end with an id. The rows are read up
     to three times, so they are checkpointed unless `stored` says that they are a table scan.
     """
-    rows = derive(rows, _slice="0")
     if stored:
         n_rows = rows.count()
     else:
@@ -43,7 +42,7 @@ def running_totals(
 
     slicing = _plan_slices(rows, n_rows, by, order)
     if slicing is None:
-        return _sum_in_windows(rows, [*by, "_slice"], order, amounts).drop("_slice")
+        return _sum_in_windows(rows, by, order, amounts)
 
     is_cut, slice_number = slicing
     carried = _carried_amounts(derive(rows.where(is_cut), _slice=slice_number), by, amounts)
@@ -103,11 +102,11 @@ def _plan_slices(
     if n_rows <= slice_rows:
         return None
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    group = f"xxhash64({', '.join([*by, '_slice'])})"
+    group = f"xxhash64({', '.join(by)})" if by else "0L"
     key = _tuple([*by, *order])
     sample = rows.sample(stride / slice_rows, seed=0).selectExpr(f"{group} AS grp", f"{key} AS cut")
     cuts = (
-        derive(sample, place="row_number() OVER (PARTITION BY grp ORDER BY cut)")
+        derive(sample, place=f"row_number() OVER ({_window(['grp'] if by else [], ['cut'])})")
         .where(f"place % {stride} = 0")
         .selectExpr("grp", "to_json(cut) AS cut")
         .collect()
@@ -146,8 +145,7 @@ def _carried_amounts(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, s
 def _sum_in_windows(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    window = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    window = f"{_window(by, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     sums = {}
     for name, amount in amounts.items():
         sums[f"{name}_through"] = f"sum({amount}) OVER ({window} CURRENT ROW)"
@@ -155,6 +153,16 @@ def _sum_in_windows(
     return derive(rows, **sums)
 
 
+def _window(by: Sequence[str], order: Sequence[str]) -> str:
+    """A window specification.
+
+    It lacks keys only over rows that are known to be few: one slice, the sample, or the slices'
+    totals. These get a key that is always 0, as Spark would otherwise warn of a large sort.
+    """
+    keys = by or [f"pmod(hash({order[0]}), 1)"]
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+
+
 def _tuple(expressions: Sequence[str]) -> str:
     fields = (f"'field_{n}', {expression}" for n, expression in enumerate(expressions))
     return f"named_struct({', '.join(fields)})"

@@ -94,7 +94,7 @@ def _scored_warehouse(spark: SparkSession, raw_folder: str) -> Warehouse:
 
 def _scores(spark: SparkSession, raw_folder: str, which: str) -> DataFrame:
     model = ModelFolder(spark, raw_folder).load().model
-    return model.score(build_features(FleetPreview(spark, raw_folder)).where(which))
+    return model.score(build_features(FleetPreview(spark, raw_folder), which))
 
 
 def _held_out_scores(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def time_formats(events: DataFrame) -> DataFrame:
 def base_spellings(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each spelling of a base as written, with its row count and its code if the crosswalk has one."""
     counts = summarize(events, ["coalesce(base_code, '') AS base_code"], n_rows="count(1)")
-    return with_canonical_base(counts, aliases).selectExpr(
+    return with_canonical_base(counts, aliases, like=counts).selectExpr(
         "base_code AS raw_spelling", "canonical_base AS base_code", "n_rows"
     )
 
@@ -105,7 +105,7 @@ def estimate_distinct_counts(events: DataFrame, aliases: DataFrame) -> DataFrame
     for the total, so only sketches are shuffled.
     """
     sketches = sketch(
-        with_canonical_base(events, aliases),
+        with_canonical_base(events, aliases, like=events),
         ["coalesce(canonical_base, '(unknown)') AS base_code"],
         n_rows="count(1)",
         **{name: f"hll_sketch_agg({field}, 14)" for name, field in _DISTINCT_COUNTS.items()},

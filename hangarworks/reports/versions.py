@@ -40,10 +40,8 @@ def reopened_events(versions: DataFrame) -> DataFrame:
     than it was first seen closed, and only those few events need to be put in order.
     """
     sightings = materialize(
-        versions.selectExpr("event_id", "record_loaded_at", "status = 'Closed' AS is_closed").where(
-            "record_loaded_at IS NOT NULL"
-        )
-    )
+        versions.selectExpr("event_id", "record_loaded_at", "status = 'Closed' AS is_closed")
+    ).where("record_loaded_at IS NOT NULL")
     suspects = summarize(
         sightings,
         ["event_id"],

@@ -6,9 +6,11 @@ place of the load's earlier ones only when the job has succeeded. So a failed wr
 nothing, a repeated write doubles nothing, and other loads are never touched.
 
 A key may occur in several loads. `read` then shows its winning row, which makes a merge as cheap
-as writing the new rows; `compact` later drops the rows that lost.
+as writing the new rows; `compact` later drops the rows that lost. Loads that only add to a batch
+are named `<batch id> ++ <suffix>`, and go when that batch is loaded anew.
 """
 
+import uuid
 from collections.abc import Iterable
 from functools import partial
 from urllib.parse import unquote, unquote_plus
@@ -28,6 +30,12 @@ WHOLE = "whole"
 
 # Load names come from data, so folder names hold them URL-encoded; this stands for the empty one.
 _EMPTY_NAME = "~"
+_ADDITION = " ++ "
+
+
+def addition_to(batch_id: str, suffix: str) -> str:
+    """The name of a load that adds to a batch."""
+    return f"{batch_id}{_ADDITION}{suffix}"
 
 
 class Warehouse:
@@ -92,7 +100,15 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, load: str = WHOLE) -> int:
         """Make `rows` the content of one load, clearing it if there are none. Returns the count."""
-        return self.replace_loads(table, derive(rows, load_id=literal(load)), [load])
+        names = (name for name, _ in self._folders(table)) if table.key else ()
+        additions = (name for name in names if name.startswith(addition_to(load, "")))
+        return self.replace_loads(table, derive(rows, load_id=literal(load)), [load, *additions])
+
+    def add(self, table: Table, rows: DataFrame, instead_of: Iterable[str] = ()) -> int:
+        """Store rows with distinct keys as additions to their batches, then clear other loads."""
+        batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
+        load = f"concat({batch}, {literal(addition_to('', uuid.uuid4().hex))})"
+        return self.replace_loads(table, derive(rows, load_id=load), instead_of)
 
     def replace_loads(self, table: Table, rows: DataFrame, loads: Iterable[str]) -> int:
         """Replace every load named in the rows' `load_id`, then clear the other given `loads`."""
@@ -117,13 +133,13 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite a keyed table so that its files hold only the current rows.
 
-        Each goes to the load named after its batch. Loads are cleared only after the rows that
-        they won have been stored elsewhere, so `read` gives the same at every step.
+        Nothing is overwritten. The old loads are cleared only once the new ones are complete, so
+        wherever the work stops, `read` gives the same rows.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key, so none of its rows is superseded.")
-        home = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
-        self.replace_loads(table, derive(self._winners(table), load_id=home), self.loads(table))
+        old_loads = self.loads(table)
+        self.add(table, self._winners(table), instead_of=old_loads)
 
     def _winners(self, table: Table) -> DataFrame:
         """One row per key, given that each load holds a key at most once.
@@ -152,9 +168,9 @@ class Warehouse:
             nothing = self.spark.range(0).selectExpr("id", "id AS unused").write.partitionBy("unused")
             nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
-        if loads:
-            paths = (path for load, path in self._folders(table) if load in loads)
-            concurrently(self.spark, *(partial(clear, path) for path in paths))
+        paths = [path for load, path in self._folders(table) if load in loads] if loads else []
+        filled = (path for path in paths if files.measure(self.spark, path)[1])
+        concurrently(self.spark, *(partial(clear, path) for path in filled))
 
     def _folders(self, table: Table) -> list[tuple[str, str]]:
         """Each load that was ever written, with its path."""

@@ -36,13 +36,13 @@ def track_flight_hours(
 
     def store_records(piece: DataFrame, name: str) -> None:
         with Load(warehouse, name) as load:
-            load.store("flights", check_flights(piece, warehouse.aircraft()))
+            load.store("flights", check_flights(piece, warehouse))
 
     def store_totals(changed: DataFrame, name: str) -> None:
         warehouse.replace(FLIGHT_HOUR_TOTALS, changed, name)
 
     # The state store compares bytes, so `abs` is there to make -0.0 equal to 0.0.
-    records = accepted(check_flights(arriving, warehouse.aircraft())).selectExpr(
+    records = accepted(check_flights(arriving, warehouse)).selectExpr(
         "aircraft_tail", "month_start", "abs(flight_hours) AS flight_hours"
     )
     totals = summarize(

@@ -140,7 +140,7 @@ def test_exported_flight_files_are_bounded_arrays_that_load_again(spark, loaded,
     for records_per_file in (3, 10):
         flight_files.write_flight_files(loaded.flight_hours(), str(tmp_path), records_per_file)
     assert max(len(json.loads(path.read_text())) for path in tmp_path.glob("part-*")) == 10
-    checked = check_flights(flight_files.read_flight_files(spark.read, str(tmp_path)), loaded.aircraft())
+    checked = check_flights(flight_files.read_flight_files(spark.read, str(tmp_path)), loaded)
     again = tuples(checked, *tables.FACT_FLIGHT_HOURS.columns, "rule_broken")
     assert again == [(*row, None) for row in tuples(loaded.flight_hours())]
 

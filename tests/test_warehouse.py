@@ -72,7 +72,23 @@ def test_compaction_leaves_plain_parquet_with_the_current_rows(spark, warehouse)
     warehouse.compact(KEYED)
     assert tuples(spark.read.parquet(f"{warehouse.folder}/keyed"), *COLUMNS) == current
     assert tuples(warehouse.read(KEYED)) == current
-    assert sorted(warehouse.loads(KEYED)) == ["history", "week"]
+    assert len(warehouse.loads(KEYED)) == 2
+    store(warehouse, KEYED, "history", z=1)
+    assert tuples(warehouse.read(KEYED)) == [("a", 2, "week"), ("z", 1, "history")]
+
+
+def test_a_compaction_that_stops_loses_and_doubles_nothing(warehouse, monkeypatch):
+    def fail(*_):
+        raise OSError("storage unavailable")
+
+    store(warehouse, KEYED, "history", a=1, b=1)
+    store(warehouse, KEYED, "week", a=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "_clear", fail)
+        warehouse.compact(KEYED)
+    assert tuples(warehouse.read(KEYED)) == [("a", 2, "week"), ("b", 1, "history")]
+    warehouse.compact(KEYED)
+    assert warehouse.stored_rows(KEYED).count() == 2
 
 
 def test_only_keyed_tables_are_compacted(warehouse):
