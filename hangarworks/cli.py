@@ -84,7 +84,7 @@ def _load(args: argparse.Namespace) -> DataFrame:
 
 
 def _merge(args: argparse.Namespace) -> DataFrame:
-    """Merge the raw folder's re-extracts into the event fact, and into the feature table if kept."""
+    """Merge re-extracts into the event fact, and into the feature table if there is one."""
     merged = merge_event_updates(args.warehouse, args.raw.event_updates(), args.raw.base_aliases())
     if args.warehouse.loads(tables.FEATURES):
         refresh_feature_table(args.warehouse, merged)
@@ -140,7 +140,7 @@ def _report(args: argparse.Namespace) -> DataFrame:
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Write a fact in its source's file format, replacing an earlier export in the target folder."""
+    """Write a fact in its source's file format, replacing an earlier export."""
     if args.source == "flights":
         write_flight_files(args.warehouse.flight_hours(), args.target)
     else:

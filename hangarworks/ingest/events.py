@@ -25,12 +25,18 @@ from hangarworks.sources.tables import FACT_EVENTS
 EVENT_RULES = (
     Rule("missing_event_id", "event_id", "event_id IS NOT NULL"),
     Rule("unparseable_date", "opened_at", "parsed_opened_at IS NOT NULL"),
-    Rule("unparseable_date", "closed_at", f"parsed_closed_at IS NOT NULL OR {is_blank('closed_at')}"),
+    Rule(
+        "unparseable_date", "closed_at", f"parsed_closed_at IS NOT NULL OR {is_blank('closed_at')}"
+    ),
     Rule("orphan_aircraft_reference", "aircraft_tail", "aircraft_known"),
     Rule("orphan_component_reference", "component_id", "component_known"),
     Rule("unknown_base_code", "base_code", "canonical_base IS NOT NULL"),
-    Rule("negative_hours_since_overhaul", "hours_since_overhaul", "parsed_hours_since_overhaul >= 0"),
-    Rule("closed_before_opened", "closed_at", "coalesce(parsed_closed_at >= parsed_opened_at, true)"),
+    Rule(
+        "negative_hours_since_overhaul", "hours_since_overhaul", "parsed_hours_since_overhaul >= 0"
+    ),
+    Rule(
+        "closed_before_opened", "closed_at", "coalesce(parsed_closed_at >= parsed_opened_at, true)"
+    ),
     Rule("invalid_event_type", "event_type", one_of("event_type", EVENT_TYPES)),
     Rule("invalid_status", "status", one_of("status", STATUSES)),
 )

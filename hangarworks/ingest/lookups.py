@@ -13,7 +13,8 @@ def with_canonical_base(rows: DataFrame, aliases: DataFrame, like: DataFrame) ->
     """Add `canonical_base`: the code for the spelling in `base_code`, in any case or padding."""
     spelling = f"lower({trimmed('base_code')}) AS spelling"
     codes = aliases.selectExpr("spelling", "base_code AS canonical_base")
-    return look_up(rows.selectExpr("*", spelling), codes, "spelling", like=like.selectExpr(spelling))
+    spelt = rows.selectExpr("*", spelling)
+    return look_up(spelt, codes, "spelling", like=like.selectExpr(spelling))
 
 
 def with_aircraft_known(rows: DataFrame, aircraft: DataFrame, like: DataFrame | None) -> DataFrame:

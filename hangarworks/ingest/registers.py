@@ -17,7 +17,9 @@ AIRCRAFT_RULES = (
 )
 COMPONENT_RULES = (
     Rule("missing_component_id", "component_id", "component_id IS NOT NULL"),
-    Rule("invalid_component_class", "component_class", one_of("component_class", COMPONENT_CLASSES)),
+    Rule(
+        "invalid_component_class", "component_class", one_of("component_class", COMPONENT_CLASSES)
+    ),
     Rule("orphan_aircraft_reference", "aircraft_tail", "aircraft_known"),
     Rule("unparseable_date", "install_date", "parsed_install_date IS NOT NULL"),
 )

@@ -137,9 +137,7 @@ class Load:
         self._funnel.append(dict(zip(tables.QUALITY_METRICS.columns, values, strict=True)))
 
     def _store_rejects(self) -> None:
-        rejects = (
-            quarantine_rows(source, checked) for source, checked in self._checked.items()
-        )
+        rejects = (quarantine_rows(source, checked) for source, checked in self._checked.items())
         rows = reduce(DataFrame.unionByName, rejects).hint("rebalance")
         rows = derive(rows, quarantine_id="uuid()", quarantined_at=self._started_at)
         self._replace_own(tables.QUARANTINE, rows, one_of("source_table", self._checked))
@@ -160,11 +158,13 @@ class Load:
 
 def quarantine_rows(source: str, checked: DataFrame, *carry: str) -> DataFrame:
     """A source's rejected records in the quarantine's columns, followed by the `carry` columns."""
+    place = "concat(file_name, ', record ', record_number, ': ')" if source == "flights" else "''"
+    value = """coalesce(concat('"', bad_value, '"'), 'missing')"""
     return rejected(checked).selectExpr(
         f"'{source}' AS source_table",
         "record_key",
         "rule_broken",
-        """concat(bad_field, ' is ', coalesce(concat('"', bad_value, '"'), 'missing')) AS detail""",
+        f"concat({place}, bad_field, ' is ', {value}) AS detail",
         "raw_row_json",
         "batch_id",
         *carry,

@@ -102,8 +102,9 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     bins = {"maxBins": max(32, *(len(levels) + 1 for levels in encoding.levels.values()))}
     settings = TREE_SETTINGS | bins | tree_settings
     learner = GBTClassifier(featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings)
-    whole_shares = summarize(counts, [TAIL], tail_share=_smoothed("sum(n_long)", "sum(n)", encoding))
-    return BoostedModel(learner.fit(rows), encoding, whole_shares)
+    whole_share = _smoothed("sum(n_long)", "sum(n)", encoding)
+    tail_shares = summarize(counts, [TAIL], tail_share=whole_share)
+    return BoostedModel(learner.fit(rows), encoding, tail_shares)
 
 
 def _smoothed(n_long: str, n_rows: str, encoding: Encoding) -> str:

@@ -29,16 +29,14 @@ def evaluate(scored: DataFrame, capacity_pct: int = DEFAULT_CAPACITY_PCT) -> Dat
     capacity above it, and a row is flagged if it scores at least that.
     """
     place = f"({double_literal((100 - capacity_pct) / 100)} * (n_total - 1))"
-    step_at = (
-        "max(struct(risk_score, n_through, n_long_through)) FILTER (WHERE n_total - n_through <= {})"
-    ).format
+    highest_step = "max(struct(risk_score, n_through, n_long_through))"
     totals = summarize(
         _score_steps(scored),
         n_test="sum(n)",
         n_positive="sum(n_long)",
         pr_auc=_AVERAGE_PRECISION,
-        below=step_at(f"floor({place})"),
-        above=step_at(f"ceil({place})"),
+        below=f"{highest_step} FILTER (WHERE n_total - n_through <= floor({place}))",
+        above=f"{highest_step} FILTER (WHERE n_total - n_through <= ceil({place}))",
         fraction=f"max({place} - floor({place}))",
     ).where("n_test > 0")
     return totals.selectExpr(
@@ -77,7 +75,9 @@ def capacity_sweep(scored: DataFrame) -> DataFrame:
         {"n": "1", "n_long": LABEL},
     )
     ends = derive(
-        ranked, least_pct="(n_through - 1) * 100 DIV n_total + 1", most_pct="n_through * 100 DIV n_total"
+        ranked,
+        least_pct="(n_through - 1) * 100 DIV n_total + 1",
+        most_pct="n_through * 100 DIV n_total",
     )
     return ends.where("least_pct <= most_pct").selectExpr(
         "explode(sequence(int(least_pct), int(most_pct))) AS capacity_pct",

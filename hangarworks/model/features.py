@@ -61,8 +61,9 @@ def build_features(
     if scanned:
         classes = fleet.components().select("component_id", "component_class")
         rows = look_up(rows, classes, "component_id", "inner", like=events.where(where))
-    rows = derive(rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)")
-    return rows.selectExpr(*FEATURES.columns)
+    return derive(
+        rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)"
+    ).selectExpr(*FEATURES.columns)
 
 
 def level_term(feature: str) -> str:

@@ -110,8 +110,8 @@ class LinearModel:
             return "tail_coefficient"
         if feature in NUMERIC_FEATURES:
             term = self.terms.get(feature, Term(feature, None, None, None, 0.0))
-            weight, center, spread = map(double_literal, (term.coefficient, term.center, term.spread))
-            return f"try_divide({weight} * ({feature} - {center}), {spread})"
+            weight, center = double_literal(term.coefficient), double_literal(term.center)
+            return f"try_divide({weight} * ({feature} - {center}), {double_literal(term.spread)})"
         levels = ", ".join(
             f"{literal(name.removeprefix(f'{feature}_'))}, {double_literal(term.coefficient)}"
             for name, term in self.terms.items()

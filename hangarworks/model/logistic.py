@@ -2,16 +2,23 @@
 
 The objective is the weighted log loss plus half the squared coefficients, intercept excluded.
 Spark ML would gather all tails into one dictionary and one coefficient vector, and pass over the
-rows a hundred times or more. But a row has exactly one tail, so in Newton's method the tails'
-block of the Hessian is diagonal and can be eliminated by a GROUP BY. What is collected is a
-system with one equation per shared term (intercept, numeric features, coded levels), some thirty
-in all. The tails' coefficients stay in a table, and about five passes reach the optimum.
+rows a hundred times or more. Newton's method needs about five passes, and each is one aggregation:
+
+* Grouped by *cell*, a combination of class, base, priority and month, the rows give the gradient
+  and Hessian of the *shared* terms: the intercept, the numeric features and the coded levels.
+* Grouped by tail, they give that tail's row of the Hessian. An event has exactly one tail, so the
+  tails' block is diagonal and each tail can be eliminated on its own (a Schur complement).
+
+Only the cells and one equation per shared term are collected, and their number follows from the
+code lists. The tails' coefficients stay in a table throughout.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hangarworks.functions.numbers import double_array, double_literal
 from hangarworks.functions.text import literals
@@ -21,14 +28,15 @@ from hangarworks.model.linear import LinearModel, Term
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
+from hangarworks.session import concurrently
 
 # The last step is taken once it promises less than this share of the objective. Convergence is
 # quadratic, so what remains after that step is of the order of the square.
 _TOLERANCE = 1e-6
 _MAX_PASSES = 60
 
-# The slot of a row that belongs to a tail and not to a shared term.
-_TAIL_SLOT = -1
+# The inputs of the first slots: the intercept's and the numeric ones. The levels' slots follow.
+_DENSE_INPUTS = ("1D", *NUMERIC_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,16 @@ class _Point:
     tails: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class _Part:
+    """One summand of the objective, and what it adds to the equations for the shared terms."""
+
+    objective: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+    gain_in_tails: float = 0.0
+
+
 @dataclass(frozen=True)
 class _NewtonStep:
     """The objective at a point, and the way from there to the minimum of its quadratic model."""
@@ -47,15 +65,15 @@ class _NewtonStep:
     promised_gain: float
     shared: np.ndarray
     shared_change: np.ndarray
-    derivatives: DataFrame
+    tails: DataFrame
 
     def taken(self, length: float) -> _Point:
-        """The point after this share of the step. Each tail's change follows from the shared one."""
-        change = double_array(self.shared_change)
+        """The point after this share of the step. A tail's change follows from the shared one."""
         pull = " + ".join(f"curvature[{n}] * change[{n}]" for n in range(len(self.shared)))
-        rows = derive(self.derivatives.where(f"slot = {_TAIL_SLOT}"), change=change)
-        moved = f"{double_literal(length)} * (gradient + {pull}) / (curvature[0] + 1)"
-        tails = rows.selectExpr(TAIL, "n_rows", f"coefficient - {moved} AS coefficient")
+        moved = f"{double_literal(length)} * (gradient + {pull}) / own_curvature"
+        tails = derive(self.tails, change=double_array(self.shared_change)).selectExpr(
+            TAIL, "n_rows", f"coefficient - {moved} AS coefficient"
+        )
         return _Point(self.shared + length * self.shared_change, tails)
 
 
@@ -70,12 +88,15 @@ def fit_logistic(train: DataFrame, encoding: Encoding) -> LinearModel:
             fitted = (replace(t, coefficient=float(b)) for t, b in zip(terms, best.shared))
             return LinearModel({term.term: term for term in fitted}, best.tails)
         following = _newton_step(design, step.taken(length))
-        step, length = (following, 1.0) if following.objective < step.objective else (step, length / 2)
+        if following.objective < step.objective:
+            step, length = following, 1.0
+        else:
+            length /= 2
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")
 
 
 def _shared_terms(encoding: Encoding) -> list[Term]:
-    """The shared terms in the order of their slots, the intercept first."""
+    """The shared terms in the order of their slots."""
     return [
         Term("intercept", encoding.n_rows, None, None, 0.0),
         *(Term(name, encoding.n_rows, *encoding.scaling[name], 0.0) for name in NUMERIC_FEATURES),
@@ -101,25 +122,26 @@ def _design(train: DataFrame, encoding: Encoding, terms: list[Term]) -> DataFram
 
 def _newton_step(design: DataFrame, point: _Point) -> _NewtonStep:
     size = len(point.shared)
-    derivatives = materialize(_derivatives(_with_logit(design, point), size))
-    equations = sorted(_without_tails(derivatives, size).collect())
-    penalised = np.arange(size) > 0
-    gradient = np.array([row.gradient for row in equations]) + penalised * point.shared
-    hessian = np.array([row.curvature for row in equations]) + np.diag(penalised)
-    change = -np.linalg.solve(hessian, gradient)
-    return _NewtonStep(
-        objective=equations[0].objective + np.sum(penalised * point.shared**2) / 2,
-        promised_gain=equations[0].tail_gain - gradient @ change / 2,
-        shared=point.shared,
-        shared_change=change,
-        derivatives=derivatives,
+    sums = materialize(_derivative_sums(_with_logit(design, point), size))
+    # A tail's input is 1 like the intercept's, so it has the same sums, plus its own penalty.
+    tails = sums.where(f"{TAIL} IS NOT NULL").selectExpr(
+        TAIL,
+        "n_rows",
+        "coefficient",
+        "gradient[0] + coefficient AS gradient",
+        "curvature",
+        "curvature[0] + 1 AS own_curvature",
     )
-
-
-def _active_terms() -> list[tuple[str, str]]:
-    """The slot and the value of each shared term that is not 0 in a design row."""
-    numeric = [(str(slot), name) for slot, name in enumerate(("1D", *NUMERIC_FEATURES))]
-    return [*numeric, *((name, "1D") for name in CODED_FEATURES)]
+    parts = concurrently(
+        design.sparkSession,
+        lambda: _loss_part(sums.where(f"{TAIL} IS NULL"), size),
+        lambda: _tails_part(tails, size),
+    )
+    parts.append(_penalty_part(point.shared))
+    gradient = sum(part.gradient for part in parts)
+    change = -np.linalg.solve(sum(part.hessian for part in parts), gradient)
+    gain = sum(part.gain_in_tails for part in parts) - gradient @ change / 2
+    return _NewtonStep(sum(part.objective for part in parts), gain, point.shared, change, tails)
 
 
 def _with_logit(design: DataFrame, point: _Point) -> DataFrame:
@@ -127,55 +149,67 @@ def _with_logit(design: DataFrame, point: _Point) -> DataFrame:
         rows = derive(design, coefficient="0D")
     else:
         rows = look_up(design, point.tails.selectExpr(TAIL, "coefficient"), TAIL, like=design)
-    products = " + ".join(f"shared[{slot}] * {value}" for slot, value in _active_terms())
-    return rows.selectExpr(
-        "*", f"{double_array(point.shared)} AS shared", f"coefficient + {products} AS logit"
+    summands = [
+        "coefficient",
+        *(f"shared[{slot}] * {value}" for slot, value in enumerate(_DENSE_INPUTS)),
+        *(f"shared[{name}]" for name in CODED_FEATURES),
+    ]
+    return derive(derive(rows, shared=double_array(point.shared)), logit=" + ".join(summands))
+
+
+def _derivative_sums(rows: DataFrame, size: int) -> DataFrame:
+    """The loss and its first and second derivatives, summed per cell and per tail."""
+    slots = ", ".join(CODED_FEATURES)
+    inputs = [*_DENSE_INPUTS, *(f"int({n} IN ({slots}))" for n in range(len(_DENSE_INPUTS), size))]
+    products = [" * ".join(sorted((x, y))) for x in _DENSE_INPUTS for y in _DENSE_INPUTS]
+    contributions = derive(
+        derive(rows, risk="1 / (1 + exp(-logit))"),
+        loss="weight * (greatest(logit, 0D) + log1p(exp(-abs(logit))) - label * logit)",
+        residual="weight * (risk - label)",
+        variance="weight * risk * (1 - risk)",
+    )
+    return contributions.groupingSets([[TAIL], CODED_FEATURES], TAIL, *CODED_FEATURES).agg(
+        F.expr("count(1) AS n_rows"),
+        F.expr("max(coefficient) AS coefficient"),
+        F.expr("sum(loss) AS loss"),
+        F.expr(f"{_sums('residual', _DENSE_INPUTS)} AS gradient"),
+        F.expr(f"{_sums('variance', inputs)} AS curvature"),
+        F.expr(f"{_sums('variance', products)} AS dense_curvature"),
     )
 
 
-def _derivatives(rows: DataFrame, size: int) -> DataFrame:
-    """Per shared term and per tail: the gradient, and the curvature towards each shared term."""
-    inputs = ["1D", *NUMERIC_FEATURES]
-    inputs += [f"int({n} IN ({', '.join(CODED_FEATURES)}))" for n in range(len(inputs), size)]
-    owners = [(slot, "string(NULL)", value) for slot, value in _active_terms()]
-    owners.append((str(_TAIL_SLOT), TAIL, "1D"))
-    entries = (f"named_struct('slot', {s}, '{TAIL}', {t}, 'value', {v})" for s, t, v in owners)
-    exploded = derive(rows, risk="1 / (1 + exp(-logit))").selectExpr(
-        TAIL,
-        *NUMERIC_FEATURES,
-        *CODED_FEATURES,
-        "coefficient",
-        "weight * (risk - label) AS residual",
-        "weight * risk * (1 - risk) AS variance",
-        "weight * (greatest(logit, 0D) + log1p(exp(-abs(logit))) - label * logit) AS loss",
-    ).selectExpr(f"* EXCEPT ({TAIL})", f"inline(array({', '.join(entries)}))")
-    own_coefficient = f"IF(slot = {_TAIL_SLOT}, max(coefficient), 0D)"
-    return summarize(
-        exploded,
-        ["slot", TAIL],
-        n_rows="count(1)",
-        loss="sum(loss)",
-        coefficient=own_coefficient,
-        gradient=f"sum(value * residual) + {own_coefficient}",
-        curvature=f"array({', '.join(f'sum(value * variance * {x})' for x in inputs)})",
+def _loss_part(cells: DataFrame, size: int) -> _Part:
+    """In a cell, the input of each of its levels is 1, so the level shares the intercept's sums."""
+    rows = cells.selectExpr(
+        f"array({', '.join(CODED_FEATURES)})", "loss", "gradient", "dense_curvature"
+    ).collect()
+    slots, loss, gradient, curvature = map(np.array, zip(*sorted(rows)))
+    width = len(_DENSE_INPUTS)
+    to_slots = np.tile(np.eye(size, width), (len(rows), 1, 1))
+    np.put_along_axis(to_slots[:, :, 0], slots, 1, axis=1)
+    hessians = to_slots @ curvature.reshape(-1, width, width) @ to_slots.transpose(0, 2, 1)
+    return _Part(loss.sum(), np.einsum("csd,cd->s", to_slots, gradient), hessians.sum(axis=0))
+
+
+def _tails_part(tails: DataFrame, size: int) -> _Part:
+    """The tails' penalty, and how solving their own equations changes the shared ones."""
+    factor = "-towards_slot / own_curvature"
+    equations = summarize(
+        tails.selectExpr("*", "posexplode(curvature) AS (slot, towards_slot)"),
+        ["slot"],
+        penalty="sum(coefficient * coefficient) / 2",
+        gradient=f"sum({factor} * gradient)",
+        hessian=_sums(factor, [f"curvature[{n}]" for n in range(size)]),
+        gain="sum(gradient * gradient / own_curvature) / 2",
     )
+    _, penalty, gradient, hessian, gain = map(np.array, zip(*sorted(equations.collect())))
+    return _Part(penalty[0], gradient, hessian, gain[0])
 
 
-def _without_tails(derivatives: DataFrame, size: int) -> DataFrame:
-    """The Schur complement: one equation per shared term, with every tail's own solved for.
+def _penalty_part(shared: np.ndarray) -> _Part:
+    penalised = np.diag(np.arange(len(shared)) > 0).astype(float)
+    return _Part(shared @ penalised @ shared / 2, penalised @ shared, penalised)
 
-    A tail's curvature towards the intercept is also its curvature towards itself, to which the
-    penalty adds 1. The intercept's equation sees every row and tail, so it carries the totals.
-    """
-    is_tail = f"slot = {_TAIL_SLOT}"
-    shares = derivatives.selectExpr(
-        "*", f"explode(IF({is_tail}, sequence(0, {size - 1}), array(slot))) AS equation"
-    )
-    return summarize(
-        derive(shares, factor=f"IF({is_tail}, -curvature[equation] / (curvature[0] + 1), 1D)"),
-        ["equation"],
-        gradient="sum(factor * gradient)",
-        curvature=f"array({', '.join(f'sum(factor * curvature[{n}])' for n in range(size))})",
-        objective=f"sum(IF({is_tail}, coefficient * coefficient / 2, loss))",
-        tail_gain=f"sum(IF({is_tail}, gradient * gradient / (curvature[0] + 1) / 2, 0D))",
-    )
+
+def _sums(factor: str, inputs: Iterable[str]) -> str:
+    return f"array({', '.join(f'sum({factor} * {value})' for value in inputs)})"

@@ -53,8 +53,9 @@ class ModelFolder:
 
     def metadata(self) -> dict:
         """The current model's metadata; empty if there is none."""
-        number = self._latest_number()
-        return json.loads(files.read_text(self.spark, self._metadata_path(number))) if number else {}
+        if number := self._latest_number():
+            return json.loads(files.read_text(self.spark, self._metadata_path(number)))
+        return {}
 
     def load(self) -> StoredModel:
         """The current model, or a linear one whose two tables were put here from elsewhere."""

@@ -18,7 +18,8 @@ def literal_frame(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Mapping] = ()
 ) -> DataFrame:
     """A few rows given as dictionaries. They travel in the plan, so no Python worker starts."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl(columns)}>>")
+    as_json = F.lit(json.dumps(list(rows), default=str))
+    parsed = F.from_json(as_json, f"array<struct<{ddl(columns)}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 

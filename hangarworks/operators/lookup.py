@@ -33,7 +33,7 @@ def look_up(
 
     Hot keys are found in a sample. `like` names rows with the same keys that are cheap to read
     for that, such as the scan that `rows` come from; without it `rows` are checkpointed first.
-    A stream cannot be sampled, so for one pass what it has brought in the past.
+    A stream cannot be sampled, so its `like` is what it has brought in the past.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _measured(table, keep=rows.isStreaming)
@@ -92,16 +92,14 @@ def _salted_join(
 ) -> DataFrame:
     """Deal a hot key's rows over its salts, and repeat its one row of the table for each salt.
 
-    A salt comes from the row's content and its partition, so exact copies are spread as well,
-    and a retried task deals as it did before.
+    The salt is the row's partition. Unlike a random number it is the same when a task is retried,
+    and unlike a hash of the row it also spreads exact copies and needs no further columns.
     """
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), F.expr(f"{_hash(keys)} = _hot_key"), "left")
 
-    plain = [name for name, kind in rows.dtypes if kind != "variant"]
-    salt = f"int(pmod({_hash([*plain, 'spark_partition_id()'])}, _n_salts))"
-    salted = derive(with_salt_count(rows), _salt=f"IF(_n_salts IS NULL, 0, {salt})")
+    salted = derive(with_salt_count(rows), _salt="spark_partition_id() % coalesce(_n_salts, 1)")
     repeated = with_salt_count(table).selectExpr(
         *table.columns, "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt"
     )

@@ -127,8 +127,9 @@ def _slice_rows(spark: SparkSession, n_rows: int) -> int:
 def _count_below(sorted_array: str, length: int, key: str) -> str:
     """Binary search for the number of elements that are less than the key."""
     steps = ", ".join(str(2**power) for power in reversed(range(length.bit_length())))
-    return f"""aggregate(array({steps}), 0, (found, stride) ->
-        IF(get({sorted_array}, found + stride - 1) < {key}, found + stride, found))"""
+    search = f"""aggregate(array({steps}), 0, (found, stride) ->
+        IF(get({sorted_array}, found + stride - 1) < sought, found + stride, found))"""
+    return f"transform(array({key}), sought -> {search})[0]"
 
 
 def _carried_amounts(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:

@@ -31,7 +31,8 @@ def censor_at_horizon(
     spark: SparkSession, raw_folder: str, horizon: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
     """The events as an observer knew them at an earlier moment."""
-    events = FleetPreview(spark, raw_folder).events("event_id", "opened_at", "closed_at", "exceeds_48h")
+    fleet = FleetPreview(spark, raw_folder)
+    events = fleet.events("event_id", "opened_at", "closed_at", "exceeds_48h")
     return workload.censor_at_horizon(events, horizon)
 
 

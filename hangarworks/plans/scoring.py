@@ -23,7 +23,9 @@ def score_open_events(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _scored_warehouse(spark, raw_folder).read(SCORED_EVENTS).drop("prior_event_count")
 
 
-def at_risk_queue(spark: SparkSession, raw_folder: str, capacity_pct: int | None = None) -> DataFrame:
+def at_risk_queue(
+    spark: SparkSession, raw_folder: str, capacity_pct: int | None = None
+) -> DataFrame:
     """Run the scoring job and give planners the riskiest open events that fit their capacity."""
     warehouse = _scored_warehouse(spark, raw_folder)
     return queues.at_risk_queue(warehouse, ModelFolder(spark, raw_folder), capacity_pct)

@@ -33,7 +33,7 @@ def loaded_warehouse(spark: SparkSession, raw_folder: str, *sources: str) -> War
 
 
 def seeded_warehouse(spark: SparkSession, raw_folder: str, *, events: bool = True) -> Warehouse:
-    """A scratch warehouse with just the two registers and the events, for jobs that follow a load."""
+    """A scratch warehouse with just the registers and events, for the jobs that follow a load."""
     warehouse, fleet = empty_warehouse(spark), FleetPreview(spark, raw_folder)
     content = {tables.DIM_AIRCRAFT: fleet.aircraft(), tables.DIM_COMPONENT: fleet.components()}
     if events:

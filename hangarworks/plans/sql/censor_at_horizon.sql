@@ -1,6 +1,9 @@
 -- uses: ingest_events
 WITH known AS (
-    SELECT *, TIMESTAMP '2024-07-01 00:00:00' AS horizon, coalesce(closed_at <= horizon, false) AS done
+    SELECT
+        *,
+        TIMESTAMP '2024-07-01 00:00:00' AS horizon,
+        coalesce(closed_at <= horizon, false) AS done
     FROM ingest_events
 )
 SELECT

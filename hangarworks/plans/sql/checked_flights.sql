@@ -4,9 +4,12 @@ WITH files AS (
     SELECT
         file_name,
         CASE
-            WHEN json_valid(json_text) AND regexp_matches(json_text, '^\s*\[') AND NOT regexp_matches(
-                regexp_replace(json_text, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]|(?i)nan|inf'
-            ) THEN json_text
+            WHEN json_valid(json_text)
+                AND regexp_matches(json_text, '^\s*\[')
+                AND NOT regexp_matches(
+                    regexp_replace(json_text, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]|(?i)nan|inf'
+                )
+            THEN json_text
         END AS sound_text
     FROM raw_flight_files
 ), elements AS (

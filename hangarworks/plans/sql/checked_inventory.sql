@@ -21,7 +21,8 @@ SELECT
         WHEN base_code IS NULL THEN ['unknown_base_code', place]
         WHEN NOT regexp_full_match(day, '\d\d?/\d\d?/\d{4}') OR coalesce(year(snapshot_date), 0) < 1
             THEN ['unparseable_date', day]
-        WHEN NOT (regexp_full_match(available, '[+-]?\d+') AND regexp_full_match(backorder, '[+-]?\d+'))
+        WHEN NOT regexp_full_match(available, '[+-]?\d+')
+            OR NOT regexp_full_match(backorder, '[+-]?\d+')
             THEN ['non_numeric_quantity', available || '/' || backorder]
     END AS fault
 FROM fields

@@ -6,7 +6,10 @@ SELECT 'summary' AS section, 'quarantined_rows' AS item, bad::double AS figure F
 UNION ALL SELECT 'summary', 'loaded_events', good FROM totals
 UNION ALL SELECT 'summary', 'reject_rate', bad / greatest(bad + good, 1) FROM totals
 UNION ALL SELECT 'rule', rule_broken, count(*) FROM broken_rules GROUP BY rule_broken
-UNION ALL SELECT 'completeness', 'priority_code', avg((priority_code NOTNULL)::int) FROM ingest_events
-UNION ALL SELECT 'completeness', 'technician_id', avg((technician_id NOTNULL)::int) FROM ingest_events
-UNION ALL SELECT 'completeness', 'notes', avg((notes NOTNULL)::int) FROM ingest_events
-UNION ALL SELECT 'completeness', 'closed_at', avg((closed_at NOTNULL)::int) FROM ingest_events
+UNION ALL
+SELECT
+    'completeness',
+    unnest(['priority_code', 'technician_id', 'notes', 'closed_at']),
+    unnest([count(priority_code), count(technician_id), count(notes), count(closed_at)])
+        / nullif(count(*), 0)
+FROM ingest_events

@@ -17,5 +17,6 @@ SELECT
     qty_available
 FROM fitted
 JOIN class_lives USING (component_class)
-LEFT JOIN latest_stock stock ON stock.base_code = fitted.base_code AND part_category = component_class
+LEFT JOIN latest_stock stock
+    ON stock.base_code = fitted.base_code AND part_category = component_class
 GROUP BY ALL

@@ -24,7 +24,8 @@ WITH RECURSIVE lives AS (
     SELECT
         cohort,
         k * exp(stride * sign(
-            1 / k + mean_log - sum(pow(hours / longest, k) * ln(hours)) / sum(pow(hours / longest, k))
+            1 / k + mean_log
+            - sum(pow(hours / longest, k) * ln(hours)) / sum(pow(hours / longest, k))
         )),
         stride / 2
     FROM bisection JOIN cohorts USING (cohort) JOIN lives USING (cohort)

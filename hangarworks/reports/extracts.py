@@ -1,5 +1,6 @@
-"""Checks of raw extracts, to be run before or beside a load. They look at valid and invalid rows."""
+"""Checks of raw extracts before or beside a load. They look at valid and invalid rows alike."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def column_profile(extract: DataFrame) -> DataFrame:
 
 
 def time_formats(events: DataFrame) -> DataFrame:
-    """How many values of each time column are in each format, blank or unreadable, and their range."""
+    """Count and range of each time column's values per format, blank and unreadable included."""
     texts = derive(_cells(events, TIME_FIELDS), text=f"coalesce({trimmed('text')}, '')")
     kind = f"""CASE
         WHEN text = '' THEN 'blank' WHEN moment IS NULL THEN 'unreadable' ELSE {time_format("text")}
@@ -57,7 +58,7 @@ def time_formats(events: DataFrame) -> DataFrame:
 
 
 def base_spellings(events: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each spelling of a base as written, with its row count and its code if the crosswalk has one."""
+    """Each spelling of a base as written, with its row count and any code that it maps to."""
     counts = summarize(events, ["coalesce(base_code, '') AS base_code"], n_rows="count(1)")
     return with_canonical_base(counts, aliases, like=counts).selectExpr(
         "base_code AS raw_spelling", "canonical_base AS base_code", "n_rows"
@@ -81,15 +82,20 @@ def orphan_references(fleet: FleetPreview) -> DataFrame:
         ["source_table", "column_name", "text"],
         n_records="count(1)",
     )
-    registers = {"aircraft_tail": fleet.checked_aircraft(), "component_id": fleet.checked_components()}
+    registers = {
+        "aircraft_tail": fleet.checked_aircraft(), "component_id": fleet.checked_components()
+    }
     entries = (
         checked.selectExpr(f"'{key}' AS column_name", f"{key} AS text", "rule_broken")
         for key, checked in registers.items()
     )
     keys = summarize(
-        reduce(DataFrame.unionByName, entries), ["column_name", "text"], is_loaded="any(rule_broken IS NULL)"
+        reduce(DataFrame.unionByName, entries),
+        ["column_name", "text"],
+        is_loaded="any(rule_broken IS NULL)",
     )
-    return counts.join(keys, ["column_name", "text"], "left").where("is_loaded IS NOT TRUE").selectExpr(
+    orphans = counts.join(keys, ["column_name", "text"], "left").where("is_loaded IS NOT TRUE")
+    return orphans.selectExpr(
         "source_table",
         "column_name AS reference_column",
         "text AS orphan_value",
@@ -110,8 +116,10 @@ def estimate_distinct_counts(events: DataFrame, aliases: DataFrame) -> DataFrame
         n_rows="count(1)",
         **{name: f"hll_sketch_agg({field}, 14)" for name, field in _DISTINCT_COUNTS.items()},
     )
-    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in _DISTINCT_COUNTS)
-    merged = sketches.rollup("base_code").agg(F.expr("sum(n_rows) AS n_rows"), *map(F.expr, estimates))
+    merged = sketches.rollup("base_code").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT_COUNTS),
+    )
     return merged.fillna("(all)", ["base_code"])
 
 
@@ -132,5 +140,5 @@ def estimate_frequent_components(events: DataFrame, min_share: float = 0.002) ->
     )
 
 
-def _cells(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "column_name", "text")

@@ -1,4 +1,4 @@
-"""Flown hours: whether they were reported, how they meet the plan, and what they cost in failures."""
+"""Flown hours: whether they were reported, how they meet the plan, and the failures they cost."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hangarworks.domain import IS_FAILURE
 from hangarworks.functions.dates import date_literal, month_start
-from hangarworks.operators.frames import summarize
+from hangarworks.operators.frames import derive, summarize
 from hangarworks.reports.lookups import distinct_flight_hours, with_aircraft_model
 from hangarworks.sources.fleet import Fleet
 
@@ -48,12 +48,14 @@ def utilisation(fleet: Fleet) -> DataFrame:
 def failures_per_flight_hour(fleet: Fleet) -> DataFrame:
     """Failures per thousand flown hours, by aircraft model and year."""
     failures = fleet.events("aircraft_tail", "event_type", "opened_at").where(IS_FAILURE)
-    entries = failures.selectExpr(
-        "aircraft_tail", "year(opened_at) AS year", "1 AS failures", "0D AS hours"
-    ).union(
-        distinct_flight_hours(fleet).selectExpr("aircraft_tail", "year(month_start)", "0", "flight_hours")
+    failed = derive(failures, year="year(opened_at)", failures="1", hours="0D")
+    flown = derive(
+        distinct_flight_hours(fleet), year="year(month_start)", failures="0", hours="flight_hours"
+    )
+    entries = failed.unionByName(flown, allowMissingColumns=True)
+    per_tail = summarize(
+        entries, ["aircraft_tail", "year"], failures="sum(failures)", hours="sum(hours)"
     )
-    per_tail = summarize(entries, ["aircraft_tail", "year"], failures="sum(failures)", hours="sum(hours)")
     return summarize(
         with_aircraft_model(per_tail, fleet),
         ["model", "year"],

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangarworks.domain import IS_FINISHED
 from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.sources.fleet import Fleet
 
@@ -19,6 +21,18 @@ def with_class_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(figures), "component_class")
 
 
+def finished_repairs(fleet: Fleet, *columns: str) -> DataFrame:
+    """The given columns, `duration_hours` and `exceeds_48h` of closed events with a duration."""
+    events = fleet.events(*columns, "duration_hours", "exceeds_48h", "status")
+    return events.where(IS_FINISHED).drop("status")
+
+
+def stored_histories(fleet: Fleet) -> DataFrame:
+    """What each component's events say about its life, checkpointed for repeated reading."""
+    life = ("component_class", "event_type", "hours_since_overhaul")
+    return materialize(fleet.events("component_id", "opened_at", "event_id", *life))
+
+
 def last_events(events: DataFrame, *columns: str) -> DataFrame:
     """`component_id` and the given columns of each component's most recently opened event."""
     ordered = events.selectExpr("component_id", "opened_at", "event_id", *columns)
@@ -27,4 +41,4 @@ def last_events(events: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_flight_hours(fleet: Fleet) -> DataFrame:
     """Flight records without those that were merely sent again."""
-    return fleet.flight_hours().selectExpr("aircraft_tail", "month_start", "flight_hours").distinct()
+    return fleet.flight_hours().drop("batch_id").distinct()

@@ -45,7 +45,7 @@ def quality_figures(warehouse: Warehouse) -> DataFrame:
         "'summary', 'quarantined_rows', quarantined",
         "'summary', 'loaded_events', loaded",
         f"'summary', 'reject_rate', {share('quarantined', 'quarantined + loaded')}",
-        *(f"'completeness', '{name}', try_divide({name}, loaded)" for name in OPTIONAL_EVENT_FIELDS),
+        *(f"'completeness', '{name}', try_divide({name}, loaded)" for name in filled),
     ]
     return totals.selectExpr(
         f"stack({len(figures)}, {', '.join(figures)}) AS (section, item, figure)"
@@ -60,7 +60,9 @@ def funnel(warehouse: Warehouse) -> DataFrame:
 def contradictions(fleet: Fleet) -> DataFrame:
     """One row per loaded event and way in which it contradicts itself or the component register."""
     register = fleet.components().selectExpr("component_id", "aircraft_tail AS registered_tail")
-    events = fleet.events("event_id", "component_id", "aircraft_tail", "base_code", "status", "closed_at")
+    events = fleet.events(
+        "event_id", "component_id", "aircraft_tail", "base_code", "status", "closed_at"
+    )
     findings = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in _CONTRADICTIONS.items())
     return (
         look_up(events, register, "component_id")

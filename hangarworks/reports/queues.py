@@ -66,7 +66,8 @@ def top_risk_events(scored: DataFrame, count: int = 10) -> DataFrame:
     """The few riskiest events. Each task offers only its own best, so nothing is fully sorted."""
     top = scored.orderBy(scored["risk_score"].desc(), "event_id").limit(count)
     shown = ("event_id", "aircraft_tail", "component_class", "risk_score")
-    listed = summarize(top, events=f"sort_array(collect_list(struct(-risk_score, {', '.join(shown)})))")
+    entry = f"struct(-risk_score, {', '.join(shown)})"
+    listed = summarize(top, events=f"sort_array(collect_list({entry}))")
     return listed.selectExpr("posexplode(events)").selectExpr(
         "pos + 1 AS rank", *(f"col.{name}" for name in shown)
     )
@@ -99,7 +100,8 @@ def queue_movements(
 
     Events are never deleted, so one that the later scoring lacks has been closed.
     """
-    old = _ranked(before, capacity_pct).where("flagged").selectExpr("event_id", "position AS rank_before")
+    old_queue = _ranked(before, capacity_pct).where("flagged")
+    old = old_queue.selectExpr("event_id", "position AS rank_before")
     new = _ranked(after, capacity_pct).selectExpr(
         "event_id", "IF(flagged, position, NULL) AS rank_after", "risk_score"
     )
@@ -109,10 +111,9 @@ def queue_movements(
         WHEN risk_score IS NULL THEN 'closed'
         ELSE 'dropped'
     END"""
-    return (
-        old.join(new, "event_id", "full")
-        .where("rank_before IS NOT NULL OR rank_after IS NOT NULL")
-        .selectExpr("event_id", "rank_before", "rank_after", f"{movement} AS movement", "risk_score")
+    queued = old.join(new, "event_id", "full").where("rank_before > 0 OR rank_after > 0")
+    return queued.selectExpr(
+        "event_id", "rank_before", "rank_after", f"{movement} AS movement", "risk_score"
     )
 
 

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarworks.domain import COMPONENT_CLASSES, IS_FAILURE, IS_FINISHED
+from hangarworks.domain import COMPONENT_CLASSES, IS_FAILURE
 from hangarworks.functions.dates import days_between, month_start
 from hangarworks.functions.numbers import double_literal
 from hangarworks.operators.frames import derive, literal_frame, sketch, summarize
@@ -18,7 +18,13 @@ from hangarworks.operators.weibull import (
     life_pattern,
     log_density,
 )
-from hangarworks.reports.lookups import last_events, with_aircraft_model, with_class_figures
+from hangarworks.reports.lookups import (
+    finished_repairs,
+    last_events,
+    stored_histories,
+    with_aircraft_model,
+    with_class_figures,
+)
 from hangarworks.sources.fleet import Fleet
 
 REPAIR_QUANTILES = {"median_hours": 0.5, "p90_hours": 0.9}
@@ -37,10 +43,11 @@ def class_reliability(fleet: Fleet) -> DataFrame:
         ),
         years=f"floor({days_between('min(opened_at)', 'max(opened_at)')}) / 365.25D",
     )
+    closed = events.where("status = 'Closed'")
     parts = (
         summarize(fleet.components(), [_CLASS], n_components="count(1)"),
         summarize(events.where(IS_FAILURE), [_CLASS], n_failures="count(1)"),
-        exact_quantiles(events.where("status = 'Closed'"), "duration_hours", REPAIR_QUANTILES, [_CLASS]),
+        exact_quantiles(closed, "duration_hours", REPAIR_QUANTILES, [_CLASS]),
         _fit(_failure_lives(events), _CLASS),
     )
     report = _all_classes(fleet.spark)
@@ -66,7 +73,7 @@ def class_lives(events: DataFrame) -> DataFrame:
 
 
 def weibull_density_curve(fleet: Fleet, n_points: int = 200, reach: float = 0.995) -> DataFrame:
-    """Each class's fitted density on an even grid from 0 to the `reach` quantile of its failures."""
+    """Each class's fitted density on an even grid up to the `reach` quantile of its failures."""
     failures = _stored_failures(fleet)
     ends = exact_quantiles(_failure_lives(failures), "hours", {"grid_end": reach}, [_CLASS])
     points = class_lives(failures).join(ends, _CLASS).selectExpr(
@@ -89,7 +96,9 @@ def failure_hours_histogram(fleet: Fleet, n_bins: int = 30) -> DataFrame:
         f"n >= {MIN_FAILURES} AND lo < hi"
     )
     bin_number = f"int(least({n_bins - 1}, floor(try_divide({n_bins} * (hours - lo), hi - lo))))"
-    counts = summarize(with_class_figures(lives, ranges), [_CLASS, f"{bin_number} AS bin"], found="count(1)")
+    counts = summarize(
+        with_class_figures(lives, ranges), [_CLASS, f"{bin_number} AS bin"], found="count(1)"
+    )
     grid = ranges.selectExpr(
         "*", f"(hi - lo) / {n_bins} AS width", f"explode(sequence(0, {n_bins - 1})) AS bin"
     )
@@ -106,7 +115,9 @@ def failure_hours_histogram(fleet: Fleet, n_bins: int = 30) -> DataFrame:
 def weibull_by_segment(fleet: Fleet) -> DataFrame:
     """A Weibull life per class, aircraft model and base, with the hours by which a tenth fail."""
     segment = (_CLASS, "model", "base_code")
-    events = fleet.events(_CLASS, "aircraft_tail", "base_code", "event_type", "hours_since_overhaul")
+    events = fleet.events(
+        _CLASS, "aircraft_tail", "base_code", "event_type", "hours_since_overhaul"
+    )
     lives = with_aircraft_model(_failure_lives(events), fleet).selectExpr(*segment, "hours")
     return _fit(materialize(lives), *segment).selectExpr(
         "*",
@@ -116,10 +127,11 @@ def weibull_by_segment(fleet: Fleet) -> DataFrame:
 
 
 def weibull_fit_distance(fleet: Fleet) -> DataFrame:
-    """Each fit's Kolmogorov-Smirnov distance, and its likelihood beside a constant failure rate's."""
+    """Each fit's Kolmogorov-Smirnov distance, and its likelihood beside an exponential life's."""
     failures = _stored_failures(fleet)
     counts = summarize(_failure_lives(failures), [_CLASS, "hours"], n="count(1)")
-    steps = with_class_figures(running_totals(counts, ["hours"], {"n": "n"}, [_CLASS]), class_lives(failures))
+    observed = running_totals(counts, ["hours"], {"n": "n"}, [_CLASS])
+    steps = with_class_figures(observed, class_lives(failures))
     return summarize(
         derive(steps, fitted=f"-expm1(-{cumulative_hazard('hours')})"),
         [_CLASS, "n_fit"],
@@ -134,22 +146,23 @@ def weibull_with_survivors(fleet: Fleet) -> DataFrame:
 
     A fit to failures alone sees only the lives that have ended, and so comes out too short.
     """
-    events = materialize(
-        fleet.events("event_id", "component_id", _CLASS, "event_type", "opened_at", "hours_since_overhaul")
-    )
+    events = stored_histories(fleet)
     described = (_CLASS, "event_type", "hours_since_overhaul")
     running = last_events(events, *described).where(f"NOT {IS_FAILURE}").selectExpr(*described)
     lives = events.where(IS_FAILURE).selectExpr(*described).union(running)
     lives = materialize(derive(lives, hours="hours_since_overhaul").where("hours > 0"))
     fits = fit_weibull(lives, [_CLASS], failed=IS_FAILURE)
-    return _all_classes(fleet.spark).join(fits, _CLASS, "left").fillna(0, ["n_failures", "n_censored"])
+    report = _all_classes(fleet.spark).join(fits, _CLASS, "left")
+    return report.fillna(0, ["n_failures", "n_censored"])
 
 
 def repair_time_by_base(fleet: Fleet) -> DataFrame:
     """Exact repair-time quantiles and the share of long repairs per base, class and event type."""
     group = ("base_code", _CLASS, "event_type")
-    finished = fleet.events(*group, "status", "duration_hours", "exceeds_48h").where(IS_FINISHED)
-    times = exact_quantiles(finished, "duration_hours", REPAIR_QUANTILES, group, {"n_long": "exceeds_48h"})
+    finished = finished_repairs(fleet, *group)
+    times = exact_quantiles(
+        finished, "duration_hours", REPAIR_QUANTILES, group, {"n_long": "exceeds_48h"}
+    )
     return times.selectExpr(
         *group, "n_values AS n_closed", *REPAIR_QUANTILES, "n_long / n_values AS share_over_48h"
     )
@@ -160,7 +173,7 @@ def estimate_monthly_repair_times(fleet: Fleet, accuracy: int = 1_000) -> DataFr
 
     The error in rank is at most 1 / `accuracy` of a month's repairs.
     """
-    finished = fleet.events(_CLASS, "opened_at", "status", "duration_hours", "exceeds_48h").where(IS_FINISHED)
+    finished = finished_repairs(fleet, _CLASS, "opened_at")
     shares = ", ".join(f"{q}D" for q in REPAIR_QUANTILES.values())
     sketches = sketch(
         finished,
@@ -196,7 +209,9 @@ def _failure_lives(events: DataFrame) -> DataFrame:
 
 
 def _fit(lives: DataFrame, *by: str) -> DataFrame:
-    return fit_weibull(lives, by).selectExpr(*by, "n_failures AS n_fit", "weibull_shape", "weibull_scale")
+    return fit_weibull(lives, by).selectExpr(
+        *by, "n_failures AS n_fit", "weibull_shape", "weibull_scale"
+    )
 
 
 def _all_classes(spark: SparkSession) -> DataFrame:

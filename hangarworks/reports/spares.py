@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hangarworks.domain import COMPONENT_CLASSES, IS_FAILURE, IS_FINISHED
+from hangarworks.domain import COMPONENT_CLASSES, IS_FAILURE
 from hangarworks.functions.dates import date_literal, date_range, week_start
 from hangarworks.functions.text import literals, one_of
 from hangarworks.operators.as_of import join_as_of
@@ -11,7 +11,12 @@ from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.operators.quantiles import exact_quantiles
 from hangarworks.operators.weibull import cumulative_hazard
-from hangarworks.reports.lookups import last_events, with_class_figures
+from hangarworks.reports.lookups import (
+    finished_repairs,
+    last_events,
+    stored_histories,
+    with_class_figures,
+)
 from hangarworks.reports.reliability import class_lives
 from hangarworks.sources.fleet import Fleet
 
@@ -24,15 +29,15 @@ def latest_stock(counts: DataFrame) -> DataFrame:
 
     `counts` holds stock lines, or earlier results of this function for parts of the lines.
     """
-    latest = summarize(
-        _added_up(counts, "snapshot_date"), _SHELF, day=f"max(struct(snapshot_date, {', '.join(_AMOUNTS)}))"
-    )
+    days = _added_up(counts, "snapshot_date")
+    latest = summarize(days, _SHELF, day=f"max(struct(snapshot_date, {', '.join(_AMOUNTS)}))")
     return latest.selectExpr(*_SHELF, "day.*")
 
 
 def weekly_stock_grid(fleet: Fleet) -> DataFrame:
     """Stock for every base, class and week. A week without a count shows as null, not as 0."""
-    weeks = materialize(_added_up(fleet.inventory(), f"{week_start('snapshot_date')} AS week_start"))
+    week = f"{week_start('snapshot_date')} AS week_start"
+    weeks = materialize(_added_up(fleet.inventory(), week))
     first, last = summarize(weeks, lo="min(week_start)", hi="max(week_start)").first()
     mondays = date_range(date_literal(first), date_literal(last), step_days=7)
     grid = (
@@ -48,10 +53,8 @@ def shortage_delays(fleet: Fleet) -> DataFrame:
 
     A base is short if its latest count up to that day had more parts on backorder than in stock.
     """
-    events = fleet.events(
-        "base_code", "component_class", "status", "opened_at", "duration_hours", "parts_backorder", "exceeds_48h"
-    )
-    finished = derive(events.where(IS_FINISHED), day="CAST(opened_at AS date)").drop("status", "opened_at")
+    events = finished_repairs(fleet, "base_code", "component_class", "opened_at", "parts_backorder")
+    finished = derive(events, day="CAST(opened_at AS date)").drop("opened_at")
     stock = _added_up(_class_stock(fleet), "snapshot_date AS day").selectExpr(
         "base_code",
         "part_category AS component_class",
@@ -66,7 +69,11 @@ def shortage_delays(fleet: Fleet) -> DataFrame:
         "n_known": "int(parts_backorder IS NOT NULL)",
     }
     return exact_quantiles(
-        matched.fillna("unknown", ["stock_state"]), "duration_hours", {"median_hours": 0.5}, group, sums
+        matched.fillna("unknown", ["stock_state"]),
+        "duration_hours",
+        {"median_hours": 0.5},
+        group,
+        sums,
     ).selectExpr(
         *group,
         "n_values AS n_closed",
@@ -77,16 +84,12 @@ def shortage_delays(fleet: Fleet) -> DataFrame:
 
 
 def demand_outlook(fleet: Fleet) -> DataFrame:
-    """Failures expected within a month of planned flying, per home base and class, beside the stock.
+    """Failures expected in a month of planned flying, per home base and class, beside the stock.
 
     A component's chance follows from its class's Weibull life and the hours that it has already
     run. One that has just failed, or has no events, starts from 0.
     """
-    events = materialize(
-        fleet.events(
-            "event_id", "component_id", "component_class", "event_type", "opened_at", "hours_since_overhaul"
-        )
-    )
+    events = stored_histories(fleet)
     plans = fleet.aircraft().selectExpr(
         "aircraft_tail", "base_code", "greatest(monthly_flight_hours, 0D) AS month_hours"
     )

@@ -48,12 +48,9 @@ def reopened_events(versions: DataFrame) -> DataFrame:
         last_open="max(IF(is_closed, NULL, record_loaded_at))",
         first_closed="min(IF(is_closed, record_loaded_at, NULL))",
     ).where("last_open > first_closed")
+    theirs = look_up(sightings, suspects.select("event_id"), "event_id", "semi", like=sightings)
     history = with_previous(
-        look_up(sightings, suspects.select("event_id"), "event_id", "semi", like=sightings).distinct(),
-        "is_closed",
-        by="event_id",
-        time="record_loaded_at",
-        then=["is_closed"],
+        theirs.distinct(), "is_closed", by="event_id", time="record_loaded_at", then=["is_closed"]
     )
     return summarize(
         derive(history, reopens="previous_is_closed AND NOT is_closed"),
@@ -75,7 +72,7 @@ def batch_outcomes(checked_updates: DataFrame, loaded_events: DataFrame) -> Data
     checked = materialize(checked_updates.selectExpr(*FACT_EVENTS.columns, "rule_broken"))
     version = version_order(list(FACT_EVENTS.columns)[1:], FACT_EVENTS.precedence)
     offers = summarize(accepted(checked), ["event_id", "batch_id"], version=f"max({version})")
-    loaded = loaded_events.selectExpr("event_id", "string(NULL) AS delivery", f"{version} AS version")
+    loaded = loaded_events.selectExpr("event_id", "string(NULL) AS batch_id", version)
     contests = derive(
         offers.union(loaded),
         held="""max(version) OVER (PARTITION BY event_id ORDER BY batch_id NULLS FIRST
@@ -89,7 +86,9 @@ def batch_outcomes(checked_updates: DataFrame, loaded_events: DataFrame) -> Data
         events_updated="count_if(version > held)",
         events_ignored="count_if(version <= held)",
     )
-    totals = summarize(checked, ["batch_id"], rows_in="count(1)", rows_rejected="count(rule_broken)")
+    totals = summarize(
+        checked, ["batch_id"], rows_in="count(1)", rows_rejected="count(rule_broken)"
+    )
     return totals.join(outcomes, "batch_id", "left").fillna(0).selectExpr(
         *totals.columns,
         "rows_in - rows_rejected - n_events AS rows_superseded",

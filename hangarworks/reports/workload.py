@@ -44,9 +44,9 @@ def monthly_summary(fleet: Fleet) -> DataFrame:
 
     The calendar's attributes follow from the date, which spares the join to that dimension.
     """
-    events = fleet.events(
-        "aircraft_tail", "base_code", "component_class", "event_type", "status", "opened_at", "exceeds_48h"
-    )
+    described = ("aircraft_tail", "base_code", "component_class", "opened_at")
+    events = fleet.events(*described, "event_type", "status", "exceeds_48h")
+    dated = derive(events, year="year(opened_at)", month="month(opened_at)")
     measures = {
         "n_events": "count(1)",
         "n_open": f"count_if({IS_OPEN})",
@@ -55,8 +55,8 @@ def monthly_summary(fleet: Fleet) -> DataFrame:
         "share_over_48h": _SHARE_OVER_48H,
     }
     cells = summarize(
-        with_aircraft_model(events, fleet),
-        ["year(opened_at) AS year", "month(opened_at) AS month", "base_code", "model", "component_class"],
+        with_aircraft_model(dated, fleet),
+        ["year", "month", "base_code", "model", "component_class"],
         **measures,
     )
     return look_up(cells, fleet.bases(), "base_code").selectExpr(
@@ -95,7 +95,7 @@ def censor_at_horizon(events: DataFrame, horizon: datetime) -> DataFrame:
 
 
 def seasonal_profile(fleet: Fleet, start: datetime, end: datetime) -> DataFrame:
-    """Events per type and month of the year, opened from `start` to `end`; an index of 1 is average."""
+    """Events opened in a period, per type and month of the year; an index of 1 is average."""
     events = fleet.events("event_type", "opened_at").where(
         f"opened_at BETWEEN {time_literal(start)} AND {time_literal(end)}"
     )
@@ -111,10 +111,11 @@ def seasonal_profile(fleet: Fleet, start: datetime, end: datetime) -> DataFrame:
 def sequence_numbers(fleet: Fleet) -> DataFrame:
     """Gapless numbers and surrogate keys for all events, in the order of their opening."""
     events = fleet.events("event_id", "opened_at")
+    number = f"string({FIRST_SURROGATE_NUMBER} + position - 1)"
     return positions(events, ["opened_at", "event_id"], stored=fleet.scans_events).selectExpr(
         *events.columns,
         "position - 1 AS sequence_number",
-        f"concat('{SURROGATE_PREFIX}', string({FIRST_SURROGATE_NUMBER} + position - 1)) AS surrogate_key",
+        f"concat('{SURROGATE_PREFIX}', {number}) AS surrogate_key",
     )
 
 
@@ -123,9 +124,8 @@ def seasonal_sample(
 ) -> DataFrame:
     """A repeatable sample of events in time order, which favours the busy months of the year."""
     weight = f"element_at({double_array(MONTH_WEIGHTS)}, month(opened_at))"
-    events, measured = materialize_measuring(
-        derive(fleet.events("event_id", "opened_at"), weight=weight), n="count(1)", total="sum(weight)"
-    )
+    events = derive(fleet.events("event_id", "opened_at"), weight=weight)
+    events, measured = materialize_measuring(events, n="count(1)", total="sum(weight)")
     size = min(at_most, -(-measured["n"] // one_in))
     drawn = weighted_sample(
         events, size, key="event_id", weight="weight", total_weight=measured["total"], seed=seed

@@ -31,7 +31,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session with the recommended settings; `settings` add to or override them."""
-    builder = SparkSession.builder.appName("hangarworks").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("hangarworks")
+    builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -29,7 +29,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listed_paths(scan: DataFrame) -> DataFrame:
-    """The URL-encoded `path` of every file that Spark has listed for a scan, empty ones included."""
+    """The URL-encoded `path` of every file that Spark has listed for a scan, even empty ones."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
     paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())

@@ -24,6 +24,9 @@ class Table:
         return {**self.columns, **self.stamps}
 
 
+# Register rows carry no time of their own, so of two batches the one whose id sorts later wins.
+_LATER_BATCH = ("batch_id",)
+
 DIM_BASE = Table("dim_base", {"base_code": "string", "base_name": "string"})
 
 DIM_AIRCRAFT = Table(
@@ -37,6 +40,7 @@ DIM_AIRCRAFT = Table(
         "batch_id": "string",
     },
     key="aircraft_tail",
+    precedence=_LATER_BATCH,
 )
 
 DIM_COMPONENT = Table(
@@ -49,6 +53,7 @@ DIM_COMPONENT = Table(
         "batch_id": "string",
     },
     key="component_id",
+    precedence=_LATER_BATCH,
 )
 
 DIM_DATE = Table(

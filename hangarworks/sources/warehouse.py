@@ -155,8 +155,9 @@ class Warehouse:
             return keep_greatest(rows, table.key, table.precedence)
         bulk = max(sizes, key=sizes.get)
         revised = F.broadcast(rows.where(f"load_id != {literal(bulk)}").select(table.key))
-        contested = keep_greatest(rows.join(revised, table.key, "semi"), table.key, table.precedence)
-        return rows.join(revised, table.key, "anti").unionByName(contested)
+        contested = rows.join(revised, table.key, "semi")
+        settled = keep_greatest(contested, table.key, table.precedence)
+        return rows.join(revised, table.key, "anti").unionByName(settled)
 
     def _revisions_are_small(self, sizes: dict[str, int]) -> bool:
         return sum(sorted(sizes.values())[:-1]) <= broadcast_limit(self.spark)
@@ -165,8 +166,9 @@ class Warehouse:
         """Dynamic overwrite skips partitions that get no rows, so overwrite these with nothing."""
 
         def clear(path: str) -> None:
-            nothing = self.spark.range(0).selectExpr("id", "id AS unused").write.partitionBy("unused")
-            nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+            nothing = self.spark.range(0).selectExpr("id", "id AS unused")
+            writer = nothing.write.partitionBy("unused").option("partitionOverwriteMode", "static")
+            writer.parquet(path, mode="overwrite")
 
         paths = [path for load, path in self._folders(table) if load in loads] if loads else []
         filled = (path for path in paths if files.measure(self.spark, path)[1])

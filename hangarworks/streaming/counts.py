@@ -24,7 +24,7 @@ DAILY_EVENT_COUNTS = Table(
 def count_outcomes(
     arriving: DataFrame, warehouse: Warehouse, aliases: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep `batch_outcome_counts`: each delivery's rows, by the rule that they break or 'accepted'."""
+    """Keep `batch_outcome_counts`: each delivery's rows, by first broken rule or 'accepted'."""
     counts = summarize(
         check_events(arriving, warehouse, aliases),
         ["batch_id", "coalesce(rule_broken, 'accepted') AS outcome"],

@@ -3,6 +3,8 @@
 Each of them does the merge itself, so run only one of them on an inbox.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,7 +91,13 @@ def track_overdue_events(
     return _start_merging(arriving, warehouse, aliases, schedule, update)
 
 
-def _start_merging(arriving, warehouse, aliases, schedule, after_merge) -> StreamingQuery:
+def _start_merging(
+    arriving: DataFrame,
+    warehouse: Warehouse,
+    aliases: DataFrame,
+    schedule: Schedule,
+    after_merge: Callable[[DataFrame], None],
+) -> StreamingQuery:
     def merge(piece: DataFrame, name: str) -> None:
         with Load(warehouse, name) as load:
             versions = load.store("events", check_events(piece, warehouse, aliases))

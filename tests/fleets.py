@@ -113,10 +113,8 @@ def millis(*moment):
 def write_table(path, name, rows):
     """Write rows, given as dictionaries, tuples or single values, as a landed table."""
     schema = pa.schema(SCHEMAS[name])
-    records = [
-        row if isinstance(row, dict) else dict(zip(schema.names, [row] if type(row) is str else row))
-        for row in rows
-    ]
+    rows = [(row,) if isinstance(row, str) else row for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
@@ -186,7 +184,9 @@ def _random_event(rng, key):
     return event(
         key,
         component_id=f"C{rng.choice([1, rng.randrange(1, 25), rng.randrange(1, 25)])}",
-        aircraft_tail=rng.choice(["T1", "T1", "T2", "T3", "T4"] if opened.year < 2025 else ["T1", "T5"]),
+        aircraft_tail=rng.choice(
+            ["T1", "T1", "T2", "T3", "T4"] if opened.year < 2025 else ["T1", "T5"]
+        ),
         base_code=rng.choice(["NTH", " nth", "North Field\t", "ELV", "\N{NO-BREAK SPACE}ÉLVENBY"]),
         event_type=rng.choice(["Unscheduled", "Scheduled", "Routine"]),
         priority_code=rng.choice(["Routine", "Priority", "AOG", "aog", None]),
@@ -222,7 +222,9 @@ def _odd_aircraft():
 def _odd_components():
     return [
         *(
-            component(f"C{n}", aircraft_tail=f"T{1 + n % 5}", component_class=COMPONENT_CLASSES[n % 4])
+            component(
+                f"C{n}", aircraft_tail=f"T{1 + n % 5}", component_class=COMPONENT_CLASSES[n % 4]
+            )
             for n in range(1, 28)
         ),
         component("C2", aircraft_tail="T3", component_class="landing_gear"),
@@ -258,7 +260,9 @@ def _odd_events():
 def _odd_flight_files(rng):
     def records(tail):
         months = [(year, month) for year in (2022, 2023, 2024) for month in range(1, 13)]
-        return [(tail, millis(*month, 1), rng.randrange(900) / 10) for month in rng.sample(months, 25)]
+        return [
+            (tail, millis(*month, 1), rng.randrange(900) / 10) for month in rng.sample(months, 25)
+        ]
 
     sound = flight_file("t2.json", *records("T2"))[1]
     june = millis(2023, 6, 1)
@@ -268,7 +272,9 @@ def _odd_flight_files(rng):
         ("t2 again.json", f"\n {sound}\n"),
         flight_file("edges.json", ("T3", june - 1, 0), ("T3", june, -0.0), ("T3", june, 0.0)),
         flight_file("early.json", ("T5", -1, 1e2), ("T4", millis(2021, 1, 1), 0)),
-        flight_file("bad.json", ("T7", june, 1), ("t1", june, 1), ("T1", None, -1), ("T1", None, 1)),
+        flight_file(
+            "bad.json", ("T7", june, 1), ("t1", june, 1), ("T1", None, -1), ("T1", None, 1)
+        ),
         flight_file("types.json", (1, june, 1), ("T1", str(june), 1), ("T1", june, "1")),
         flight_file("more types.json", ("T1", float(june), 1), ("T1", june, True), ("T1", [], 1)),
         ("strays.json", json.dumps([7, None, [], {}, json.dumps(json.loads(sound)[0])])),
@@ -286,7 +292,9 @@ def _odd_flight_files(rng):
 
 def _odd_stock_lines(rng):
     def line():
-        day = datetime(2022, 9, 5) + timedelta(weeks=rng.randrange(0, 120, 4), days=rng.choice([0, 0, 6]))
+        day = datetime(2022, 9, 5) + timedelta(
+            weeks=rng.randrange(0, 120, 4), days=rng.choice([0, 0, 6])
+        )
         return stock_line(
             rng.choice(["NTH", "Élvenby", "\telv"]),
             f"{day.month}/{day.day}/{day.year}",

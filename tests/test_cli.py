@@ -51,7 +51,9 @@ def test_a_larger_capacity_only_appends_to_the_queue(spark, site, tmp_path):
     run("score", **site.folders)
     run("queue", output=tmp_path / "default", **site.folders)
     run("queue", capacity=100, output=tmp_path / "all", **site.folders)
-    default, everything = (tuples(spark.read.parquet(str(tmp_path / name))) for name in ("default", "all"))
+    default, everything = (
+        tuples(spark.read.parquet(str(tmp_path / name))) for name in ("default", "all")
+    )
     assert len(everything) == site.warehouse.events().where("status = 'Open'").count()
     assert default == everything[: math.ceil(len(everything) / 10)]
 

@@ -9,6 +9,7 @@ import pytest
 from hangarworks.domain import MONTH_WEIGHTS
 from hangarworks.model.evaluation import estimate_average_precision
 from hangarworks.plans import audits, lives, operations, scoring
+from hangarworks.reports.extracts import estimate_frequent_components
 from tests.support import brute_average_precision, expected
 
 
@@ -24,7 +25,8 @@ def months(rows):
 def test_distinct_counts(spark, data):
     spellings = expected(data, "base_spelling_counts").to_pandas().set_index("raw_spelling")
     rows = expected(data, "event_rows").to_pandas().query("not is_update")
-    groups = {"(all)": rows, **dict(iter(rows.groupby(rows.base_code.map(spellings.base_code).fillna("(unknown)"))))}
+    bases = rows.base_code.map(spellings.base_code).fillna("(unknown)")
+    groups = {"(all)": rows, **dict(iter(rows.groupby(bases)))}
     found = {row[0]: row[1:] for row in audits.approx_distinct_counts(spark, data).collect()}
     assert found.keys() == groups.keys()
     for base, group in groups.items():
@@ -34,7 +36,8 @@ def test_distinct_counts(spark, data):
 
 
 def test_frequent_components(spark, data):
-    exact = expected(data, "event_rows").to_pandas().query("not is_update").component_id.value_counts()
+    rows = expected(data, "event_rows").to_pandas().query("not is_update")
+    exact = rows.component_id.value_counts()
     found = audits.approx_frequent_components(spark, data).toPandas().set_index("component_id")
     total = exact.sum()
     assert set(exact[exact >= 0.002 * total].index) <= set(found.index)
@@ -43,8 +46,16 @@ def test_frequent_components(spark, data):
     assert set(found.n_total) == {total}
 
 
+def test_frequent_components_among_more_ids_than_counters(spark):
+    key = "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 1002 = 1 THEN 'rare' ELSE string(id) END"
+    events = spark.range(300_000).selectExpr(f"{key} AS component_id")
+    ((name, n_rows, n_total),) = estimate_frequent_components(events).collect()
+    assert (name, n_total) == ("often", 300_000) and n_rows == pytest.approx(600, abs=150)
+
+
 def test_monthly_repair_quantiles(spark, data):
-    rows = expected(data, "classed_events").to_pandas().query("status == 'Closed'").dropna(subset="duration_hours")
+    rows = expected(data, "classed_events").to_pandas().query("status == 'Closed'")
+    rows = rows.dropna(subset="duration_hours")
     groups = rows.groupby(["component_class", months(rows)]).duration_hours
     found = {row[:2]: row for row in lives.approx_repair_quantiles(spark, data).collect()}
     assert len(found) == groups.ngroups
@@ -71,7 +82,9 @@ def test_risk_thresholds(spark, data):
 def test_monthly_average_precision(spark, data):
     rows = expected(data, "risk_scores").to_pandas().query("not is_merged and status == 'Closed'")
     rows = rows.dropna(subset="exceeds_48h")
-    found = {row.month_start: row for row in scoring.approx_average_precision(spark, data).collect()}
+    found = {
+        row.month_start: row for row in scoring.approx_average_precision(spark, data).collect()
+    }
     assert found.keys() == set(months(rows))
     for month, group in rows.groupby(months(rows)):
         exact = brute_average_precision(group.risk_score, group.exceeds_48h)
@@ -85,12 +98,14 @@ def test_average_precision_of_scores_that_share_one_bin(spark):
         "0.5 + id * IF(id < 200, 1e-12, 1e-3) AS risk_score",
         "int(id % 200 >= 190) AS exceeds_48h",
     )
-    assert [row.pr_auc for row in estimate_average_precision(scored, ["crowded"]).collect()] == [1, 1]
+    estimates = estimate_average_precision(scored, ["crowded"]).collect()
+    assert [row.pr_auc for row in estimates] == [1, 1]
 
 
 def test_seasonal_sample(spark, data):
     events = expected(data, "ingest_events").to_pandas()
-    sample = operations.seasonal_weighted_sample(spark, data).toPandas().sort_values(["opened_at", "event_id"])
+    sample = operations.seasonal_weighted_sample(spark, data).toPandas()
+    sample = sample.sort_values(["opened_at", "event_id"])
     n = math.ceil(len(events) / 5)
     assert list(sample.sample_position) == list(range(1, n + 1))
     assert sample.event_id.is_unique and sample.event_id.isin(events.event_id).all()

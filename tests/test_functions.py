@@ -50,9 +50,8 @@ READINGS = {
         "+.5": 0.5,
         "5.": 5.0,
         "-1.5E-2": -0.015,
-        **dict.fromkeys(
-            [None, "", ".", "e", "1e", "--1", "1,204.5", "310 h", "1d", "0x1p3", "Infinity", "1e999"]
-        ),
+        **dict.fromkeys([None, "", ".", "e", "1e", "--1", "1,204.5", "310 h"]),
+        **dict.fromkeys(["1d", "0x1p3", "Infinity", "1e999"]),
     },
     parsing.parse_integer: {"+7": 7, "-2": -2, "0031": 31, "12.0": None, "": None, "1e3": None},
     parsing.parse_flag: {"True": 1, "fALSE": 0, "1": None, "yes": None, None: None},
@@ -99,7 +98,8 @@ def test_padding_counts_characters_and_never_cuts(spark):
 def test_hours_ignore_daylight_saving(spark):
     start = dates.time_literal(datetime(2024, 3, 10, 2, 30))
     ends = [datetime(2024, 3, 10, 3, 30), datetime(2024, 3, 9, 2, 30)]
-    assert evaluate(spark, lambda end: dates.hours_between(start, end), ends, "timestamp_ntz") == [1, -24]
+    hours = evaluate(spark, lambda end: dates.hours_between(start, end), ends, "timestamp_ntz")
+    assert hours == [1, -24]
 
 
 def test_epoch_millis_give_the_date_in_utc(spark):
@@ -115,7 +115,9 @@ def test_flagged_count_rounds_up_exactly(spark):
 def test_driver_text_rounds_the_binary_value(spark):
     amounts = [n / 1000 for n in range(-2005, 2005, 10)]
     stored = [json.dumps([{"feature": "x", "contribution": amount}]) for amount in amounts]
-    results = evaluate(spark, lambda v: drivers.drivers_text(drivers.drivers_from_json(v)), [*stored, "[]"])
+    results = evaluate(
+        spark, lambda v: drivers.drivers_text(drivers.drivers_from_json(v)), [*stored, "[]"]
+    )
     assert results == [*(f"x ({amount:+.2f})".replace("-", "−") for amount in amounts), "—"]
 
 

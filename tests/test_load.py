@@ -12,6 +12,7 @@ from hangarworks.ingest.inventory import check_inventory
 from hangarworks.jobs.load import load_warehouse
 from hangarworks.operators.frames import literal_frame
 from hangarworks.operators.rules import accepted
+from hangarworks.plans.loading import quarantine_log
 from hangarworks.reports import quality
 from hangarworks.sources import extracts, flight_files, stock_lines, tables
 from hangarworks.sources.raw import SOURCE_FILES, RawFolder
@@ -49,7 +50,9 @@ def test_a_folder_without_lookups_uses_the_standard_bases(spark, warehouse, tmp_
     write_csv(tmp_path / "aircraft.csv", [aircraft(base_code="JAX")], encoding="utf-8-sig")
     write_csv(tmp_path / "components.csv", [component()])
     write_csv(tmp_path / "events.csv", [event(base_code="WHIDBEY ISL "), event("E2")])
-    load_warehouse(RawFolder(spark, tmp_path), warehouse, sources=["aircraft", "components", "events"])
+    load_warehouse(
+        RawFolder(spark, tmp_path), warehouse, sources=["aircraft", "components", "events"]
+    )
     assert tuples(warehouse.events("event_id", "base_code")) == [("E1", "WHIDBEY")]
     assert warehouse.bases().count() == 6
 
@@ -60,14 +63,22 @@ def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
         RawFolder(spark, tmp_path).aircraft().collect()
 
 
+def test_single_columns_of_a_csv_with_windows_line_ends_can_be_read(spark, tmp_path):
+    header = ",".join(extracts.COMPONENT_FIELDS)
+    (tmp_path / "components.csv").write_bytes(f'{header}\r\nC1,T1,"a\r\nb",NA\r\nC2\r\n'.encode())
+    rows = RawFolder(spark, tmp_path).components()
+    assert rows.count() == 2
+    assert tuples(rows, "aircraft_tail", "install_date") == [("T1", None), (None, None)]
+
+
 def test_an_absent_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="events.csv"):
         RawFolder(spark, tmp_path).events()
 
 
-def test_the_quarantine_holds_every_reject(odd_data, loaded):
+def test_the_quarantine_holds_every_reject(spark, odd_data):
     wanted = expected(odd_data, "broken_rules")
-    stored = loaded.read(tables.QUARANTINE).select(wanted.column_names).collect()
+    stored = quarantine_log(spark, odd_data).select(wanted.column_names).collect()
     assert_same_rows(stored, [tuple(row.values()) for row in wanted.to_pylist()])
 
 
@@ -92,7 +103,9 @@ def test_audit_rows_have_unique_ids_and_a_time_in_utc(loaded, table):
     assert abs(datetime.now(UTC) - times[0].replace(tzinfo=UTC)) < timedelta(minutes=30)
 
 
-def test_a_stopped_load_is_completed_by_running_it_again(spark, odd_data, loaded, warehouse, monkeypatch):
+def test_a_stopped_load_is_completed_by_running_it_again(
+    spark, odd_data, loaded, warehouse, monkeypatch
+):
     replace = Warehouse.replace
 
     def fail_at_events(self, table, rows, *load):
@@ -113,7 +126,9 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, odd_data, loaded
 
 def test_batches_and_sources_are_replaced_one_by_one(spark, warehouse, tmp_path):
     def load(name, batch_id, sources, **rows):
-        load_warehouse(RawFolder(spark, write_fleet(tmp_path / name, **rows)), warehouse, batch_id, sources)
+        load_warehouse(
+            RawFolder(spark, write_fleet(tmp_path / name, **rows)), warehouse, batch_id, sources
+        )
 
     sources = ["aircraft", "components", "events", "inventory"]
     later = event(opened_at="2024-03-07 00:00:00", record_loaded_at="2024-04-01 00:00:00")
@@ -130,6 +145,13 @@ def test_batches_and_sources_are_replaced_one_by_one(spark, warehouse, tmp_path)
     assert quality.funnel(warehouse).count() == 14
 
 
+def test_a_later_batch_of_a_register_wins(spark, warehouse, tmp_path):
+    for batch_id, base_code in (("2025-02", "ELV"), ("2025-01", "NTH")):
+        folder = write_fleet(tmp_path / batch_id, raw_aircraft=[aircraft(base_code=base_code)])
+        load_warehouse(RawFolder(spark, folder), warehouse, batch_id, ["aircraft"])
+    assert tuples(warehouse.aircraft(), "aircraft_tail", "base_code") == [("T1", "ELV")]
+
+
 def test_an_empty_warehouse_has_quality_figures(warehouse):
     figures = {item: figure for _, item, figure in quality.quality_figures(warehouse).collect()}
     totals = {"quarantined_rows": 0, "loaded_events": 0, "reject_rate": 0}
@@ -160,7 +182,7 @@ def test_an_export_never_replaces_other_files(loaded, tmp_path):
 
 
 def test_of_a_field_named_twice_the_last_value_counts(spark):
-    text = '[{"aircraft_tail": "T0", "aircraft_tail": "T1", "month_start": 5, "flight_hours": "1"}, 7]'
+    text = '[{"aircraft_tail": "T0", "aircraft_tail": "T1", "month_start": 5}, 7]'
     columns = {"file_name": "string", "json_text": "string"}
     records = flight_files.flight_records(literal_frame(spark, columns, [{"json_text": text}]))
     assert tuples(records, "record_number", *flight_files.RECORD_FIELDS) == [

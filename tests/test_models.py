@@ -11,7 +11,6 @@ from hangarworks.domain import IS_OPEN
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs.score import score_open_events
 from hangarworks.jobs.train import CANDIDATES, select_model
-from hangarworks.model.backtest import rolling_backtest
 from hangarworks.model.boosted import fit_boosted
 from hangarworks.model.encoding import learn_encoding
 from hangarworks.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, build_features
@@ -39,7 +38,8 @@ class DenseLogistic:
         for _ in range(60):
             risk = 1 / (1 + np.exp(-self.x @ self.best))
             gradient = self.x.T @ (self.weight * (risk - self.y)) + self.penalised * self.best
-            hessian = (self.x.T * self.weight * risk * (1 - risk)) @ self.x + np.diag(self.penalised)
+            variance = self.weight * risk * (1 - risk)
+            hessian = (self.x.T * variance) @ self.x + np.diag(self.penalised)
             self.best -= np.linalg.solve(hessian, gradient) / 2
 
     def matrix(self, rows):
@@ -54,7 +54,8 @@ class DenseLogistic:
         return loss + self.penalised @ coefficients**2 / 2
 
     def _encode(self, rows):
-        scaled = ((rows[list(NUMERIC_FEATURES)].astype(float) - self.center) / self.spread).fillna(0)
+        numbers = rows[list(NUMERIC_FEATURES)].astype(float)
+        scaled = ((numbers - self.center) / self.spread).fillna(0)
         levels = pd.get_dummies(rows[list(CATEGORICAL_FEATURES)].astype(str))
         return pd.concat([scaled, levels], axis=1).assign(intercept=1)
 
@@ -69,20 +70,25 @@ def odd_split(odd_features):
     return split_by_time(odd_features)
 
 
-def assert_optimal(train):
-    fitted = fit_logistic(train, learn_encoding(train)).coefficients().toPandas().set_index("term")
+def assert_optimal(train, coefficients=None):
+    if coefficients is None:
+        coefficients = fit_logistic(train, learn_encoding(train)).coefficients()
+    fitted = coefficients.toPandas().set_index("term")
     dense = DenseLogistic(train.toPandas())
     assert sorted(fitted.index) == sorted(dense.terms)
     found = fitted.loc[dense.terms]
-    assert dense.objective(found.coefficient.to_numpy()) == pytest.approx(dense.objective(dense.best), rel=1e-9)
+    least = dense.objective(dense.best)
+    assert dense.objective(found.coefficient.to_numpy()) == pytest.approx(least, rel=1e-9)
     assert found.coefficient.to_numpy() == pytest.approx(dense.best, abs=1e-4)
     is_numeric = dense.terms.isin(NUMERIC_FEATURES)
     assert list(found.n_rows) == list(np.where(is_numeric, len(dense.y), dense.x.sum(axis=0)))
-    np.testing.assert_allclose(found[is_numeric][["center", "spread"]].T, [dense.center, dense.spread])
+    np.testing.assert_allclose(
+        found[is_numeric][["center", "spread"]].T, [dense.center, dense.spread]
+    )
 
 
-def test_the_logistic_fit_is_the_optimum(odd_split):
-    assert_optimal(odd_split.train)
+def test_the_logistic_fit_is_the_optimum(spark, odd_data, odd_split):
+    assert_optimal(odd_split.train, training.train_logistic_model(spark, odd_data))
 
 
 def test_the_logistic_fit_copes_with_separable_constant_and_empty_features(odd_split):
@@ -102,7 +108,8 @@ def test_the_logistic_fit_needs_no_broadcast_of_tails(odd_split, as_if_large):
 
 
 def test_the_saved_logistic_model_scores_like_the_optimum(spark, odd_data, odd_features, odd_split):
-    dense, waiting = DenseLogistic(odd_split.train.toPandas()), odd_features.where(IS_OPEN).toPandas()
+    dense = DenseLogistic(odd_split.train.toPandas())
+    waiting = odd_features.where(IS_OPEN).toPandas()
     scored = training.score_with_saved_model(spark, odd_data).toPandas().set_index("event_id")
     assert len(scored) == len(waiting)
     scored = scored.loc[waiting.event_id]
@@ -113,14 +120,19 @@ def test_the_saved_logistic_model_scores_like_the_optimum(spark, odd_data, odd_f
     assert set(scored.model_version) == {1}
 
 
-def test_the_backtest_refits_every_quarter(odd_split):
+def test_the_backtest_refits_every_quarter(spark, odd_data, odd_split):
     rows, wanted = odd_split.labelled.toPandas(), []
     for fold in range(4):
-        cutoff, end = (rows.opened_at.min() + pd.DateOffset(months=24 + 3 * n) for n in (fold, fold + 1))
-        train, test = rows[rows.opened_at < cutoff], rows[rows.opened_at.between(cutoff, end, "left")]
+        cutoff, end = (
+            rows.opened_at.min() + pd.DateOffset(months=24 + 3 * n) for n in (fold, fold + 1)
+        )
+        train = rows[rows.opened_at < cutoff]
+        test = rows[rows.opened_at.between(cutoff, end, "left")]
         precision = brute_average_precision(DenseLogistic(train).logits(test), test[LABEL])
-        wanted.append((fold, cutoff.to_pydatetime(), len(train), len(test), test[LABEL].mean(), precision))
-    assert_same_rows(rolling_backtest(odd_split).collect(), wanted)
+        wanted.append(
+            (fold, cutoff.to_pydatetime(), len(train), len(test), test[LABEL].mean(), precision)
+        )
+    assert_same_rows(training.rolling_backtest(spark, odd_data).collect(), wanted)
 
 
 def test_a_leap_day_cutoff_moves_back(odd_split):
@@ -137,11 +149,36 @@ def test_trees_find_long_repairs_among_held_out_events(spark, medium_data):
     assert brute_average_precision(scored.risk_score, scored[LABEL]) > 1.5 * scored[LABEL].mean()
 
 
-def test_saved_trees_score_alike_and_name_their_main_feature(spark, odd_features, odd_split, tmp_path):
+def test_both_candidates_beat_the_base_rate_and_the_better_is_selected(spark, medium_data):
+    compared = training.train_risk_model(spark, medium_data).toPandas().set_index("model_name")
+    sides = dict(iter(expected(medium_data, "labelled_events").to_pandas().groupby("split")))
+    train, test = sides["train"], sides["test"]
+    optimum = brute_average_precision(DenseLogistic(train).logits(test), test[LABEL])
+    assert compared.pr_auc["logistic_regression"] == pytest.approx(optimum, abs=1e-4)
+    assert (compared.pr_auc > 1.5 * test[LABEL].mean()).all()
+    assert list(compared.index[compared.selected]) == [compared.pr_auc.idxmax()]
+    assert set(zip(compared.n_train, compared.n_test)) == {(len(train), len(test))}
+
+
+def test_trees_explain_every_open_event_alike(spark, odd_data, odd_features):
+    explained = training.boosted_global_drivers(spark, odd_data)
+    assert tuples(explained, "event_id") == tuples(odd_features.where(IS_OPEN), "event_id")
+    ((text,),) = set(tuples(explained, "top_drivers_json"))
+    names, shares = zip(*(entry.values() for entry in json.loads(text)))
+    assert len(set(names) & {*CATEGORICAL_FEATURES, *NUMERIC_FEATURES}) == 4
+    assert list(shares) == sorted(shares, reverse=True) and 0.5 <= sum(shares) <= 1
+
+
+def test_saved_trees_score_alike_and_name_their_main_feature(
+    spark, odd_features, odd_split, tmp_path
+):
     train = derive(odd_split.train, exceeds_48h="int(hours_since_overhaul > 1200)")
-    model, models = fit_boosted(train, learn_encoding(train), maxIter=3), ModelFolder(spark, tmp_path)
+    model = fit_boosted(train, learn_encoding(train), maxIter=3)
+    models = ModelFolder(spark, tmp_path)
     models.save(model, {})
-    strangers = derive(odd_features, base_code="'IDLE'", aircraft_tail="'new'", component_age_hours="double(NULL)")
+    strangers = derive(
+        odd_features, base_code="'IDLE'", aircraft_tail="'new'", component_age_hours="double(NULL)"
+    )
     rows = odd_features.unionByName(strangers)
     shown = ("event_id", "risk_score", "to_json(drivers)")
     scored = tuples(models.load().model.score(rows), *shown)
@@ -156,7 +193,9 @@ def test_the_better_candidate_replaces_the_saved_model(spark, odd_data, odd_spli
     models.save(blind, {})
     candidates = {"blind": lambda *_: blind, "first": lambda *_: given, "tied": lambda *_: given}
     compared = select_model(odd_split, models, candidates)
-    assert tuples(compared, "model_name", "selected") == [("blind", False), ("first", True), ("tied", False)]
+    assert tuples(compared, "model_name", "selected") == [
+        ("blind", False), ("first", True), ("tied", False)
+    ]
     assert models.load().model.terms == given.terms
     metadata = models.metadata()
     (figures,) = expected(odd_data, "evaluate_stored_model").to_pylist()
@@ -174,6 +213,16 @@ def test_nothing_is_saved_without_both_labels_and_a_test_set(spark, odd_features
     assert models.metadata() == {}
 
 
+def test_a_refresh_ranks_and_flags_all_open_events(spark, odd_data, odd_features):
+    result = training.refresh_end_to_end(spark, odd_data)
+    described = ("event_id", "aircraft_tail", "base_code", "component_class", "priority_code")
+    assert tuples(result, *described) == tuples(odd_features.where(IS_OPEN), *described)
+    rows = result.toPandas().sort_values(["risk_score", "event_id"], ascending=[False, True])
+    assert list(rows.flagged) == [10 * place < len(rows) for place in range(len(rows))]
+    assert list(rows.percentile_rank) == pytest.approx(list(rows.risk_score.rank(pct=True)))
+    assert set(rows.selected_model) < set(CANDIDATES)
+
+
 def test_scoring_without_a_model_says_so(spark, warehouse, tmp_path):
     with pytest.raises(NoModelError, match="Train one"):
         score_open_events(warehouse, ModelFolder(spark, tmp_path / "models"))

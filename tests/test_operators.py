@@ -24,7 +24,9 @@ UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def frame(spark, rows, **columns):
-    return materialize(literal_frame(spark, columns, (dict(zip(columns, r)) for r in rows)).repartition(5))
+    return materialize(
+        literal_frame(spark, columns, (dict(zip(columns, r)) for r in rows)).repartition(5)
+    )
 
 
 def largest_task_share(rows):
@@ -49,14 +51,19 @@ def skewed(spark):
 def test_running_totals_match_a_sequential_sum(spark, either_size):
     rng = random.Random(1)
     groups = ["hot", "hot", "hot", None, "it's \\ ${odd}", *"abcdef"]
-    rows = [(rng.choice(groups), rng.choice([0.0, 0.1, rng.random()]), f"🔧{n}", n % 7) for n in range(900)]
+    rows = [
+        (rng.choice(groups), rng.choice([0.0, 0.1, rng.random()]), f"🔧{n}", n % 7)
+        for n in range(900)
+    ]
     wanted = []
     for _, group in groupby(sorted(rows, key=lambda r: (str(r[0]), -r[1], r[2])), lambda r: r[0]):
         group = list(group)
         sums = list(accumulate(row[3] for row in group))
         wanted += [(*row, through, sums[-1]) for row, through in zip(group, sums)]
     given = frame(spark, rows, team="string", score="double", id="string", x="int")
-    assert_same_rows(running_totals(given, ["-score", "id"], {"x": "x"}, ["team"]).collect(), wanted)
+    assert_same_rows(
+        running_totals(given, ["-score", "id"], {"x": "x"}, ["team"]).collect(), wanted
+    )
 
 
 def test_positions_share_out_a_hot_group(spark, as_if_large):
@@ -77,18 +84,27 @@ def test_percentile_ranks_average_their_ties(spark, either_size):
 
 def test_exact_quantiles_interpolate_like_numpy(spark, either_size):
     rng = random.Random(2)
-    groups = {"one": [4.0], "two": [1.0, 2.0], "hot": [rng.choice([3.0, rng.random() * 9]) for _ in range(600)]}
+    groups = {
+        "one": [4.0],
+        "two": [1.0, 2.0],
+        "hot": [rng.choice([3.0, rng.random() * 9]) for _ in range(600)],
+    }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     shares = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     found = exact_quantiles(frame(spark, rows, team="string", x="double"), "x", shares, ["team"])
-    wanted = [(k, len(v), *np.quantile(v, list(shares.values())).tolist()) for k, v in groups.items()]
+    wanted = [
+        (k, len(v), *np.quantile(v, list(shares.values())).tolist()) for k, v in groups.items()
+    ]
     assert_same_rows(found.collect(), wanted)
 
 
 def test_previous_values_cross_the_days(spark):
     rng = random.Random(3)
     hours = sorted({(rng.choice("aab"), rng.randrange(600), rng.randrange(2)) for _ in range(150)})
-    rows = [(key, datetime(2024, 3, 1) + timedelta(hours=h), tie, n) for n, (key, h, tie) in enumerate(hours)]
+    rows = [
+        (key, datetime(2024, 3, 1) + timedelta(hours=h), tie, n)
+        for n, (key, h, tie) in enumerate(hours)
+    ]
     given = frame(spark, rows, key="string", moment="timestamp_ntz", tie="int", n="int")
     linked = with_previous(given, "n", by="key", time="moment", then=["tie"])
     wanted = [(n, n - 1 if n and rows[n - 1][0] == key else None) for key, _, _, n in rows]
@@ -127,7 +143,8 @@ def brute_weibull(failures, survivors=()):
     low, high = 1e-4, 1e9
     for _ in range(200):
         shape = math.sqrt(low * high)
-        slope = 1 / shape + logs[: len(failures)].mean() - np.average(logs, weights=np.exp(shape * logs))
+        weighted = np.average(logs, weights=np.exp(shape * logs))
+        slope = 1 / shape + logs[: len(failures)].mean() - weighted
         low, high = (shape, high) if slope > 0 else (low, shape)
     return shape, lives.max() * (np.exp(shape * logs).sum() / len(failures)) ** (1 / shape)
 
@@ -160,10 +177,14 @@ def test_weighted_sample_follows_the_weights_however_rows_are_split(spark):
     rows = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, 3D, 1D) AS w")
 
     def draw(source, size, seed=1):
-        return tuples(weighted_sample(source, size, key="id", weight="w", total_weight=40_000, seed=seed))
+        return tuples(
+            weighted_sample(source, size, key="id", weight="w", total_weight=40_000, seed=seed)
+        )
 
     drawn = draw(rows, 4_000)
-    deadline = min(np.linspace(0, 1, 10_000), key=lambda t: abs(math.exp(-3 * t) + math.exp(-t) - 1.6))
+    deadline = min(
+        np.linspace(0, 1, 10_000), key=lambda t: abs(math.exp(-3 * t) + math.exp(-t) - 1.6)
+    )
     heavy = sum(weight == 3 for _, weight in drawn)
     assert len(set(drawn)) == 4_000
     assert heavy == pytest.approx(10_000 * -math.expm1(-3 * deadline), abs=120)

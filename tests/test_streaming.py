@@ -138,7 +138,9 @@ def test_outcomes_are_counted_per_delivery(spark, odd_data, feed):
     feed.run(
         "raw_event_updates",
         lambda path, rows: write_table(path, "raw_event_updates", rows),
-        lambda: counts.count_outcomes(inbox.event_updates(), warehouse, feed.aliases, feed.schedule),
+        lambda: counts.count_outcomes(
+            inbox.event_updates(), warehouse, feed.aliases, feed.schedule
+        ),
         failing_after=counts.OUTCOME_COUNTS,
     )
     feed.check(
@@ -155,7 +157,9 @@ def test_daily_counts_ignore_tickets_sent_again(spark, odd_data, feed):
     feed.run(
         "raw_events",
         write_csv,
-        lambda: counts.count_daily_events(feed.inbox.events(), warehouse, feed.aliases, feed.schedule),
+        lambda: counts.count_daily_events(
+            feed.inbox.events(), warehouse, feed.aliases, feed.schedule
+        ),
         failing_after=counts.DAILY_EVENT_COUNTS,
     )
     feed.check(

@@ -69,7 +69,9 @@ def test_a_merge_is_repeatable_and_leaves_the_history_files(warehouse, raw):
     ]
     rejects = warehouse.read(QUARANTINE).where("batch_id = 'week 1'")
     assert tuples(rejects, "record_key", "rule_broken") == [("E3", "invalid_status")]
-    assert tuples(warehouse.read(DIM_DATE), "date") == [(date(2024, 3, day),) for day in range(5, 10)]
+    assert tuples(warehouse.read(DIM_DATE), "date") == [
+        (date(2024, 3, day),) for day in range(5, 10)
+    ]
     assert all(path.exists() for path in history)
 
 
@@ -105,7 +107,8 @@ def test_a_refreshed_feature_table_equals_a_rebuilt_one(warehouse, raw):
     moved = event("E1", component_id="C2", record_loaded_at=LATER)
     merged = merge(warehouse, raw, "week 1", moved, event("E0", component_id="C2"))
     changes = refresh_feature_table(warehouse, merged)
-    assert tuples(changes, "event_id", "old_prior_event_count", "prior_event_count", "change_kind") == [
+    shown = ("event_id", "old_prior_event_count", "prior_event_count", "change_kind")
+    assert tuples(changes, *shown) == [
         ("E0", None, 0, "inserted"),
         ("E1", 0, 1, "changed"),
         ("E2", 1, 0, "changed"),
