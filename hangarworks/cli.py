@@ -151,7 +151,7 @@ def _stream(args: argparse.Namespace) -> None:
     """Keep the warehouse current from a folder of arriving files."""
     warehouse, aliases = args.warehouse, args.raw.base_aliases()
     inbox = Inbox(warehouse.spark, args.inbox, args.landed)
-    schedule = Schedule(args.checkpoint, args.interval)
+    schedule = Schedule(args.checkpoint, args.interval, args.state_partitions)
     extracts = inbox.event_updates if args.with_batch_ids else inbox.events
     starters = {
         "events": lambda: [events.merge_events(extracts(), warehouse, aliases, schedule)],
@@ -214,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     stream.add_argument("--models", default=argparse.SUPPRESS, help="needed for scores")
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--state-partitions", type=int, help="fixed by a stream's first start")
     stream.add_argument("--landed", action="store_true", help="the files are Parquet")
     stream.add_argument("--with-batch-ids", action="store_true", help="events end with batch_id")
     return parser

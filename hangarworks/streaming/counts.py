@@ -1,4 +1,7 @@
-"""Running counts over arriving event extracts, kept in Spark's state store."""
+"""Running counts over arriving event extracts, kept in Spark's state store.
+
+Rows are checked against the registers as they were when the stream was last started.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +12,7 @@ from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Schedule
+from hangarworks.streaming.schedule import Piece, Schedule
 
 OUTCOME_COUNTS = Table(
     "batch_outcome_counts",
@@ -31,9 +34,9 @@ def count_outcomes(
         n_rows="count(1)",
     )
 
-    def publish(totals: DataFrame, _: str) -> None:
+    def publish(totals: Piece) -> None:
         batch_share = "n_rows / sum(n_rows) OVER (PARTITION BY batch_id)"
-        warehouse.replace(OUTCOME_COUNTS, derive(totals, batch_share=batch_share))
+        warehouse.replace(OUTCOME_COUNTS, derive(totals.rows, batch_share=batch_share))
 
     return schedule.start(counts, publish, "complete")
 
@@ -59,7 +62,7 @@ def count_daily_events(
         n_failures="count_if(as_failure)",
     )
 
-    def publish(totals: DataFrame, _: str) -> None:
-        warehouse.replace(DAILY_EVENT_COUNTS, totals)
+    def publish(totals: Piece) -> None:
+        warehouse.replace(DAILY_EVENT_COUNTS, totals.rows)
 
     return schedule.start(counts, publish, "complete")

@@ -20,7 +20,7 @@ from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import broadcast_if_small
 from hangarworks.sources.tables import FACT_EVENTS, Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Schedule
+from hangarworks.streaming.schedule import Piece, Schedule
 
 OPEN_EVENTS = Table(
     "open_events",
@@ -98,9 +98,9 @@ def _start_merging(
     schedule: Schedule,
     after_merge: Callable[[DataFrame], None],
 ) -> StreamingQuery:
-    def merge(piece: DataFrame, name: str) -> None:
-        with Load(warehouse, name) as load:
-            versions = load.store("events", check_events(piece, warehouse, aliases))
+    def merge(piece: Piece) -> None:
+        with Load(warehouse, piece.name) as load:
+            versions = load.store("events", check_events(piece.rows, warehouse, aliases))
             extend_calendar(warehouse, versions)
             after_merge(versions)
 

@@ -9,7 +9,7 @@ from hangarworks.operators.frames import summarize
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Schedule
+from hangarworks.streaming.schedule import Piece, Schedule
 
 # A total only ever gains records, so of an aircraft's stored totals the largest is the latest.
 FLIGHT_HOUR_TOTALS = Table(
@@ -34,12 +34,12 @@ def track_flight_hours(
     state store, and writes only the totals that a piece changes.
     """
 
-    def store_records(piece: DataFrame, name: str) -> None:
-        with Load(warehouse, name) as load:
-            load.store("flights", check_flights(piece, warehouse))
+    def store_records(piece: Piece) -> None:
+        with Load(warehouse, piece.name) as load:
+            load.store("flights", check_flights(piece.rows, warehouse))
 
-    def store_totals(changed: DataFrame, name: str) -> None:
-        warehouse.replace(FLIGHT_HOUR_TOTALS, changed, name)
+    def store_totals(changed: Piece) -> None:
+        warehouse.replace(FLIGHT_HOUR_TOTALS, changed.rows, changed.name)
 
     # The state store compares bytes, so `abs` is there to make -0.0 equal to 0.0.
     records = accepted(check_flights(arriving, warehouse)).selectExpr(

@@ -8,7 +8,7 @@ from hangarworks.jobs.load import Load
 from hangarworks.reports.spares import latest_stock
 from hangarworks.sources.tables import Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Schedule
+from hangarworks.streaming.schedule import Piece, Schedule
 
 STOCK_LEVELS = Table(
     "stock_levels",
@@ -21,7 +21,7 @@ STOCK_LEVELS = Table(
         "qty_backorder": "bigint",
     },
 )
-_LEVELS_PER_PIECE = Table("stock_levels_per_piece", STOCK_LEVELS.columns)
+_RECENT_LEVELS = Table("recent_stock_levels", STOCK_LEVELS.columns)
 
 
 def track_stock_levels(
@@ -29,14 +29,16 @@ def track_stock_levels(
 ) -> StreamingQuery:
     """Load each piece and keep `stock_levels`: the latest streamed count per base and category.
 
-    Lines of one date add up, so adding a piece to the stored levels twice would be wrong. Instead
-    each piece stores its own few levels, and the table is combined from those.
+    Lines of one date add up, so a repeated piece must not start from levels that already hold it.
+    The levels after even and after odd pieces are kept apart, and a piece reads the other kind.
     """
 
-    def store(piece: DataFrame, name: str) -> None:
-        with Load(warehouse, name) as load:
-            lines = load.store("inventory", check_inventory(piece, aliases))
-            warehouse.replace(_LEVELS_PER_PIECE, latest_stock(lines), name)
-        warehouse.replace(STOCK_LEVELS, latest_stock(warehouse.read(_LEVELS_PER_PIECE)))
+    def store(piece: Piece) -> None:
+        own, previous = (f"{piece.stream_id} {n % 2}" for n in (piece.number, piece.number - 1))
+        with Load(warehouse, piece.name) as load:
+            lines = load.store("inventory", check_inventory(piece.rows, aliases))
+        before = warehouse.stored_rows(_RECENT_LEVELS, previous).drop("load_id")
+        warehouse.replace(_RECENT_LEVELS, latest_stock(before.union(latest_stock(lines))), own)
+        warehouse.replace(STOCK_LEVELS, warehouse.stored_rows(_RECENT_LEVELS, own))
 
     return schedule.start(arriving, store)

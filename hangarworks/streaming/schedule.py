@@ -6,35 +6,58 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hangarworks.session import temporary_settings
+
+
+@dataclass(frozen=True)
+class Piece:
+    """One micro-batch. After a failure Spark repeats it with the same rows and the same number."""
+
+    rows: DataFrame
+    stream_id: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """A name for its load, which only a repetition of this piece shares."""
+        return f"stream {self.stream_id} piece {self.number}"
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Look for new files at an `interval` such as '1 minute', or else catch up once and stop.
 
     Starting again with the same `checkpoint_folder`, on shared storage, resumes the stream.
+    A stream's state is split into `state_partitions`, by default as many as a shuffle has. Its
+    first start fixes that number. Each costs time in every piece, so about one per core is best.
     """
 
     checkpoint_folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "Schedule":
         """The same schedule for one of several queries of a job."""
         return replace(self, checkpoint_folder=f"{self.checkpoint_folder}/{name}")
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
+        self, stream: DataFrame, store: Callable[[Piece], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call `store` with each piece and a name that only a repetition of that piece shares."""
+        """Call `store` with each piece: new rows, or an aggregate's changed or complete result."""
 
-        def store_named(piece: DataFrame, number: int) -> None:
-            stream_id = piece.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(piece, f"stream {stream_id} piece {number}")
+        def store_piece(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store(Piece(rows, stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(store_named)
+        writer = (
+            stream.writeStream.foreachBatch(store_piece)
             .outputMode(mode)
             .option("checkpointLocation", self.checkpoint_folder)
             .trigger(**trigger)
-            .start()
         )
+        if not self.state_partitions or mode == "append":
+            return writer.start()
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with temporary_settings(stream.sparkSession, partitions):
+            return writer.start()

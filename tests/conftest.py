@@ -4,10 +4,14 @@ import os
 
 import pytest
 
-from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, build_session
+from hangarworks.session import (
+    BROADCAST_LIMIT_SETTING,
+    MIN_SLICE_ROWS_SETTING,
+    build_session,
+    temporary_settings,
+)
 from hangarworks.sources.warehouse import Warehouse
 from tests.fleets import write_odd_fleet
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +54,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths meant for large data: no broadcasts, and groups in slices."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "10"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "10"}):
         yield

@@ -1,7 +1,6 @@
 """Comparing results, and brute-force versions of what the library computes."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,19 +11,6 @@ from hangarworks.plans.statements import Statements
 STATEMENTS = Statements()
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def run_sql(folder, text):
     """Run a statement in DuckDB on a folder of landed tables and give an Arrow table."""
     with duckdb.connect() as connection:

@@ -79,10 +79,11 @@ def test_reports_read_the_stored_warehouse(spark, small_data, site, tmp_path, re
 
 def test_a_stream_catches_up_and_stops(odd_data, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/monday.dat").write_text(f"{stock_line()}\r\n{stock_line()[:53]}\r\n")
     folders = {"inbox": tmp_path / "inbox", "checkpoint": tmp_path / "progress"}
-    run("stream", "inventory", raw=odd_data, warehouse=warehouse.folder, **folders)
-    assert tuples(warehouse.read(STOCK_LEVELS), "n_lines", "qty_available") == [(2, 10)]
+    for storeroom in ("north", "east", "west"):
+        (tmp_path / "inbox" / storeroom).write_text(f"{stock_line()}\r\n{stock_line()[:53]}\r\n")
+        run("stream", "inventory", raw=odd_data, warehouse=warehouse.folder, **folders)
+    assert tuples(warehouse.read(STOCK_LEVELS), "n_lines", "qty_available") == [(6, 30)]
 
 
 def test_scoring_without_a_model_ends_with_a_message(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from hangarworks.functions import dates, drivers, numbers, parsing, text
 from hangarworks.operators.frames import literal_frame
-from tests.support import settings
+from hangarworks.session import temporary_settings
 
 MORNING = datetime(2024, 3, 9, 7, 5)
 
@@ -67,7 +67,7 @@ def evaluate(spark, expression, values, kind="string"):
 @pytest.mark.parametrize("parser", READINGS, ids=lambda parser: parser.__name__)
 def test_parsers_accept_exactly_the_sources_forms(spark, parser, ansi):
     cases = READINGS[parser]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, evaluate(spark, parser, cases))) == cases
 
 

@@ -18,7 +18,8 @@ from hangarworks.operators.ordered import percentile_ranks, positions, running_t
 from hangarworks.operators.quantiles import exact_quantiles
 from hangarworks.operators.sampling import weighted_sample
 from hangarworks.operators.weibull import fit_weibull
-from tests.support import assert_same_rows, final_plan, settings, tuples
+from hangarworks.session import temporary_settings
+from tests.support import assert_same_rows, final_plan, tuples
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -68,7 +69,7 @@ def test_running_totals_match_a_sequential_sum(spark, either_size):
 
 def test_positions_share_out_a_hot_group(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("IF(id % 10 < 7, 0, id) AS key", "0 AS tie", "id")
-    with settings(spark, UNMERGED_TASKS):
+    with temporary_settings(spark, UNMERGED_TASKS):
         assert largest_task_share(positions(rows, ["tie", "id"], ["key"])) < 0.3
 
 
@@ -128,7 +129,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 
 def test_salted_lookup_shares_out_exact_copies(spark, skewed, as_if_large):
     table = spark.range(200).selectExpr("id AS key", "string(id) AS name")
-    with settings(spark, UNMERGED_TASKS):
+    with temporary_settings(spark, UNMERGED_TASKS):
         assert largest_task_share(look_up(skewed, table, "key", like=skewed)) < 0.3
 
 
