@@ -1,6 +1,8 @@
 """The vocabulary and the policy figures of the maintenance organisation."""
 
+# The batches of rows that name none of their own, when they are loaded and when they are streamed.
 FULL_HISTORY_BATCH = "full_history_load"
+STREAMED_BATCH = "streamed"
 
 # The values that coded fields may take.
 COMPONENT_CLASSES = (

@@ -34,7 +34,12 @@ def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataF
 
 
 def extend_calendar(warehouse: Warehouse, events: DataFrame) -> None:
-    """Make the calendar cover the events' opening dates too, without reading the fact."""
+    """Make the calendar cover the events' opening dates too.
+
+    The fact is read only if there is no calendar yet.
+    """
+    if not warehouse.loads(DIM_DATE):
+        events = events.select("opened_at").union(warehouse.events("opened_at"))
     stored = warehouse.read(DIM_DATE).selectExpr("date AS opened_at", "true AS is_stored")
     days = stored.union(events.selectExpr("CAST(opened_at AS date)", "false"))
     span = summarize(

@@ -33,7 +33,8 @@ def look_up(
 
     Hot keys are found in a sample. `like` names rows with the same keys that are cheap to read
     for that, such as the scan that `rows` come from; without it `rows` are checkpointed first.
-    A stream cannot be sampled, so its `like` is what it has brought in the past.
+    A stream cannot be sampled, so its `like` is what it has brought in the past. It always gets
+    a checkpoint of the table, which outlasts a reload of the table's files.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _measured(table, keep=rows.isStreaming)

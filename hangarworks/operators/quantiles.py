@@ -14,17 +14,19 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     by: Sequence[str],
     sums: Mapping[str, str] | None = None,
+    copies: str = "1",
 ) -> DataFrame:
     """Per group, `n_values` and the named quantiles of the non-null values.
 
     A quantile q is interpolated linearly at the zero-based sorted position q * (n - 1). `sums`
-    names further expressions to add up over the same rows in the same pass.
+    names further expressions to add up over the same rows in the same pass. If the rows have
+    been counted already, `copies` says how many values each stands for.
     """
     sums = sums or {}
     counts = summarize(
         rows.where(f"{value} IS NOT NULL"),
         [*by, value],
-        n="count(1)",
+        n=f"sum({copies})",
         **{name: f"sum({amount})" for name, amount in sums.items()},
     )
     return summarize(

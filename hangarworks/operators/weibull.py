@@ -29,14 +29,16 @@ _SERIES_TERMS = 12
 _BISECTIONS = 50
 
 
-def fit_weibull(lives: DataFrame, by: Sequence[str], failed: str = "true") -> DataFrame:
+def fit_weibull(
+    lives: DataFrame, by: Sequence[str], *, failed: str = "true", copies: str = "1"
+) -> DataFrame:
     """Fit a two-parameter Weibull to the positive `hours` of each group of non-null keys.
 
-    Lives for which `failed` is false are right-censored. The result has `n_failures`,
-    `n_censored`, `weibull_shape` and `weibull_scale`; the last two are null where there are too
-    few failures or all came at the same hours. `lives` is read twice, so pass stored rows.
+    A row stands for `copies` lives, which are right-censored if `failed` is false. The result has
+    `n_failures`, `n_censored`, `weibull_shape` and `weibull_scale`; the last two are null if there
+    are too few failures or all came at the same hours. `lives` is read twice, so pass stored rows.
     """
-    lives = lives.selectExpr(*by, "hours", f"{failed} AS failed")
+    lives = lives.selectExpr(*by, "hours", f"{failed} AS failed", f"{copies} AS copies")
     longest = summarize(lives, by, longest="max(hours)")
     groups = _binned(look_up(lives, longest, by, "inner", like=lives), by)
     fittable = f"n_failures >= {MIN_FAILURES} AND failures_differ"
@@ -76,13 +78,15 @@ def _binned(lives: DataFrame, by: Sequence[str]) -> DataFrame:
     depths = derive(lives, depth="ln(longest) - ln(hours)")
     doublings = f"rint(log2(depth) * {_BINS_PER_DOUBLING}) / {_BINS_PER_DOUBLING}"
     centred = derive(depths, centre=f"IF(depth > 0, pow(2, {doublings}), 0)")
-    terms = [f"pow(centre - depth, {n}) / {math.factorial(n)}" for n in range(_SERIES_TERMS)]
+    terms = [
+        f"copies * pow(centre - depth, {n}) / {math.factorial(n)}" for n in range(_SERIES_TERMS)
+    ]
     bins = summarize(
         centred,
         [*by, "longest", "centre"],
-        n_lives="count(1)",
-        n_failures="count_if(failed)",
-        failure_depth="sum(IF(failed, depth, 0))",
+        n_lives="sum(copies)",
+        n_failures="sum(IF(failed, copies, 0))",
+        failure_depth="sum(IF(failed, copies * depth, 0))",
         shallowest="min(IF(failed, depth, NULL))",
         deepest="max(IF(failed, depth, NULL))",
         weight=f"array({', '.join(f'sum({term})' for term in terms)})",

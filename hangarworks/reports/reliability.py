@@ -37,18 +37,26 @@ def class_reliability(fleet: Fleet) -> DataFrame:
 
     Repair times are given as median and P90, because a few very long repairs dominate a mean.
     """
-    events, measured = materialize_measuring(
-        fleet.events(
-            _CLASS, "event_type", "status", "opened_at", "hours_since_overhaul", "duration_hours"
-        ),
-        years=f"floor({days_between('min(opened_at)', 'max(opened_at)')}) / 365.25D",
+    events = fleet.events(
+        _CLASS, "event_type", "status", "opened_at", "hours_since_overhaul", "duration_hours"
     )
-    closed = events.where("status = 'Closed'")
+    # One pass counts both distributions, and all that follows works on those counts.
+    observations = events.selectExpr(
+        "*",
+        """stack(2, false, IF(status = 'Closed', duration_hours, NULL), true, hours_since_overhaul)
+            AS (is_life, hours)""",
+    ).where(f"{IS_FAILURE} OR NOT is_life")
+    span = {"earliest": "min(opened_at)", "latest": "max(opened_at)"}
+    counts, measured = materialize_measuring(
+        summarize(observations, [_CLASS, "is_life", "hours"], n="count(1)", **span),
+        years=f"floor({days_between('min(earliest)', 'max(latest)')}) / 365.25D",
+    )
+    lives, repairs = counts.where("is_life"), counts.where("NOT is_life")
     parts = (
         summarize(fleet.components(), [_CLASS], n_components="count(1)"),
-        summarize(events.where(IS_FAILURE), [_CLASS], n_failures="count(1)"),
-        exact_quantiles(closed, "duration_hours", REPAIR_QUANTILES, [_CLASS]),
-        _fit(_failure_lives(events), _CLASS),
+        summarize(lives, [_CLASS], n_failures="sum(n)"),
+        exact_quantiles(repairs, "hours", REPAIR_QUANTILES, [_CLASS], copies="n"),
+        _fit(lives.where("hours > 0"), _CLASS),
     )
     report = _all_classes(fleet.spark)
     for part in parts:
@@ -68,15 +76,15 @@ def class_reliability(fleet: Fleet) -> DataFrame:
 
 
 def class_lives(events: DataFrame) -> DataFrame:
-    """The Weibull life of each class that has one, from stored events with their class."""
-    return _fit(_failure_lives(events), _CLASS).where("weibull_shape IS NOT NULL")
+    """The Weibull life of each class that has one, from events with their class."""
+    return _fitted_classes(_life_counts(events.where(IS_FAILURE), _CLASS))
 
 
 def weibull_density_curve(fleet: Fleet, n_points: int = 200, reach: float = 0.995) -> DataFrame:
     """Each class's fitted density on an even grid up to the `reach` quantile of its failures."""
-    failures = _stored_failures(fleet)
-    ends = exact_quantiles(_failure_lives(failures), "hours", {"grid_end": reach}, [_CLASS])
-    points = class_lives(failures).join(ends, _CLASS).selectExpr(
+    lives = _failure_counts(fleet)
+    ends = exact_quantiles(lives, "hours", {"grid_end": reach}, [_CLASS], copies="n")
+    points = _fitted_classes(lives).join(ends, _CLASS).selectExpr(
         "*", f"explode(sequence(0, {n_points - 1})) AS point"
     )
     density = f"""CASE
@@ -91,13 +99,13 @@ def weibull_density_curve(fleet: Fleet, n_points: int = 200, reach: float = 0.99
 
 def failure_hours_histogram(fleet: Fleet, n_bins: int = 30) -> DataFrame:
     """The observed density of each class's hours at failure, in equal bins, empty ones too."""
-    lives = _failure_lives(_stored_failures(fleet))
-    ranges = summarize(lives, [_CLASS], n="count(1)", lo="min(hours)", hi="max(hours)").where(
-        f"n >= {MIN_FAILURES} AND lo < hi"
+    lives = _failure_counts(fleet)
+    ranges = summarize(lives, [_CLASS], n_fit="sum(n)", lo="min(hours)", hi="max(hours)").where(
+        f"n_fit >= {MIN_FAILURES} AND lo < hi"
     )
     bin_number = f"int(least({n_bins - 1}, floor(try_divide({n_bins} * (hours - lo), hi - lo))))"
     counts = summarize(
-        with_class_figures(lives, ranges), [_CLASS, f"{bin_number} AS bin"], found="count(1)"
+        with_class_figures(lives, ranges), [_CLASS, f"{bin_number} AS bin"], found="sum(n)"
     )
     grid = ranges.selectExpr(
         "*", f"(hi - lo) / {n_bins} AS width", f"explode(sequence(0, {n_bins - 1})) AS bin"
@@ -108,7 +116,7 @@ def failure_hours_histogram(fleet: Fleet, n_bins: int = 30) -> DataFrame:
         "lo + bin * width AS lower_hours",
         "lo + (bin + 1) * width AS upper_hours",
         "coalesce(found, 0) AS n_failures",
-        "coalesce(found, 0) / (n * width) AS density",
+        "coalesce(found, 0) / (n_fit * width) AS density",
     )
 
 
@@ -118,8 +126,8 @@ def weibull_by_segment(fleet: Fleet) -> DataFrame:
     events = fleet.events(
         _CLASS, "aircraft_tail", "base_code", "event_type", "hours_since_overhaul"
     )
-    lives = with_aircraft_model(_failure_lives(events), fleet).selectExpr(*segment, "hours")
-    return _fit(materialize(lives), *segment).selectExpr(
+    lives = _life_counts(with_aircraft_model(events.where(IS_FAILURE), fleet), *segment)
+    return _fit(lives, *segment).selectExpr(
         "*",
         f"weibull_scale * pow({double_literal(-math.log(0.9))}, 1 / weibull_shape) AS b10_hours",
         f"{life_pattern()} AS life_pattern",
@@ -128,10 +136,9 @@ def weibull_by_segment(fleet: Fleet) -> DataFrame:
 
 def weibull_fit_distance(fleet: Fleet) -> DataFrame:
     """Each fit's Kolmogorov-Smirnov distance, and its likelihood beside an exponential life's."""
-    failures = _stored_failures(fleet)
-    counts = summarize(_failure_lives(failures), [_CLASS, "hours"], n="count(1)")
-    observed = running_totals(counts, ["hours"], {"n": "n"}, [_CLASS])
-    steps = with_class_figures(observed, class_lives(failures))
+    lives = _failure_counts(fleet)
+    observed = running_totals(lives, ["hours"], {"n": "n"}, [_CLASS], stored=True)
+    steps = with_class_figures(observed, _fitted_classes(lives))
     return summarize(
         derive(steps, fitted=f"-expm1(-{cumulative_hazard('hours')})"),
         [_CLASS, "n_fit"],
@@ -150,8 +157,8 @@ def weibull_with_survivors(fleet: Fleet) -> DataFrame:
     described = (_CLASS, "event_type", "hours_since_overhaul")
     running = last_events(events, *described).where(f"NOT {IS_FAILURE}").selectExpr(*described)
     lives = events.where(IS_FAILURE).selectExpr(*described).union(running)
-    lives = materialize(derive(lives, hours="hours_since_overhaul").where("hours > 0"))
-    fits = fit_weibull(lives, [_CLASS], failed=IS_FAILURE)
+    counts = _life_counts(lives, _CLASS, "event_type")
+    fits = fit_weibull(counts, [_CLASS], failed=IS_FAILURE, copies="n")
     report = _all_classes(fleet.spark).join(fits, _CLASS, "left")
     return report.fillna(0, ["n_failures", "n_censored"])
 
@@ -199,20 +206,26 @@ def time_between_failures(fleet: Fleet) -> DataFrame:
     ).where("n_failures > 1")
 
 
-def _stored_failures(fleet: Fleet) -> DataFrame:
-    return materialize(fleet.events(_CLASS, "event_type", "hours_since_overhaul").where(IS_FAILURE))
+def _failure_counts(fleet: Fleet) -> DataFrame:
+    events = fleet.events(_CLASS, "event_type", "hours_since_overhaul")
+    return _life_counts(events.where(IS_FAILURE), _CLASS)
 
 
-def _failure_lives(events: DataFrame) -> DataFrame:
-    """The `hours` that components had run when they failed; a Weibull life cannot be 0."""
-    return derive(events, hours="hours_since_overhaul").where(f"{IS_FAILURE} AND hours > 0")
+def _life_counts(events: DataFrame, *by: str) -> DataFrame:
+    """A checkpoint of how often, `n`, components had run each positive number of `hours`."""
+    lives = events.where("hours_since_overhaul > 0")
+    return materialize(summarize(lives, [*by, "hours_since_overhaul AS hours"], n="count(1)"))
 
 
-def _fit(lives: DataFrame, *by: str) -> DataFrame:
-    return fit_weibull(lives, by).selectExpr(
+def _fit(life_counts: DataFrame, *by: str) -> DataFrame:
+    return fit_weibull(life_counts, by, copies="n").selectExpr(
         *by, "n_failures AS n_fit", "weibull_shape", "weibull_scale"
     )
 
 
+def _fitted_classes(life_counts: DataFrame) -> DataFrame:
+    return _fit(life_counts, _CLASS).where("weibull_shape IS NOT NULL")
+
+
 def _all_classes(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, {_CLASS: "string"}, ({_CLASS: name} for name in COMPONENT_CLASSES))

@@ -6,7 +6,7 @@ Rows are checked against the registers as they were when the stream was last sta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarworks.domain import IS_FAILURE
+from hangarworks.domain import IS_FAILURE, STREAMED_BATCH
 from hangarworks.ingest.events import check_events
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.rules import accepted
@@ -29,7 +29,7 @@ def count_outcomes(
 ) -> StreamingQuery:
     """Keep `batch_outcome_counts`: each delivery's rows, by first broken rule or 'accepted'."""
     counts = summarize(
-        check_events(arriving, warehouse, aliases),
+        check_events(arriving, warehouse, aliases, STREAMED_BATCH),
         ["batch_id", "coalesce(rule_broken, 'accepted') AS outcome"],
         n_rows="count(1)",
     )

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarworks.domain import IS_OPEN, LONG_REPAIR_HOURS
+from hangarworks.domain import IS_OPEN, LONG_REPAIR_HOURS, STREAMED_BATCH
 from hangarworks.functions.dates import hours_between, time_literal
 from hangarworks.ingest.events import check_events, latest_versions
 from hangarworks.jobs.load import Load
@@ -100,7 +100,8 @@ def _start_merging(
 ) -> StreamingQuery:
     def merge(piece: Piece) -> None:
         with Load(warehouse, piece.name) as load:
-            versions = load.store("events", check_events(piece.rows, warehouse, aliases))
+            checked = check_events(piece.rows, warehouse, aliases, STREAMED_BATCH)
+            versions = load.store("events", checked)
             extend_calendar(warehouse, versions)
             after_merge(versions)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hangarworks.domain import STREAMED_BATCH
 from hangarworks.ingest.flights import check_flights
 from hangarworks.jobs.load import Load
 from hangarworks.operators.frames import summarize
@@ -36,7 +37,7 @@ def track_flight_hours(
 
     def store_records(piece: Piece) -> None:
         with Load(warehouse, piece.name) as load:
-            load.store("flights", check_flights(piece.rows, warehouse))
+            load.store("flights", check_flights(piece.rows, warehouse, STREAMED_BATCH))
 
     def store_totals(changed: Piece) -> None:
         warehouse.replace(FLIGHT_HOUR_TOTALS, changed.rows, changed.name)

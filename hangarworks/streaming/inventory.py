@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hangarworks.domain import STREAMED_BATCH
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.jobs.load import Load
 from hangarworks.reports.spares import latest_stock
@@ -36,7 +37,7 @@ def track_stock_levels(
     def store(piece: Piece) -> None:
         own, previous = (f"{piece.stream_id} {n % 2}" for n in (piece.number, piece.number - 1))
         with Load(warehouse, piece.name) as load:
-            lines = load.store("inventory", check_inventory(piece.rows, aliases))
+            lines = load.store("inventory", check_inventory(piece.rows, aliases, STREAMED_BATCH))
         before = warehouse.stored_rows(_RECENT_LEVELS, previous).drop("load_id")
         warehouse.replace(_RECENT_LEVELS, latest_stock(before.union(latest_stock(lines))), own)
         warehouse.replace(STOCK_LEVELS, warehouse.stored_rows(_RECENT_LEVELS, own))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hangarworks.domain import FULL_HISTORY_BATCH
 from hangarworks.model.store import ModelFolder
 from hangarworks.plans.scratch import seeded_warehouse
 from hangarworks.sources import tables
@@ -86,10 +87,14 @@ def test_events_are_merged_and_rejects_kept_once(spark, odd_data, feed):
         lambda: events.merge_events(feed.inbox.events(), warehouse, feed.aliases, feed.schedule),
         failing_after=tables.QUARANTINE,
     )
-    feed.check(warehouse.events(), "ingest_events")
+    as_streamed = "SELECT * REPLACE ('streamed' AS batch_id) FROM result"
+    feed.check(warehouse.events(), "ingest_events", as_streamed)
     wanted = expected(odd_data, "event_rejects")["rule_broken"].to_pylist()
     assert quarantined_rules(warehouse) == Counter(wanted)
     assert warehouse.events().join(warehouse.read(tables.DIM_DATE), "date_id", "anti").isEmpty()
+    warehouse.compact(tables.FACT_EVENTS)
+    warehouse.replace(tables.FACT_EVENTS, warehouse.events().limit(0), FULL_HISTORY_BATCH)
+    feed.check(warehouse.events(), "ingest_events", as_streamed)
 
 
 def test_scores_follow_the_updates(spark, odd_data, feed):

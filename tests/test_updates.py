@@ -75,6 +75,12 @@ def test_a_merge_is_repeatable_and_leaves_the_history_files(warehouse, raw):
     assert all(path.exists() for path in history)
 
 
+def test_a_merge_restores_a_missing_calendar(warehouse, raw):
+    warehouse.replace(DIM_DATE, warehouse.read(DIM_DATE).limit(0))
+    merge(warehouse, raw, "week 1", event("E7", opened_at="2024-03-08 10:00:00"))
+    assert tuples(warehouse.read(DIM_DATE), "date_id") == [(20240308,), (20240309,)]
+
+
 def test_a_stopped_replay_can_be_run_again(spark, warehouse, raw, monkeypatch):
     spelling = literal_frame(spark, ALIAS_COLUMNS, [{"spelling": "elv field", "base_code": "ELV"}])
     aliases = raw.base_aliases().unionByName(spelling)
