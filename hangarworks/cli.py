@@ -86,6 +86,9 @@ def _load(args: argparse.Namespace) -> DataFrame:
 def _merge(args: argparse.Namespace) -> DataFrame:
     """Merge re-extracts into the event fact, and into the feature table if there is one."""
     merged = merge_event_updates(args.warehouse, args.raw.event_updates(), args.raw.base_aliases())
+    # After a large merge, one compaction is cheaper than a shuffle for every reader.
+    if not args.warehouse.scans_events:
+        args.warehouse.compact(tables.FACT_EVENTS)
     if args.warehouse.loads(tables.FEATURES):
         refresh_feature_table(args.warehouse, merged)
     return quality.funnel(args.warehouse)

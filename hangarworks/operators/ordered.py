@@ -32,7 +32,7 @@ def running_totals(
     The first sums a group's rows up to and including this one, the second the whole group.
     `order` lists expressions that sort ascending (negate a number to reverse it) and must tell
     the rows of a group apart: count equal values first, or end with an id. The rows are read up
-    to three times, so they are checkpointed unless `stored` says that they are a table scan.
+    to three times, so they are checkpointed unless `stored` says that reading them is cheap.
     """
     if stored:
         n_rows = rows.count()

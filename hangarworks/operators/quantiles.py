@@ -14,19 +14,17 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     by: Sequence[str],
     sums: Mapping[str, str] | None = None,
-    copies: str = "1",
 ) -> DataFrame:
     """Per group, `n_values` and the named quantiles of the non-null values.
 
     A quantile q is interpolated linearly at the zero-based sorted position q * (n - 1). `sums`
-    names further expressions to add up over the same rows in the same pass. If the rows have
-    been counted already, `copies` says how many values each stands for.
+    names further expressions to add up over the same rows in the same pass.
     """
     sums = sums or {}
     counts = summarize(
         rows.where(f"{value} IS NOT NULL"),
         [*by, value],
-        n=f"sum({copies})",
+        n="count(1)",
         **{name: f"sum({amount})" for name, amount in sums.items()},
     )
     return summarize(
@@ -38,6 +36,15 @@ def exact_quantiles(
     )
 
 
+def quantiles_of_counts(
+    counts: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    """The same quantiles from stored rows that say how often, `n`, a group has each value."""
+    known = counts.where(f"{value} IS NOT NULL")
+    ranked = running_totals(known, [value], {"n": "n"}, by, stored=True)
+    return summarize(ranked, by, **{name: _interpolated(value, q) for name, q in quantiles.items()})
+
+
 def _interpolated(value: str, q: float) -> str:
     place = f"({q!r}D * (n_total - 1))"
     below = f"min({value}) FILTER (WHERE n_through > floor({place}))"

@@ -10,7 +10,7 @@ from hangarworks.functions.numbers import double_literal
 from hangarworks.operators.frames import derive, literal_frame, sketch, summarize
 from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.ordered import running_totals, with_previous
-from hangarworks.operators.quantiles import exact_quantiles
+from hangarworks.operators.quantiles import exact_quantiles, quantiles_of_counts
 from hangarworks.operators.weibull import (
     MIN_FAILURES,
     cumulative_hazard,
@@ -55,7 +55,7 @@ def class_reliability(fleet: Fleet) -> DataFrame:
     parts = (
         summarize(fleet.components(), [_CLASS], n_components="count(1)"),
         summarize(lives, [_CLASS], n_failures="sum(n)"),
-        exact_quantiles(repairs, "hours", REPAIR_QUANTILES, [_CLASS], copies="n"),
+        quantiles_of_counts(repairs, "hours", REPAIR_QUANTILES, [_CLASS]),
         _fit(lives.where("hours > 0"), _CLASS),
     )
     report = _all_classes(fleet.spark)
@@ -83,7 +83,7 @@ def class_lives(events: DataFrame) -> DataFrame:
 def weibull_density_curve(fleet: Fleet, n_points: int = 200, reach: float = 0.995) -> DataFrame:
     """Each class's fitted density on an even grid up to the `reach` quantile of its failures."""
     lives = _failure_counts(fleet)
-    ends = exact_quantiles(lives, "hours", {"grid_end": reach}, [_CLASS], copies="n")
+    ends = quantiles_of_counts(lives, "hours", {"grid_end": reach}, [_CLASS])
     points = _fitted_classes(lives).join(ends, _CLASS).selectExpr(
         "*", f"explode(sequence(0, {n_points - 1})) AS point"
     )

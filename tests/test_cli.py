@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from hangarworks.cli import main
+from hangarworks.model.features import build_features
 from hangarworks.model.store import ModelFolder
+from hangarworks.session import BROADCAST_LIMIT_SETTING, temporary_settings
 from hangarworks.sources import tables
 from hangarworks.sources.warehouse import Warehouse
 from hangarworks.streaming.inventory import STOCK_LEVELS
@@ -77,6 +79,23 @@ def test_reports_read_the_stored_warehouse(spark, small_data, site, tmp_path, re
     assert_matches(spark.read.parquet(str(tmp_path / "report")), expected(small_data, statement))
 
 
+def test_a_week_of_upkeep(spark, small_data, warehouse, tmp_path, capsys):
+    folders = {"raw": small_data, "warehouse": warehouse.folder}
+    run("load", **folders)
+    run("features", warehouse=warehouse.folder)
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        run("merge", **folders)
+    run("replay", **folders)
+    run("export", "inventory", warehouse=warehouse.folder, target=tmp_path / "stock")
+    assert "Recovered 0 rows" in capsys.readouterr().out
+    on_disk = warehouse.stored_rows(tables.FACT_EVENTS).drop("load_id")
+    assert_matches(on_disk, expected(small_data, "upsert_event_updates"))
+    run("compact", tables.FEATURES.name, warehouse=warehouse.folder)
+    features = warehouse.stored_rows(tables.FEATURES)
+    assert tuples(features, *tables.FEATURES.columns) == tuples(build_features(warehouse))
+    assert spark.read.text(str(tmp_path / "stock")).count() == warehouse.inventory().count()
+
+
 def test_a_stream_catches_up_and_stops(odd_data, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     folders = {"inbox": tmp_path / "inbox", "checkpoint": tmp_path / "progress"}

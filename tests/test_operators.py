@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ import pytest
 
 from hangarworks.operators.dedupe import keep_greatest
 from hangarworks.operators.frames import derive, literal_frame
-from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lineage import materialize, shared_folder
 from hangarworks.operators.lookup import look_up
 from hangarworks.operators.ordered import percentile_ranks, positions, running_totals, with_previous
 from hangarworks.operators.quantiles import exact_quantiles
@@ -49,6 +50,12 @@ def skewed(spark):
     return spark.range(0, 20_000, 1, 32).selectExpr(f"{key} AS key", "IF(id % 2 = 0, 0, id) AS n")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_running_totals_match_a_sequential_sum(spark, either_size):
     rng = random.Random(1)
     groups = ["hot", "hot", "hot", None, "it's \\ ${odd}", *"abcdef"]
