@@ -18,6 +18,7 @@ from hangarworks.model.store import ModelFolder
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import broadcast_if_small
+from hangarworks.session import concurrently
 from hangarworks.sources.tables import FACT_EVENTS, Table
 from hangarworks.sources.warehouse import Warehouse
 from hangarworks.streaming.schedule import Piece, Schedule
@@ -102,8 +103,11 @@ def _start_merging(
         with Load(warehouse, piece.name) as load:
             checked = check_events(piece.rows, warehouse, aliases, STREAMED_BATCH)
             versions = load.store("events", checked)
-            extend_calendar(warehouse, versions)
-            after_merge(versions)
+            concurrently(
+                warehouse.spark,
+                lambda: extend_calendar(warehouse, versions),
+                lambda: after_merge(versions),
+            )
 
     return schedule.start(arriving, merge)
 
