@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as the full URI that Spark takes it for, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, and their bytes."""
     system, location = _locate(spark, path)
