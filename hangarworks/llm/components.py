@@ -54,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether an id that has a leader is in no other link."""
-    ends = _both_ways(links).groupBy("id").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    ends = _both_ways(links).groupBy("id").agg(
+        F.min("other").alias("least"), F.count("*").alias("n")
+    )
     return ends.where("least < id AND n > 1").count() == 0
 
 

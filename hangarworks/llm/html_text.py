@@ -44,7 +44,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as has-sidebar describes an element instead of naming it.
-_DESCRIPTION = re.compile(r"(?:^|\s)(?:has|no|with|without|tag|category)[-_]\S*|[-_](?:with|no)[-_]\S*")
+_DESCRIPTION = re.compile(
+    r"(?:^|\s)(?:has|no|with|without|tag|category)[-_]\S*|[-_](?:with|no)[-_]\S*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -64,7 +66,9 @@ def main_text(html: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def extract_all(pages: pa.Array) -> pa.Array:
-        return pa.array((extract(page.as_py() or "") for page in pages), pa.string(), size=len(pages))
+        return pa.array(
+            (extract(page.as_py() or "") for page in pages), pa.string(), size=len(pages)
+        )
 
     return extract_all(F.make_valid_utf8(html))
 
@@ -163,8 +167,12 @@ class _Page(HTMLParser):
         self._end_run()
         while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
             self._close()
-        node = self.current = self._add(tag, classes=given.get("class", ""), has_title=tag in ("h1", "main"))
-        names = _DESCRIPTION.sub("", f"{node.classes} {given.get('id', '')} {given.get('role', '')}")
+        node = self.current = self._add(
+            tag, classes=given.get("class", ""), has_title=tag in ("h1", "main")
+        )
+        names = _DESCRIPTION.sub(
+            "", f"{node.classes} {given.get('id', '')} {given.get('role', '')}"
+        )
         words = set() if tag in _HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
         in_article = self.open["article"] or self.open["main"] or words & _ARTICLE_WORDS
         is_page_header = (tag == "header" or "header" in words) and not in_article
@@ -179,7 +187,9 @@ class _Page(HTMLParser):
 
     def _end_run(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            run = self._add("", text=text, chars=len(text), link_chars=min(self.link_chars, len(text)))
+            run = self._add(
+                "", text=text, chars=len(text), link_chars=min(self.link_chars, len(text))
+            )
             run.tags = run.link_tags = self.link_tags
         self.pieces, self.link_chars, self.link_tags = [], 0, 0
 
@@ -204,7 +214,9 @@ def _measure(nodes: list[_Node]) -> None:
         # A form, or a layout named after its sidebar, may be wrapped around the whole article.
         wraps_page = node.has_title and node.tag != "header" and 2 * node.chars > body.chars
         node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not wraps_page)
-        node.in_titled_article = node.parent.in_titled_article or (node.tag == "article" and node.has_title)
+        node.in_titled_article = node.parent.in_titled_article or (
+            node.tag == "article" and node.has_title
+        )
     for node in reversed(below):
         if node.is_furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -239,7 +251,9 @@ def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
     for level in range(marked, len(path) - 1):
         node, parent = path[level], path[level + 1]
         is_complete = any(part.has_title for part in parts)
-        takes_prose = node.tag in _PROSE or not (is_complete or parent.tag == "body" or path[marked].tag == "article")
+        takes_prose = node.tag in _PROSE or not (
+            is_complete or parent.tag == "body" or path[marked].tag == "article"
+        )
         place = parent.children.index(node)
         chosen = [
             (other.tag in _PROSE and takes_prose)
@@ -259,7 +273,9 @@ def _is_sequel(other: _Node, path: list[_Node]) -> bool:
     """
     candidates = [other]
     for step in reversed(path):
-        alike = [node for node in candidates if (node.tag, node.classes) == (step.tag, step.classes)]
+        alike = [
+            node for node in candidates if (node.tag, node.classes) == (step.tag, step.classes)
+        ]
         candidates = [child for node in alike for child in node.children]
     is_named = any(step.classes or step.tag in ("section", "li") for step in path)
     kinds = {child.tag for child in path[0].children if child.density}
@@ -276,8 +292,12 @@ def _blocks(parts: list[_Node], threshold: float) -> Iterator[str]:
     while pending:
         node = pending.pop()
         kept = [child for child in node.children if not child.is_furniture]
-        is_mostly_links = 2 * sum(child.link_chars for child in kept) > sum(child.chars for child in kept)
-        is_sentence = node.tag in _HEADINGS or node.has_title or (node.tag == "p" and node.density > 0)
+        is_mostly_links = 2 * sum(child.link_chars for child in kept) > sum(
+            child.chars for child in kept
+        )
+        is_sentence = node.tag in _HEADINGS or node.has_title or (
+            node.tag == "p" and node.density > 0
+        )
         if node.is_furniture or (is_mostly_links and not is_sentence and node.density <= threshold):
             continue
         if node.text:

@@ -54,7 +54,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, once per epoch that takes words of them, with just those words as text."""
+        """The input rows, once per epoch that draws on them, with just the words drawn as text."""
         parts = self.placements.groupBy("key", "offset", "size", "epoch").agg(
             F.expr("sum(end - start) AS taken"),
             F.expr("flatten(sort_array(collect_list(array(start, end)))) AS bounds"),
@@ -80,8 +80,12 @@ class Mix:
     def _join_rows(self, parts: DataFrame, value: Column) -> tuple[DataFrame, str]:
         """An input row for each of `parts`, and the name under which it carries `value`."""
         key, name = unused_name(self.rows, "key"), unused_name(self.rows, "part")
-        distinct = self.rows.withColumn(key, _row_key(self.rows, self.id_column)).dropDuplicates([key])
-        return distinct.join(parts.select(F.col("key").alias(key), value.alias(name)), key).drop(key), name
+        distinct = self.rows.withColumn(
+            key, _row_key(self.rows, self.id_column)
+        ).dropDuplicates([key])
+        return distinct.join(
+            parts.select(F.col("key").alias(key), value.alias(name)), key
+        ).drop(key), name
 
 
 def mix_sources(
@@ -255,7 +259,9 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
 def _place(layout: DataFrame, draws: DataFrame, length: int) -> DataFrame:
     """Join the draws by block index to the rows that lie in those blocks."""
     blocks = f"explode(sequence(offset DIV {length}, (offset + size - 1) DIV {length})) AS block"
-    packed = layout.where("size > 0").selectExpr("key", "source", "stream", "offset", "size", blocks)
+    packed = layout.where("size > 0").selectExpr(
+        "key", "source", "stream", "offset", "size", blocks
+    )
     bounds = {
         "start": F.expr(f"greatest(block * {length} - offset, 0)"),
         "end": F.expr(f"least(block * {length} + length - offset, size)"),
@@ -275,7 +281,9 @@ def _excerpt(text: str, bounds: str) -> Column:
     @F.arrow_udf("binary")
     def excerpts(texts: pa.Array, bounds: pa.Array) -> pa.Array:
         pairs = zip(texts, bounds.to_pylist())
-        return pa.array([within and cut(text.as_py(), within) for text, within in pairs], pa.binary())
+        return pa.array(
+            [within and cut(text.as_py(), within) for text, within in pairs], pa.binary()
+        )
 
     to_cut = F.when(F.col(bounds).isNotNull(), F.col(text).cast("binary"))
     return F.coalesce(excerpts(to_cut, bounds).cast("string"), text)

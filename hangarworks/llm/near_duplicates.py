@@ -59,15 +59,23 @@ def near_duplicate_classes(
     rows, and other columns are ignored.
     """
     forest = Forest(threshold, recall, shingle_words, seed)
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+    )
     sketches = stored(texts.select("id", _sketch(forest).alias("sketch")).select("id", "sketch.*"))
     comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    by_set = stored(with_group_totals(comparable, "fingerprint", ["id"], leader=(F.min, "id")).distinct())
+    by_set = stored(
+        with_group_totals(comparable, "fingerprint", ["id"], leader=(F.min, "id")).distinct()
+    )
     distinct = by_set.where("id = leader").drop("leader")
 
-    candidates = _candidates(distinct, forest, task_rows).join(distinct.select("id", "n_shingles"), "id")
+    candidates = _candidates(distinct, forest, task_rows).join(
+        distinct.select("id", "n_shingles"), "id"
+    )
     copies = by_set.select("id", "leader")
-    components = _confirm(candidates, copies, texts.where(F.col("text").rlike(WORD)), forest, task_shingles)
+    components = _confirm(
+        candidates, copies, texts.where(F.col("text").rlike(WORD)), forest, task_shingles
+    )
     component = F.coalesce("leader", "id")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias(id_column),
@@ -84,12 +92,18 @@ def drop_near_duplicates(
 
     Rows with a null id are only freed of exact copies. `settings` go to `near_duplicate_classes`.
     """
-    classes = near_duplicate_classes(documents, id_column=id_column, text_column=text_column, **settings)
+    classes = near_duplicate_classes(
+        documents, id_column=id_column, text_column=text_column, **settings
+    )
     key, place = unused_name(documents, "key"), unused_name(documents, "place")
-    keyed = documents.withColumn(key, F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column)))
+    keyed = documents.withColumn(
+        key, F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
+    )
     kept = keyed.join(classes.where("NOT kept").select(F.col(id_column).alias(key)), key, "anti")
     by_text = Window.partitionBy(key).orderBy(F.asc_nulls_last(text_column))
-    return kept.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(key, place)
+    return kept.withColumn(
+        place, F.row_number().over(by_text)
+    ).where(F.col(place) == 1).drop(key, place)
 
 
 def _sketch(forest: Forest) -> Column:
@@ -99,9 +113,15 @@ def _sketch(forest: Forest) -> Column:
         shingles = np.insert(shingles, offsets_of(sizes)[:-1][sizes == 0], 0)
         filled = np.maximum(sizes, 1)
         signatures, nodes = forest.sketch(shingles, filled)
-        sums = [np.add.reduceat(of, offsets_of(filled)[:-1]) for of in (shingles, scramble(shingles))]
-        fields = [sizes, binary_rows(np.column_stack(sums)), binary_rows(signatures), list_rows(nodes)]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "fingerprint", "signature", "nodes"])
+        sums = [
+            np.add.reduceat(of, offsets_of(filled)[:-1]) for of in (shingles, scramble(shingles))
+        ]
+        fields = [
+            sizes, binary_rows(np.column_stack(sums)), binary_rows(signatures), list_rows(nodes)
+        ]
+        return pa.StructArray.from_arrays(
+            fields, ["n_shingles", "fingerprint", "signature", "nodes"]
+        )
 
     @F.arrow_udf(_SKETCH_SCHEMA)
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,7 +135,9 @@ def _candidates(sketches: DataFrame, forest: Forest, task_rows: int) -> DataFram
     members = sketches.select("id", F.explode("nodes").alias("node"))
     groups = []
     while True:
-        sized = with_group_totals(members, "node", ["id"], n_rows=(F.sum, F.lit(1)), leader=(F.min, "id"))
+        sized = with_group_totals(
+            members, "node", ["id"], n_rows=(F.sum, F.lit(1)), leader=(F.min, "id")
+        )
         shared, measured = materialize_measuring(sized.where("n_rows > 1"), largest="max(n_rows)")
         signed = shared.join(sketches.select("id", "signature"), "id")
         groups.append(_search_nodes(signed.where(F.col("n_rows") <= task_rows), forest))
@@ -132,7 +154,9 @@ def _search_nodes(members: DataFrame, forest: Forest) -> DataFrame:
             groups = forest.candidate_groups(node["node"][0].as_py(), _matrix(node["signature"]))
             yield from map(node["id"].to_numpy().take, groups)
 
-    by_node = members.select("node", "id", "signature").repartition("node").sortWithinPartitions("node", "id")
+    by_node = members.select(
+        "node", "id", "signature"
+    ).repartition("node").sortWithinPartitions("node", "id")
     return by_node.mapInArrow(lambda batches: links_to_leaders(search(batches)), LINK_SCHEMA)
 
 
@@ -147,7 +171,9 @@ def _with_density(members: DataFrame, forest: Forest) -> DataFrame:
     sampled = members.where(f"id = leader OR pmod(xxhash64(node, id), n_rows) < {LEAF_SIZE}")
     samples = sampled.groupBy("node").agg(F.sort_array(F.collect_list("signature")).alias("sample"))
     # Both sides are stored tables, so adaptive execution is free to split a large node.
-    return members.join(stored(samples.select("node", is_dense("sample").alias("is_dense"))), "node")
+    return members.join(
+        stored(samples.select("node", is_dense("sample").alias("is_dense"))), "node"
+    )
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
@@ -189,14 +215,17 @@ def _outsider_tiles(members: DataFrame, components: DataFrame, task_shingles: in
     )
     sides = with_group_totals(stored(labelled), "side", ["id"], weight=(F.sum, "n_shingles"))
     weighed = with_group_totals(
-        stored(sides), "leader", ["id"], main=(F.max, F.struct("weight", "side")), total=(F.sum, "n_shingles")
+        stored(sides), "leader", ["id"], main=(
+            F.max, F.struct("weight", "side")
+        ), total=(F.sum, "n_shingles")
     )
     n_outer = f"ceil((total - main.weight) / {task_shingles})"
     n_inner = f"ceil(main.weight / {task_shingles})"
+    inner_part = f"{n_outer} + pmod(hash(id), {n_inner})"
     parts = weighed.where("total > main.weight").selectExpr(
         "id",
         "leader",
-        f"IF(side = main.side, {n_outer} + pmod(hash(id), {n_inner}), pmod(hash(id), {n_outer})) AS part",
+        f"IF(side = main.side, {inner_part}, pmod(hash(id), {n_outer})) AS part",
         f"explode(sequence(0, {n_outer} + IF(side = main.side, 0, {n_inner}) - 1)) AS other",
     )
     return parts.where("part != other").selectExpr(
@@ -209,7 +238,9 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, forest: Forest) -> DataF
         for tile in groups_in(batches, "tile"):
             yield from map(tile["id"].to_numpy().take, forest.similar_groups(tile["text"]))
 
-    by_tile = tiles.join(texts, "id").repartition("tile").distinct().sortWithinPartitions("tile", "id")
+    by_tile = tiles.join(texts, "id").repartition("tile").distinct().sortWithinPartitions(
+        "tile", "id"
+    )
     return by_tile.mapInArrow(lambda batches: links_to_leaders(compare(batches)), LINK_SCHEMA)
 
 

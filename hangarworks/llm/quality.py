@@ -69,7 +69,9 @@ def fit_quality_model(
     return fit_features(positives, unlabelled, prior)
 
 
-def fit_features(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
+def fit_features(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float | None
+) -> QualityModel:
     """Fit the model on two samples of feature rows."""
     centre, spread = unlabelled.mean(axis=0), np.ones(N_FEATURES, np.float32)
     spread[:N_STATISTICS] = np.maximum(unlabelled[:, :N_STATISTICS].std(axis=0), _LEAST_SPREAD)
@@ -82,7 +84,9 @@ def fit_features(positives: np.ndarray, unlabelled: np.ndarray, prior: float | N
     # The convex loss finds the right region; the bounded one then forgives wrongly trusted texts.
     weights = np.zeros(N_FEATURES + 1, np.float32)
     for loss in (_logistic_loss, _sigmoid_loss):
-        weights = _descend(_risk_gradient(positives, unlabelled, prior, loss), weights, len(positives))
+        weights = _descend(
+            _risk_gradient(positives, unlabelled, prior, loss), weights, len(positives)
+        )
     slopes = (weights[:-1] / spread).astype(float)
     return QualityModel(slopes, float(weights[-1] - slopes @ centre), prior)
 
@@ -102,7 +106,9 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         weights = _descend(gradient, np.zeros_like(positives[0]), len(positives[seen]))
         ranked_positives.append(positives[unseen] @ weights)
         ranked_unlabelled.append(unlabelled[unseen] @ weights)
-    cuts, others = np.sort(np.concatenate(ranked_positives)), np.sort(np.concatenate(ranked_unlabelled))
+    cuts, others = np.sort(np.concatenate(ranked_positives)), np.sort(
+        np.concatenate(ranked_unlabelled)
+    )
     trusted_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     unlabelled_share = 1 - np.searchsorted(others, cuts) / len(others)
     error = 0.5 * np.sqrt(1 / len(cuts) + 1 / len(others))
@@ -121,8 +127,12 @@ def _sample_features(texts: DataFrame, id_sets: list[DataFrame], size: int) -> l
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(list_rows, _feature_batches(batches))
 
-    chosen = texts.join(F.broadcast(first.union(second)), "id").withColumn("features", describe("text"))
-    rows = chosen.groupBy("sample", "id").agg(F.max("features").alias("features")).toArrow().sort_by("id")
+    chosen = texts.join(F.broadcast(first.union(second)), "id").withColumn(
+        "features", describe("text")
+    )
+    rows = chosen.groupBy("sample", "id").agg(
+        F.max("features").alias("features")
+    ).toArrow().sort_by("id")
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     return [features[rows["sample"].to_numpy() == n] for n in range(len(id_sets))]
 
@@ -165,7 +175,9 @@ def _contrast_gradient(ones: np.ndarray, others: np.ndarray) -> Callable[[np.nda
     return gradient
 
 
-def _descend(gradient: Callable, weights: np.ndarray, n_examples: int, n_steps: int = 200) -> np.ndarray:
+def _descend(
+    gradient: Callable, weights: np.ndarray, n_examples: int, n_steps: int = 200
+) -> np.ndarray:
     """Adam with a falling step, and a ridge penalty on all weights but the last, the intercept."""
     penalty = np.full_like(weights, 1e-4 + 0.1 / n_examples)
     penalty[-1] = 0

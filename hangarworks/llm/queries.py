@@ -31,14 +31,18 @@ def exact_top_matches(spark: SparkSession, folder: str) -> DataFrame:
         value = component.cast("double")
         return F.when(F.abs(value) < float("inf"), F.floor(value * 256))
 
-    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", F.transform("embedding", quantise))
+    vectors = read_table(spark, folder, "embeddings").withColumn(
+        "embedding", F.transform("embedding", quantise)
+    )
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of their decoding."""
     tokens = BytePairCodec(read_ranks(RANK_FILE)).round_trip("text")
-    return read_table(spark, folder, "documents").select("doc_id", tokens.alias("tokens")).selectExpr(
+    return read_table(spark, folder, "documents").select(
+        "doc_id", tokens.alias("tokens")
+    ).selectExpr(
         "doc_id",
         "bigint(size(tokens.ids)) AS n_tokens",
         "sha2(array_join(CAST(tokens.ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -61,13 +65,17 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "'bytes' AS law",
         "coalesce(text, '') AS text",
     )
-    sharded = assign_shards(documents, 24, size=F.col("size"), group=F.col("text"), order=F.col("doc_id"))
+    sharded = assign_shards(
+        documents, 24, size=F.col("size"), group=F.col("text"), order=F.col("doc_id")
+    )
     return sharded.drop("text").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
-    texts = read_table(spark, folder, "pages").select("page_id", "url", main_text("html").alias("text"))
+    texts = read_table(spark, folder, "pages").select(
+        "page_id", "url", main_text("html").alias("text")
+    )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -83,7 +91,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those in 13-word windows seen earlier, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=13)
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    spaced = F.regexp_replace(
+        F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "
+    )
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "removal.n_words", "removal.n_removed", digest)
 
@@ -104,7 +114,9 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, at similarity 0.75 of five-word shingles."""
-    return near_duplicate_classes(read_table(spark, folder, "documents"), threshold=0.75, shingle_words=5)
+    return near_duplicate_classes(
+        read_table(spark, folder, "documents"), threshold=0.75, shingle_words=5
+    )
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:

@@ -24,7 +24,9 @@ def compress_frame(content: bytes) -> bytes:
 
 def seek_table(frames: Sequence[bytes]) -> bytes:
     """The footer that lists each frame's size as stored and as decompressed."""
-    entries = b"".join(struct.pack(_ENTRY, len(frame), zstandard.frame_content_size(frame)) for frame in frames)
+    entries = b"".join(
+        struct.pack(_ENTRY, len(frame), zstandard.frame_content_size(frame)) for frame in frames
+    )
     table = entries + struct.pack(_FOOTER, len(frames), 0, _SEEKABLE_MAGIC)
     return struct.pack(_HEADER, _SKIPPABLE_MAGIC, len(table)) + table
 

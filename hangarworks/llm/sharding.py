@@ -14,7 +14,9 @@ from hangarworks.session import task_count
 _GROUPS_PER_PAGE = 512
 
 
-def assign_shards(rows: DataFrame, n_shards: int, *, size: Column, group: Column, order: Column) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, n_shards: int, *, size: Column, group: Column, order: Column
+) -> DataFrame:
     """Add `shard`, and `slot` from 0 without gaps, so that the largest shard's `size` is least.
 
     Rows with the same `group`, a string or binary, stay together. The groups are ordered by their
@@ -41,7 +43,9 @@ def assign_shards(rows: DataFrame, n_shards: int, *, size: Column, group: Column
     first_rows = F.lit(_first_rows(cells, n_shards)).cast("array<long>")
 
     shard = F.size(F.filter(first_rows, lambda row: row <= F.col("first_row"))) - 1
-    first_slot = F.struct(shard.alias("shard"), (F.col("first_row") - first_rows[shard]).alias("slot"))
+    first_slot = F.struct(
+        shard.alias("shard"), (F.col("first_row") - first_rows[shard]).alias("slot")
+    )
     joined = salted.join(cells.select(F.col("cell").alias(cell), first_slot.alias(first)), cell)
     in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(F.xxhash64(order), order)) - 1
     return joined.withColumns(

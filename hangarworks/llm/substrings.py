@@ -122,7 +122,10 @@ def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
         .applyInArrow(_keep_shared, "id long, mark int, n_documents long")
         .repartition("id")
         .groupBy("id")
-        .agg(F.collect_list("mark").alias("marks"), F.collect_list("n_documents").alias("n_documents"))
+        .agg(
+            F.collect_list("mark").alias("marks"),
+            F.collect_list("n_documents").alias("n_documents"),
+        )
     )
 
 
@@ -209,7 +212,9 @@ def _passages(documents: pa.RecordBatch, crowded: np.ndarray, min_words: int) ->
     starts, owners, blocks = _anchored_windows(words, min_words)
     marks, listed = blocks.astype(np.int32), documents["marks"]
     listed_owners = np.repeat(np.arange(len(listed)), listed.value_lengths())
-    is_wanted = _is_among((owners << 32) + marks, (listed_owners << 32) + listed.flatten().to_numpy())
+    is_wanted = _is_among(
+        (owners << 32) + marks, (listed_owners << 32) + listed.flatten().to_numpy()
+    )
     starts, owners, blocks = starts[is_wanted], owners[is_wanted], blocks[is_wanted]
     is_crowded = _is_among(marks[is_wanted], crowded)
     if is_crowded.any():
@@ -242,7 +247,9 @@ def _settle_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     np.minimum.at(oldest, kinds, ids)
     is_copy = ids > oldest[kinds]
     copies = passages.filter(is_copy)
-    return passages.filter(~is_copy), _spans(copies, copies["start"].to_numpy(), copies["end"].to_numpy())
+    return passages.filter(~is_copy), _spans(
+        copies, copies["start"].to_numpy(), copies["end"].to_numpy()
+    )
 
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -277,7 +284,9 @@ def _spans(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.Rec
     documents = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
     documents, starts, ends = _united(documents, starts[order], ends[order])
     examples = order[runs[documents]]
-    return pa.record_batch({"id": ids[examples], "version": versions[examples], "start": starts, "end": ends})
+    return pa.record_batch(
+        {"id": ids[examples], "version": versions[examples], "start": starts, "end": ends}
+    )
 
 
 def _united(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -313,7 +322,9 @@ def _without_spans(texts: pa.Array, versions: np.ndarray, spans: pa.ListArray) -
     after_previous = np.where(starts > 0, words.ends[first - 1], words.offsets[owners])
     cut_from = np.where(is_last, after_previous, words.starts[first])
     cut_to = np.where(is_last, words.offsets[owners + 1], words.starts.take(stop, mode="clip"))
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
+    stretches = np.diff(
+        np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data)
+    )
     kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
 
     first_span = np.searchsorted(owners, np.arange(len(texts) + 1))
@@ -322,6 +333,8 @@ def _without_spans(texts: pa.Array, versions: np.ndarray, spans: pa.ListArray) -
         "text": pc.if_else(texts.is_valid(), shortened.view(pa.string()), None),
         "n_words": words.counts,
         "n_removed": np.diff(offsets_of(ends - starts)[first_span]),
-        "spans": list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), first_span),
+        "spans": list_array(
+            pa.StructArray.from_arrays([starts, ends], ["start", "end"]), first_span
+        ),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

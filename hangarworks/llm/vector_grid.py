@@ -37,7 +37,8 @@ class BestMatches:
     def __init__(
         self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, shard: np.ndarray, k: int
     ):
-        self.query_ids, self.queries, self.ids, self.shard, self.k = query_ids, queries, ids, shard, k
+        self.query_ids, self.queries = query_ids, queries
+        self.ids, self.shard, self.k = ids, shard, k
         self.is_integral = shard.dtype == np.int64
         self.rows = np.full((len(queries), k), len(ids))
         self.scores = np.full((len(queries), k), _LONG.min if self.is_integral else -np.inf)
@@ -58,7 +59,9 @@ class BestMatches:
 
     def _keep_best(self, queries: np.ndarray, rows: np.ndarray) -> None:
         touched = np.flatnonzero(np.bincount(queries))
-        scores = np.append(self.scores[touched], self._score(self.queries[queries], self.shard[rows]))
+        scores = np.append(
+            self.scores[touched], self._score(self.queries[queries], self.shard[rows])
+        )
         rows = np.append(self.rows[touched], rows)
         queries = np.append(np.repeat(touched, self.k), queries)
         order = np.lexsort((-rows, scores, -queries))[::-1]

@@ -88,12 +88,21 @@ def write_archive(
         # SHA-1 is the digest that archives state, but payloads can be forged to share one.
         F.struct(F.sha1(payload), F.xxhash64(payload)).alias("content"),
     )
-    grouped = with_group_totals(rows, "content", ["page_id", "url"], last=(F.max, F.struct("page_id", "url")))
+    grouped = with_group_totals(
+        rows, "content", ["page_id", "url"], last=(F.max, F.struct("page_id", "url"))
+    )
     is_revisit = f"length(payload) >= {min_revisit_bytes} AND NOT page_id <=> last.page_id"
-    records = grouped.selectExpr("page_id", "url", "payload", "digest", f"IF({is_revisit}, last, NULL) AS original")
+    records = grouped.selectExpr(
+        "page_id", "url", "payload", "digest", f"IF({is_revisit}, last, NULL) AS original"
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for some in slices(batch["payload"]) for page in batch[some].to_pylist())
+        pages = (
+            page
+            for batch in batches
+            for some in slices(batch["payload"])
+            for page in batch[some].to_pylist()
+        )
         frames = _frames(pages, date, frame_bytes)
         while index := _write_bundle(frames, location, bundle_bytes):
             yield pa.RecordBatch.from_pylist(index, _INDEX)
@@ -133,7 +142,9 @@ def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = N
     return in_order.mapInArrow(read, from_arrow_schema(_RECORD))
 
 
-def _frames(pages: Iterator[dict], date: str, frame_bytes: int) -> Iterator[tuple[bytes, list[dict]]]:
+def _frames(pages: Iterator[dict], date: str, frame_bytes: int) -> Iterator[
+    tuple[bytes, list[dict]]
+]:
     """Compressed frames of whole records, each with the index entries of its records."""
     content, entries = bytearray(), []
     for page in pages:
@@ -149,7 +160,9 @@ def _frames(pages: Iterator[dict], date: str, frame_bytes: int) -> Iterator[tupl
         yield compress_frame(content), entries
 
 
-def _write_bundle(frames: Iterator[tuple[bytes, list[dict]]], location: str, n_bytes: int) -> list[dict]:
+def _write_bundle(
+    frames: Iterator[tuple[bytes, list[dict]]], location: str, n_bytes: int
+) -> list[dict]:
     """Write the next frames as one file, and return its index entries; none if no frame is left."""
     taken, index, digest = [], [], hashlib.sha256()
     for frame, entries in frames:

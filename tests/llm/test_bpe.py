@@ -42,13 +42,17 @@ def library(ranks):
 
 
 def encoding_of(ranks):
-    return tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, ranks, library):
     codec = BytePairCodec(ranks)
     rows = spark.createDataFrame([(text, "clash") for text in ODD_TEXTS], "text string, ids string")
-    result = rows.select(codec.encode("text"), codec.decode(codec.encode("text")), codec.round_trip("text"))
+    result = rows.select(
+        codec.encode("text"), codec.decode(codec.encode("text")), codec.round_trip("text")
+    )
     for text, (ids, decoded, both) in zip(ODD_TEXTS, result.collect(), strict=True):
         assert ids == both.ids == library.encode_ordinary(text or "")
         assert decoded == both.decoded == (text or "").encode()
@@ -77,7 +81,9 @@ def test_ranks_in_any_order_merge_lowest_and_leftmost_first(seed):
     tokens = [bytes([byte]) for byte in range(256)] + draw.sample(longer, 18)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(draw.choices("ab", [3, 1], k=draw.randint(5, 60))) for _ in range(30)]
-    assert Vocabulary(ranks).encode(pa.array(texts)).to_pylist() == encoding_of(ranks).encode_ordinary_batch(texts)
+    assert Vocabulary(ranks).encode(
+        pa.array(texts)
+    ).to_pylist() == encoding_of(ranks).encode_ordinary_batch(texts)
 
 
 def test_the_queue_gives_ranks_in_order_across_its_bitmaps():

@@ -17,23 +17,30 @@ def paragraphs(texts, tag="p"):
 
 
 BODY = paragraphs(PARAGRAPHS)
-REMARKS = "".join(f'<div><a href="/u">reader</a><p>{sentences(50 + n, 2)}</p></div>' for n in range(4))
+REMARKS = "".join(
+    f'<div><a href="/u">reader</a><p>{sentences(50 + n, 2)}</p></div>' for n in range(4)
+)
 LONG_COMMENTS = "".join(f"<article><p>{sentences(60 + n, 20)}</p></article>" for n in range(5))
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav><ul>{LINKS}</ul></nav><main>
-        <article><header><h1>{TITLE}</h1></header><div>{BODY}</div><footer>{NOISE}</footer></article>
+        <article><header><h1>{TITLE}</h1></header><div>{BODY}</div>
+        <footer>{NOISE}</footer></article>
         <section id="comments">{LONG_COMMENTS}</section></main><aside>{NOISE}</aside>""",
     "named": f"""<div id="header">{NOISE}</div><div class="cookieNotice"><p>{NOISE}</p></div>
         <div class="page has-sidebar"><div class="content"><h1>{TITLE}</h1>
-        {paragraphs(PARAGRAPHS[:3])}<div class="ad-slot"><p>{NOISE}</p></div>{paragraphs(PARAGRAPHS[3:])}
-        </div><div class="sidebar"><p>{NOISE}</p></div></div><div class="site-footer">{NOISE}</div>""",
+        {paragraphs(PARAGRAPHS[:3])}<div class="ad-slot"><p>{NOISE}</p></div>
+        {paragraphs(PARAGRAPHS[3:])}</div><div class="sidebar"><p>{NOISE}</p></div></div>
+        <div class="site-footer">{NOISE}</div>""",
     "unnamed": f"""<div><ul>{LINKS}</ul></div><div>{NOISE} <a href="/ok">Agree</a></div>
         <div><div><h1>{TITLE}</h1><div>{BODY}<ul>{LINKS}</ul></div></div><div>{REMARKS}</div></div>
         <div>{NOISE}</div>""",
-    "sections": f"""<ul>{LINKS}</ul><div><h2>{TITLE}</h2><section>{paragraphs(PARAGRAPHS[:2])}</section>
-        <div><a href="/buy">{NOISE}</a></div><section>{paragraphs(PARAGRAPHS[2:])}</section></div>""",
+    "sections": f"""<ul>{LINKS}</ul><div><h2>{TITLE}</h2>
+        <section>{paragraphs(PARAGRAPHS[:2])}</section>
+        <div><a href="/buy">{NOISE}</a></div>
+        <section>{paragraphs(PARAGRAPHS[2:])}</section></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}<tr><td>{NOISE}</table>",
-    "in a form": f"""<form><ul>{LINKS}</ul><div><h1>{TITLE}</h1>{paragraphs(PARAGRAPHS, "div")}</div></form>
+    "in a form": f"""<form><ul>{LINKS}</ul><div><h1>{TITLE}</h1>
+        {paragraphs(PARAGRAPHS, "div")}</div></form>
         <form><label>{NOISE}</label><button>Send</button></form>""",
     "title apart": f"<ul>{LINKS}</ul><h1>{TITLE}</h1><div>{BODY}</div><p>{NOISE}</p>",
     "bare": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>" + "".join(f"<p>{text}" for text in PARAGRAPHS),
@@ -49,11 +56,23 @@ def test_only_the_article_is_kept(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a \n\t b&nbsp;c </p><p></p><p>&lt;d&gt; &amp;amp; &#233;&#x1F642;", "a b c\n\n<d> &amp; é🙂"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a> stays<br>here<!-- not --></p>", "unbroken link stays here"),
+        (
+            "<p> a \n\t b&nbsp;c </p><p></p><p>&lt;d&gt; &amp;amp; &#233;&#x1F642;",
+            "a b c\n\n<d> &amp; é🙂",
+        ),
+        (
+            "<p>un<b>bro</b>ken <a href=x>link</a> stays<br>here<!-- not --></p>",
+            "unbroken link stays here",
+        ),
         ("<article><h1>T</h1><p><b>open<br><p>next</article><footer>f", "T\n\nopen\n\nnext"),
-        ("<article>lead<ul><li>one<li>two</ul>tail<p hidden>no</article>", "lead\n\none\n\ntwo\n\ntail"),
-        ("<article><p>See <a href=x>the whole long report</a>.<p>More.</article>", "See the whole long report.\n\nMore."),
+        (
+            "<article>lead<ul><li>one<li>two</ul>tail<p hidden>no</article>",
+            "lead\n\none\n\ntwo\n\ntail",
+        ),
+        (
+            "<article><p>See <a href=x>the whole long report</a>.<p>More.</article>",
+            "See the whole long report.\n\nMore.",
+        ),
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
         ("just text", "just text"),
         ("</div></p><p>stray ends<![odd[ x ]]><p", "stray ends"),

@@ -74,7 +74,9 @@ def test_documents_and_blocks_hold_the_same_taken_words(mix, documents):
     assert {(row.key, row["_part"], row["size"]) for row in rows} == {("k", "p", -1)}
     assert [row.text for row in rows if row.doc_id == 146] == ["same\trow"] * 6
     in_texts = Counter(row.doc_id for row in rows for _ in words(row.text))
-    assert in_texts == Counter(row.doc_id for row in mix.usage().collect() for _ in range(row.taken))
+    assert in_texts == Counter(
+        row.doc_id for row in mix.usage().collect() for _ in range(row.taken)
+    )
     assert Counter(word for row in rows for word in words(row.text)) == Counter(
         token for block in blocks for token in block.tokens
     )
@@ -85,7 +87,9 @@ def test_documents_and_blocks_hold_the_same_taken_words(mix, documents):
 def test_the_mix_follows_the_seed_and_not_the_partitions(mix, documents):
     again = mix_sources(documents.repartition(5), WEIGHTS, **SETTINGS)
     other = mix_sources(documents, WEIGHTS, seed=1, **SETTINGS)
-    assert bag(mix.usage().collect()) == bag(again.usage().collect()) != bag(other.usage().collect())
+    assert bag(mix.usage().collect()) == bag(
+        again.usage().collect()
+    ) != bag(other.usage().collect())
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]])

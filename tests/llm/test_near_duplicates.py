@@ -25,7 +25,9 @@ def test_chains_copies_and_the_very_threshold(spark, small_batches):
     at, below = words(prose("at", 104, 10**9)), words(prose("below", 104, 10**9))
     edge = [" ".join(some) for some in (at, at[:79], below, below[:78])]
     near = [edited(prose("near", 80), seed, seed % 5) for seed in range(40)]
-    assert_like_all_pairs(spark, shuffled_ids([*chain, *edge, *near, *(prose(n, 50) for n in range(40))]))
+    assert_like_all_pairs(
+        spark, shuffled_ids([*chain, *edge, *near, *(prose(n, 50) for n in range(40))])
+    )
 
 
 def test_nodes_and_groups_that_outgrow_a_task(spark):
@@ -39,8 +41,27 @@ def test_nodes_and_groups_that_outgrow_a_task(spark):
 
 def test_odd_rows(spark):
     text, other, long = prose(1, 40), prose(2, 40), prose(3, 300_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two Words"), (6, "two\twords"), (7, "two"), (8, "É"), (9, "é")]
-    rows += [(None, text), (10, text), (10, text), (11, other), (12, text), (12, other), (13, long), (14, long + " more")]
+    rows = [
+        (1, None),
+        (2, None),
+        (3, ""),
+        (4, " \n"),
+        (5, "Two Words"),
+        (6, "two\twords"),
+        (7, "two"),
+        (8, "É"),
+        (9, "é"),
+    ]
+    rows += [
+        (None, text),
+        (10, text),
+        (10, text),
+        (11, other),
+        (12, text),
+        (12, other),
+        (13, long),
+        (14, long + " more"),
+    ]
     rows += [(15, "la " * 50), (16, "la " * 5), (17, "la " * 4), (14, None)]
     assert_like_all_pairs(spark, rows)
     assert_like_all_pairs(spark, [])
@@ -48,8 +69,18 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
     text = prose(1, 80)
-    rows = [(3, edited(text, 1, 1)), (2, text), (2, text), (4, None), (5, None), (None, "a"), (None, "b")]
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 AS kept", "2 AS _key", "3 AS id")
+    rows = [
+        (3, edited(text, 1, 1)),
+        (2, text),
+        (2, text),
+        (4, None),
+        (5, None),
+        (None, "a"),
+        (None, "b"),
+    ]
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr(
+        "*", "1 AS kept", "2 AS _key", "3 AS id"
+    )
     result = drop_near_duplicates(documents)
     assert result.columns == documents.columns
     assert bag(result.collect()) == bag((*row, 1, 2, 3) for row in rows[2:])
@@ -59,7 +90,9 @@ def test_deep_trees_reach_their_recall_at_the_threshold():
     """A shared passage crowds the nodes, so that they must branch several times."""
     forest = Forest(0.75, recall=0.99, shingle_words=1, seed=0)
     common = [f"common{n}" for n in range(30)]
-    sets = [[*common, *(f"{pair}.{n}" for n in range(size))] for pair in range(600) for size in (30, 50)]
+    sets = [
+        [*common, *(f"{pair}.{n}" for n in range(size))] for pair in range(600) for size in (30, 50)
+    ]
     signatures, nodes = forest.sketch(*shingle_sets(pa.array([" ".join(of) for of in sets]), 1))
     found = set()
     for node in np.unique(nodes):

@@ -22,7 +22,9 @@ def n_words(rows):
 
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, small_data):
     sample = spark.read.parquet(f"{small_data}/documents.parquet")
-    good = corpus_pipeline.keep_good_documents(spark, sample, small_data).orderBy("doc_id").collect()
+    good = corpus_pipeline.keep_good_documents(
+        spark, sample, small_data
+    ).orderBy("doc_id").collect()
     long = " ".join(reversed(words(" ".join(row.text for row in good))))
     odd = [(9001, None, None, None, None), (9002, "", "en", "", 0), (9003, long, None, None, None)]
     odd += [(None, good[1].text, "en", "src0", 1), good[0]]
@@ -31,7 +33,9 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, small_data):
 
     given, accepted, distinct, cut, mixed, tokens = stage_outputs(spark, docs, small_data)
     assert bag(accepted) < bag(given) and 0.75 * len(given) < len(accepted) < 0.97 * len(given)
-    leaders = {key for key, _, _, kept in classes_by_all_pairs([row[:2] for row in accepted]) if kept}
+    leaders = {
+        key for key, _, _, kept in classes_by_all_pairs([row[:2] for row in accepted]) if kept
+    }
     assert bag(distinct) == bag({row for row in accepted if row.doc_id in leaders})
     left = kept_by_all_windows([row[:2] for row in distinct])
     assert bag((row.doc_id, tuple(words(row.text))) for row in cut) == bag(
@@ -46,5 +50,7 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, small_data):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -30,22 +30,34 @@ def test_prior_and_held_out_verdicts_without_any_bad_example(bad_in_ten):
 
 
 def test_a_few_wrongly_trusted_texts_do_not_let_their_kind_pass():
-    trusted = features([sentences(seed) for seed in range(5000, 5400)] + [junk(n) for n in range(6)])
+    trusted = features(
+        [sentences(seed) for seed in range(5000, 5400)] + [junk(n) for n in range(6)]
+    )
     model = fit_features(trusted, features(mixed(range(1500), 2)), None)
     assert not accepted(model, [junk(seed) for seed in range(9000, 9100)]).any()
 
 
 def test_what_is_good_is_learnt_from_the_trusted_texts():
-    model = fit_features(features([junk(n) for n in range(5000, 5300)]), features(mixed(range(1500), 3)), None)
+    model = fit_features(
+        features([junk(n) for n in range(5000, 5300)]), features(mixed(range(1500), 3)), None
+    )
     assert accepted(model, [junk(9000), sentences(9000)]).tolist() == [True, False]
 
 
 def test_odd_rows_are_fitted_on_and_scored(spark):
     spoilt_late = sentences(1) + " " + " ".join(junk(3 * n) for n in range(3000))
-    odd = [(1000, None), (1001, ""), (None, sentences(7)), (1002, spoilt_late), *[(1003, sentences(8))] * 2]
+    odd = [
+        (1000, None),
+        (1001, ""),
+        (None, sentences(7)),
+        (1002, spoilt_late),
+        *[(1003, sentences(8))] * 2,
+    ]
     rows = spark.createDataFrame([*enumerate(mixed(range(600), 2)), *odd], DOCUMENTS)
     rows = rows.selectExpr("*", "'x' AS id", "'x' AS features", "'x' AS sample")
-    trusted = spark.createDataFrame([(n,) for n in [None, 10**9, 5, *range(5, 600, 10), *range(6, 600, 10)]], "doc_id long")
+    trusted = spark.createDataFrame(
+        [(n,) for n in [None, 10**9, 5, *range(5, 600, 10), *range(6, 600, 10)]], "doc_id long"
+    )
     model = fit_quality_model(rows, trusted, sample_size=500)
     scores = dict(rows.select("doc_id", model.score("text")).collect())
     assert all(0 <= score <= 1 for score in scores.values())
@@ -57,5 +69,7 @@ def test_odd_rows_are_fitted_on_and_scored(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
 def test_with_nothing_trusted_nothing_is_rejected(spark, rows):
-    model = fit_quality_model(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([], "doc_id long"))
+    model = fit_quality_model(
+        spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([], "doc_id long")
+    )
     assert spark.sql("SELECT '###' AS text").select(model.score("text")).first()[0] == 1

@@ -50,12 +50,16 @@ def test_query_equals_its_statement(spark, medium_data, tables, query, statement
 
 def test_token_digests_equal_the_librarys(ask):
     ranks = read_ranks(queries.RANK_FILE)
-    library = tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     statement = """SELECT text, n_tokens, ids_sha256, decoded_sha256 = sha256(text)
         FROM documents LEFT JOIN result USING (doc_id)"""
     for text, *found in ask(queries.token_digests, statement):
         ids = library.encode_ordinary(text)
-        assert found == [len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), True]
+        assert found == [
+            len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), True
+        ]
 
 
 def test_the_mix_meets_targets_that_follow_the_cycling_weights(ask):
@@ -69,7 +73,8 @@ def test_the_mix_meets_targets_that_follow_the_cycling_weights(ask):
 
 def test_all_24_shards_are_within_one_group_of_the_mean(ask):
     statement = """SELECT sum(size), (SELECT max(n) FROM
-        (SELECT sum(strlen(text) + 8) AS n FROM documents GROUP BY text)) FROM result GROUP BY shard"""
+        (SELECT sum(strlen(text) + 8) AS n FROM documents GROUP BY text))
+        FROM result GROUP BY shard"""
     sizes, largest_group = zip(*ask(queries.balanced_shards, statement))
     assert sizes == pytest.approx([sum(sizes) / 24] * 24, abs=largest_group[0])
 
@@ -79,7 +84,9 @@ def test_page_texts_are_the_sample_pages_articles(ask):
     for page, text, n_chars in ask(queries.page_texts, statement):
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         blocks = re.split("</?(?:p|h1)>", article.replace("<b>", "").replace("<br>", " "))
-        expected = "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        expected = "\n\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in blocks))
+        )
         assert (text, n_chars) == (expected, len(expected))
 
 

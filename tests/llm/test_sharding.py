@@ -14,7 +14,9 @@ from tests.llm.corpora import bag
 def shard(spark, rows, n_shards):
     frame = spark.createDataFrame(rows, "doc_id long, text string, size long")
     clashing = frame.selectExpr("*", "'old' AS shard", "'c' AS _cell", "'f' AS first_row")
-    return assign_shards(clashing, n_shards, size=F.col("size"), group=F.col("text"), order=F.col("doc_id"))
+    return assign_shards(
+        clashing, n_shards, size=F.col("size"), group=F.col("text"), order=F.col("doc_id")
+    )
 
 
 def loads(rows):
@@ -48,7 +50,9 @@ def test_the_capacity_is_the_least_of_all_contiguous_partitions(seed):
 
 def test_collecting_few_groups_gives_the_same_shards_as_collecting_all(spark, monkeypatch):
     draw = random.Random(0)
-    rows = [(n, f"text {draw.randrange(2500)}", int(draw.lognormvariate(5, 1))) for n in range(3000)]
+    rows = [
+        (n, f"text {draw.randrange(2500)}", int(draw.lognormvariate(5, 1))) for n in range(3000)
+    ]
     monkeypatch.setattr(sharding, "_GROUPS_PER_PAGE", 10**6)
     from_all = shard(spark, rows, 8).collect()
     monkeypatch.setattr(sharding, "_GROUPS_PER_PAGE", 2)
@@ -64,7 +68,14 @@ def test_a_group_with_a_third_of_the_rows_leaves_the_other_shards_even(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, None, 0), (None, "", -5), (3, "twice", 4), (3, "twice", 4), (4, "x" * 10**6, 10**6)]
+    rows = [
+        (1, None, None),
+        (2, None, 0),
+        (None, "", -5),
+        (3, "twice", 4),
+        (3, "twice", 4),
+        (4, "x" * 10**6, 10**6),
+    ]
     sharded = shard(spark, rows, 24)
     assert sharded.columns == ["doc_id", "text", "size", "shard", "_cell", "first_row", "slot"]
     result = sharded.collect()

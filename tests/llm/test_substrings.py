@@ -22,19 +22,29 @@ def assert_like_all_windows(spark, rows, **settings):
 @pytest.mark.parametrize("seed", range(30))
 def test_factors_cover_exactly_the_repeated_windows(seed):
     draw = random.Random(seed)
-    rows = [(draw.randrange(8), prose(seed * 100 + n, draw.randint(1, 40), 2 + seed % 2)) for n in range(12)]
+    rows = [
+        (draw.randrange(8), prose(seed * 100 + n, draw.randint(1, 40), 2 + seed % 2))
+        for n in range(12)
+    ]
     ids, texts = zip(*rows)
     covered = {
         (row, place)
-        for row, start, length in zip(*ReferenceBlock(Words(pa.array(texts)), np.array(ids)).long_factors(5))
+        for row, start, length in zip(
+            *ReferenceBlock(Words(pa.array(texts)), np.array(ids)).long_factors(5)
+        )
         for place in range(start, start + length)
     }
-    kept = [tuple(w for place, w in enumerate(words(text)) if (row, place) not in covered) for row, text in enumerate(texts)]
+    kept = [
+        tuple(w for place, w in enumerate(words(text)) if (row, place) not in covered)
+        for row, text in enumerate(texts)
+    ]
     assert kept == [of_row for _, _, of_row in kept_by_all_windows(rows, 5)]
 
 
 def test_a_window_across_two_short_factors_is_found():
-    block = ReferenceBlock(Words(pa.array(["a b c x", "y b c d e", "a b c d e"])), np.array([1, 2, 3]))
+    block = ReferenceBlock(
+        Words(pa.array(["a b c x", "y b c d e", "a b c d e"])), np.array([1, 2, 3])
+    )
     assert [found.tolist() for found in block.long_factors(4)] == [[2], [1], [4]]
 
 
@@ -44,7 +54,10 @@ def test_shared_passages_copies_and_stutters(spark, small_batches, crowd_size):
     rows = [
         *((n, f"{prose(n, 20)} {passage} {prose(-n, n % 3)}") for n in range(10, 30)),
         *((n, edited(base, n, n % 4)) for n in range(30, 45)),
-        *((n, " ".join([prose(n, 9), *words(passage)[5 : n - 28], prose(-n, 9)])) for n in (45, 46)),
+        *(
+            (n, " ".join([prose(n, 9), *words(passage)[5 : n - 28], prose(-n, 9)]))
+            for n in (45, 46)
+        ),
         *((n, "la " * (n - 40) + "di " * 20) for n in range(47, 60)),
         (5, "\n\t".join(words(passage)[20:45])),
     ]
@@ -58,7 +71,16 @@ def test_texts_of_very_few_distinct_words(spark):
 
 def test_odd_rows(spark):
     text, other, long = prose(1, 30), prose(2, 30), prose(3, 400_000)
-    rows = [(-5, text), (0, None), (1, ""), (2, " \n"), (None, text), (None, other), (3, other), (3, other)]
+    rows = [
+        (-5, text),
+        (0, None),
+        (1, ""),
+        (2, " \n"),
+        (None, text),
+        (None, other),
+        (3, other),
+        (3, other),
+    ]
     rows += [(4, text), (4, text), (4, prose(4, 30)), (5, long), (6, f"start {long[-400:]}")]
     assert_like_all_windows(spark, rows)
     assert_like_all_windows(spark, [])
@@ -66,8 +88,16 @@ def test_odd_rows(spark):
 
 
 def test_white_space_nulls_and_other_columns_stay(spark):
-    rows = [(1, "a b c"), (2, " x\n\ny a  b\tc z\n"), (3, "a b c\nend  here a b c\n"), (4, " a b c "), (5, None)]
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "7 AS id", "8 AS _key", "9 AS marks")
+    rows = [
+        (1, "a b c"),
+        (2, " x\n\ny a  b\tc z\n"),
+        (3, "a b c\nend  here a b c\n"),
+        (4, " a b c "),
+        (5, None),
+    ]
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr(
+        "*", "7 AS id", "8 AS _key", "9 AS marks"
+    )
     result = remove_repeated_passages(documents, min_words=3).orderBy("doc_id")
     assert result.columns == [*documents.columns, "removal"]
     rows = result.collect()

@@ -58,7 +58,11 @@ def test_exact_search_equals_brute_force_across_shards_and_ties(spark):
 
 def test_integer_scores_are_exact_beyond_doubles_and_stop_at_the_long_range(spark):
     big = 2**30 + 1
-    rows = vectors(spark, [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [2**60, 0]), (4, [-(2**60), 0])], "long")
+    rows = vectors(
+        spark,
+        [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [2**60, 0]), (4, [-(2**60), 0])],
+        "long",
+    )
     found = top_inner_products(rows, rows.where("vec_id = 0"), 9).orderBy("rank").collect()
     assert [(row.vec_id, row.score) for row in found] == [
         (3, 2**63 - 1),

@@ -51,14 +51,18 @@ def test_every_page_reads_back_and_large_copies_are_revisits(spark, archive):
     columns = "page_id url payload_bytes payload_digest record_type payload refers_to".split()
     assert bag(records.select(*columns).collect()) == bag(expected)
     referred = records.where("record_type = 'revisit'").select("refers_to_record").distinct()
-    assert [row[0] for row in referred.collect()] == [records.where("page_id = 59").first().record_id]
+    assert [row[0] for row in referred.collect()] == [
+        records.where("page_id = 59").first().record_id
+    ]
 
 
 def test_bundles_are_plain_zstandard_files_of_well_formed_records(archive):
     bundles, n_records = list((archive / "bundles").iterdir()), 0
     assert len(bundles) > 2
     for bundle in bundles:
-        reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        reader = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         rest = reader.read()
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
@@ -76,7 +80,9 @@ def test_a_record_is_read_from_its_frame_alone(spark, tmp_path):
     # The first frame is damaged on purpose, and a lost task's leftover is put beside it.
     bundle.write_bytes(bytes(50) + bundle.read_bytes()[50:])
     (tmp_path / "bundles" / "leftover.warc.zst").write_bytes(b"unlisted")
-    [record] = read_archive(spark, folder, index.where(index.record_id == entry.record_id)).collect()
+    [record] = read_archive(
+        spark, folder, index.where(index.record_id == entry.record_id)
+    ).collect()
     assert record.payload.decode() == PAGES[entry.page_id][2]
     with pytest.raises(PythonException):
         read_archive(spark, folder).collect()

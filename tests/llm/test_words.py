@@ -14,7 +14,9 @@ TEXTS = st.lists(st.none() | st.text("abAB é \t\n\x0b\x0c\r\x00\x1f", max_size
 def test_words_are_split_at_ascii_white_space_only(texts):
     split = Words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words(text)]
-    found = [split.data[start:end].tobytes().decode() for start, end in zip(split.starts, split.ends)]
+    found = [
+        split.data[start:end].tobytes().decode() for start, end in zip(split.starts, split.ends)
+    ]
     assert found == expected
     assert split.counts.tolist() == [len(words(text)) for text in texts]
     for numbers in (split.codes(), split.hashes):
@@ -33,5 +35,9 @@ def test_slices_keep_to_the_budget_but_never_cut_a_text():
 
 
 def test_groups_are_whole_across_batches():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
-    assert [group["key"].to_pylist() for group in groups_in(batches, "key")] == [[1], [2, 2, 2], [3]]
+    batches = [
+        pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])
+    ]
+    assert [
+        group["key"].to_pylist() for group in groups_in(batches, "key")
+    ] == [[1], [2, 2, 2], [3]]
