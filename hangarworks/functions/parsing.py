@@ -16,7 +16,10 @@ TIME_FORMATS = {
     "us": r"\d\d?/\d\d?/\d{4} \d\d?:\d\d?",
     "month_name": r"\d\d?-[A-Za-z]{3}-\d{4} \d\d?:\d\d?:\d\d?",
 }
-MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+MONTH_NAMES = (
+    "january,february,march,april,may,june,july,august,september,october,november,december"
+)
+MONTH_ABBREVIATIONS = ",".join(name[:3] for name in MONTH_NAMES.split(","))
 
 _ISO_DATE = r"\d{4}-\d\d?-\d\d?"
 _US_DATE = r"\d\d?/\d\d?/\d{4}"
@@ -46,9 +49,27 @@ def parse_time(text: str) -> str:
 
 
 def parse_date(text: str) -> str:
-    """The date of a year-month-day text or of a time in any of the three formats."""
-    plain = _cast_to_calendar(f"IF({matches(text, _ISO_DATE)}, {text}, NULL)")
-    return f"CAST(coalesce({parse_time(text)}, {plain}) AS date)"
+    """A date as the registers write it: a time, or one of these forms.
+
+    2024-03-09, 2024-03-09T07:05:00, 2024/03/09, 09-Mar-2024, March 9, 2024, and 03/09/2024, where
+    the month comes first unless that number is above 12.
+    """
+    year = f"substr({text}, -4)"
+    first, second = (f"split({text}, '[-/ ,]')[{place}]" for place in (0, 1))
+
+    def iso(month: str, day: str) -> str:
+        return f"concat({year}, '-', string({month}), '-', {day})"
+
+    as_iso = {
+        rf"{_ISO_DATE}(T\d\d?:\d\d?:\d\d?)?|\d{{4}}/\d\d?/\d\d?": f"replace({text}, '/', '-')",
+        _US_DATE: f"IF(int({first}) > 12, {iso(second, first)}, {iso(first, second)})",
+        r"\d\d?-[A-Za-z]{3}-\d{4}": iso(
+            f"find_in_set(lower({second}), '{MONTH_ABBREVIATIONS}')", first
+        ),
+        r"[A-Za-z]+ \d\d?, \d{4}": iso(f"find_in_set(lower({first}), '{MONTH_NAMES}')", second),
+    }
+    cases = " ".join(f"WHEN {matches(text, form)} THEN {value}" for form, value in as_iso.items())
+    return f"CAST(coalesce({_cast_to_calendar(f'CASE {cases} END')}, {parse_time(text)}) AS date)"
 
 
 def parse_us_date(text: str) -> str:

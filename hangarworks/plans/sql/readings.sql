@@ -16,9 +16,10 @@ WITH texts AS (
         regexp_full_match(bare, $time_form) AS is_time,
         regexp_full_match(bare, $date_form) AS is_date,
         regexp_full_match(bare, $number_form) AS is_number,
-        try_strptime(
-            bare, ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M', '%d-%b-%Y %H:%M:%S', '%Y-%m-%d']
-        ) AS moment,
+        try_strptime(bare, [
+            '%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M', '%d-%b-%Y %H:%M:%S', '%Y-%m-%d',
+            '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y', '%d/%m/%Y', '%Y/%m/%d', '%d-%b-%Y', '%B %d, %Y'
+        ]) AS moment,
         try_cast(bare AS double) AS amount
     FROM texts
 )

@@ -15,7 +15,10 @@ NOTATION = {
         '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']""",
     "padding": r"'^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$'",
     "number_form": r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'",
-    "date_form": r"'\d{4}-\d\d?-\d\d?'",
+    "date_form": (
+        r"'\d{4}-\d\d?-\d\d?(T\d\d?:\d\d?:\d\d?)?|\d{4}/\d\d?/\d\d?"
+        r"|(\d\d?/\d\d?/|\d\d?-[A-Za-z]{3}-|[A-Za-z]+ \d\d?, )\d{4}'"
+    ),
     "time_form": (
         r"'(\d{4}-\d\d?-\d\d?|\d\d?-[A-Za-z]{3}-\d{4}) \d\d?:\d\d?:\d\d?"
         r"|\d\d?/\d\d?/\d{4} \d\d?:\d\d?'"

@@ -38,7 +38,13 @@ READINGS = {
     parsing.parse_date: {
         "2024-3-9": MORNING.date(),
         "03/09/2024 23:59": MORNING.date(),
-        **dict.fromkeys([None, "2024", "2024-03", "03/09/2024", "2024-02-30", "0000-01-01"]),
+        **dict.fromkeys(
+            ["03/09/2024", "2024/3/09", "9-mAR-2024", "MARCH 9, 2024", "2024-03-09T7:05:00"],
+            MORNING.date(),
+        ),
+        "13/09/2024": date(2024, 9, 13),
+        **dict.fromkeys([None, "2024", "2024-03", "13/13/2024", "2024-02-30", "0000-01-01"]),
+        **dict.fromkeys(["2024/03-09", "Marsh 9, 2024", "9-Foo-2024", "2024-03-09T24:00:00"]),
     },
     parsing.parse_us_date: {
         "3/9/2024": MORNING.date(),
