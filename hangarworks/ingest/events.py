@@ -17,8 +17,8 @@ from hangarworks.functions.text import is_blank, literal, one_of
 from hangarworks.ingest.lookups import with_aircraft_known, with_canonical_base
 from hangarworks.operators.dedupe import keep_greatest
 from hangarworks.operators.lookup import look_up
-from hangarworks.operators.rules import Rule, apply_rules, json_object, with_parsed
-from hangarworks.sources.extracts import EVENT_FIELDS
+from hangarworks.operators.rules import Rule, with_parsed
+from hangarworks.sources.extracts import EVENT_FIELDS, apply_extract_rules
 from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.tables import FACT_EVENTS
 
@@ -77,15 +77,13 @@ def check_events(
     register = fleet.components().selectExpr(
         "component_id", "true AS component_known", "component_class AS registered_class"
     )
-    like = fleet.events("aircraft_tail", "component_id", "base_code") if raw.isStreaming else raw
-    rows = with_aircraft_known(with_canonical_base(rows, aliases, like), fleet.aircraft(), like)
+    rows = with_aircraft_known(with_canonical_base(rows, aliases, raw), fleet.aircraft(), raw)
     duration = hours_between("parsed_opened_at", "parsed_closed_at")
     own_batch = "batch_id" if "batch_id" in raw.columns else "NULL"
-    return apply_rules(
-        look_up(rows, register, "component_id", like=like),
+    return apply_extract_rules(
+        look_up(rows, register, "component_id", like=raw),
         EVENT_RULES,
-        key="event_id",
-        raw_json=json_object(EVENT_FIELDS),
+        EVENT_FIELDS,
         output=[
             "event_id",
             "component_id",

@@ -25,9 +25,8 @@ def check_flights(files: DataFrame, fleet: Fleet, batch_id: str = FULL_HISTORY_B
     Gives the fact's columns and the record's place: `file_name` and `record_number`.
     """
     records = derive(flight_records(files), month_date=date_from_epoch_millis("month_start"))
-    like = fleet.flight_hours() if files.isStreaming else None
     return apply_rules(
-        with_aircraft_known(records, fleet.aircraft(), like),
+        with_aircraft_known(records, fleet.aircraft(), like=None),
         FLIGHT_RULES,
         key="aircraft_tail",
         raw_json=_raw_json(),

@@ -42,6 +42,10 @@ class FleetPreview:
         wanted = columns or tuple(tables.FACT_EVENTS.columns)
         return latest_versions(accepted(self.checked_events()), wanted)
 
+    def event_keys(self) -> DataFrame:
+        """The aircraft and component of every raw event."""
+        return self.raw.events().select("aircraft_tail", "component_id")
+
     def flight_hours(self) -> DataFrame:
         """The flight-hours fact."""
         return accepted(self.checked_flights()).select(*tables.FACT_FLIGHT_HOURS.columns)

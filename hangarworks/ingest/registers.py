@@ -7,8 +7,8 @@ from hangarworks.functions.parsing import parse_date, parse_number
 from hangarworks.functions.text import literal, one_of
 from hangarworks.ingest.lookups import with_aircraft_known
 from hangarworks.operators.lookup import look_up
-from hangarworks.operators.rules import Rule, apply_rules, json_object, with_parsed
-from hangarworks.sources.extracts import AIRCRAFT_FIELDS, COMPONENT_FIELDS
+from hangarworks.operators.rules import Rule, with_parsed
+from hangarworks.sources.extracts import AIRCRAFT_FIELDS, COMPONENT_FIELDS, apply_extract_rules
 
 AIRCRAFT_RULES = (
     Rule("missing_aircraft_tail", "aircraft_tail", "aircraft_tail IS NOT NULL"),
@@ -30,11 +30,10 @@ def check_aircraft(
 ) -> DataFrame:
     """Check the aircraft register. It must name a home base by its exact code."""
     rows = with_parsed(raw, entered_service_date=parse_date, monthly_flight_hours=parse_number)
-    return apply_rules(
+    return apply_extract_rules(
         look_up(rows, bases.selectExpr("base_code", "true AS base_known"), "base_code", like=raw),
         AIRCRAFT_RULES,
-        key="aircraft_tail",
-        raw_json=json_object(AIRCRAFT_FIELDS),
+        AIRCRAFT_FIELDS,
         output=[
             "aircraft_tail",
             "base_code",
@@ -50,11 +49,10 @@ def check_components(
     raw: DataFrame, aircraft: DataFrame, batch_id: str = FULL_HISTORY_BATCH
 ) -> DataFrame:
     """Check the component register against the aircraft dimension."""
-    return apply_rules(
+    return apply_extract_rules(
         with_aircraft_known(with_parsed(raw, install_date=parse_date), aircraft, like=raw),
         COMPONENT_RULES,
-        key="component_id",
-        raw_json=json_object(COMPONENT_FIELDS),
+        COMPONENT_FIELDS,
         output=[
             "component_id",
             "aircraft_tail",

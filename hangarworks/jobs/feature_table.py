@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame
 from hangarworks.model.features import build_features
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
-from hangarworks.operators.lookup import broadcast_if_small, look_up
+from hangarworks.operators.lookup import look_up, rows_with_keys
 from hangarworks.sources.tables import FEATURES
-from hangarworks.sources.warehouse import WHOLE, Warehouse
+from hangarworks.sources.warehouse import Warehouse
 
 
 def rebuild_feature_table(warehouse: Warehouse) -> int:
     """Compute and store the features of all events. Returns their number."""
     revision = _next_revision(warehouse)
-    rows = derive(build_features(warehouse), revision=f"{revision}", load_id=f"'{WHOLE}'")
-    return warehouse.replace_loads(FEATURES, rows, warehouse.loads(FEATURES))
+    return warehouse.replace(FEATURES, derive(build_features(warehouse), revision=f"{revision}"))
 
 
 def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
@@ -25,8 +24,7 @@ def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
     also returned, with `old_prior_event_count` and a `change_kind` of inserted or changed.
     """
     stored = warehouse.read(FEATURES)
-    named = broadcast_if_small(merged.select("event_id").distinct())
-    former = stored.join(named, "event_id", "semi").select("component_id")
+    former = rows_with_keys(stored, merged.select("event_id").distinct()).select("component_id")
     touched = materialize(former.union(merged.select("component_id")).distinct())
     row = f"struct({', '.join(FEATURES.columns)})"
     old = look_up(stored, touched, "component_id", "semi", like=stored)
@@ -41,7 +39,7 @@ def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
         )
     )
     revision = _next_revision(warehouse)
-    warehouse.replace(FEATURES, derive(changes, revision=f"{revision}"), f"revision {revision}")
+    warehouse.add(FEATURES, derive(changes, revision=f"{revision}"), f"revision {revision}")
     return changes
 
 

@@ -1,28 +1,28 @@
 """Loading raw sources into the star schema, with a quarantine and a funnel of row counts."""
 
+import uuid
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from hangarworks.domain import FULL_HISTORY_BATCH
-from hangarworks.functions.dates import time_literal, utc_now
-from hangarworks.functions.text import one_of
+from hangarworks.functions.dates import date_literal, time_literal, utc_now
+from hangarworks.functions.text import literal, one_of
 from hangarworks.ingest.calendar_days import calendar_covering
 from hangarworks.ingest.events import check_events
 from hangarworks.ingest.flights import check_flights
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.ingest.registers import check_aircraft, check_components
-from hangarworks.operators.dedupe import keep_greatest
-from hangarworks.operators.frames import derive, literal_frame
-from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.operators.frames import derive, literal_frame, summarize
+from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.rules import accepted, rejected
 from hangarworks.session import concurrently
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
 from hangarworks.sources.tables import Table
-from hangarworks.sources.warehouse import Warehouse
+from hangarworks.sources.warehouse import Warehouse, best_per_batch
 
 # Each source, by the name under which it is quarantined, and the table that it fills.
 SOURCES = {
@@ -33,6 +33,8 @@ SOURCES = {
     "inventory": tables.FACT_INVENTORY,
 }
 
+_COUNTS = {"n_read": "count(1)", "n_valid": "count_if(rule_broken IS NULL)"}
+
 
 def load_warehouse(
     raw: RawFolder,
@@ -64,8 +66,6 @@ def load_warehouse(
     def store_maintenance() -> None:
         store("components")
         store("events")
-        if "events" in sources:
-            warehouse.replace(tables.DIM_DATE, calendar_covering(warehouse.events("opened_at")))
 
     def store_fleet() -> None:
         store("aircraft")
@@ -76,6 +76,8 @@ def load_warehouse(
             warehouse.replace(tables.DIM_BASE, raw.bases())
         store("inventory")
 
+    if "events" in sources:
+        warehouse.clear(tables.MERGED_RECORDS, warehouse.loads(tables.MERGED_RECORDS, batch_id))
     with Load(warehouse, batch_id) as load:
         concurrently(raw.spark, store_fleet, store_ground)
 
@@ -89,16 +91,42 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def refresh_calendar(warehouse: Warehouse) -> None:
+    """Make the calendar span exactly the opening dates of the current events.
+
+    As long as events remain on or beyond its first and its last day, only those are read.
+    """
+    days = warehouse.events("opened_at")
+
+    def span(days: DataFrame, column: str = "opened_at") -> tuple:
+        return tuple(summarize(days, lo=f"date(min({column}))", hi=f"date(max({column}))").first())
+
+    stored = wanted = (None, None)
+    if warehouse.loads(tables.DIM_DATE):
+        stored = span(warehouse.read(tables.DIM_DATE), "date")
+        first, last = (f"CAST({date_literal(day)} AS timestamp_ntz)" for day in stored)
+        wanted = span(days.where(f"opened_at < {first} + INTERVAL 1 DAY OR opened_at >= {last}"))
+    if wanted[0] is None or wanted[0] > stored[0] or wanted[1] < stored[1]:
+        wanted = span(days)
+    if wanted != stored:
+        ends = ({"opened_at": day} for day in wanted)
+        calendar = calendar_covering(literal_frame(warehouse.spark, {"opened_at": "date"}, ends))
+        warehouse.replace(tables.DIM_DATE, calendar)
+
+
 class Load:
-    """One load in progress. On success it stores the audit trail of all its sources together.
+    """One load in progress. On success it stores its audit trail and refreshes the calendar.
 
-    It replaces the earlier run of the same `load_id`, which by default is the batch id.
+    Given a `batch_id`, it replaces that batch. Given a `part`, it adds rows to the batches that
+    they name, in place of an earlier run of that part.
     """
 
-    def __init__(self, warehouse: Warehouse, batch_id: str, load_id: str | None = None):
+    def __init__(
+        self, warehouse: Warehouse, batch_id: str | None = None, *, part: str | None = None
+    ):
         self._warehouse = warehouse
         self._batch_id = batch_id
-        self._load_id = load_id or batch_id
+        self._part = part
         self._started_at = time_literal(utc_now())
         self._checked: dict[str, DataFrame] = {}
         self._funnel: list[dict] = []
@@ -108,33 +136,45 @@ class Load:
 
     def __exit__(self, failure, *_) -> None:
         if failure is None and self._checked:
-            concurrently(self._warehouse.spark, self._store_rejects, self._store_funnel)
+            steps = [self._store_rejects, self._store_funnel]
+            if "events" in self._checked:
+                steps.append(partial(refresh_calendar, self._warehouse))
+            concurrently(self._warehouse.spark, *steps)
 
-    def store(self, source: str, checked: DataFrame) -> DataFrame:
-        """Store a source's accepted rows, one per key, and return them with their repeats.
+    def store(self, source: str, checked: DataFrame, *, stored: bool = False) -> DataFrame:
+        """Store a source's accepted rows, one per key and batch; return them with their repeats.
 
-        The checked rows are checkpointed, so the source is read and parsed only once for the
-        table, the counts and the quarantine.
+        Unless they are `stored` already, the checked rows are checkpointed. So the source is read
+        and parsed only once for the table, the counts and the quarantine.
         """
-        table = SOURCES[source]
-        checked, counts = materialize_measuring(
-            checked, read="count(1)", valid="count_if(rule_broken IS NULL)"
-        )
-        self._checked[source] = checked
-        rows = accepted(checked).selectExpr(*table.columns)
-        if table.key:
-            rows = keep_greatest(rows, table.key, table.precedence)
+        if self._part is None:
+            self._checked[source] = self._replace_batch(SOURCES[source], checked)
         else:
-            rows = derive(rows, id="monotonically_increasing_id()")
-        n_stored = self._warehouse.replace(table, rows, self._load_id)
-        self._count(table, "validate", counts["read"], counts["valid"])
-        if table.key:
-            self._count(table, "dedupe", counts["valid"], n_stored)
-        return accepted(checked)
+            self._checked[source] = checked if stored else materialize(checked)
+            self._add_to_batches(SOURCES[source], self._checked[source])
+        return accepted(self._checked[source])
+
+    def _replace_batch(self, table: Table, checked: DataFrame) -> DataFrame:
+        checked, counts = materialize_measuring(checked, **_COUNTS)
+        n_stored = self._warehouse.replace(table, _table_rows(table, checked), self._batch_id)
+        self._count(table, self._batch_id, n_stored=n_stored, **counts)
+        return checked
+
+    def _add_to_batches(self, table: Table, checked: DataFrame) -> None:
+        keys = f"count(DISTINCT IF(rule_broken IS NULL, {table.key}, NULL))" if table.key else "0"
+        _, batches = concurrently(
+            self._warehouse.spark,
+            partial(self._warehouse.add, table, _table_rows(table, checked), self._part),
+            summarize(checked, ["batch_id"], n_stored=keys, **_COUNTS).collect,
+        )
+        for counts in batches:
+            self._count(table, **counts.asDict())
 
-    def _count(self, table: Table, stage: str, rows_in: int, rows_out: int) -> None:
-        values = (table.name, stage, rows_in, rows_out, rows_in - rows_out, self._batch_id)
-        self._funnel.append(dict(zip(tables.QUALITY_METRICS.columns, values, strict=True)))
+    def _count(self, table: Table, batch_id: str, n_read: int, n_valid: int, n_stored: int) -> None:
+        stages = [("validate", n_read, n_valid), ("dedupe", n_valid, n_stored)]
+        for stage, rows_in, rows_out in stages if table.key else stages[:1]:
+            values = (table.name, stage, rows_in, rows_out, rows_in - rows_out, batch_id)
+            self._funnel.append(dict(zip(tables.QUALITY_METRICS.columns, values, strict=True)))
 
     def _store_rejects(self) -> None:
         rejects = (quarantine_rows(source, checked) for source, checked in self._checked.items())
@@ -150,10 +190,24 @@ class Load:
 
     def _replace_own(self, table: Table, rows: DataFrame, is_own: str) -> None:
         """Replace the load's audit rows, keeping those of sources that this run did not read."""
-        if len(self._checked) < len(SOURCES):
-            others = self._warehouse.stored_rows(table, self._load_id).where(f"NOT {is_own}")
-            rows = rows.unionByName(others.drop("load_id"))
-        self._warehouse.replace(table, rows, self._load_id)
+        if self._part is not None:
+            self._warehouse.add(table, rows, self._part)
+            return
+        loads = self._warehouse.loads(table, self._batch_id)
+        rows = derive(rows, load_id=literal(self._batch_id))
+        if loads and len(self._checked) < len(SOURCES):
+            rows = rows.unionByName(
+                self._warehouse.stored_rows(table, loads).where(f"NOT {is_own}")
+            )
+        self._warehouse.replace_loads(table, rows, loads)
+
+
+def _table_rows(table: Table, checked: DataFrame) -> DataFrame:
+    """The rows to store. Those without a key get an id that no other load gives out."""
+    rows = accepted(checked).selectExpr(*table.columns)
+    if table.key:
+        return best_per_batch(table, rows)
+    return derive(rows, id=f"concat('{uuid.uuid4().hex}-', hex(monotonically_increasing_id()))")
 
 
 def quarantine_rows(source: str, checked: DataFrame, *carry: str) -> DataFrame:

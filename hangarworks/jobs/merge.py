@@ -1,49 +1,56 @@
-"""Merging re-extracts into the event fact, at a cost that follows the delivery, not the history.
+"""Merging deliveries of re-extracts into the event fact, and taking one out again.
 
-A delivery is stored as a load of its own, and the warehouse shows each event's latest version.
-So the order of deliveries does not matter and merging one again changes nothing.
+A delivery is stored as loads of its own, and the warehouse shows each event's latest version. So
+the order of deliveries does not matter, and no row of the history is rewritten.
 """
 
 from pyspark.sql import DataFrame
 
-from hangarworks.functions.text import literal
-from hangarworks.ingest.calendar_days import calendar_covering
 from hangarworks.ingest.events import check_events
-from hangarworks.jobs.load import Load
-from hangarworks.operators.frames import summarize
-from hangarworks.operators.lineage import materialize
+from hangarworks.jobs.load import Load, refresh_calendar
+from hangarworks.operators.frames import derive
+from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.operators.lookup import look_up
 from hangarworks.operators.rules import accepted
-from hangarworks.sources.tables import DIM_DATE
-from hangarworks.sources.warehouse import Warehouse, addition_to
+from hangarworks.sources.tables import LOADED_TABLES, MERGED_RECORDS
+from hangarworks.sources.warehouse import Warehouse, batch_and_part
 
 
 def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Merge raw re-extracts one `batch_id` at a time, and return the accepted versions.
+    """Merge raw re-extracts, each under its `batch_id`, and return the accepted versions.
 
-    Each batch gets its own rejects and funnel rows. Its load is named after its content, so a
-    delivery that is merged again takes its own place, while a further part of it adds to the fact.
+    Each batch gets its own rejects and funnel rows. Records that an earlier merge has taken are
+    passed over, so a delivery can be merged again, also after it has grown. They are noted last;
+    until then the merge counts as stopped, and the next one takes its place.
     """
-    hashed = updates.selectExpr("*", "xxhash64(*) AS row_hash")
-    checked = materialize(check_events(hashed, warehouse, aliases, carry=["row_hash"]))
-    extend_calendar(warehouse, accepted(checked))
-    batches = summarize(checked, ["batch_id"], content="sum(CAST(row_hash AS decimal(38)))")
-    for batch_id, content in sorted(batches.collect()):
-        with Load(warehouse, batch_id, addition_to(batch_id, str(content))) as load:
-            load.store("events", checked.where(f"batch_id = {literal(batch_id)}"))
-    return accepted(checked).drop("row_hash")
-
-
-def extend_calendar(warehouse: Warehouse, events: DataFrame) -> None:
-    """Make the calendar cover the events' opening dates too.
-
-    The fact is read only if there is no calendar yet.
+    noted = derive(updates, record_digest="unhex(md5(to_json(struct(*))))")
+    earlier = warehouse.loads(MERGED_RECORDS)
+    if earlier:
+        known = warehouse.read(MERGED_RECORDS).selectExpr("record_digest", "true AS is_known")
+        marked = look_up(noted, known, "record_digest", like=noted)
+    else:
+        marked = derive(noted, is_known="false")
+    is_new = "is_known IS NOT TRUE"
+    checked, measured = materialize_measuring(
+        check_events(marked, warehouse, aliases, carry=["record_digest", "is_known"]),
+        n_new=f"count_if({is_new})",
+    )
+    if measured["n_new"]:
+        part = str(1 + max((int(batch_and_part(load)[1]) for load in earlier), default=0))
+        with Load(warehouse, part=part) as load:
+            load.store("events", checked.where(is_new), stored=True)
+        records = checked.where(is_new).select(*MERGED_RECORDS.columns).distinct()
+        warehouse.add(MERGED_RECORDS, records, part)
+    return accepted(checked).drop("record_digest", "is_known")
+
+
+def withdraw_delivery(warehouse: Warehouse, batch_id: str) -> None:
+    """Take out all that merges and streams have added under a batch id.
+
+    The versions that it had replaced come back, without any raw extract. A withdrawal that stopped
+    is completed by running it again, and afterwards the delivery can be merged anew.
     """
-    if not warehouse.loads(DIM_DATE):
-        events = events.select("opened_at").union(warehouse.events("opened_at"))
-    stored = warehouse.read(DIM_DATE).selectExpr("date AS opened_at", "true AS is_stored")
-    days = stored.union(events.selectExpr("CAST(opened_at AS date)", "false"))
-    span = summarize(
-        days, wanted="datediff(max(opened_at), min(opened_at)) + 1", stored="count_if(is_stored)"
-    ).first()
-    if (span.wanted or 0) > span.stored:
-        warehouse.replace(DIM_DATE, calendar_covering(days))
+    for table in (MERGED_RECORDS, *LOADED_TABLES):
+        if "batch_id" in table.columns:
+            warehouse.clear(table, set(warehouse.loads(table, batch_id)) - {batch_id})
+    refresh_calendar(warehouse)

@@ -6,6 +6,7 @@ from hangarworks.domain import FULL_HISTORY_BATCH
 from hangarworks.jobs.load import load_warehouse
 from hangarworks.jobs.score import score_open_events
 from hangarworks.jobs.train import train_risk_model
+from hangarworks.model.boosted import DEFAULT_TREES
 from hangarworks.model.store import ModelFolder
 from hangarworks.reports.queues import flag_open_events
 from hangarworks.sources.raw import RawFolder
@@ -13,7 +14,11 @@ from hangarworks.sources.warehouse import Warehouse
 
 
 def refresh(
-    raw: RawFolder, warehouse: Warehouse, models: ModelFolder, batch_id: str = FULL_HISTORY_BATCH
+    raw: RawFolder,
+    warehouse: Warehouse,
+    models: ModelFolder,
+    batch_id: str = FULL_HISTORY_BATCH,
+    n_trees: int = DEFAULT_TREES,
 ) -> DataFrame:
     """Run every stage in order and return the open events, flagged where they fit the capacity.
 
@@ -21,7 +26,7 @@ def refresh(
     gives no model, an earlier one does the scoring; without any, nothing is scored.
     """
     load_warehouse(raw, warehouse, batch_id)
-    train_risk_model(warehouse, models)
+    train_risk_model(warehouse, models, n_trees=n_trees)
     if models.metadata():
         score_open_events(warehouse, models)
     return flag_open_events(warehouse, models)

@@ -1,40 +1,48 @@
 """Giving quarantined events a second chance after the crosswalk or a register was extended."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from hangarworks.ingest.events import check_events, latest_versions
-from hangarworks.jobs.load import quarantine_rows
-from hangarworks.jobs.merge import extend_calendar
+from hangarworks.functions.text import one_of
+from hangarworks.ingest.events import check_events
+from hangarworks.jobs.load import quarantine_rows, refresh_calendar
 from hangarworks.operators.lineage import materialize_measuring
 from hangarworks.operators.rules import accepted
-from hangarworks.sources.extracts import EVENT_FIELDS
+from hangarworks.sources.extracts import EVENT_FIELDS, MALFORMED_CSV
 from hangarworks.sources.tables import FACT_EVENTS, QUARANTINE
-from hangarworks.sources.warehouse import Warehouse
+from hangarworks.sources.warehouse import Warehouse, best_per_batch
+
+# A damaged CSV record has no fields that could pass now.
+_CAN_BE_REPLAYED = f"source_table = 'events' AND rule_broken != '{MALFORMED_CSV.name}'"
 
 
 def replay_quarantined_events(warehouse: Warehouse, aliases: DataFrame) -> int:
     """Validate quarantined events again from their stored content; return how many now pass.
 
     Those are merged into the fact. The others stay, under the rule that they now break first.
-    The fact is written before the quarantine, so a run that stops in between loses nothing.
+    The fact is written before the quarantine, so a run that stops in between loses nothing. Of
+    the quarantine only the loads in which a verdict has changed are written again.
     """
     bookkeeping = [*QUARANTINE.stamps, "load_id"]
-    quarantine = warehouse.stored_rows(QUARANTINE)
     record_type = ", ".join(f"{name} string" for name in EVENT_FIELDS)
     records = (
-        quarantine.where("source_table = 'events'")
-        .selectExpr(f"from_json(raw_row_json, '{record_type}') AS record", "batch_id", *bookkeeping)
-        .selectExpr("record.*", "batch_id", *bookkeeping)
+        warehouse.stored_rows(QUARANTINE)
+        .where(_CAN_BE_REPLAYED)
+        .selectExpr("*", f"from_json(raw_row_json, '{record_type}') AS record")
+        .selectExpr("record.*", "batch_id", "rule_broken AS former_rule", *bookkeeping)
     )
     checked, measured = materialize_measuring(
-        check_events(records, warehouse, aliases, carry=bookkeeping),
+        check_events(records, warehouse, aliases, carry=["former_rule", *bookkeeping]),
         n_recovered="count_if(rule_broken IS NULL)",
     )
     if measured["n_recovered"]:
-        extend_calendar(warehouse, accepted(checked))
-        warehouse.add(FACT_EVENTS, latest_versions(accepted(checked), list(FACT_EVENTS.columns)))
-    remaining = quarantine.where("source_table != 'events'").unionByName(
-        quarantine_rows("events", checked, *bookkeeping)
-    )
-    warehouse.replace_loads(QUARANTINE, remaining, warehouse.loads(QUARANTINE))
+        recovered = best_per_batch(FACT_EVENTS, accepted(checked).select(*FACT_EVENTS.columns))
+        warehouse.add(FACT_EVENTS, recovered, f"replay {uuid.uuid4().hex}")
+        refresh_calendar(warehouse)
+    revised = checked.where("NOT rule_broken <=> former_rule").select("load_id").distinct()
+    if loads := [row.load_id for row in revised.collect()]:
+        untried = warehouse.stored_rows(QUARANTINE, loads).where(f"NOT ({_CAN_BE_REPLAYED})")
+        tried = quarantine_rows("events", checked.where(one_of("load_id", loads)), *bookkeeping)
+        warehouse.replace_loads(QUARANTINE, untried.unionByName(tried), loads)
     return measured["n_recovered"]

@@ -23,7 +23,7 @@ def score_open_events(warehouse: Warehouse, models: ModelFolder) -> int:
     has been saved.
     """
     stored = models.load()
-    return _publish(warehouse, _scores(build_features(warehouse, IS_OPEN), stored))
+    return _publish(warehouse, _scores(warehouse, stored))
 
 
 def rescore_components(warehouse: Warehouse, stored: StoredModel, components: DataFrame) -> int:
@@ -32,15 +32,18 @@ def rescore_components(warehouse: Warehouse, stored: StoredModel, components: Da
     A score depends on no other component's events, so the others keep theirs and only their
     percentile ranks move. The table must have been scored with the same model.
     """
-    fresh = _scores(build_features(warehouse, IS_OPEN, components), stored)
+    fresh = _scores(warehouse, stored, components)
     scored = warehouse.read(SCORED_EVENTS).selectExpr(*_UNRANKED_COLUMNS)
     kept = look_up(scored, components, "component_id", "anti", like=scored)
     return _publish(warehouse, fresh.unionByName(kept))
 
 
-def _scores(features: DataFrame, stored: StoredModel) -> DataFrame:
+def _scores(
+    warehouse: Warehouse, stored: StoredModel, components: DataFrame | None = None
+) -> DataFrame:
+    features = build_features(warehouse, IS_OPEN, components)
     return derive(
-        stored.model.score(features),
+        stored.model.score(features, like=warehouse.event_keys()),
         top_drivers_json="to_json(drivers)",
         model_version=f"{stored.version:d}",
     ).selectExpr(*_UNRANKED_COLUMNS)

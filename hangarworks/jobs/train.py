@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hangarworks.domain import DEFAULT_CAPACITY_PCT, LONG_REPAIR_HOURS
 from hangarworks.functions.dates import utc_now
-from hangarworks.model.boosted import BoostedModel, fit_boosted
+from hangarworks.model.boosted import DEFAULT_TREES, BoostedModel, fit_boosted
 from hangarworks.model.encoding import Encoding, learn_encoding
 from hangarworks.model.evaluation import evaluate
 from hangarworks.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, build_features
@@ -39,14 +39,18 @@ _COMPARISON_COLUMNS = {
 
 
 def train_risk_model(
-    warehouse: Warehouse, models: ModelFolder, capacity_pct: int = DEFAULT_CAPACITY_PCT
+    warehouse: Warehouse,
+    models: ModelFolder,
+    capacity_pct: int = DEFAULT_CAPACITY_PCT,
+    n_trees: int = DEFAULT_TREES,
 ) -> DataFrame:
     """Train on a warehouse folder and make the winner the model folder's current model.
 
     Returns one row of held-out metrics per candidate. If there is nothing to learn from or to
     compare on, there are no rows and the model folder stays as it was.
     """
-    return select_model(split_by_time(build_features(warehouse)), models, CANDIDATES, capacity_pct)
+    candidates = {**CANDIDATES, BoostedModel.name: partial(fit_boosted, maxIter=n_trees)}
+    return select_model(split_by_time(build_features(warehouse)), models, candidates, capacity_pct)
 
 
 def select_model(

@@ -24,10 +24,10 @@ from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.sources import files
 
-# Every level of every tree is a pass over the rows, and with eight features a larger ensemble
-# ranks hardly any better.
+# Every level of every tree is a pass over the training rows.
+DEFAULT_TREES = 100
 TREE_SETTINGS = {
-    "maxIter": 20,
+    "maxIter": DEFAULT_TREES,
     "maxDepth": 3,
     "minInstancesPerNode": 20,
     "stepSize": 0.1,
@@ -65,9 +65,13 @@ class BoostedModel:
         self.tail_shares.write.parquet(f"{folder}/tail_shares.parquet")
         files.publish_text(spark, f"{folder}/encoding.json", json.dumps(asdict(self.encoding)))
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add `risk_score` and `drivers`, which for trees are the same for every event."""
-        rows = _with_inputs(look_up(features, self.tail_shares, TAIL), self.encoding)
+    def score(self, features: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add `risk_score` and `drivers`, which for trees are the same for every event.
+
+        Unless the features are stored, pass a cheap scan of their tails as `like`.
+        """
+        rows = look_up(features, self.tail_shares, TAIL, like=features if like is None else like)
+        rows = _with_inputs(rows, self.encoding)
         drivers = ", ".join(
             f"named_struct('feature', '{name}', 'contribution', {double_literal(importance)})"
             for name, importance in self.global_drivers()

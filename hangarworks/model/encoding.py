@@ -92,7 +92,7 @@ def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
     entries = (f"named_struct('term', {term}, 'encoded_value', {value})" for term, value in terms)
     tails = train.selectExpr(TAIL, "true AS tail_seen").distinct()
     return (
-        look_up(features, tails, TAIL)
+        look_up(features, tails, TAIL, like=train)
         .selectExpr("event_id", f"inline(array({', '.join(entries)}))")
         .where("term IS NOT NULL" if encoding.n_rows else "false")
     )

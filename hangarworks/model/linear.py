@@ -77,15 +77,16 @@ class LinearModel:
         tails = self.tail_terms.selectExpr(f"{level_term(TAIL)} AS term", "n_rows", "coefficient")
         return self._named_terms().unionByName(tails, allowMissingColumns=True)
 
-    def score(self, features: DataFrame) -> DataFrame:
+    def score(self, features: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add `logit`, `risk_score`, the event's own `drivers` and `n_unseen_levels`.
 
         The logit is the intercept plus one contribution per feature, always added in the same
         order, so equal features give equal scores. What the model does not know adds nothing.
+        Unless the features are stored, pass a cheap scan of their tails as `like`.
         """
         names = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
         tails = self.tail_terms.selectExpr(TAIL, "coefficient AS tail_coefficient")
-        parts = look_up(features, tails, TAIL).selectExpr(
+        parts = look_up(features, tails, TAIL, like=features if like is None else like).selectExpr(
             "*", *(f"{self._contribution(name)} AS from_{name}" for name in names)
         )
         intercept = self.terms["intercept"].coefficient if "intercept" in self.terms else 0

@@ -1,10 +1,15 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import summarize
+from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.operators.lookup import rows_with_keys
+
+# The column in which stored versions carry their `content_digest`.
+DIGEST = "content_digest"
 
 
 def version_order(columns: Sequence[str], precedence: Sequence[str] = ()) -> str:
@@ -13,15 +18,54 @@ def version_order(columns: Sequence[str], precedence: Sequence[str] = ()) -> str
     return f"struct({', '.join([*leading, *columns])})"
 
 
-def keep_greatest(rows: DataFrame, key: str, precedence: Sequence[str] = ()) -> DataFrame:
+def keep_greatest(
+    rows: DataFrame, key: str, precedence: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's greatest row by `precedence`, then by its other columns in order.
 
-    The choice is total, so it never depends on the order or the splitting of the input. It is an
-    aggregate, so a key with very many rows leaves each task as one row. Grouping by the key's
-    hash first lets the sort compare numbers instead of ids with long common prefixes.
+    Only rows that agree on the `within` columns compete. The choice is total, so it never depends
+    on the order or the splitting of the input. It is an aggregate, so a key with very many rows
+    leaves each task as one row. Grouping by the key's hash first lets the sort compare numbers
+    instead of ids with long common prefixes.
     """
     others = [name for name in rows.columns if name != key]
     best = summarize(
-        rows, [f"xxhash64({key})", key], best=f"max({version_order(others, precedence)})"
+        rows, [f"xxhash64({key})", key, *within], best=f"max({version_order(others, precedence)})"
     )
     return best.selectExpr(*(name if name == key else f"best.{name}" for name in rows.columns))
+
+
+def content_digest(columns: Iterable[str]) -> str:
+    """A hash on which two versions agree if they differ at most in `batch_id`, the last column."""
+    content = (f"{name} IS NULL, {name}" for name in columns if name != "batch_id")
+    return f"xxhash64({', '.join(content)})"
+
+
+def losing_versions(
+    rows: DataFrame, key: str, precedence: Sequence[str], contested: DataFrame
+) -> DataFrame:
+    """The key and `load_id` of the rows with `contested` keys that `keep_greatest` would drop.
+
+    A key has at most one row per load. Precedence, digest and batch settle nearly all keys, so
+    only those columns are read. Whole rows are fetched just for leaders that tie yet differ.
+    """
+    origin = [name for name in ("batch_id", "load_id") if name in rows.columns]
+    outlines = rows.selectExpr(key, *origin, DIGEST, f"{version_order([], precedence)} AS claim")
+    best_first = f"OVER (PARTITION BY {key} ORDER BY {version_order(['claim', *origin])} DESC)"
+    is_rival = f"claim = first(claim) {best_first} AND {DIGEST} != first({DIGEST}) {best_first}"
+    ranked = (
+        rows_with_keys(outlines, contested)
+        .selectExpr(
+            key, "load_id", f"row_number() {best_first} AS place", f"{is_rival} AS is_rival"
+        )
+        .selectExpr("*", f"any(is_rival) OVER (PARTITION BY {key}) AS is_tied")
+    )
+    behind, measured = materialize_measuring(ranked.where("place > 1"), n_tied="count_if(is_tied)")
+    losers = behind.where("NOT is_tied").select(key, "load_id")
+    if not measured["n_tied"]:
+        return losers
+    order = version_order([name for name in rows.columns if name != DIGEST], precedence)
+    tied = rows_with_keys(rows, behind.where("is_tied").select(key)).selectExpr(
+        key, "load_id", f"row_number() OVER (PARTITION BY {key} ORDER BY {order} DESC) AS place"
+    )
+    return losers.union(tied.where("place > 1").drop("place"))

@@ -1,5 +1,7 @@
 """Keeping intermediate results so that they are computed once and outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors reach: `spark.checkpoint.dir`.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    Only a local session may go without that setting; it gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="hangarworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -20,6 +20,9 @@ _COMPRESSION_RATIO = 10
 _SAMPLES_PER_TASK = 400
 _SAMPLES_PER_SALT = 25
 
+# The 64-bit words of a Bloom filter. That bounds its broadcast, and suits ten million keys.
+_FILTER_WORDS = 1 << 20
+
 
 def look_up(
     rows: DataFrame,
@@ -33,11 +36,9 @@ def look_up(
 
     Hot keys are found in a sample. `like` names rows with the same keys that are cheap to read
     for that, such as the scan that `rows` come from; without it `rows` are checkpointed first.
-    A stream cannot be sampled, so its `like` is what it has brought in the past. It always gets
-    a checkpoint of the table, which outlasts a reload of the table's files.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table, is_small = _measured(table, keep=rows.isStreaming)
+    table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
     if like is None:
@@ -45,13 +46,21 @@ def look_up(
     return _salted_join(rows, table, keys, how, _hot_keys(like, keys))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it is small, for joins in which no key can be hot.
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a table of that one column, where no key can be hot.
 
-    Left to adaptive execution, the large side would be shuffled before the size became known.
+    Few keys are broadcast. Of more only a Bloom filter is, so that most other rows are dropped
+    before the shuffle.
     """
-    table, is_small = _measured(table)
-    return F.broadcast(table) if is_small else table
+    (key,) = keys.columns
+    keys, is_small = _measured(keys)
+    if is_small:
+        return rows.join(F.broadcast(keys), key, "semi")
+    word = f"pmod(xxhash64({key}), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}))" for n in range(4))
+    words = F.broadcast(summarize(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})"))
+    likely = rows.join(words, F.expr(f"{word} = _word AND _bits | {bits} = _bits"), "semi")
+    return likely.join(keys.hint("merge"), key, "semi")
 
 
 def is_plainly_small(table: DataFrame) -> bool:
@@ -64,9 +73,9 @@ def is_plainly_small(table: DataFrame) -> bool:
     return n_bytes * _COMPRESSION_RATIO <= broadcast_limit(table.sparkSession)
 
 
-def _measured(table: DataFrame, keep: bool = False) -> tuple[DataFrame, bool]:
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, checkpointed unless it is plainly small, and whether it may be broadcast."""
-    if not keep and is_plainly_small(table):
+    if is_plainly_small(table):
         return table, True
     widths = (
         f"coalesce(octet_length({name}), 0) + 16L" if kind == "string" else "16L"
@@ -93,14 +102,16 @@ def _salted_join(
 ) -> DataFrame:
     """Deal a hot key's rows over its salts, and repeat its one row of the table for each salt.
 
-    The salt is the row's partition. Unlike a random number it is the same when a task is retried,
-    and unlike a hash of the row it also spreads exact copies and needs no further columns.
+    The salt comes from the row's partition and its first column, usually an id. Unlike a random
+    number it is the same when a task is retried, and unlike a hash of the whole row it also
+    spreads exact copies and keeps no other column from being pruned.
     """
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), F.expr(f"{_hash(keys)} = _hot_key"), "left")
 
-    salted = derive(with_salt_count(rows), _salt="spark_partition_id() % coalesce(_n_salts, 1)")
+    salt = f"pmod(hash(spark_partition_id(), {rows.columns[0]}), coalesce(_n_salts, 1))"
+    salted = derive(with_salt_count(rows), _salt=salt)
     repeated = with_salt_count(table).selectExpr(
         *table.columns, "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt"
     )

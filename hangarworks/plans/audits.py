@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.operators.rules import accepted, rejected
 from hangarworks.reports import extracts, quality, versions
+from hangarworks.sources.extracts import EVENT_FIELDS
 from hangarworks.sources.raw import RawFolder
 
 
@@ -62,7 +63,7 @@ def base_spelling_counts(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def raw_event_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Missing, distinct and longest values of every column of the event extract."""
-    return extracts.column_profile(RawFolder(spark, raw_folder).events())
+    return extracts.column_profile(RawFolder(spark, raw_folder).events().select(*EVENT_FIELDS))
 
 
 def approx_distinct_counts(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ def events_csv_round_trip(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The event extract after a trip through CSV files, which changes no value that is present."""
     folder = scratch_folder(spark)
     extracts.write_extract(RawFolder(spark, raw_folder).events(), folder, extracts.EVENT_FIELDS)
-    return extracts.read_extract(spark.read, folder, extracts.EVENT_FIELDS)
+    rows = extracts.read_extract(spark.read, folder, extracts.EVENT_FIELDS)
+    return rows.drop(extracts.DAMAGED_TEXT)
 
 
 def flights_json_export(spark: SparkSession, raw_folder: str) -> DataFrame:

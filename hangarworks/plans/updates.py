@@ -19,10 +19,9 @@ from hangarworks.sources.warehouse import Warehouse
 
 
 def upsert_event_updates(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The stored event fact after every re-extract is merged and superseded rows are dropped."""
+    """The stored event fact after every re-extract is merged."""
     warehouse = seeded_warehouse(spark, raw_folder)
     _merge_updates(warehouse, raw_folder)
-    warehouse.compact(FACT_EVENTS)
     return warehouse.events()
 
 
@@ -39,7 +38,8 @@ def update_batch_audit(spark: SparkSession, raw_folder: str) -> DataFrame:
 def reopened_events(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The events that some extract showed as closed and a later one as open again."""
     fleet = FleetPreview(spark, raw_folder)
-    rows = fleet.raw.events().unionByName(fleet.raw.event_updates().drop("batch_id"))
+    updates = fleet.raw.event_updates().drop("batch_id")
+    rows = fleet.raw.events().unionByName(updates, allowMissingColumns=True)
     return versions.reopened_events(accepted(fleet.checked_events(rows)))
 
 

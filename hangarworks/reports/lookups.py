@@ -13,7 +13,7 @@ from hangarworks.sources.fleet import Fleet
 def with_aircraft_model(rows: DataFrame, fleet: Fleet) -> DataFrame:
     """Add the `model` of each row's `aircraft_tail`, 'Unknown' where the register has none."""
     models = fleet.aircraft().selectExpr("aircraft_tail", "coalesce(model, 'Unknown') AS model")
-    return look_up(rows, models, "aircraft_tail", "inner")
+    return look_up(rows, models, "aircraft_tail", "inner", like=fleet.event_keys())
 
 
 def with_class_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def contradictions(fleet: Fleet) -> DataFrame:
     )
     findings = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in _CONTRADICTIONS.items())
     return (
-        look_up(events, register, "component_id")
+        look_up(events, register, "component_id", like=fleet.event_keys())
         .selectExpr("event_id", f"explode(array({findings})) AS finding", "base_code")
         .where("finding IS NOT NULL")
     )

@@ -70,8 +70,9 @@ def home_bases(fleet: Fleet, bases: DataFrame) -> DataFrame:
     described = bases.selectExpr(
         "base_code AS home_base_code", "base_name AS home_base_name", "planned_staffing"
     )
-    events = look_up(fleet.events("event_id", "aircraft_tail", "base_code"), homes, "aircraft_tail")
-    return look_up(events, described, "home_base_code").selectExpr(
+    homes = look_up(homes, described, "home_base_code", like=homes)
+    events = fleet.events("event_id", "aircraft_tail", "base_code")
+    return look_up(events, homes, "aircraft_tail", like=fleet.event_keys()).selectExpr(
         "event_id",
         "aircraft_tail",
         "base_code",

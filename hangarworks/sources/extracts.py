@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from hangarworks.functions.text import present
+from hangarworks.functions.text import literal, matches, present
+from hangarworks.operators.frames import derive, summarize
+from hangarworks.operators.lineage import materialize, materialize_measuring
+from hangarworks.operators.lookup import look_up
+from hangarworks.operators.rules import Rule, apply_rules, json_object
+from hangarworks.session import task_count
 from hangarworks.sources.files import export_writer
 
 AIRCRAFT_FIELDS = (
@@ -30,6 +35,21 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The most columns that a file may have, unknown ones included.
+MAX_COLUMNS = 64
+
+# Rows from CSV files have this column. It holds the text of a damaged record, and else null.
+DAMAGED_TEXT = "damaged_text"
+MALFORMED_CSV = Rule(
+    "malformed_csv", "record", f"{DAMAGED_TEXT} IS NULL", f"left({DAMAGED_TEXT}, 200)"
+)
+
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_FIELD = f'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
+_N_FIELDS = f"size(split(regexp_replace(record_text, '(?<![^,]){_QUOTED_FIELD}', ''), ','))"
+_LINE_EDGES = "\r\n\N{BYTE ORDER MARK}"
+_WORTH_SPREADING_BYTES = 256 * 1024
+
 type Reader = DataFrameReader | DataStreamReader
 
 
@@ -39,19 +59,85 @@ def read_extract(
     """Read an extract as text columns, with missing values as null.
 
     `reader` is `spark.read` or `spark.readStream`. The files are CSV, or Parquet holding the
-    same text if `landed`. A CSV header that differs from `fields` is an error, since reading on
-    would put values into the wrong columns.
+    same text if `landed`. A stream of CSV files gives bare records; `by_header` reads each piece.
     """
-    reader = reader.schema(", ".join(f"{name} string" for name in fields))
     if landed:
-        rows = reader.parquet(path)
-    else:
-        rows = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    return rows.selectExpr(
-        *(name if name == "batch_id" else f"{present(name)} AS {name}" for name in fields)
+        rows = reader.schema(", ".join(f"{name} string" for name in fields)).parquet(path)
+        return rows.selectExpr(*map(_value, fields))
+    # No record fills all these columns, so Spark keeps the text of each as that of a corrupt one.
+    cells = [f"cell_{n}" for n in range(MAX_COLUMNS + 1)]
+    schema = ", ".join(f"{name} string" for name in [*cells, "record_text"])
+    options = {"header": False, "multiLine": True, "columnNameOfCorruptRecord": "record_text"}
+    text = "coalesce(record_text, array_join(cells, ',', ''))"
+    records = reader.schema(schema).options(**_DIALECT | options).csv(path).selectExpr(
+        "_metadata.file_path AS file",
+        f"array({', '.join(cells)}) AS cells",
+        f"btrim({text}, {literal(_LINE_EDGES)}) AS record_text",
     )
+    return records if records.isStreaming else by_header(records, fields)
+
+
+def by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Name the cells of bare CSV records by the first record of their file; other rows pass.
+
+    Unknown columns are ignored and absent ones are missing. A record with a stray or unclosed
+    quote, or with more or fewer fields than its header, is damaged. Only one task can parse a
+    file, so that is done once, and the records of a large file are then shared out.
+    """
+    if "record_text" not in records.columns:
+        return records
+    records = materialize(derive(records, place="monotonically_increasing_id()"))
+    files, sizes = materialize_measuring(
+        summarize(records, ["file"], first="min(place)", n_bytes="sum(octet_length(record_text))"),
+        largest="max(n_bytes)",
+        total="sum(n_bytes)",
+    )
+    header_places = files.selectExpr("first AS place")
+    names = f"transform(cells, name -> btrim(name, {literal(_LINE_EDGES + '" ')}))"
+    too_wide = f"raise_error(concat(file, ' has more than {MAX_COLUMNS} columns.'))"
+    headers = look_up(records, header_places, "place", "semi", like=records).selectExpr(
+        "file",
+        "place AS header_place",
+        f"IF({_N_FIELDS} > {MAX_COLUMNS}, {too_wide}, {_N_FIELDS}) AS n_columns",
+        *(f"int(array_position({names}, '{name}')) - 1 AS at_{name}" for name in fields),
+    )
+    n_tasks = task_count(records.sparkSession)
+    is_uneven = (sizes["largest"] or 0) > max(
+        _WORTH_SPREADING_BYTES, 2 * (sizes["total"] or 0) / n_tasks
+    )
+    spread = records.repartition(n_tasks, "place") if is_uneven else records
+    is_sound = f"{matches('record_text', f'{_FIELD}(?:,{_FIELD})*+')} AND {_N_FIELDS} = n_columns"
+    rows = look_up(spread, headers, "file", like=records).where("place != header_place").selectExpr(
+        "file",
+        *(f"get(cells, at_{name}) AS {name}" for name in fields),
+        f"IF({is_sound}, NULL, record_text) AS {DAMAGED_TEXT}",
+    )
+    if "batch_id" in fields:
+        # A damaged record's own fields may have shifted, so it takes its file's batch.
+        batches = summarize(
+            rows.where(f"{DAMAGED_TEXT} IS NULL"), ["file"], of_file="max(batch_id)"
+        )
+        rows = look_up(rows, batches, "file", like=records)
+        rows = derive(rows, batch_id=f"IF({DAMAGED_TEXT} IS NULL, batch_id, of_file)")
+    return rows.selectExpr(*map(_value, fields), DAMAGED_TEXT)
+
+
+def apply_extract_rules(
+    rows: DataFrame, rules: Sequence[Rule], fields: Sequence[str], output: Sequence[str]
+) -> DataFrame:
+    """`apply_rules` for an extract whose first field is its key. A damaged record fails first."""
+    raw_json = json_object(fields)
+    if DAMAGED_TEXT in rows.columns:
+        rules = [MALFORMED_CSV, *rules]
+        whole_text = json_object([f"{DAMAGED_TEXT} AS record_text"])
+        raw_json = f"IF({DAMAGED_TEXT} IS NULL, {raw_json}, {whole_text})"
+    return apply_rules(rows, rules, key=fields[0], raw_json=raw_json, output=output)
 
 
 def write_extract(rows: DataFrame, folder: str, fields: Sequence[str]) -> None:
     """Write CSV files with headers, replacing an earlier export in the folder."""
     export_writer(rows.select(*fields), folder, ".csv").options(**_DIALECT).csv(folder)
+
+
+def _value(name: str) -> str:
+    return name if name == "batch_id" else f"{present(name)} AS {name}"

@@ -1,11 +1,15 @@
 """The few file-system questions that DataFrames cannot ask, on any store that Spark reaches."""
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hangarworks.operators.lineage import shared_folder
 
+# A local rename replaces its target, so threads take turns to look and rename.
+_PUBLISHING = Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -34,12 +38,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """The URL-encoded `path` of every file that Spark has listed for a scan, even empty ones."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URL-encoded `path` of every file of zero bytes, which Spark lists but never scans."""
+    scan, jvm = spark.read.format("binaryFile").load(path), spark._jvm
     paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+    normal = "replace({}, ':///', ':/') AS path".format
+    scanned = scan.selectExpr(normal("_metadata.file_path"))
+    return DataFrame(listed.toDF(), spark).selectExpr(normal("value")).subtract(scanned)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -61,8 +67,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    with _PUBLISHING:
+        if not system.exists(location) and system.rename(draft, location):
+            return
+    system.delete(draft, False)
+    if system.exists(location):
         raise FileExistsError(f"Cannot publish {path}: another run has written it.")
+    raise OSError(f"Cannot publish {path}: the file system refuses to rename it.")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def export_writer(rows: DataFrame, folder: str, suffix: str) -> DataFrameWriter:
@@ -74,6 +91,12 @@ def export_writer(rows: DataFrame, folder: str, suffix: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage, which is removed when the application ends."""
     folder = f"{shared_folder(spark)}/hangarworks-{uuid.uuid4().hex}"

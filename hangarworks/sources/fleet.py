@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Fleet(Protocol):
     """Implemented by `Warehouse` for stored tables and by `FleetPreview` for raw sources.
 
-    `scans_events` says that reading the events takes no shuffle, so they may be read repeatedly.
+    `scans_events` says that the events are stored, so they may be read repeatedly.
     """
 
     spark: SparkSession
@@ -29,6 +29,9 @@ class Fleet(Protocol):
         `component_class` may be named too. It is the register's class, never the event's own.
         """
 
+    def event_keys(self) -> DataFrame:
+        """A cheap scan of `aircraft_tail` and `component_id`, about as frequent as in `events`."""
+
     def flight_hours(self) -> DataFrame:
         """The accepted flight-hour records, repeats included."""
 

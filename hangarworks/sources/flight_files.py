@@ -1,13 +1,14 @@
-"""The flight-hour exports: files that each hold one JSON array of records."""
+"""The flight-hour exports: files that each hold one JSON array of records, or JSON lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hangarworks.functions.dates import epoch_millis
 from hangarworks.functions.parsing import finite
+from hangarworks.functions.text import is_blank
 from hangarworks.operators.frames import literal_frame, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.sources.extracts import Reader
-from hangarworks.sources.files import export_writer, listed_paths
+from hangarworks.sources.files import empty_files, export_writer
 
 # The record schema: each field's column type, and the JSON values that count as having it.
 RECORD_FIELDS = {
@@ -17,24 +18,41 @@ RECORD_FIELDS = {
 }
 RECORDS_PER_FILE = 20_000
 
+# An array is parsed as one value, which takes several times its size in one task's memory.
+MAX_ARRAY_BYTES = 64 * 1024 * 1024
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_flight_files(reader: Reader, path: str, *, landed: bool = False) -> DataFrame:
     """One row of `file_name` and `json_text` per file, or the same from Parquet if `landed`.
 
-    Spark does not scan files of zero bytes. They are damaged exports all the same, so a batch
-    read adds them from the listing. A stream has no listing to ask and passes over them.
+    A file too large to parse stops the read before it is opened. A batch read includes the
+    `empty_flight_files`; a stream leaves them to its job.
     """
     if landed:
         return reader.schema("file_name string, json_text string").parquet(path)
-    scan = reader.text(path, wholetext=True)
-    name = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name".format
-    texts = scan.selectExpr(name("_metadata.file_path"), "value AS json_text")
-    if scan.isStreaming:
-        return texts
-    unscanned = listed_paths(scan).selectExpr(name("path")).subtract(texts.select("file_name"))
-    return texts.union(unscanned.selectExpr("file_name", "''"))
+    advice = "is too large for one JSON array. Deliver it as smaller files or as JSON lines."
+    refusal = f"raise_error(concat(_metadata.file_path, ' {advice}'))"
+    texts = (
+        reader.text(path, wholetext=True)
+        .where(f"IF(_metadata.file_size > {MAX_ARRAY_BYTES}, {refusal}, true)")
+        .selectExpr(_file_name("_metadata.file_path"), "value AS json_text")
+    )
+    return texts if texts.isStreaming else texts.union(empty_flight_files(texts.sparkSession, path))
+
+
+def empty_flight_files(spark: SparkSession, path: str) -> DataFrame:
+    """The exports of zero bytes. Spark's scans pass over them, but they count as damaged."""
+    return empty_files(spark, path).selectExpr(_file_name("path"), "'' AS json_text")
+
+
+def read_flight_lines(reader: Reader, path: str) -> DataFrame:
+    """Files of any size with one record per line, each line as if it were an export of its own."""
+    lines = reader.text(path).where(f"NOT {is_blank('value')}")
+    return lines.selectExpr(
+        _file_name("_metadata.file_path"), "concat('[', value, ']') AS json_text"
+    )
 
 
 def flight_records(files: DataFrame) -> DataFrame:
@@ -82,6 +100,10 @@ def write_flight_files(
     export_writer(leader.union(arrays), folder, ".txt").option("maxRecordsPerFile", 1).text(folder)
 
 
+def _file_name(path: str) -> str:
+    return f"url_decode(replace(substring_index({path}, '/', -1), '+', '%2B')) AS file_name"
+
+
 def _elements(text: str) -> str:
     """The array's elements as variants, which remember their JSON types; null if damaged.
 

@@ -1,14 +1,11 @@
 """A folder of raw sources, either as the source systems write them or landed as Parquet."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarworks.domain import STANDARD_BASES
 from hangarworks.operators.frames import ddl, literal_frame
 from hangarworks.sources import extracts, files
-from hangarworks.sources.flight_files import read_flight_files
+from hangarworks.sources.flight_files import read_flight_files, read_flight_lines
 from hangarworks.sources.stock_lines import read_stock_lines
 
 # Each landed table, and the file or folder of files that holds the same in the source's format.
@@ -20,6 +17,7 @@ SOURCE_FILES = {
     "raw_flight_files": "flights.json",
     "raw_inventory": "inventory.dat",
 }
+FLIGHT_LINES = "flights.jsonl"
 BASE_COLUMNS = {"base_code": "string", "base_name": "string", "planned_staffing": "double"}
 ALIAS_COLUMNS = {"spelling": "string", "base_code": "string"}
 
@@ -28,11 +26,15 @@ _WORTH_SPREADING_BYTES = 256 * 1024
 
 
 class RawFolder:
-    """Reads each source from `<table>.parquet` if that is there, else from its native file."""
+    """Reads each source from `<table>.parquet` if that is there, else from its native file.
+
+    CSV files are parsed when they are first asked for, and not again by the same object.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._parsed: dict[str, DataFrame] = {}
 
     def aircraft(self) -> DataFrame:
         """The aircraft register."""
@@ -51,12 +53,18 @@ class RawFolder:
         return self._extract("raw_event_updates", extracts.UPDATE_FIELDS)
 
     def flight_files(self) -> DataFrame:
-        """The flight-hour exports, one row per file."""
-        return self._read("raw_flight_files", read_flight_files)
+        """The flight-hour exports, one row per file or, if they are JSON lines, per line."""
+        lines = f"{self.folder}/{FLIGHT_LINES}"
+        if files.exists(self.spark, lines):
+            return self._spread(read_flight_lines(self.spark.read, lines), lines, splittable=True)
+        path, landed = self._find("raw_flight_files")
+        return self._spread(read_flight_files(self.spark.read, path, landed=landed), path, landed)
 
     def stock_lines(self) -> DataFrame:
         """The inventory feed, one row per line."""
-        return self._read("raw_inventory", read_stock_lines, splittable=True)
+        path, landed = self._find("raw_inventory")
+        lines = read_stock_lines(self.spark.read, path, landed=landed)
+        return self._spread(lines, path, splittable=True)
 
     def bases(self) -> DataFrame:
         """The folder's own list of bases, or the standard one."""
@@ -73,18 +81,22 @@ class RawFolder:
         return self._lookup("base_aliases", ALIAS_COLUMNS, standard)
 
     def _extract(self, table: str, fields: tuple[str, ...]) -> DataFrame:
-        return self._read(table, partial(extracts.read_extract, fields=fields))
-
-    def _read(self, table: str, read: Callable, splittable: bool = False) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        landed = files.exists(self.spark, path)
-        if not landed:
-            path = f"{self.folder}/{SOURCE_FILES[table]}"
-            if not files.exists(self.spark, path):
-                raise FileNotFoundError(
-                    f"{self.folder} holds neither {table}.parquet nor {SOURCE_FILES[table]}."
-                )
-        return self._spread(read(self.spark.read, path, landed=landed), path, landed or splittable)
+        path, landed = self._find(table)
+        if landed:
+            rows = extracts.read_extract(self.spark.read, path, fields, landed=True)
+            return self._spread(rows, path, splittable=True)
+        if table not in self._parsed:
+            self._parsed[table] = extracts.read_extract(self.spark.read, path, fields)
+        return self._parsed[table]
+
+    def _find(self, table: str) -> tuple[str, bool]:
+        """A source's path, and whether that is its landed table."""
+        for name, landed in ((f"{table}.parquet", True), (SOURCE_FILES[table], False)):
+            if files.exists(self.spark, f"{self.folder}/{name}"):
+                return f"{self.folder}/{name}", landed
+        raise FileNotFoundError(
+            f"{self.folder} holds neither {table}.parquet nor {SOURCE_FILES[table]}."
+        )
 
     def _spread(self, rows: DataFrame, path: str, splittable: bool) -> DataFrame:
         """Parsing costs more than a shuffle, so share out a scan that leaves most cores idle."""

@@ -10,6 +10,7 @@ class Table:
 
     `stamps` are stored columns that differ from run to run: generated ids and run times. A table
     with a `key` shows one row per key, the greatest by `precedence` and then by its columns.
+    Files are ordered by the column `sorted_by`, so that a filter on it skips most of their pages.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Table:
     stamps: Mapping[str, str] = field(default_factory=dict)
     key: str | None = None
     precedence: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -98,6 +100,7 @@ FACT_EVENTS = Table(
     key="event_id",
     # The latest version wins, and one without a load time counts as the latest.
     precedence=("record_loaded_at IS NULL", "record_loaded_at"),
+    sorted_by="opened_at",
 )
 
 FACT_FLIGHT_HOURS = Table(
@@ -108,7 +111,7 @@ FACT_FLIGHT_HOURS = Table(
         "flight_hours": "double",
         "batch_id": "string",
     },
-    stamps={"id": "bigint"},
+    stamps={"id": "string"},
 )
 
 FACT_INVENTORY = Table(
@@ -121,7 +124,7 @@ FACT_INVENTORY = Table(
         "qty_backorder": "int",
         "batch_id": "string",
     },
-    stamps={"id": "bigint"},
+    stamps={"id": "string"},
 )
 
 QUARANTINE = Table(
@@ -150,6 +153,9 @@ QUALITY_METRICS = Table(
     stamps={"metric_id": "string", "created_at": "timestamp_ntz"},
 )
 
+# The raw records that merges have taken, by which a delivery that comes again is recognised.
+MERGED_RECORDS = Table("merged_records", {"record_digest": "binary", "batch_id": "string"})
+
 FEATURES = Table(
     "event_features",
     {

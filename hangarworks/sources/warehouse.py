@@ -1,54 +1,80 @@
-"""The warehouse: one Parquet folder per table, partitioned by the load that wrote the rows.
+"""The warehouse: one folder per table, which holds a Parquet folder for each load.
 
-A load is a batch, a piece of a stream or, for tables that are always replaced in full, `WHOLE`.
-Every write is Spark's dynamic partition overwrite: files are staged out of sight and take the
-place of the load's earlier ones only when the job has succeeded. So a failed write changes
-nothing, a repeated write doubles nothing, and other loads are never touched.
+A load is a batch, an addition to one (`<batch id> ++ <part>`: a merge or a piece of a stream) or,
+for tables that are always replaced in full, `WHOLE`. Every write goes to new folders and then
+publishes the table's next numbered `contents-<n>.json`, which names the current ones. So a write
+that fails at any point changes nothing, a repeated one doubles nothing, and a query that is under
+way keeps its files.
 
-A key may occur in several loads. `read` then shows its winning row, which makes a merge as cheap
-as writing the new rows; `compact` later drops the rows that lost. Loads that only add to a batch
-are named `<batch id> ++ <suffix>`, and go when that batch is loaded anew.
+A key may occur in several loads. The write that brings this about settles which row wins, and
+stores the key and load of each loser. A read is then a plain scan without those rows. The losers
+themselves stay, and come back if the load that beat them is replaced.
 """
 
+import json
+import re
+import time
 import uuid
-from collections.abc import Iterable
-from functools import partial
+from collections import deque
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from threading import Lock
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hangarworks.functions.text import literal
-from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.dedupe import DIGEST, content_digest, keep_greatest, losing_versions
 from hangarworks.operators.frames import ddl, derive, literal_frame
-from hangarworks.operators.lookup import look_up
-from hangarworks.session import broadcast_limit, concurrently
+from hangarworks.operators.lookup import is_plainly_small, look_up
 from hangarworks.sources import files, tables
 from hangarworks.sources.tables import Table
 
 WHOLE = "whole"
 
+# Replaced files are left this long for queries that are still reading them.
+GRACE_SECONDS = 6 * 3600
+
 # Load names come from data, so folder names hold them URL-encoded; this stands for the empty one.
 _EMPTY_NAME = "~"
 _ADDITION = " ++ "
+_CONTENTS_FILE = re.compile(r"contents-(\d+)\.json")
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """The folder of each load and that of the superseded keys, relative to the table's folder."""
 
+    number: int = 0
+    loads: dict[str, str] = field(default_factory=dict)
+    superseded: str | None = None
 
-def addition_to(batch_id: str, suffix: str) -> str:
-    """The name of a load that adds to a batch."""
-    return f"{batch_id}{_ADDITION}{suffix}"
+    @property
+    def file_name(self) -> str:
+        return f"contents-{self.number:08d}.json"
+
+    @property
+    def paths(self) -> set[str]:
+        return {self.file_name, *self.loads.values(), self.superseded} - {None}
 
 
 class Warehouse:
-    """Reads and writes the tables below one folder. A table that is absent reads as empty."""
+    """Reads and writes the tables below one folder. A table that is absent reads as empty.
+
+    It removes only files that it has written itself and replaced some hours ago. What earlier
+    runs have left is listed by `leftovers`.
+    """
+
+    scans_events = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-
-    @property
-    def scans_events(self) -> bool:
-        """False once so much has been merged that reading the events takes a shuffle."""
-        return self._revisions_are_small(self.loads(tables.FACT_EVENTS))
+        self._own_paths: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
+        self._tidying = Lock()
 
     def bases(self) -> DataFrame:
         """The base dimension."""
@@ -67,10 +93,13 @@ class Warehouse:
         events = self.read(tables.FACT_EVENTS)
         if "component_class" in columns:
             classes = self.components().select("component_id", "component_class")
-            scan = self.stored_rows(tables.FACT_EVENTS)
-            events = look_up(events, classes, "component_id", "inner", like=scan)
+            events = look_up(events, classes, "component_id", "inner", like=self.event_keys())
         return events.select(*columns) if columns else events
 
+    def event_keys(self) -> DataFrame:
+        """The aircraft and component of every stored version of an event."""
+        return self.stored_rows(tables.FACT_EVENTS).select("aircraft_tail", "component_id")
+
     def flight_hours(self) -> DataFrame:
         """The flight-hours fact."""
         return self.read(tables.FACT_FLIGHT_HOURS)
@@ -81,110 +110,173 @@ class Warehouse:
 
     def read(self, table: Table, *, stamps: bool = False) -> DataFrame:
         """The table's current rows, with their generated ids and run times if `stamps`."""
-        rows = self._winners(table) if table.key else self.stored_rows(table)
+        contents = self._contents(table)
+        rows = self._scan(table, contents.loads.values())
+        if contents.superseded:
+            losers = self._superseded(table, contents)
+            losers = F.broadcast(losers) if is_plainly_small(losers) else losers
+            rows = rows.join(losers, [table.key, "load_id"], "anti")
         return rows.selectExpr(*(table.stored_columns if stamps else table.columns))
 
-    def stored_rows(self, table: Table, load: str | None = None) -> DataFrame:
-        """The rows on disk, superseded ones included, of one load or all, with their `load_id`."""
-        columns = {**table.stored_columns, "load_id": "string"}
-        if not files.exists(self.spark, self._path(table)):
-            return literal_frame(self.spark, columns).limit(0)
-        rows = self.spark.read.schema(ddl(columns)).parquet(self._path(table))
-        rows = derive(rows, load_id=f"url_decode(replace(load_id, '{_EMPTY_NAME}'))")
-        return rows if load is None else rows.where(f"load_id = {literal(load)}")
+    def stored_rows(self, table: Table, loads: str | Iterable[str] | None = None) -> DataFrame:
+        """The rows of one, some or all loads with their `load_id`, superseded ones included."""
+        folders = self._contents(table).loads
+        names = folders if loads is None else [loads] if isinstance(loads, str) else loads
+        return self._scan(table, [folders[name] for name in names if name in folders]).drop(DIGEST)
 
-    def loads(self, table: Table) -> dict[str, int]:
-        """The loads that hold rows of the table, with their bytes."""
-        sizes = {load: files.measure(self.spark, path)[1] for load, path in self._folders(table)}
-        return {load: n_bytes for load, n_bytes in sizes.items() if n_bytes}
+    def loads(self, table: Table, batch_id: str | None = None) -> list[str]:
+        """The loads that hold rows of the table: all, or a batch and the additions to it."""
+        names = self._contents(table).loads
+        return [name for name in names if batch_id in (None, name, batch_and_part(name)[0])]
 
     def replace(self, table: Table, rows: DataFrame, load: str = WHOLE) -> int:
-        """Make `rows` the content of one load, clearing it if there are none. Returns the count."""
-        names = (name for name, _ in self._folders(table)) if table.key else ()
-        additions = (name for name in names if name.startswith(addition_to(load, "")))
-        return self.replace_loads(table, derive(rows, load_id=literal(load)), [load, *additions])
+        """Make `rows` all that a load and its additions hold. Returns their number."""
+        rows = derive(rows, load_id=literal(load))
+        return self.replace_loads(table, rows, self.loads(table, load))
 
-    def add(self, table: Table, rows: DataFrame, instead_of: Iterable[str] = ()) -> int:
-        """Store rows with distinct keys as additions to their batches, then clear other loads."""
+    def add(self, table: Table, rows: DataFrame, part: str, instead_of: Iterable[str] = ()) -> int:
+        """Add rows to their batches, in place of what an earlier part of this name has added."""
         batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
-        load = f"concat({batch}, {literal(addition_to('', uuid.uuid4().hex))})"
-        return self.replace_loads(table, derive(rows, load_id=load), instead_of)
+        earlier = [name for name in self.loads(table) if batch_and_part(name)[1] == part]
+        rows = derive(rows, load_id=f"concat({batch}, {literal(_ADDITION + part)})")
+        return self.replace_loads(table, rows, [*earlier, *instead_of])
 
     def replace_loads(self, table: Table, rows: DataFrame, loads: Iterable[str]) -> int:
-        """Replace every load named in the rows' `load_id`, then clear the other given `loads`."""
+        """In one step, replace the loads named in the rows' `load_id` and clear the given ones.
+
+        A load may hold a key only once.
+        """
         shaped = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()),
             f"IF(load_id = '', '{_EMPTY_NAME}', url_encode(load_id)) AS load_id",
         )
-        written = Observation()
-        (
-            shaped.observe(
-                written,
-                F.expr("count(1) AS n_rows"),
-                F.expr("concat_ws(' ', collect_set(load_id)) AS loads"),
-            )
-            .write.partitionBy("load_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path(table), mode="overwrite")
-        )
-        self._clear(table, set(loads) - set(map(_decode, written.get["loads"].split())))
-        return written.get["n_rows"]
+        if table.key:
+            shaped = derive(shaped, **{DIGEST: content_digest(table.stored_columns)})
+        counted = Observation()
+        shaped = shaped.observe(counted, F.expr("count(1) AS n_rows"))
+        if table.sorted_by:
+            shaped = shaped.sortWithinPartitions("load_id", table.sorted_by)
+        folder = f"rows/write={uuid.uuid4().hex}"
+        shaped.write.partitionBy("load_id").parquet(self._path(table, folder))
+        written = {
+            _decode(name.removeprefix("load_id=")): f"{folder}/{name}"
+            for name in files.children(self.spark, self._path(table, folder))
+            if name.startswith("load_id=")
+        }
+        self._switch(table, written, set(loads))
+        return counted.get["n_rows"] if written else 0
+
+    def clear(self, table: Table, loads: Iterable[str]) -> None:
+        """Take the given loads out of a table, in one step."""
+        self._switch(table, {}, set(loads))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a keyed table so that its files hold only the current rows.
+        """Gather the additions to each batch of a keyed table in one load, with one row per key.
 
-        Nothing is overwritten. The old loads are cleared only once the new ones are complete, so
-        wherever the work stops, `read` gives the same rows.
+        Rows that lost to another batch stay. So nothing that is read, now or after any batch is
+        replaced, depends on whether the table was compacted.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key, so none of its rows is superseded.")
-        old_loads = self.loads(table)
-        self.add(table, self._winners(table), instead_of=old_loads)
+        additions = [name for name in self.loads(table) if batch_and_part(name)[1]]
+        rows = self.stored_rows(table, additions).drop("load_id")
+        self.add(table, best_per_batch(table, rows), f"compacted {uuid.uuid4().hex}", additions)
+
+    def leftovers(self) -> list[str]:
+        """Files and folders that no table uses. They can be deleted while no job is running."""
+
+        def unused(folder: str, used: set[str]) -> Iterable[str]:
+            for name in files.children(self.spark, folder):
+                path = f"{folder}/{name}"
+                if any(other.startswith(f"{path}/") for other in used):
+                    yield from unused(path, {other for other in used if other.startswith(path)})
+                elif path not in used and not name.startswith("_"):
+                    yield path
+
+        found = []
+        for table in (Table(name, {}) for name in files.children(self.spark, self.folder)):
+            if (contents := self._contents(table)).number:
+                used = {self._path(table, path) for path in contents.paths}
+                found += unused(self._path(table), used)
+        return found
+
+    def _switch(self, table: Table, written: Mapping[str, str], cleared: set[str]) -> None:
+        """Publish the table's next contents. If another job is first, start again from its."""
+        while True:
+            before = self._contents(table)
+            kept = {load: folder for load, folder in before.loads.items() if load not in cleared}
+            loads = kept | dict(written)
+            if loads == before.loads:
+                return
+            superseded = self._settle(
+                table, before, loads
+            ) if table.key and len(loads) > 1 else None
+            after = _Contents(before.number + 1, loads, superseded)
+            with suppress(FileExistsError):
+                text = json.dumps(asdict(after), indent=1)
+                files.publish_text(self.spark, self._path(table, after.file_name), text)
+                self._tidy(table, before, after)
+                return
+
+    def _settle(self, table: Table, before: _Contents, loads: Mapping[str, str]) -> str:
+        """Store the losers among `loads`. Only keys of loads that came or went are looked at."""
+        changed = set(before.loads.values()) ^ set(loads.values())
+        touched = self._scan(table, changed).select(table.key)
+        rows = self._scan(table, loads.values())
+        losers = losing_versions(rows, table.key, table.precedence, touched)
+        if before.superseded:
+            losers = losers.union(self._superseded(table, before).join(touched, table.key, "anti"))
+        folder = f"superseded/{uuid.uuid4().hex}"
+        losers.hint("rebalance").write.parquet(self._path(table, folder))
+        return folder
+
+    def _tidy(self, table: Table, before: _Contents, after: _Contents) -> None:
+        """Keep a long-running stream from piling up the tables that it replaces with each piece."""
+        now = time.monotonic()
+        with self._tidying:
+            self._own_paths |= {self._path(table, path) for path in after.paths - before.paths}
+            replaced = {self._path(table, path) for path in before.paths - after.paths}
+            self._replaced += ((now, path) for path in replaced & self._own_paths)
+            self._own_paths -= replaced
+            while self._replaced and self._replaced[0][0] + GRACE_SECONDS <= now:
+                files.remove(self.spark, self._replaced.popleft()[1])
+
+    def _contents(self, table: Table) -> _Contents:
+        names = files.children(self.spark, self._path(table))
+        if latest := max(filter(_CONTENTS_FILE.fullmatch, names), default=None):
+            return _Contents(**json.loads(files.read_text(self.spark, self._path(table, latest))))
+        if any(name.startswith("load_id=") for name in names):
+            raise ValueError(f"{self._path(table)} has the layout of version 0.1; load it anew.")
+        return _Contents()
+
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        columns = {**table.stored_columns, DIGEST: "bigint", "load_id": "string"}
+        paths = [self._path(table, folder) for folder in folders]
+        if not paths:
+            return literal_frame(self.spark, columns).limit(0)
+        reader = self.spark.read.schema(ddl(columns | {"write": "string"}))
+        rows = reader.option("basePath", self._path(table, "rows")).parquet(*paths).drop("write")
+        return derive(rows, load_id=f"url_decode(replace(load_id, '{_EMPTY_NAME}'))")
 
-    def _winners(self, table: Table) -> DataFrame:
-        """One row per key, given that each load holds a key at most once.
+    def _superseded(self, table: Table, contents: _Contents) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.key} {table.columns[table.key]}, load_id string")
+        return reader.parquet(self._path(table, contents.superseded))
+
+    def _path(self, table: Table, *below: str) -> str:
+        return "/".join([self.folder, table.name, *below])
+
+
+def batch_and_part(load: str) -> tuple[str, str | None]:
+    """The batch that a load belongs to, and its part's name if it is an addition."""
+    batch_id, is_addition, part = load.rpartition(_ADDITION)
+    return (batch_id, part) if is_addition else (load, None)
 
-        While the loads beside the largest are measured to be small, their keys are broadcast and
-        the bulk of the table is not shuffled. Beyond that size one aggregation does the work.
-        """
-        rows = self.stored_rows(table)
-        sizes = self.loads(table)
-        if len(sizes) < 2:
-            return rows
-        if not self._revisions_are_small(sizes):
-            return keep_greatest(rows, table.key, table.precedence)
-        bulk = max(sizes, key=sizes.get)
-        revised = F.broadcast(rows.where(f"load_id != {literal(bulk)}").select(table.key))
-        contested = rows.join(revised, table.key, "semi")
-        settled = keep_greatest(contested, table.key, table.precedence)
-        return rows.join(revised, table.key, "anti").unionByName(settled)
-
-    def _revisions_are_small(self, sizes: dict[str, int]) -> bool:
-        return sum(sorted(sizes.values())[:-1]) <= broadcast_limit(self.spark)
-
-    def _clear(self, table: Table, loads: set[str]) -> None:
-        """Dynamic overwrite skips partitions that get no rows, so overwrite these with nothing."""
-
-        def clear(path: str) -> None:
-            nothing = self.spark.range(0).selectExpr("id", "id AS unused")
-            writer = nothing.write.partitionBy("unused").option("partitionOverwriteMode", "static")
-            writer.parquet(path, mode="overwrite")
-
-        paths = [path for load, path in self._folders(table) if load in loads] if loads else []
-        filled = (path for path in paths if files.measure(self.spark, path)[1])
-        concurrently(self.spark, *(partial(clear, path) for path in filled))
-
-    def _folders(self, table: Table) -> list[tuple[str, str]]:
-        """Each load that was ever written, with its path."""
-        return [
-            (_decode(unquote(name.removeprefix("load_id="))), f"{self._path(table)}/{name}")
-            for name in files.children(self.spark, self._path(table))
-            if name.startswith("load_id=")
-        ]
 
-    def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+def best_per_batch(table: Table, rows: DataFrame) -> DataFrame:
+    """Each batch's own winning row for each key."""
+    within = ["batch_id"] if "batch_id" in table.columns else []
+    return keep_greatest(rows, table.key, table.precedence, within)
 
 
-def _decode(encoded_load: str) -> str:
-    return unquote_plus(encoded_load.replace(_EMPTY_NAME, ""))
+def _decode(folder_name: str) -> str:
+    return unquote_plus(unquote(folder_name).replace(_EMPTY_NAME, ""))

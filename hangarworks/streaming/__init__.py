@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep the warehouse current while files arrive.
 
-Rows can be years late and none may be dropped, so there are no watermarks. Every piece is stored
-as a load named after its stream and its number; a piece that Spark repeats after a failure takes
-its own place. Each job takes a streaming DataFrame from `inbox`, a warehouse and a `Schedule`,
-and returns the running query.
+Rows can be years late and none may be dropped, so there are no watermarks. Every piece is validated
+as a batch and stored under the name of its stream and its number; a piece that Spark repeats after
+a failure takes its own place. Each job takes what arrives in an `Inbox`, a warehouse and a
+`Schedule`, and returns the running query.
 """

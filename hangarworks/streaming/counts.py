@@ -1,18 +1,14 @@
-"""Running counts over arriving event extracts, kept in Spark's state store.
-
-Rows are checked against the registers as they were when the stream was last started.
-"""
+"""Running counts over arriving event extracts, kept in Spark's state store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from hangarworks.domain import IS_FAILURE, STREAMED_BATCH
-from hangarworks.ingest.events import check_events
+from hangarworks.domain import IS_FAILURE
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Piece, Schedule
+from hangarworks.streaming.events import check_piece
+from hangarworks.streaming.schedule import Piece, Relay, Schedule
 
 OUTCOME_COUNTS = Table(
     "batch_outcome_counts",
@@ -26,43 +22,49 @@ DAILY_EVENT_COUNTS = Table(
 
 def count_outcomes(
     arriving: DataFrame, warehouse: Warehouse, aliases: DataFrame, schedule: Schedule
-) -> StreamingQuery:
+) -> Relay:
     """Keep `batch_outcome_counts`: each delivery's rows, by first broken rule or 'accepted'."""
-    counts = summarize(
-        check_events(arriving, warehouse, aliases, STREAMED_BATCH),
-        ["batch_id", "coalesce(rule_broken, 'accepted') AS outcome"],
-        n_rows="count(1)",
-    )
+
+    def count_piece(piece: Piece) -> DataFrame:
+        outcomes = ["batch_id", "coalesce(rule_broken, 'accepted') AS outcome"]
+        counts = summarize(check_piece(piece, warehouse, aliases), outcomes, n_rows="count(1)")
+        return derive(counts, piece=f"{piece.number}L")
 
     def publish(totals: Piece) -> None:
         batch_share = "n_rows / sum(n_rows) OVER (PARTITION BY batch_id)"
         warehouse.replace(OUTCOME_COUNTS, derive(totals.rows, batch_share=batch_share))
 
-    return schedule.start(counts, publish, "complete")
+    relay = Relay(arriving, schedule, "batch_id string, outcome string, n_rows long, piece long")
+    totals = summarize(relay.findings, ["batch_id", "outcome"], n_rows="sum(n_rows)")
+    return relay.start(count_piece, totals, publish, "complete")
 
 
 def count_daily_events(
     arriving: DataFrame, warehouse: Warehouse, aliases: DataFrame, schedule: Schedule
-) -> StreamingQuery:
+) -> Relay:
     """Keep `daily_event_counts`: the exact number of events and failures per opening day and base.
 
     Every version claims a place among the events, and a failure also one among the failures.
     Claims are remembered one by one, spread by event id, so a busy day makes no large state row.
     """
-    claims = accepted(check_events(arriving, warehouse, aliases)).selectExpr(
-        "CAST(opened_at AS date) AS opened_date",
-        "base_code",
-        "event_id",
-        f"explode(IF({IS_FAILURE}, array(false, true), array(false))) AS as_failure",
-    )
-    counts = summarize(
-        claims.dropDuplicates(),
-        ["opened_date", "base_code"],
-        n_events="count_if(NOT as_failure)",
-        n_failures="count_if(as_failure)",
-    )
+
+    def claims(piece: Piece) -> DataFrame:
+        return accepted(check_piece(piece, warehouse, aliases)).selectExpr(
+            "CAST(opened_at AS date) AS opened_date",
+            "base_code",
+            "event_id",
+            f"explode(IF({IS_FAILURE}, array(false, true), array(false))) AS as_failure",
+        )
 
     def publish(totals: Piece) -> None:
         warehouse.replace(DAILY_EVENT_COUNTS, totals.rows)
 
-    return schedule.start(counts, publish, "complete")
+    claim = "opened_date date, base_code string, event_id string, as_failure boolean"
+    relay = Relay(arriving, schedule, claim)
+    totals = summarize(
+        relay.findings,
+        ["opened_date", "base_code"],
+        n_events="count_if(NOT as_failure)",
+        n_failures="count_if(as_failure)",
+    )
+    return relay.start(claims, totals, publish, "complete")

@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarworks.domain import IS_OPEN, LONG_REPAIR_HOURS, STREAMED_BATCH
 from hangarworks.functions.dates import hours_between, time_literal
-from hangarworks.ingest.events import check_events, latest_versions
+from hangarworks.ingest.events import check_events
 from hangarworks.jobs.load import Load
-from hangarworks.jobs.merge import extend_calendar
 from hangarworks.jobs.score import rescore_components, score_open_events
 from hangarworks.model.store import ModelFolder
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
-from hangarworks.operators.lookup import broadcast_if_small
-from hangarworks.session import concurrently
+from hangarworks.operators.lookup import rows_with_keys
+from hangarworks.sources.extracts import UPDATE_FIELDS, by_header
 from hangarworks.sources.tables import FACT_EVENTS, Table
 from hangarworks.sources.warehouse import Warehouse
 from hangarworks.streaming.schedule import Piece, Schedule
@@ -37,7 +36,7 @@ EXTRACT_CLOCK = Table("extract_clock", {"record_loaded_at": "timestamp_ntz"})
 def merge_events(
     arriving: DataFrame, warehouse: Warehouse, aliases: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Validate, quarantine and merge each piece, without reading the history."""
+    """Validate, quarantine and merge each piece."""
     return _start_merging(arriving, warehouse, aliases, schedule, lambda versions: None)
 
 
@@ -57,8 +56,8 @@ def keep_scores_current(
     score_open_events(warehouse, models)
 
     def rescore(versions: DataFrame) -> None:
-        touched = _all_versions(warehouse, _ids(versions)).select("component_id").distinct()
-        rescore_components(warehouse, stored, materialize(touched))
+        named = rows_with_keys(warehouse.stored_rows(FACT_EVENTS), _ids(versions))
+        rescore_components(warehouse, stored, materialize(named.select("component_id").distinct()))
 
     return _start_merging(arriving, warehouse, aliases, schedule, rescore)
 
@@ -83,15 +82,20 @@ def track_overdue_events(
 
     def update(versions: DataFrame) -> None:
         ids = _ids(versions)
-        changed = latest_versions(_all_versions(warehouse, ids), [*columns, "status"])
+        changed = rows_with_keys(warehouse.events().where(IS_OPEN).selectExpr(*columns), ids)
         untouched = warehouse.read(OPEN_EVENTS).join(ids, "event_id", "anti")
-        publish(untouched.unionByName(changed.where(IS_OPEN).drop("status")), versions)
+        publish(untouched.unionByName(changed), versions)
 
     loaded = warehouse.events()
     publish(loaded.where(IS_OPEN).selectExpr(*columns), loaded)
     return _start_merging(arriving, warehouse, aliases, schedule, update)
 
 
+def check_piece(piece: Piece, warehouse: Warehouse, aliases: DataFrame) -> DataFrame:
+    """Every row of a piece of event extracts with its verdict, by the registers as they are now."""
+    return check_events(by_header(piece.rows, UPDATE_FIELDS), warehouse, aliases, STREAMED_BATCH)
+
+
 def _start_merging(
     arriving: DataFrame,
     warehouse: Warehouse,
@@ -100,21 +104,11 @@ def _start_merging(
     after_merge: Callable[[DataFrame], None],
 ) -> StreamingQuery:
     def merge(piece: Piece) -> None:
-        with Load(warehouse, piece.name) as load:
-            checked = check_events(piece.rows, warehouse, aliases, STREAMED_BATCH)
-            versions = load.store("events", checked)
-            concurrently(
-                warehouse.spark,
-                lambda: extend_calendar(warehouse, versions),
-                lambda: after_merge(versions),
-            )
+        with Load(warehouse, part=piece.name) as load:
+            after_merge(load.store("events", check_piece(piece, warehouse, aliases)))
 
     return schedule.start(arriving, merge)
 
 
-def _all_versions(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
-    return warehouse.stored_rows(FACT_EVENTS).join(ids, "event_id", "semi")
-
-
 def _ids(versions: DataFrame) -> DataFrame:
-    return broadcast_if_small(versions.select("event_id").distinct())
+    return versions.select("event_id").distinct()

@@ -1,16 +1,16 @@
 """Keeping each aircraft's flown hours current while flight exports arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from hangarworks.domain import STREAMED_BATCH
 from hangarworks.ingest.flights import check_flights
 from hangarworks.jobs.load import Load
 from hangarworks.operators.frames import summarize
-from hangarworks.operators.rules import accepted
+from hangarworks.sources.flight_files import empty_flight_files
 from hangarworks.sources.tables import Table
 from hangarworks.sources.warehouse import Warehouse
-from hangarworks.streaming.schedule import Piece, Schedule
+from hangarworks.streaming.inbox import Inbox
+from hangarworks.streaming.schedule import Piece, Relay, Schedule
 
 # A total only ever gains records, so of an aircraft's stored totals the largest is the latest.
 FLIGHT_HOUR_TOTALS = Table(
@@ -24,36 +24,44 @@ FLIGHT_HOUR_TOTALS = Table(
     key="aircraft_tail",
     precedence=("n_records",),
 )
+_EMPTY_FILES = Table("empty_flight_files", {"file_name": "string", "json_text": "string"})
 
 
-def track_flight_hours(
-    arriving: DataFrame, warehouse: Warehouse, schedule: Schedule
-) -> tuple[StreamingQuery, StreamingQuery]:
+def track_flight_hours(inbox: Inbox, warehouse: Warehouse, schedule: Schedule) -> Relay:
     """Load each piece and keep `flight_hour_totals`, in which a record sent again counts once.
 
-    One query stores records and rejects. The other remembers the records that it has seen in the
-    state store, and writes only the totals that a piece changes.
+    Records are remembered in the state store, and only the totals that a piece changes are written.
     """
 
-    def store_records(piece: Piece) -> None:
-        with Load(warehouse, piece.name) as load:
-            load.store("flights", check_flights(piece.rows, warehouse, STREAMED_BATCH))
+    def store_records(piece: Piece) -> DataFrame:
+        files = piece.rows if inbox.landed else piece.rows.union(
+            _newly_empty(inbox, warehouse, piece)
+        )
+        with Load(warehouse, part=piece.name) as load:
+            records = load.store("flights", check_flights(files, warehouse, STREAMED_BATCH))
+        # The state store compares bytes, so `abs` is there to make -0.0 equal to 0.0.
+        return records.selectExpr("aircraft_tail", "month_start", "abs(flight_hours) AS hours")
 
     def store_totals(changed: Piece) -> None:
-        warehouse.replace(FLIGHT_HOUR_TOTALS, changed.rows, changed.name)
+        warehouse.add(FLIGHT_HOUR_TOTALS, changed.rows, changed.name)
 
-    # The state store compares bytes, so `abs` is there to make -0.0 equal to 0.0.
-    records = accepted(check_flights(arriving, warehouse)).selectExpr(
-        "aircraft_tail", "month_start", "abs(flight_hours) AS flight_hours"
+    relay = Relay(
+        inbox.flight_files(), schedule, "aircraft_tail string, month_start date, hours double"
     )
     totals = summarize(
-        records.dropDuplicates(),
+        relay.findings,
         ["aircraft_tail"],
         n_records="count(1)",
-        flown_hours="sum(flight_hours)",
+        flown_hours="sum(hours)",
         last_month_start="max(month_start)",
     )
-    return (
-        schedule.branch("records").start(arriving, store_records),
-        schedule.branch("totals").start(totals, store_totals, "update"),
-    )
+    return relay.start(store_records, totals, store_totals, "update")
+
+
+def _newly_empty(inbox: Inbox, warehouse: Warehouse, piece: Piece) -> DataFrame:
+    """The inbox's files of zero bytes that no earlier piece of the stream has taken."""
+    earlier = (load for load in warehouse.loads(_EMPTY_FILES) if piece.stream_id in load)
+    taken = warehouse.stored_rows(_EMPTY_FILES, set(earlier) - {piece.name})
+    found = empty_flight_files(warehouse.spark, inbox.folder).join(taken, "file_name", "anti")
+    warehouse.replace(_EMPTY_FILES, found, piece.name)
+    return warehouse.stored_rows(_EMPTY_FILES, piece.name).drop("load_id")

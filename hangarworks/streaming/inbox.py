@@ -27,7 +27,7 @@ class Inbox:
         return read_extract(self._reader(), self.folder, EVENT_FIELDS, landed=self.landed)
 
     def event_updates(self) -> DataFrame:
-        """Event extracts whose rows end with the `batch_id` of their delivery."""
+        """Event extracts whose rows carry the `batch_id` of their delivery."""
         return read_extract(self._reader(), self.folder, UPDATE_FIELDS, landed=self.landed)
 
     def flight_files(self) -> DataFrame:

@@ -36,7 +36,7 @@ def track_stock_levels(
 
     def store(piece: Piece) -> None:
         own, previous = (f"{piece.stream_id} {n % 2}" for n in (piece.number, piece.number - 1))
-        with Load(warehouse, piece.name) as load:
+        with Load(warehouse, part=piece.name) as load:
             lines = load.store("inventory", check_inventory(piece.rows, aliases, STREAMED_BATCH))
         before = warehouse.stored_rows(_RECENT_LEVELS, previous).drop("load_id")
         warehouse.replace(_RECENT_LEVELS, latest_stock(before.union(latest_stock(lines))), own)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarworks.session import temporary_settings
+from hangarworks.sources.files import make_folder
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class Piece:
 
     @property
     def name(self) -> str:
-        """A name for its load, which only a repetition of this piece shares."""
+        """A name for its part of the tables, which only a repetition of this piece shares."""
         return f"stream {self.stream_id} piece {self.number}"
 
 
@@ -36,10 +38,6 @@ class Schedule:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def branch(self, name: str) -> "Schedule":
-        """The same schedule for one of several queries of a job."""
-        return replace(self, checkpoint_folder=f"{self.checkpoint_folder}/{name}")
-
     def start(
         self, stream: DataFrame, store: Callable[[Piece], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -61,3 +59,59 @@ class Schedule:
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
         with temporary_settings(stream.sparkSession, partitions):
             return writer.start()
+
+
+class Relay:
+    """Two queries in a row: one examines each piece, and the other keeps totals of its findings.
+
+    Joins inside a stateful query cannot be sampled for hot keys, whereas a piece is a batch and
+    can. Findings travel through a folder beside the checkpoints, and equal ones count once, so a
+    repeated piece does no harm. A piece ends only when the totals hold it.
+    """
+
+    def __init__(self, arriving: DataFrame, schedule: Schedule, schema: str):
+        self._arriving, self._schedule = arriving, schedule
+        self._folder = f"{schedule.checkpoint_folder}/findings"
+        self._queries: list[StreamingQuery] = []
+        make_folder(arriving.sparkSession, self._folder)
+        reader = arriving.sparkSession.readStream.schema(schema)
+        self.findings = reader.parquet(self._folder).dropDuplicates()
+
+    def start(
+        self,
+        examine: Callable[[Piece], DataFrame],
+        totals: DataFrame,
+        publish: Callable[[Piece], None],
+        mode: str,
+    ) -> Self:
+        """Start both queries. `totals` is an aggregate of `findings`, which `examine` gives."""
+        root = self._schedule.checkpoint_folder
+        pause = "1 second" if self._schedule.interval else "100 milliseconds"
+        watching = replace(self._schedule, checkpoint_folder=f"{root}/totals", interval=pause)
+        totalling = watching.start(totals, publish, mode)
+
+        def hand_over(piece: Piece) -> None:
+            examine(piece).distinct().write.parquet(self._folder, mode="append")
+            totalling.processAllAvailable()
+
+        examining = replace(self._schedule, checkpoint_folder=f"{root}/pieces")
+        self._queries = [totalling]
+        try:
+            self._queries.insert(0, examining.start(self._arriving, hand_over))
+        except Exception:
+            self.stop()
+            raise
+        return self
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        """Wait as for a single query. When the first one has ended, the second is stopped."""
+        try:
+            return self._queries[0].awaitTermination(timeout)
+        finally:
+            if not self._queries[0].isActive:
+                self.stop()
+
+    def stop(self) -> None:
+        """Stop both queries."""
+        for query in self._queries:
+            query.stop()

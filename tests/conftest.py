@@ -14,6 +14,12 @@ from hangarworks.sources.warehouse import Warehouse
 from tests.fleets import write_odd_fleet
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's zone has daylight saving, which must not affect any result."""
@@ -33,12 +39,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

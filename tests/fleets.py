@@ -127,6 +127,24 @@ def write_csv(path, rows, encoding="utf-8"):
         writer.writerows(rows)
 
 
+def write_damaged_events(folder):
+    """Write files in which E1, E2 and E5 are sound, and return the text of the damaged records."""
+
+    def line(key, **fields):
+        return ",".join(event(key, **fields).values())
+
+    stale = {"status": "Open", "record_loaded_at": "2024-03-10 00:00:00"}
+    surplus, short = line("E1", notes="worn, cracked", **stale), line("E3").rpartition(",")[0]
+    open_quote = "\n".join([line("E6", notes='"6 inch crack'), line("E7"), line("E8")])
+    quote_at_end = "\n".join([line("E1", **stale | {"record_loaded_at": '"soon'}), line("E9")])
+    files = ([line("E1"), surplus, short, line("E2")], [line("E5"), open_quote], [quote_at_end])
+    Path(folder).mkdir(exist_ok=True)
+    for number, lines in enumerate(files):
+        text = "\n".join([",".join(extracts.EVENT_FIELDS), *lines, ""])
+        Path(folder, f"{number}.csv").write_text(text)
+    return sorted([surplus, short, open_quote, quote_at_end])
+
+
 def landed_rows(folder, name):
     """A landed table's rows as dictionaries."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -214,6 +232,8 @@ def _odd_aircraft():
         aircraft("T6 "),
         aircraft("T7", entered_service_date="0000-01-01"),
         aircraft("T8", base_code=None),
+        aircraft("T9", entered_service_date="march 9, 2024"),
+        aircraft("T10", entered_service_date="13/9/2023"),
         aircraft("NULL", entered_service_date="tbd"),
         dict.fromkeys(extracts.AIRCRAFT_FIELDS),
     ]

@@ -10,6 +10,7 @@ import pytest
 from hangarworks.ingest.flights import check_flights
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.jobs.load import load_warehouse
+from hangarworks.jobs.replay import replay_quarantined_events
 from hangarworks.operators.frames import literal_frame
 from hangarworks.operators.rules import accepted
 from hangarworks.plans.loading import quarantine_log
@@ -17,7 +18,17 @@ from hangarworks.reports import quality
 from hangarworks.sources import extracts, flight_files, stock_lines, tables
 from hangarworks.sources.raw import SOURCE_FILES, RawFolder
 from hangarworks.sources.warehouse import Warehouse
-from tests.fleets import aircraft, component, event, landed_rows, stock_line, write_csv, write_fleet
+from tests.fleets import (
+    aircraft,
+    component,
+    event,
+    flight_file,
+    landed_rows,
+    stock_line,
+    write_csv,
+    write_damaged_events,
+    write_fleet,
+)
 from tests.support import assert_same_rows, expected, tuples
 
 
@@ -57,10 +68,68 @@ def test_a_folder_without_lookups_uses_the_standard_bases(spark, warehouse, tmp_
     assert warehouse.bases().count() == 6
 
 
-def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
-    write_csv(tmp_path / "aircraft.csv", [dict(reversed(aircraft().items()))])
-    with pytest.raises(Exception, match="header does not conform"):
-        RawFolder(spark, tmp_path).aircraft().collect()
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "aircraft.csv").mkdir()
+    layouts = (
+        dict(reversed(aircraft("T1").items())),
+        {"desk": "ops", **aircraft("T2"), "remark": 'a, "b"'},
+        {"model": "Swift", "aircraft_tail": "T3"},
+    )
+    for number, row in enumerate(layouts):
+        write_csv(tmp_path / "aircraft.csv" / f"{number}.csv", [row])
+    (tmp_path / "aircraft.csv" / "empty.csv").touch()
+    assert tuples(RawFolder(spark, tmp_path).aircraft()) == [
+        (*aircraft("T1").values(), None),
+        (*aircraft("T2").values(), None),
+        ("T3", None, "Swift", None, None, None),
+    ]
+
+
+def test_damaged_csv_records_are_quarantined_with_their_text(spark, warehouse, tmp_path):
+    raw = RawFolder(spark, write_fleet(tmp_path / "raw"))
+    (tmp_path / "raw/raw_events.parquet").unlink()
+    damaged = write_damaged_events(tmp_path / "raw/events.csv")
+    load_warehouse(raw, warehouse, sources=["aircraft", "components", "events"])
+    assert replay_quarantined_events(warehouse, raw.base_aliases()) == 0
+    assert tuples(warehouse.events("event_id", "status")) == [
+        (f"E{n}", "Closed") for n in (1, 2, 5)
+    ]
+    rejects = tuples(warehouse.read(tables.QUARANTINE), "rule_broken", "raw_row_json")
+    assert {rule for rule, _ in rejects} == {"malformed_csv"}
+    assert sorted(json.loads(text)["record_text"] for _, text in rejects) == damaged
+    funnel = quality.funnel(warehouse).where("stage = 'validate' AND table_name LIKE '%events'")
+    assert tuples(funnel, "rows_in", "rows_out") == [(7, 3)]
+
+
+def test_one_large_csv_file_among_small_ones_is_shared_out(spark, tmp_path):
+    (tmp_path / "events.csv").mkdir()
+    for number, n_rows in enumerate([20_000, *[1] * 20]):
+        rows = [event(f"E{number}.{n}", notes=f'"{n}",\n') for n in range(n_rows)]
+        write_csv(tmp_path / "events.csv" / f"{number}.csv", rows)
+    sound = RawFolder(spark, tmp_path).events().where(f"{extracts.DAMAGED_TEXT} IS NULL")
+    sizes = Counter(tuples(sound, "spark_partition_id()")).values()
+    assert sum(sizes) == 20_020 and max(sizes) < 4000
+
+
+def test_flights_come_as_json_lines_when_an_array_is_too_large(
+    spark, loaded, tmp_path, monkeypatch
+):
+    (tmp_path / "flights.json").write_text(text := flight_file("", ("T1", 0, 2.5))[1])
+    monkeypatch.setattr(flight_files, "MAX_ARRAY_BYTES", 20)
+    with pytest.raises(Exception, match="flights.json is too large"):
+        RawFolder(spark, tmp_path).flight_files().collect()
+    (tmp_path / "flights.jsonl").write_text(f"{text[1:-1]}\n\n{text[1:9]}\n")
+    checked = check_flights(RawFolder(spark, tmp_path).flight_files(), loaded)
+    assert tuples(checked, "flight_hours", "rule_broken") == [(2.5, None), (None, "malformed_json")]
+
+
+def test_fact_ids_are_unique_over_batches(spark, odd_data, warehouse):
+    for batch_id in ("a", "b"):
+        sources = ["aircraft", "flights", "inventory"]
+        load_warehouse(RawFolder(spark, odd_data), warehouse, batch_id, sources)
+    for table in (tables.FACT_FLIGHT_HOURS, tables.FACT_INVENTORY):
+        ids = tuples(warehouse.read(table, stamps=True), "id")
+        assert len(set(ids)) == len(ids) > 100
 
 
 def test_single_columns_of_a_csv_with_windows_line_ends_can_be_read(spark, tmp_path):

@@ -6,11 +6,12 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from hangarworks.domain import IS_OPEN
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs.score import score_open_events
-from hangarworks.jobs.train import CANDIDATES, select_model
+from hangarworks.jobs.train import CANDIDATES, select_model, train_risk_model
 from hangarworks.model.boosted import fit_boosted
 from hangarworks.model.encoding import learn_encoding
 from hangarworks.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, build_features
@@ -20,6 +21,7 @@ from hangarworks.model.store import ModelFolder, NoModelError
 from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
 from hangarworks.plans import training
+from hangarworks.plans.scratch import seeded_warehouse
 from hangarworks.reports.queues import at_risk_queue
 from tests.support import assert_same_rows, brute_average_precision, expected, tuples
 
@@ -169,6 +171,19 @@ def test_trees_explain_every_open_event_alike(spark, odd_data, odd_features):
     assert list(shares) == sorted(shares, reverse=True) and 0.5 <= sum(shares) <= 1
 
 
+@pytest.mark.parametrize(("settings", "n_trees"), [({}, 100), ({"n_trees": 7}, 7)])
+def test_training_fits_a_hundred_trees_unless_told_otherwise(
+    spark, odd_data, tmp_path, monkeypatch, settings, n_trees
+):
+    def report_size(learner, _):
+        raise InterruptedError(f"{learner.getMaxIter()} trees")
+
+    monkeypatch.setattr(GBTClassifier, "fit", report_size)
+    warehouse = seeded_warehouse(spark, odd_data)
+    with pytest.raises(InterruptedError, match=f"^{n_trees} trees"):
+        train_risk_model(warehouse, ModelFolder(spark, tmp_path), **settings)
+
+
 def test_saved_trees_score_alike_and_name_their_main_feature(
     spark, odd_features, odd_split, tmp_path
 ):

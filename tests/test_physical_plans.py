@@ -1,13 +1,18 @@
 """Properties of the physical plans on which speed at scale depends, though no result does."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hangarworks.ingest.preview import FleetPreview
+from hangarworks.jobs.merge import merge_event_updates
+from hangarworks.operators import lookup
 from hangarworks.plans.scratch import seeded_warehouse
-from hangarworks.reports import workload
+from hangarworks.reports import quality, workload
 from hangarworks.session import temporary_settings
+from hangarworks.sources.raw import RawFolder
 from tests.support import final_plan
 
 # The JVM interprets methods with more bytes of code than this, several times more slowly.
@@ -38,3 +43,35 @@ def test_validation_is_compiled_by_the_jvm(spark, odd_data, capsys):
 def test_a_star_query_shuffles_only_its_totals(spark, odd_data):
     plan = final_plan(workload.monthly_summary(seeded_warehouse(spark, odd_data)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_read_after_a_large_merge_stays_narrow_and_filtered(spark, odd_data, as_if_large, capsys):
+    raw, warehouse = RawFolder(spark, odd_data), seeded_warehouse(spark, odd_data)
+    merge_event_updates(warehouse, raw.event_updates(), raw.base_aliases())
+    waiting = warehouse.events("opened_at", "status").where("status = 'Open'")
+    plan = explained(waiting, capsys, "formatted")
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
+        "event_id:string,status:string,opened_at:timestamp_ntz",
+        "event_id:string,load_id:string",
+    ]
+    assert "EqualTo(status,Open)" in plan
+    for path in Path(warehouse.folder).glob("fact_maintenance_events/rows/*/*/*.parquet"):
+        openings = pq.ParquetFile(path).read(["opened_at"])["opened_at"].to_pylist()
+        assert openings == sorted(openings)
+
+
+def test_rows_with_other_keys_are_dropped_before_the_shuffle(spark, as_if_large):
+    found = lookup.rows_with_keys(spark.range(200_000), spark.range(0, 200_000, 100))
+    assert found.count() == 2000
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin", final_plan(found))
+
+
+def test_reports_copy_no_stored_events_to_find_hot_keys(spark, odd_data, request, monkeypatch):
+    warehouse = seeded_warehouse(spark, odd_data)
+    request.getfixturevalue("as_if_large")
+    copied = []
+    monkeypatch.setattr(lookup, "materialize", lambda rows: copied.extend(rows.columns) or rows)
+    quality.contradictions(warehouse)
+    workload.monthly_summary(warehouse)
+    workload.home_bases(warehouse, RawFolder(spark, odd_data).bases())
+    assert copied and "aircraft_tail" not in copied

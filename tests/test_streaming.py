@@ -1,5 +1,6 @@
 """Streams give what a batch run gives, in any order of arrival and across failures."""
 
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -10,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from hangarworks.domain import FULL_HISTORY_BATCH
 from hangarworks.model.store import ModelFolder
 from hangarworks.plans.scratch import seeded_warehouse
+from hangarworks.session import temporary_settings
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
 from hangarworks.sources.warehouse import Warehouse
 from hangarworks.streaming import counts, events, flights, inventory
 from hangarworks.streaming.inbox import Inbox
 from hangarworks.streaming.schedule import Schedule
-from tests.fleets import landed_rows, write_csv, write_table
+from tests.fleets import event, landed_rows, write_csv, write_damaged_events, write_table
 from tests.support import STATEMENTS, assert_matches, expected, run_sql, tuples
 
 
@@ -34,9 +36,9 @@ class Feed:
         rows = landed_rows(self.data, source)
         random.Random(5).shuffle(rows)
         deliver(self.folder / "first", rows[::2])
-        self._finish(start())
+        start().awaitTermination()
         deliver(self.folder / "second", rows[1::2])
-        replace = Warehouse.replace
+        replace = Warehouse.replace_loads
 
         def fail_after_writing(warehouse, table, *arguments):
             n_rows = replace(warehouse, table, *arguments)
@@ -46,20 +48,15 @@ class Feed:
             return n_rows
 
         with self.monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "replace", fail_after_writing)
+            patch.setattr(Warehouse, "replace_loads", fail_after_writing)
             with pytest.raises(StreamingQueryException, match="connection lost"):
-                self._finish(start())
-        self._finish(start())
+                start().awaitTermination()
+        start().awaitTermination()
 
     def check(self, frame, statement, selection="SELECT * FROM result"):
         sql = f"WITH result AS ({STATEMENTS.text(statement)}) {selection}"
         assert_matches(frame, run_sql(self.data, sql))
 
-    @staticmethod
-    def _finish(running):
-        for query in running if isinstance(running, tuple) else [running]:
-            query.awaitTermination()
-
 
 @pytest.fixture
 def feed(spark, odd_data, tmp_path, monkeypatch):
@@ -72,7 +69,7 @@ def write_lines(path, rows):
 
 def write_flight_files(path, rows):
     for row in rows:
-        Path(path.parent, row["file_name"]).write_text(row["json_text"] or "\n", "utf-8")
+        Path(path.parent, row["file_name"]).write_text(row["json_text"], "utf-8")
 
 
 def quarantined_rules(warehouse):
@@ -97,6 +94,53 @@ def test_events_are_merged_and_rejects_kept_once(spark, odd_data, feed):
     feed.check(warehouse.events(), "ingest_events", as_streamed)
 
 
+def test_damaged_records_and_stale_versions_change_no_fact(spark, odd_data, feed):
+    warehouse = seeded_warehouse(spark, odd_data, events=False)
+
+    def catch_up():
+        arriving = feed.inbox.events()
+        events.merge_events(arriving, warehouse, feed.aliases, feed.schedule).awaitTermination()
+
+    damaged = write_damaged_events(feed.folder)
+    catch_up()
+    early = "2020-01-01 00:00:00"
+    write_csv(feed.folder / "late", [event("E2", opened_at=early, record_loaded_at=early)])
+    catch_up()
+    assert tuples(warehouse.events("event_id", "status")) == [
+        (f"E{n}", "Closed") for n in (1, 2, 5)
+    ]
+    rejects = warehouse.read(tables.QUARANTINE).collect()
+    assert sorted(json.loads(row.raw_row_json)["record_text"] for row in rejects) == damaged
+    assert tuples(warehouse.read(tables.DIM_DATE), "date_id") == [(20240309,)]
+
+
+def test_a_counting_stream_splits_a_hot_component(spark, odd_data, feed, as_if_large, monkeypatch):
+    warehouse = seeded_warehouse(spark, odd_data, events=False)
+    rows = [event(f"E{n}", component_id="C1" if n % 3 == 0 else f"X{n}") for n in range(19_200)]
+    for n in range(64):
+        write_table(feed.folder / f"{n}.parquet", "raw_events", rows[n::64])
+    task_rows, check_piece = Counter(), counts.check_piece
+
+    def check_and_measure(*arguments):
+        checked = check_piece(*arguments)
+        task_rows.update(task for task, _ in tuples(checked, "spark_partition_id()", "rule_broken"))
+        return checked
+
+    monkeypatch.setattr(counts, "check_piece", check_and_measure)
+    cluster = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.files.minPartitionNum": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    arriving = Inbox(spark, str(feed.folder), landed=True).events()
+    schedule = Schedule(feed.schedule.checkpoint_folder, state_partitions=2)
+    with temporary_settings(spark, cluster):
+        counts.count_outcomes(arriving, warehouse, feed.aliases, schedule).awaitTermination()
+    assert len(task_rows) == 64 and max(task_rows.values()) < 2 * 19_200 / 64
+    assert tuples(warehouse.read(counts.OUTCOME_COUNTS), "n_rows") == [(6400,), (12_800,)]
+    assert not spark.streams.active
+
+
 def test_scores_follow_the_updates(spark, odd_data, feed):
     warehouse, models = seeded_warehouse(spark, odd_data), ModelFolder(spark, odd_data)
     feed.run(
@@ -195,7 +239,7 @@ def test_flight_records_sent_again_count_once(spark, odd_data, feed):
     feed.run(
         "raw_flight_files",
         write_flight_files,
-        lambda: flights.track_flight_hours(feed.inbox.flight_files(), warehouse, feed.schedule),
+        lambda: flights.track_flight_hours(feed.inbox, warehouse, feed.schedule),
         failing_after=flights.FLIGHT_HOUR_TOTALS,
     )
     feed.check(

@@ -7,18 +7,18 @@ import pytest
 
 from hangarworks.jobs.feature_table import rebuild_feature_table, refresh_feature_table
 from hangarworks.jobs.load import load_warehouse
-from hangarworks.jobs.merge import merge_event_updates
+from hangarworks.jobs.merge import merge_event_updates, withdraw_delivery
 from hangarworks.jobs.replay import replay_quarantined_events
 from hangarworks.model.features import build_features
 from hangarworks.operators.frames import literal_frame
 from hangarworks.sources.extracts import UPDATE_FIELDS
 from hangarworks.sources.raw import ALIAS_COLUMNS, RawFolder
-from hangarworks.sources.tables import DIM_DATE, FACT_EVENTS, FEATURES, QUARANTINE
+from hangarworks.sources.tables import DIM_DATE, FACT_EVENTS, FEATURES, QUALITY_METRICS, QUARANTINE
 from hangarworks.sources.warehouse import Warehouse
 from tests.fleets import aircraft, component, event, write_fleet
 from tests.support import tuples
 
-LATER = "2024-04-01 00:00:00"
+EARLY, LATER = "2020-01-01 00:00:00", "2024-04-01 00:00:00"
 
 
 @pytest.fixture
@@ -36,6 +36,7 @@ def raw(spark, warehouse, tmp_path):
             event("E4", base_code="Elv Field", opened_at="2024-03-01 00:00:00"),
             event("E5", base_code="Elv Field", status="Pending"),
             event("E6", base_code="Nowhere"),
+            event("E3", base_code="Elv Field", opened_at=EARLY, record_loaded_at=EARLY),
         ],
     )
     source = RawFolder(spark, folder)
@@ -75,6 +76,69 @@ def test_a_merge_is_repeatable_and_leaves_the_history_files(warehouse, raw):
     assert all(path.exists() for path in history)
 
 
+def test_a_grown_delivery_counts_each_record_once_even_after_a_stop(warehouse, raw, monkeypatch):
+    delivery = [event("E7"), event("E8", status="?"), event("E9"), event("E10", status="?")]
+    merge(warehouse, raw, "week 1", *delivery[:2])
+    add = Warehouse.add
+
+    def fail_at_the_end(self, table, *arguments):
+        if table.name == "merged_records":
+            raise OSError("storage unavailable")
+        return add(self, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "add", fail_at_the_end)
+        merge(warehouse, raw, "week 1", *delivery[:3])
+    merge(warehouse, raw, "week 1", *delivery)
+    of_week = "batch_id = 'week 1'"
+    assert tuples(warehouse.read(QUARANTINE).where(of_week), "record_key") == [("E10",), ("E8",)]
+    validated = warehouse.read(QUALITY_METRICS).where(f"{of_week} AND stage = 'validate'")
+    assert tuples(validated, "sum(rows_in)", "sum(rows_out)") == [(4, 2)]
+
+
+def test_only_winning_versions_move_the_calendar(warehouse, raw):
+    merge(warehouse, raw, "stale", event("E1", opened_at=EARLY, record_loaded_at=EARLY))
+    assert tuples(warehouse.read(DIM_DATE), "date_id") == [(20240309,)]
+    merge(warehouse, raw, "typo", event("E1", opened_at=EARLY, record_loaded_at=LATER))
+    assert warehouse.read(DIM_DATE).count() == 1530
+    merge(warehouse, raw, "mended", event("E1", record_loaded_at="2024-05-01 00:00:00"))
+    assert tuples(warehouse.read(DIM_DATE), "date_id") == [(20240309,)]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_withdrawn_or_reloaded_delivery_leaves_no_trace(warehouse, raw, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+
+    def content():
+        touched = (FACT_EVENTS, DIM_DATE, QUARANTINE, QUALITY_METRICS)
+        return [tuples(warehouse.read(table)) for table in touched]
+
+    delivery = (
+        event("E1", status="Open", record_loaded_at=LATER),
+        event("E7", opened_at="2024-03-01 00:00:00"),
+        event("E8", status="?"),
+    )
+    loaded = content()
+    merge(warehouse, raw, "w1", *delivery)
+    merged = content()
+    for _ in range(2):
+        withdraw_delivery(warehouse, "w1")
+    assert content() == loaded != merged
+    merge(warehouse, raw, "w1", *delivery)
+    assert content() == merged
+    load_warehouse(
+        RawFolder(raw.spark, write_fleet(tmp_path / "none")), warehouse, "w1", ["events"]
+    )
+    assert content()[:3] == loaded[:3]
+
+
+def test_a_replay_that_changes_nothing_writes_nothing(warehouse, raw):
+    before = set(Path(warehouse.folder).rglob("*"))
+    assert replay_quarantined_events(warehouse, raw.base_aliases()) == 0
+    assert set(Path(warehouse.folder).rglob("*")) == before
+
+
 def test_a_merge_restores_a_missing_calendar(warehouse, raw):
     warehouse.replace(DIM_DATE, warehouse.read(DIM_DATE).limit(0))
     merge(warehouse, raw, "week 1", event("E7", opened_at="2024-03-08 10:00:00"))
@@ -95,7 +159,7 @@ def test_a_stopped_replay_can_be_run_again(spark, warehouse, raw, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Warehouse, "replace_loads", fail_at_quarantine)
         replay_quarantined_events(warehouse, aliases)
-    for n_recovered in (2, 0):
+    for n_recovered in (3, 0):
         assert replay_quarantined_events(warehouse, aliases) == n_recovered
         events = tuples(warehouse.events("event_id", "base_code"))
         assert events == [("E1", "ELV"), ("E2", "NTH"), ("E3", "NTH"), ("E4", "ELV")]

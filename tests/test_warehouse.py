@@ -1,11 +1,16 @@
 """Loads replace themselves whole or not at all, and keyed tables show one row per key."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from hangarworks.operators.frames import literal_frame
+from hangarworks.session import concurrently
 from hangarworks.sources import files
 from hangarworks.sources.tables import Table
+from hangarworks.sources.warehouse import Warehouse
 from tests.support import final_plan, tuples
 
 COLUMNS = {"name": "string", "n": "int", "batch_id": "string"}
@@ -13,9 +18,17 @@ PLAIN = Table("plain", COLUMNS)
 KEYED = Table("keyed", COLUMNS, key="name", precedence=("n",))
 
 
-def store(warehouse, table, load, batch_id=None, **values):
-    rows = ({"name": name, "n": n, "batch_id": batch_id or load} for name, n in values.items())
-    return warehouse.replace(table, literal_frame(warehouse.spark, COLUMNS, rows), load)
+def batch(warehouse, batch_id, **values):
+    rows = ({"name": name, "n": n, "batch_id": batch_id} for name, n in values.items())
+    return literal_frame(warehouse.spark, COLUMNS, rows)
+
+
+def store(warehouse, table, load, **values):
+    return warehouse.replace(table, batch(warehouse, load, **values), load)
+
+
+def fail(*_):
+    raise OSError("storage unavailable")
 
 
 def test_an_absent_table_is_empty_and_has_its_schema(warehouse):
@@ -53,7 +66,8 @@ def test_a_key_in_several_loads_shows_its_winner(warehouse, request, large):
     store(warehouse, KEYED, "week 1", a=6, b=4, d=1)
     store(warehouse, KEYED, "week 2", c=5, d=0)
     current = warehouse.read(KEYED)
-    assert ("BroadcastHashJoin" in final_plan(current)) != large
+    plan = final_plan(current)
+    assert "LeftAnti" in plan and "Aggregate" not in plan
     assert tuples(current) == [
         ("a", 6, "week 1"),
         ("b", 5, "history"),
@@ -63,32 +77,73 @@ def test_a_key_in_several_loads_shows_its_winner(warehouse, request, large):
     ]
 
 
-def test_compaction_leaves_plain_parquet_with_the_current_rows(spark, warehouse):
+@pytest.mark.parametrize("large", [False, True])
+def test_rows_that_tie_are_told_apart_by_their_other_columns(warehouse, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    table = Table("tied", COLUMNS, key="name", precedence=("n DIV 10",))
+    store(warehouse, table, "1", a=12, b=11, c=11, d=None)
+    store(warehouse, table, "2", a=11, b=12, c=11, d=None)
+    assert tuples(warehouse.read(table), "batch_id") == [("1",), ("2",), ("2",), ("2",)]
+    assert tuples(warehouse.read(table), "name", "n")[:2] == [("a", 12), ("b", 12)]
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_replacing_a_batch_brings_back_what_it_had_beaten(warehouse, compacted):
     store(warehouse, KEYED, "history", a=1, b=1)
-    store(warehouse, KEYED, "outdated", a=0)
-    store(warehouse, KEYED, "piece 1", batch_id="week", a=2)
-    store(warehouse, KEYED, "piece 2", batch_id="history", c=1)
-    current = tuples(warehouse.read(KEYED))
-    warehouse.compact(KEYED)
-    assert tuples(spark.read.parquet(f"{warehouse.folder}/keyed"), *COLUMNS) == current
-    assert tuples(warehouse.read(KEYED)) == current
-    assert len(warehouse.loads(KEYED)) == 2
+    warehouse.add(KEYED, batch(warehouse, "week", a=2), "piece 1")
+    warehouse.add(KEYED, batch(warehouse, "week", a=3, c=2), "piece 2")
+    warehouse.add(KEYED, batch(warehouse, "history", c=1), "piece 3")
+    if compacted:
+        warehouse.compact(KEYED)
+        assert len(warehouse.loads(KEYED, "week")) == 1
+    assert tuples(warehouse.read(KEYED), "name", "n") == [("a", 3), ("b", 1), ("c", 2)]
+    store(warehouse, KEYED, "week")
+    assert tuples(warehouse.read(KEYED), "name", "n") == [("a", 1), ("b", 1), ("c", 1)]
     store(warehouse, KEYED, "history", z=1)
-    assert tuples(warehouse.read(KEYED)) == [("a", 2, "week"), ("z", 1, "history")]
-
+    assert tuples(warehouse.read(KEYED)) == [("z", 1, "history")]
 
-def test_a_compaction_that_stops_loses_and_doubles_nothing(warehouse, monkeypatch):
-    def fail(*_):
-        raise OSError("storage unavailable")
 
+def test_a_failure_inside_the_swap_leaves_the_old_rows(warehouse, monkeypatch):
     store(warehouse, KEYED, "history", a=1, b=1)
-    store(warehouse, KEYED, "week", a=2)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "_clear", fail)
-        warehouse.compact(KEYED)
+    warehouse.add(KEYED, batch(warehouse, "week", a=2), "piece")
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "publish_text", fail)
+        for change in (
+            lambda: store(warehouse, KEYED, "history"), lambda: warehouse.compact(KEYED)
+        ):
+            with pytest.raises(OSError):
+                change()
+    for path in map(Path, warehouse.leftovers()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
     assert tuples(warehouse.read(KEYED)) == [("a", 2, "week"), ("b", 1, "history")]
-    warehouse.compact(KEYED)
-    assert warehouse.stored_rows(KEYED).count() == 2
+    assert len(list(Path(warehouse.folder).glob("keyed/rows/*"))) == 2
+
+
+def test_writers_of_different_loads_do_not_undo_each_other(spark, warehouse):
+    def write(n):
+        return lambda: store(Warehouse(spark, warehouse.folder), KEYED, f"load {n}", a=n)
+
+    concurrently(spark, *map(write, range(4)))
+    assert len(warehouse.loads(KEYED)) == 4
+    assert tuples(warehouse.read(KEYED)) == [("a", 3, "load 3")]
+
+
+def test_only_a_runs_own_replaced_files_are_removed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("hangarworks.sources.warehouse.GRACE_SECONDS", 0)
+    store(Warehouse(spark, warehouse.folder), PLAIN, "x", earlier_run=1)
+    store(warehouse, PLAIN, "x", replaced=1)
+    store(warehouse, PLAIN, "x", current=1)
+    on_disk = spark.read.parquet(f"{warehouse.folder}/plain/rows")
+    assert tuples(on_disk, "name") == [("current",), ("earlier_run",)]
+
+
+def test_a_read_asks_the_file_system_twice_however_many_loads_there_are(warehouse, monkeypatch):
+    for n in range(4):
+        store(warehouse, PLAIN, f"piece {n}", a=n)
+    asked, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *place: asked.append(place) or locate(*place))
+    assert warehouse.read(PLAIN).count() == 4 and len(asked) == 2
 
 
 def test_only_keyed_tables_are_compacted(warehouse):
@@ -99,8 +154,8 @@ def test_only_keyed_tables_are_compacted(warehouse):
 def test_reading_one_load_skips_the_others_files(warehouse, tmp_path):
     store(warehouse, PLAIN, "wanted", a=1)
     store(warehouse, PLAIN, "other", b=1)
-    for path in (tmp_path / "warehouse/plain/load_id=other").glob("*.parquet"):
-        path.write_text("made-up damage, which a reader of this file would trip over")
+    (path,) = tmp_path.glob("warehouse/plain/rows/*/load_id=other/*.parquet")
+    path.write_text("made-up damage, which a reader of this file would trip over")
     assert tuples(warehouse.stored_rows(PLAIN, "wanted"), "name") == [("a",)]
 
 
