@@ -3,19 +3,25 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from hangarworks.domain import DEFAULT_CAPACITY_PCT, FULL_HISTORY_BATCH
 from hangarworks.jobs.feature_table import rebuild_feature_table, refresh_feature_table
 from hangarworks.jobs.load import SOURCES, load_warehouse
-from hangarworks.jobs.merge import merge_event_updates
+from hangarworks.jobs.merge import merge_event_updates, withdraw_delivery
 from hangarworks.jobs.refresh import refresh
 from hangarworks.jobs.replay import replay_quarantined_events
 from hangarworks.jobs.score import score_open_events
 from hangarworks.jobs.train import train_risk_model
+from hangarworks.model.boosted import DEFAULT_TREES
+from hangarworks.model.drift import feature_drift
+from hangarworks.model.features import build_features
 from hangarworks.model.store import ModelFolder
 from hangarworks.reports import flying, quality, queues, reliability, spares, workload
+from hangarworks.reports.availability import monthly_availability
+from hangarworks.reports.integrity import audit_integrity
 from hangarworks.session import build_session
 from hangarworks.sources import tables
 from hangarworks.sources.flight_files import write_flight_files
@@ -30,6 +36,8 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "quality": quality.quality_figures,
     "funnel": quality.funnel,
     "contradictions": quality.contradictions,
+    "integrity": audit_integrity,
+    "drift": lambda warehouse: feature_drift(build_features(warehouse)),
     "reliability": reliability.class_reliability,
     "failure-histogram": reliability.failure_hours_histogram,
     "weibull-curve": reliability.weibull_density_curve,
@@ -42,6 +50,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "status": workload.status_summary,
     "monthly-summary": workload.monthly_summary,
     "backlog": workload.daily_backlog,
+    "availability": monthly_availability,
     "utilisation": flying.utilisation,
     "failures-per-flight-hour": flying.failures_per_flight_hour,
     "stock-grid": spares.weekly_stock_grid,
@@ -86,24 +95,35 @@ def _load(args: argparse.Namespace) -> DataFrame:
 def _merge(args: argparse.Namespace) -> DataFrame:
     """Merge re-extracts into the event fact, and into the feature table if there is one."""
     merged = merge_event_updates(args.warehouse, args.raw.event_updates(), args.raw.base_aliases())
-    # After a large merge, one compaction is cheaper than a shuffle for every reader.
-    if not args.warehouse.scans_events:
-        args.warehouse.compact(tables.FACT_EVENTS)
     if args.warehouse.loads(tables.FEATURES):
         refresh_feature_table(args.warehouse, merged)
     return quality.funnel(args.warehouse)
 
 
+def _withdraw(args: argparse.Namespace) -> DataFrame:
+    """Take a merged delivery out again, and bring back the event versions that it replaced."""
+    withdraw_delivery(args.warehouse, args.batch_id)
+    if args.warehouse.loads(tables.FEATURES):
+        rebuild_feature_table(args.warehouse)
+    return quality.funnel(args.warehouse)
+
+
 def _replay(args: argparse.Namespace) -> None:
     """Validate quarantined events again, and merge those that now pass."""
     print(f"Recovered {replay_quarantined_events(args.warehouse, args.raw.base_aliases())} rows.")
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Drop a table's superseded rows from its files."""
+    """Gather the many small loads that merges and streams have added to a table."""
     args.warehouse.compact(COMPACTABLE[args.table])
 
 
+def _leftovers(args: argparse.Namespace) -> None:
+    """List the replaced and unfinished files, which can be deleted while no job is running."""
+    for path in args.warehouse.leftovers():
+        print(path)
+
+
 def _features(args: argparse.Namespace) -> None:
     """Store the feature table."""
     print(f"Stored the features of {rebuild_feature_table(args.warehouse)} events.")
@@ -111,7 +131,7 @@ def _features(args: argparse.Namespace) -> None:
 
 def _train(args: argparse.Namespace) -> DataFrame:
     """Fit both risk models and save the better."""
-    return train_risk_model(args.warehouse, args.models, args.capacity)
+    return train_risk_model(args.warehouse, args.models, args.capacity, args.trees)
 
 
 def _model(args: argparse.Namespace) -> None:
@@ -127,12 +147,30 @@ def _score(args: argparse.Namespace) -> DataFrame:
 
 def _queue(args: argparse.Namespace) -> DataFrame:
     """List the riskiest open events that fit the planners' capacity."""
+    if args.per_base:
+        capacity = queues.planner_capacity(args.models, args.capacity)
+        return queues.base_queues(_scores(args), capacity).orderBy("base_code", "base_rank")
     return queues.at_risk_queue(args.warehouse, args.models, args.capacity).orderBy("rank")
 
 
+def _overview(args: argparse.Namespace) -> DataFrame:
+    """Count the open and the flagged events, or give the distribution of their scores."""
+    scored, capacity = _scores(args), queues.planner_capacity(args.models, args.capacity)
+    if args.distribution:
+        return queues.score_distribution(scored, capacity).orderBy("rank")
+    return queues.queue_overview(args.warehouse, args.models, capacity)
+
+
+def _scores(args: argparse.Namespace) -> DataFrame:
+    if not args.warehouse.loads(tables.SCORED_EVENTS):
+        raise SystemExit("No scores are stored. Run the score command first.")
+    return args.warehouse.read(tables.SCORED_EVENTS)
+
+
 def _refresh(args: argparse.Namespace) -> DataFrame:
     """Load, train and score in one run, and list the flagged events."""
-    flagged = refresh(args.raw, args.warehouse, args.models, args.batch_id).where("flagged")
+    scored = refresh(args.raw, args.warehouse, args.models, args.batch_id, args.trees)
+    flagged = scored.where("flagged")
     return flagged.orderBy(flagged["risk_score"].desc(), "event_id")
 
 
@@ -142,6 +180,22 @@ def _report(args: argparse.Namespace) -> DataFrame:
     return report if args.output else report.orderBy(*report.columns)
 
 
+def _rewind(args: argparse.Namespace) -> DataFrame:
+    """List the events as an observer knew them at an earlier moment."""
+    return workload.censor_at_horizon(args.warehouse.events(), args.horizon)
+
+
+def _seasons(args: argparse.Namespace) -> DataFrame:
+    """Show how the events of a period spread over the months of the year."""
+    profile = workload.seasonal_profile(args.warehouse, args.start, args.end)
+    return profile.orderBy("event_type", "month")
+
+
+def _gaps(args: argparse.Namespace) -> DataFrame:
+    """List the months for which an aircraft in service has not reported its flown hours."""
+    return flying.unreported_months(args.warehouse, args.first_month, args.months)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write a fact in its source's file format, replacing an earlier export."""
     if args.source == "flights":
@@ -157,25 +211,21 @@ def _stream(args: argparse.Namespace) -> None:
     schedule = Schedule(args.checkpoint, args.interval, args.state_partitions)
     extracts = inbox.event_updates if args.with_batch_ids else inbox.events
     starters = {
-        "events": lambda: [events.merge_events(extracts(), warehouse, aliases, schedule)],
-        "scores": lambda: [
-            events.keep_scores_current(extracts(), warehouse, aliases, args.models, schedule)
-        ],
-        "overdue": lambda: [events.track_overdue_events(extracts(), warehouse, aliases, schedule)],
-        "outcome-counts": lambda: [counts.count_outcomes(extracts(), warehouse, aliases, schedule)],
-        "daily-counts": lambda: [
-            counts.count_daily_events(extracts(), warehouse, aliases, schedule)
-        ],
-        "inventory": lambda: [
-            inventory.track_stock_levels(inbox.stock_lines(), warehouse, aliases, schedule)
-        ],
-        "flights": lambda: flights.track_flight_hours(inbox.flight_files(), warehouse, schedule),
+        "events": lambda: events.merge_events(extracts(), warehouse, aliases, schedule),
+        "scores": lambda: events.keep_scores_current(
+            extracts(), warehouse, aliases, args.models, schedule
+        ),
+        "overdue": lambda: events.track_overdue_events(extracts(), warehouse, aliases, schedule),
+        "outcome-counts": lambda: counts.count_outcomes(extracts(), warehouse, aliases, schedule),
+        "daily-counts": lambda: counts.count_daily_events(extracts(), warehouse, aliases, schedule),
+        "inventory": lambda: inventory.track_stock_levels(
+            inbox.stock_lines(), warehouse, aliases, schedule
+        ),
+        "flights": lambda: flights.track_flight_hours(inbox, warehouse, schedule),
     }
     if args.name == "scores" and "models" not in args:
         raise SystemExit("The scores stream needs --models.")
-    running = list(starters[args.name]())
-    while running:
-        running = [query for query in running if not query.awaitTermination(timeout=5)]
+    starters[args.name]().awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,18 +246,35 @@ def _parser() -> argparse.ArgumentParser:
     capacity = {"type": int, "choices": range(1, 101), "metavar": "PERCENT"}
     load = command(_load, "raw", "warehouse")
     load.add_argument("--sources", nargs="+", choices=SOURCES, default=list(SOURCES))
-    for sub in (load, command(_refresh, "raw", "warehouse", "models")):
+    whole_chain = command(_refresh, "raw", "warehouse", "models")
+    for sub in (load, whole_chain):
         sub.add_argument("--batch-id", default=FULL_HISTORY_BATCH)
     command(_merge, "raw", "warehouse")
+    command(_withdraw, "warehouse").add_argument("--batch-id", required=True)
     command(_replay, "raw", "warehouse")
     command(_compact, "warehouse").add_argument("table", choices=COMPACTABLE)
+    command(_leftovers, "warehouse")
     command(_features, "warehouse")
     train = command(_train, "warehouse", "models")
     train.add_argument("--capacity", default=DEFAULT_CAPACITY_PCT, **capacity)
+    for sub in (train, whole_chain):
+        sub.add_argument("--trees", type=int, default=DEFAULT_TREES, help="of the boosted model")
     command(_model, "models")
     command(_score, "warehouse", "models")
-    command(_queue, "warehouse", "models").add_argument("--capacity", **capacity)
+    queue, overview = (command(run, "warehouse", "models") for run in (_queue, _overview))
+    for sub in (queue, overview):
+        sub.add_argument("--capacity", **capacity)
+    queue.add_argument("--per-base", action="store_true", help="give each base its own queue")
+    overview.add_argument("--distribution", action="store_true", help="rank all open events")
     command(_report, "warehouse").add_argument("name", choices=REPORTS)
+    moment = {"type": datetime.fromisoformat, "required": True, "metavar": "ISO_TIME"}
+    command(_rewind, "warehouse").add_argument("--horizon", **moment)
+    seasons = command(_seasons, "warehouse")
+    seasons.add_argument("--start", **moment)
+    seasons.add_argument("--end", **moment)
+    gaps = command(_gaps, "warehouse")
+    gaps.add_argument("--first-month", type=date.fromisoformat, required=True, metavar="ISO_DATE")
+    gaps.add_argument("--months", type=int, default=12)
     export = command(_export, "warehouse")
     export.add_argument("source", choices=("flights", "inventory"))
     export.add_argument("--target", required=True)
@@ -219,5 +286,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--state-partitions", type=int, help="fixed by a stream's first start")
     stream.add_argument("--landed", action="store_true", help="the files are Parquet")
-    stream.add_argument("--with-batch-ids", action="store_true", help="events end with batch_id")
+    stream.add_argument("--with-batch-ids", action="store_true", help="events carry a batch_id")
     return parser

@@ -8,7 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarworks.ingest.preview import FleetPreview
-from hangarworks.reports import flying, spares, workload
+from hangarworks.jobs.load import refresh_calendar
+from hangarworks.plans.scratch import seeded_warehouse
+from hangarworks.reports import availability, flying, spares, workload
 
 
 def event_status_summary(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -73,6 +75,13 @@ def aircraft_utilisation(spark: SparkSession, raw_folder: str) -> DataFrame:
     return flying.utilisation(FleetPreview(spark, raw_folder))
 
 
+def aircraft_availability(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The hours of each month that each aircraft spent in maintenance, and the share left free."""
+    warehouse = seeded_warehouse(spark, raw_folder)
+    refresh_calendar(warehouse)
+    return availability.monthly_availability(warehouse)
+
+
 def failures_per_flight_hour(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Failures per thousand flown hours, by aircraft model and year."""
     return flying.failures_per_flight_hour(FleetPreview(spark, raw_folder))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarworks.domain import IS_FINISHED, IS_OPEN
+from hangarworks.domain import DEFAULT_CAPACITY_PCT, IS_FINISHED, IS_OPEN
 from hangarworks.functions.dates import month_start
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs import score
@@ -12,7 +12,7 @@ from hangarworks.model.split import split_by_time
 from hangarworks.model.store import ModelFolder
 from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
-from hangarworks.plans.scratch import seeded_warehouse
+from hangarworks.plans.scratch import empty_model_folder, seeded_warehouse
 from hangarworks.reports import queues
 from hangarworks.sources.tables import SCORED_EVENTS
 from hangarworks.sources.warehouse import Warehouse
@@ -31,6 +31,15 @@ def at_risk_queue(
     return queues.at_risk_queue(warehouse, ModelFolder(spark, raw_folder), capacity_pct)
 
 
+def queue_overview(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Adopt the folder's model, run the scoring job, and give the figures above the queue."""
+    models = empty_model_folder(spark)
+    models.save(ModelFolder(spark, raw_folder).load().model, {"capacity_pct": DEFAULT_CAPACITY_PCT})
+    warehouse = seeded_warehouse(spark, raw_folder)
+    score.score_open_events(warehouse, models)
+    return queues.queue_overview(warehouse, models)
+
+
 def score_drivers(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The four largest terms of each open event's logit, one per row."""
     drivers = _scores(spark, raw_folder, IS_OPEN).selectExpr("event_id", "posexplode(drivers)")
@@ -96,7 +105,8 @@ def _scored_warehouse(spark: SparkSession, raw_folder: str) -> Warehouse:
 
 def _scores(spark: SparkSession, raw_folder: str, which: str) -> DataFrame:
     model = ModelFolder(spark, raw_folder).load().model
-    return model.score(build_features(FleetPreview(spark, raw_folder), which))
+    fleet = FleetPreview(spark, raw_folder)
+    return model.score(build_features(fleet, which), like=fleet.event_keys())
 
 
 def _held_out_scores(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs import refresh, train
 from hangarworks.model import backtest, features
 from hangarworks.model.boosted import fit_boosted
+from hangarworks.model.drift import feature_drift
 from hangarworks.model.encoding import encode_terms, learn_encoding
 from hangarworks.model.linear import TERM_COLUMNS
 from hangarworks.model.logistic import fit_logistic
@@ -33,6 +34,11 @@ def encode_features(spark: SparkSession, raw_folder: str) -> DataFrame:
     return encode_terms(rows, split_by_time(rows).train)
 
 
+def feature_drift_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """How far each input of the held-out and the open events has moved from the training years."""
+    return feature_drift(_features(spark, raw_folder))
+
+
 def train_logistic_model(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The coefficients of the logistic model fitted on the training years."""
     split = split_by_time(_features(spark, raw_folder))
@@ -60,7 +66,7 @@ def boosted_global_drivers(spark: SparkSession, raw_folder: str) -> DataFrame:
     encoding = learn_encoding(split.train)
     if not encoding.has_both_labels:
         return literal_frame(spark, columns)
-    scored = fit_boosted(split.train, encoding).score(rows.where(IS_OPEN))
+    scored = fit_boosted(split.train, encoding).score(rows.where(IS_OPEN), like=split.labelled)
     return derive(scored, top_drivers_json="to_json(drivers)").selectExpr(*columns)
 
 
@@ -81,7 +87,7 @@ def score_with_saved_model(spark: SparkSession, raw_folder: str) -> DataFrame:
     models = empty_model_folder(spark)
     models.save(fit_logistic(split.train, encoding), train.describe_training(encoding))
     stored = models.load()
-    scored = stored.model.score(rows.where(IS_OPEN))
+    scored = stored.model.score(rows.where(IS_OPEN), like=split.labelled)
     return derive(scored, model_version=f"{stored.version:d}").selectExpr(*columns)
 
 

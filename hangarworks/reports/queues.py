@@ -25,7 +25,7 @@ def at_risk_queue(
     The capacity defaults to the one that the current model was evaluated at.
     """
     scored = warehouse.read(SCORED_EVENTS)
-    return _ranked(scored, _capacity(models, capacity_pct)).where("flagged").selectExpr(
+    return _ranked(scored, planner_capacity(models, capacity_pct)).where("flagged").selectExpr(
         "position AS rank",
         "event_id",
         "aircraft_tail",
@@ -42,7 +42,8 @@ def flag_open_events(
 ) -> DataFrame:
     """All scored events with the name of the model, and whether each is in the fleet's queue."""
     model_name = models.metadata().get("selected_model")
-    return _ranked(warehouse.read(SCORED_EVENTS), _capacity(models, capacity_pct)).selectExpr(
+    scored = warehouse.read(SCORED_EVENTS)
+    return _ranked(scored, planner_capacity(models, capacity_pct)).selectExpr(
         "event_id",
         "aircraft_tail",
         "base_code",
@@ -55,6 +56,24 @@ def flag_open_events(
     )
 
 
+def queue_overview(
+    warehouse: Warehouse, models: ModelFolder, capacity_pct: int | None = None
+) -> DataFrame:
+    """The figures above the queue in one row, from the stored scores; none before any scoring."""
+    capacity_pct = planner_capacity(models, capacity_pct)
+    name = models.metadata().get("selected_model")
+    return summarize(
+        _ranked(warehouse.read(SCORED_EVENTS), capacity_pct),
+        n_open="count(1)",
+        capacity_pct=f"{capacity_pct:d}",
+        n_flagged="count_if(flagged)",
+        model_label=literal(name.replace("_", " ").title() if name else "N/A"),
+        highest_score="max(risk_score)",
+        lowest_flagged_score="min(risk_score) FILTER (WHERE flagged)",
+        lowest_score="min(risk_score)",
+    ).where("n_open > 0")
+
+
 def score_distribution(scored: DataFrame, capacity_pct: int = DEFAULT_CAPACITY_PCT) -> DataFrame:
     """Every stored score with its rank, to show where the capacity cuts through the risks."""
     return _ranked(scored, capacity_pct).selectExpr(
@@ -135,7 +154,8 @@ def estimate_thresholds(scored: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def _capacity(models: ModelFolder | None, capacity_pct: int | None) -> int:
+def planner_capacity(models: ModelFolder | None, capacity_pct: int | None) -> int:
+    """The given capacity, or else the one that the current model was evaluated at."""
     if capacity_pct is not None:
         return capacity_pct
     return (models.metadata() if models else {}).get("capacity_pct", DEFAULT_CAPACITY_PCT)

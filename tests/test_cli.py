@@ -26,7 +26,7 @@ def site(spark, small_data, tmp_path_factory):
     """The folders after one full refresh."""
     root = tmp_path_factory.mktemp("site")
     folders = {"warehouse": root / "warehouse", "models": root / "models"}
-    run("refresh", raw=small_data, output=root / "flagged", **folders)
+    run("refresh", raw=small_data, output=root / "flagged", trees=10, **folders)
     return SimpleNamespace(
         folders=folders,
         flagged=spark.read.parquet(str(root / "flagged")),
@@ -60,6 +60,35 @@ def test_a_larger_capacity_only_appends_to_the_queue(spark, site, tmp_path):
     assert default == everything[: math.ceil(len(everything) / 10)]
 
 
+def test_the_overview_ends_where_the_queue_does(spark, site, tmp_path):
+    run("overview", capacity=25, output=tmp_path / "figures", **site.folders)
+    run("overview", "--distribution", capacity=25, output=tmp_path / "scores", **site.folders)
+    run("queue", "--per-base", capacity=25, output=tmp_path / "bases", **site.folders)
+    (figures,), scores, bases = (
+        sorted(spark.read.parquet(str(tmp_path / name)).collect())
+        for name in ("figures", "scores", "bases")
+    )
+    last = scores[figures.n_flagged - 1]
+    assert (figures.n_open, figures.n_flagged) == (len(scores), math.ceil(len(scores) / 4))
+    assert last.flagged and last.risk_score == figures.lowest_flagged_score
+    assert len(bases) >= figures.n_flagged
+    with pytest.raises(SystemExit, match="score command first"):
+        run("overview", warehouse=tmp_path / "none", models=site.models.folder)
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        ("rewind --horizon 2024-07-01", "censor_at_horizon"),
+        ("seasons --start 2023-01-01 --end 2025-01-01", "seasonal_event_profile"),
+        ("gaps --first-month 2022-04-01 --months 36", "flight_month_gaps"),
+    ],
+)
+def test_reports_about_a_period(spark, small_data, site, tmp_path, command, statement):
+    run(*command.split(), warehouse=site.warehouse.folder, output=tmp_path / "report")
+    assert_matches(spark.read.parquet(str(tmp_path / "report")), expected(small_data, statement))
+
+
 def test_the_models_metadata_is_printed(site, capsys):
     run("model", models=site.models.folder)
     assert json.loads(capsys.readouterr().out) == site.models.metadata()
@@ -88,11 +117,9 @@ def test_a_week_of_upkeep(spark, small_data, warehouse, tmp_path, capsys):
     run("replay", **folders)
     run("export", "inventory", warehouse=warehouse.folder, target=tmp_path / "stock")
     assert "Recovered 0 rows" in capsys.readouterr().out
-    on_disk = warehouse.stored_rows(tables.FACT_EVENTS).drop("load_id")
-    assert_matches(on_disk, expected(small_data, "upsert_event_updates"))
+    assert_matches(warehouse.events(), expected(small_data, "upsert_event_updates"))
     run("compact", tables.FEATURES.name, warehouse=warehouse.folder)
-    features = warehouse.stored_rows(tables.FEATURES)
-    assert tuples(features, *tables.FEATURES.columns) == tuples(build_features(warehouse))
+    assert tuples(warehouse.read(tables.FEATURES)) == tuples(build_features(warehouse))
     assert spark.read.text(str(tmp_path / "stock")).count() == warehouse.inventory().count()
 
 
