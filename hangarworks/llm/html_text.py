@@ -80,7 +80,7 @@ def extract(html: str) -> str:
     content = [node for node in nodes if node.chars and not node.is_furniture]
     if not content:
         return ""
-    path = [max(content, key=lambda node: (node.in_titled_article, node.density_sum))]
+    path = [max(content, key=_claim)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
@@ -99,6 +99,7 @@ class _Node:
     is_furniture: bool = False
     is_suspect: bool = False
     has_title: bool = False
+    is_with_title: bool = False
     in_titled_article: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -214,6 +215,8 @@ def _measure(nodes: list[_Node]) -> None:
         # A form, or a layout named after its sidebar, may be wrapped around the whole article.
         wraps_page = node.has_title and node.tag != "header" and 2 * node.chars > body.chars
         node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not wraps_page)
+        holds_title = any(child.tag == "h1" for child in node.children)
+        node.is_with_title = node.parent.is_with_title or holds_title
         node.in_titled_article = node.parent.in_titled_article or (
             node.tag == "article" and node.has_title
         )
@@ -241,6 +244,11 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, base)
 
 
+def _claim(node: _Node) -> tuple[bool, float]:
+    """A subtree's claim to be the article. Lying with the page's title outweighs long comments."""
+    return node.in_titled_article, node.density_sum * (3 if node.is_with_title else 1)
+
+
 def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
     """The densest subtree, which starts `path`, with what continues it further up that path.
 

@@ -42,6 +42,8 @@ LAYOUTS = {
     "in a form": f"""<form><ul>{LINKS}</ul><div><h1>{TITLE}</h1>
         {paragraphs(PARAGRAPHS, "div")}</div></form>
         <form><label>{NOISE}</label><button>Send</button></form>""",
+    "outweighed": f"""<div><h1>{TITLE}</h1>{BODY}</div>
+        <div><a href="/all">Responses</a>{REMARKS * 12}</div>""",
     "title apart": f"<ul>{LINKS}</ul><h1>{TITLE}</h1><div>{BODY}</div><p>{NOISE}</p>",
     "bare": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>" + "".join(f"<p>{text}" for text in PARAGRAPHS),
 }
