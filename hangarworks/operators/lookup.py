@@ -40,10 +40,12 @@ def look_up(
     keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _measured(table)
     if is_small:
-        return rows.join(F.broadcast(table), keys, how)
-    if like is None:
-        rows = like = materialize(rows)
-    return _salted_join(rows, table, keys, how, _hot_keys(like, keys))
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        if like is None:
+            rows = like = materialize(rows)
+        joined = _salted_join(rows, table, keys, how, _hot_keys(like, keys))
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
