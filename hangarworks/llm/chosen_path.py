@@ -68,9 +68,8 @@ class Forest:
         self.n_trees = next(n for n in count(1) if weights @ missed_by_tree**n <= permitted)
 
         n_functions = N_TOKENS + self.n_trees * self.fan_out
-        odd = np.random.default_rng(seed).integers(
-            0, 1 << 64, n_functions, np.uint64
-        ) | np.uint64(1)
+        random = np.random.default_rng(seed)
+        odd = random.integers(0, 1 << 64, n_functions, np.uint64) | np.uint64(1)
         self.token_functions, self.root_functions = odd[:N_TOKENS].astype(np.uint32), odd[N_TOKENS:]
 
     def sketch(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,9 +128,8 @@ class Forest:
             return n_common * self.threshold.denominator >= union * self.threshold.numerator
 
         def linked(text: int, others: np.ndarray) -> np.ndarray:
-            hits = is_enough(
-                np.minimum(n_shared[text], n_shared[others]), sizes[text] + sizes[others]
-            )
+            most_in_common = np.minimum(n_shared[text], n_shared[others])
+            hits = is_enough(most_in_common, sizes[text] + sizes[others])
             others = others[hits]
             holder[codes[offsets[text] : offsets[text + 1]]] = text
             is_common = holder[codes[ranges(offsets[others], n_shared[others])]] == text

@@ -217,9 +217,8 @@ def _measure(nodes: list[_Node]) -> None:
         node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not wraps_page)
         holds_title = any(child.tag == "h1" for child in node.children)
         node.is_with_title = node.parent.is_with_title or holds_title
-        node.in_titled_article = node.parent.in_titled_article or (
-            node.tag == "article" and node.has_title
-        )
+        is_titled_article = node.tag == "article" and node.has_title
+        node.in_titled_article = node.parent.in_titled_article or is_titled_article
     for node in reversed(below):
         if node.is_furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -259,9 +258,8 @@ def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
     for level in range(marked, len(path) - 1):
         node, parent = path[level], path[level + 1]
         is_complete = any(part.has_title for part in parts)
-        takes_prose = node.tag in _PROSE or not (
-            is_complete or parent.tag == "body" or path[marked].tag == "article"
-        )
+        is_closed = is_complete or parent.tag == "body" or path[marked].tag == "article"
+        takes_prose = node.tag in _PROSE or not is_closed
         place = parent.children.index(node)
         chosen = [
             (other.tag in _PROSE and takes_prose)
@@ -299,15 +297,15 @@ def _blocks(parts: list[_Node], threshold: float) -> Iterator[str]:
     pending = parts[::-1]
     while pending:
         node = pending.pop()
-        kept = [child for child in node.children if not child.is_furniture]
-        is_mostly_links = 2 * sum(child.link_chars for child in kept) > sum(
-            child.chars for child in kept
-        )
-        is_sentence = node.tag in _HEADINGS or node.has_title or (
-            node.tag == "p" and node.density > 0
-        )
-        if node.is_furniture or (is_mostly_links and not is_sentence and node.density <= threshold):
-            continue
-        if node.text:
-            yield node.text
-        pending.extend(reversed(kept))
+        if not node.is_furniture and not (node.density <= threshold and _is_link_list(node)):
+            if node.text:
+                yield node.text
+            pending.extend(reversed(node.children))
+
+
+def _is_link_list(node: _Node) -> bool:
+    """Whether a block is mostly links, and yet neither a title nor a sentence around a link."""
+    if node.tag in _HEADINGS or node.has_title or (node.tag == "p" and node.density > 0):
+        return False
+    content = [child for child in node.children if not child.is_furniture]
+    return sum(2 * child.link_chars - child.chars for child in content) > 0

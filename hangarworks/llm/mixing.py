@@ -80,12 +80,9 @@ class Mix:
     def _join_rows(self, parts: DataFrame, value: Column) -> tuple[DataFrame, str]:
         """An input row for each of `parts`, and the name under which it carries `value`."""
         key, name = unused_name(self.rows, "key"), unused_name(self.rows, "part")
-        distinct = self.rows.withColumn(
-            key, _row_key(self.rows, self.id_column)
-        ).dropDuplicates([key])
-        return distinct.join(
-            parts.select(F.col("key").alias(key), value.alias(name)), key
-        ).drop(key), name
+        keyed = self.rows.withColumn(key, _row_key(self.rows, self.id_column))
+        carried = parts.select(F.col("key").alias(key), value.alias(name))
+        return keyed.dropDuplicates([key]).join(carried, key).drop(key), name
 
 
 def mix_sources(

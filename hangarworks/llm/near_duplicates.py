@@ -69,13 +69,10 @@ def near_duplicate_classes(
     )
     distinct = by_set.where("id = leader").drop("leader")
 
-    candidates = _candidates(distinct, forest, task_rows).join(
-        distinct.select("id", "n_shingles"), "id"
-    )
-    copies = by_set.select("id", "leader")
-    components = _confirm(
-        candidates, copies, texts.where(F.col("text").rlike(WORD)), forest, task_shingles
-    )
+    sizes = distinct.select("id", "n_shingles")
+    candidates = _candidates(distinct, forest, task_rows).join(sizes, "id")
+    copies, with_words = by_set.select("id", "leader"), texts.where(F.col("text").rlike(WORD))
+    components = _confirm(candidates, copies, with_words, forest, task_shingles)
     component = F.coalesce("leader", "id")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias(id_column),
@@ -101,9 +98,8 @@ def drop_near_duplicates(
     )
     kept = keyed.join(classes.where("NOT kept").select(F.col(id_column).alias(key)), key, "anti")
     by_text = Window.partitionBy(key).orderBy(F.asc_nulls_last(text_column))
-    return kept.withColumn(
-        place, F.row_number().over(by_text)
-    ).where(F.col(place) == 1).drop(key, place)
+    numbered = kept.withColumn(place, F.row_number().over(by_text))
+    return numbered.where(F.col(place) == 1).drop(key, place)
 
 
 def _sketch(forest: Forest) -> Column:
@@ -113,15 +109,15 @@ def _sketch(forest: Forest) -> Column:
         shingles = np.insert(shingles, offsets_of(sizes)[:-1][sizes == 0], 0)
         filled = np.maximum(sizes, 1)
         signatures, nodes = forest.sketch(shingles, filled)
-        sums = [
-            np.add.reduceat(of, offsets_of(filled)[:-1]) for of in (shingles, scramble(shingles))
-        ]
-        fields = [
-            sizes, binary_rows(np.column_stack(sums)), binary_rows(signatures), list_rows(nodes)
-        ]
-        return pa.StructArray.from_arrays(
-            fields, ["n_shingles", "fingerprint", "signature", "nodes"]
-        )
+        starts = offsets_of(filled)[:-1]
+        sums = [np.add.reduceat(hashes, starts) for hashes in (shingles, scramble(shingles))]
+        fields = {
+            "n_shingles": sizes,
+            "fingerprint": binary_rows(np.column_stack(sums)),
+            "signature": binary_rows(signatures),
+            "nodes": list_rows(nodes),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
     @F.arrow_udf(_SKETCH_SCHEMA)
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -154,9 +150,8 @@ def _search_nodes(members: DataFrame, forest: Forest) -> DataFrame:
             groups = forest.candidate_groups(node["node"][0].as_py(), _matrix(node["signature"]))
             yield from map(node["id"].to_numpy().take, groups)
 
-    by_node = members.select(
-        "node", "id", "signature"
-    ).repartition("node").sortWithinPartitions("node", "id")
+    narrow = members.select("node", "id", "signature")
+    by_node = narrow.repartition("node").sortWithinPartitions("node", "id")
     return by_node.mapInArrow(lambda batches: links_to_leaders(search(batches)), LINK_SCHEMA)
 
 
@@ -170,10 +165,9 @@ def _with_density(members: DataFrame, forest: Forest) -> DataFrame:
     members = stored(members)
     sampled = members.where(f"id = leader OR pmod(xxhash64(node, id), n_rows) < {LEAF_SIZE}")
     samples = sampled.groupBy("node").agg(F.sort_array(F.collect_list("signature")).alias("sample"))
+    verdicts = stored(samples.select("node", is_dense("sample").alias("is_dense")))
     # Both sides are stored tables, so adaptive execution is free to split a large node.
-    return members.join(
-        stored(samples.select("node", is_dense("sample").alias("is_dense"))), "node"
-    )
+    return members.join(verdicts, "node")
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
@@ -214,10 +208,9 @@ def _outsider_tiles(members: DataFrame, components: DataFrame, task_shingles: in
         "id", "leader", "n_shingles", "xxhash64(leader, coalesce(label, id)) AS side"
     )
     sides = with_group_totals(stored(labelled), "side", ["id"], weight=(F.sum, "n_shingles"))
+    heaviest = (F.max, F.struct("weight", "side"))
     weighed = with_group_totals(
-        stored(sides), "leader", ["id"], main=(
-            F.max, F.struct("weight", "side")
-        ), total=(F.sum, "n_shingles")
+        stored(sides), "leader", ["id"], main=heaviest, total=(F.sum, "n_shingles")
     )
     n_outer = f"ceil((total - main.weight) / {task_shingles})"
     n_inner = f"ceil(main.weight / {task_shingles})"
@@ -238,9 +231,8 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, forest: Forest) -> DataF
         for tile in groups_in(batches, "tile"):
             yield from map(tile["id"].to_numpy().take, forest.similar_groups(tile["text"]))
 
-    by_tile = tiles.join(texts, "id").repartition("tile").distinct().sortWithinPartitions(
-        "tile", "id"
-    )
+    members = tiles.join(texts, "id").repartition("tile").distinct()
+    by_tile = members.sortWithinPartitions("tile", "id")
     return by_tile.mapInArrow(lambda batches: links_to_leaders(compare(batches)), LINK_SCHEMA)
 
 

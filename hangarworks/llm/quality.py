@@ -106,9 +106,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         weights = _descend(gradient, np.zeros_like(positives[0]), len(positives[seen]))
         ranked_positives.append(positives[unseen] @ weights)
         ranked_unlabelled.append(unlabelled[unseen] @ weights)
-    cuts, others = np.sort(np.concatenate(ranked_positives)), np.sort(
-        np.concatenate(ranked_unlabelled)
-    )
+    cuts = np.sort(np.concatenate(ranked_positives))
+    others = np.sort(np.concatenate(ranked_unlabelled))
     trusted_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     unlabelled_share = 1 - np.searchsorted(others, cuts) / len(others)
     error = 0.5 * np.sqrt(1 / len(cuts) + 1 / len(others))
@@ -127,12 +126,10 @@ def _sample_features(texts: DataFrame, id_sets: list[DataFrame], size: int) -> l
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(list_rows, _feature_batches(batches))
 
-    chosen = texts.join(F.broadcast(first.union(second)), "id").withColumn(
-        "features", describe("text")
-    )
-    rows = chosen.groupBy("sample", "id").agg(
-        F.max("features").alias("features")
-    ).toArrow().sort_by("id")
+    chosen = texts.join(F.broadcast(first.union(second)), "id")
+    described = chosen.select("sample", "id", describe("text").alias("features"))
+    one_per_id = described.groupBy("sample", "id").agg(F.max("features").alias("features"))
+    rows = one_per_id.toArrow().sort_by("id")
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     return [features[rows["sample"].to_numpy() == n] for n in range(len(id_sets))]
 

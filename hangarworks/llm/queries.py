@@ -31,18 +31,16 @@ def exact_top_matches(spark: SparkSession, folder: str) -> DataFrame:
         value = component.cast("double")
         return F.when(F.abs(value) < float("inf"), F.floor(value * 256))
 
-    vectors = read_table(spark, folder, "embeddings").withColumn(
-        "embedding", F.transform("embedding", quantise)
-    )
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantise))
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of their decoding."""
     tokens = BytePairCodec(read_ranks(RANK_FILE)).round_trip("text")
-    return read_table(spark, folder, "documents").select(
-        "doc_id", tokens.alias("tokens")
-    ).selectExpr(
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokens.alias("tokens"))
+    return encoded.selectExpr(
         "doc_id",
         "bigint(size(tokens.ids)) AS n_tokens",
         "sha2(array_join(CAST(tokens.ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -73,9 +71,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
-    texts = read_table(spark, folder, "pages").select(
-        "page_id", "url", main_text("html").alias("text")
-    )
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
