@@ -86,32 +86,23 @@ def by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     if "record_text" not in records.columns:
         return records
-    records = materialize(derive(records, place="monotonically_increasing_id()"))
+    records = materialize(records.selectExpr("monotonically_increasing_id() AS place", "*"))
     files, sizes = materialize_measuring(
-        summarize(records, ["file"], first="min(place)", n_bytes="sum(octet_length(record_text))"),
-        largest="max(n_bytes)",
-        total="sum(n_bytes)",
+        summarize(records, ["file"], place="min(place)", n_bytes="sum(octet_length(record_text))"),
+        largest="coalesce(max(n_bytes), 0)",
+        total="coalesce(sum(n_bytes), 0)",
     )
-    header_places = files.selectExpr("first AS place")
-    names = f"transform(cells, name -> btrim(name, {literal(_LINE_EDGES + '" ')}))"
-    too_wide = f"raise_error(concat(file, ' has more than {MAX_COLUMNS} columns.'))"
-    headers = look_up(records, header_places, "place", "semi", like=records).selectExpr(
-        "file",
-        "place AS header_place",
-        f"IF({_N_FIELDS} > {MAX_COLUMNS}, {too_wide}, {_N_FIELDS}) AS n_columns",
-        *(f"int(array_position({names}, '{name}')) - 1 AS at_{name}" for name in fields),
+    first_records = look_up(records, files.select("place"), "place", "semi", like=records)
+    rows = (
+        look_up(records, _layouts(first_records, fields), "file", like=records)
+        .where("place != header_place")
+        .selectExpr("place", "* EXCEPT (place)", *(f"get(cells, at_{x}) AS {x}" for x in fields))
     )
     n_tasks = task_count(records.sparkSession)
-    is_uneven = (sizes["largest"] or 0) > max(
-        _WORTH_SPREADING_BYTES, 2 * (sizes["total"] or 0) / n_tasks
-    )
-    spread = records.repartition(n_tasks, "place") if is_uneven else records
+    if sizes["largest"] > max(_WORTH_SPREADING_BYTES, 2 * sizes["total"] / n_tasks):
+        rows = rows.repartition(n_tasks, "place")
     is_sound = f"{matches('record_text', f'{_FIELD}(?:,{_FIELD})*+')} AND {_N_FIELDS} = n_columns"
-    rows = look_up(spread, headers, "file", like=records).where("place != header_place").selectExpr(
-        "file",
-        *(f"get(cells, at_{name}) AS {name}" for name in fields),
-        f"IF({is_sound}, NULL, record_text) AS {DAMAGED_TEXT}",
-    )
+    rows = derive(rows, **{DAMAGED_TEXT: f"IF({is_sound}, NULL, record_text)"})
     if "batch_id" in fields:
         # A damaged record's own fields may have shifted, so it takes its file's batch.
         batches = summarize(
@@ -139,5 +130,17 @@ def write_extract(rows: DataFrame, folder: str, fields: Sequence[str]) -> None:
     export_writer(rows.select(*fields), folder, ".csv").options(**_DIALECT).csv(folder)
 
 
+def _layouts(headers: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per `file`: where its header is, its `n_columns`, and the cell `at_` which each field is."""
+    names = f"transform(cells, name -> btrim(name, {literal(_LINE_EDGES + '" ')}))"
+    too_wide = f"raise_error(concat(file, ' has more than {MAX_COLUMNS} columns.'))"
+    return headers.selectExpr(
+        "file",
+        "place AS header_place",
+        f"IF({_N_FIELDS} > {MAX_COLUMNS}, {too_wide}, {_N_FIELDS}) AS n_columns",
+        *(f"int(array_position({names}, '{name}')) - 1 AS at_{name}" for name in fields),
+    )
+
+
 def _value(name: str) -> str:
     return name if name == "batch_id" else f"{present(name)} AS {name}"
