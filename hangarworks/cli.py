@@ -58,7 +58,16 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "demand-outlook": spares.demand_outlook,
 }
 COMPACTABLE = {
-    table.name: table for table in (tables.FACT_EVENTS, tables.FEATURES, flights.FLIGHT_HOUR_TOTALS)
+    table.name: table
+    for table in (
+        tables.FACT_EVENTS,
+        tables.FACT_FLIGHT_HOURS,
+        tables.FACT_INVENTORY,
+        tables.QUARANTINE,
+        tables.QUALITY_METRICS,
+        tables.FEATURES,
+        flights.FLIGHT_HOUR_TOTALS,
+    )
 }
 STREAMS = ("events", "scores", "overdue", "outcome-counts", "daily-counts", "inventory", "flights")
 

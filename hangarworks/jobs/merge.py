@@ -13,7 +13,7 @@ from hangarworks.operators.lineage import materialize_measuring
 from hangarworks.operators.lookup import look_up
 from hangarworks.operators.rules import accepted
 from hangarworks.sources.tables import LOADED_TABLES, MERGED_RECORDS
-from hangarworks.sources.warehouse import Warehouse, batch_and_part
+from hangarworks.sources.warehouse import Warehouse
 
 
 def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def merge_event_updates(warehouse: Warehouse, updates: DataFrame, aliases: DataF
         n_new=f"count_if({is_new})",
     )
     if measured["n_new"]:
-        part = str(1 + max((int(batch_and_part(load)[1]) for load in earlier), default=0))
+        number = 1 + max((int(load.rpartition("#")[2]) for load in earlier), default=0)
+        part = f"merge #{number}"
         with Load(warehouse, part=part) as load:
             load.store("events", checked.where(is_new), stored=True)
         records = checked.where(is_new).select(*MERGED_RECORDS.columns).distinct()

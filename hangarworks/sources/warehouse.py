@@ -127,7 +127,7 @@ class Warehouse:
     def loads(self, table: Table, batch_id: str | None = None) -> list[str]:
         """The loads that hold rows of the table: all, or a batch and the additions to it."""
         names = self._contents(table).loads
-        return [name for name in names if batch_id in (None, name, batch_and_part(name)[0])]
+        return [name for name in names if batch_id in (None, name, _batch_and_part(name)[0])]
 
     def replace(self, table: Table, rows: DataFrame, load: str = WHOLE) -> int:
         """Make `rows` all that a load and its additions hold. Returns their number."""
@@ -137,7 +137,7 @@ class Warehouse:
     def add(self, table: Table, rows: DataFrame, part: str, instead_of: Iterable[str] = ()) -> int:
         """Add rows to their batches, in place of what an earlier part of this name has added."""
         batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
-        earlier = [name for name in self.loads(table) if batch_and_part(name)[1] == part]
+        earlier = [name for name in self.loads(table) if _batch_and_part(name)[1] == part]
         rows = derive(rows, load_id=f"concat({batch}, {literal(_ADDITION + part)})")
         return self.replace_loads(table, rows, [*earlier, *instead_of])
 
@@ -171,16 +171,18 @@ class Warehouse:
         self._switch(table, {}, set(loads))
 
     def compact(self, table: Table) -> None:
-        """Gather the additions to each batch of a keyed table in one load, with one row per key.
+        """Gather the additions to each batch in one load, keeping every key's best row per batch.
 
-        Rows that lost to another batch stay. So nothing that is read, now or after any batch is
-        replaced, depends on whether the table was compacted.
+        Nothing that is read, now or after any batch is replaced, depends on whether the table was
+        compacted. Of parts named `<series> #<number>` the latest may yet be repeated after a
+        failure, and stays apart. So streams can go on meanwhile, but reloads must wait.
         """
-        if not table.key:
-            raise ValueError(f"{table.name} has no key, so none of its rows is superseded.")
-        additions = [name for name in self.loads(table) if batch_and_part(name)[1]]
-        rows = self.stored_rows(table, additions).drop("load_id")
-        self.add(table, best_per_batch(table, rows), f"compacted {uuid.uuid4().hex}", additions)
+        parts = {load: part for load in self.loads(table) if (part := _batch_and_part(load)[1])}
+        latest = {part.partition(" #")[0]: part for part in parts.values() if " #" in part}
+        settled = [load for load, part in parts.items() if part not in latest.values()]
+        rows = self.stored_rows(table, settled).drop("load_id")
+        rows = best_per_batch(table, rows) if table.key else rows
+        self.add(table, rows, f"compacted {uuid.uuid4().hex}", settled)
 
     def leftovers(self) -> list[str]:
         """Files and folders that no table uses. They can be deleted while no job is running."""
@@ -266,7 +268,7 @@ class Warehouse:
         return "/".join([self.folder, table.name, *below])
 
 
-def batch_and_part(load: str) -> tuple[str, str | None]:
+def _batch_and_part(load: str) -> tuple[str, str | None]:
     """The batch that a load belongs to, and its part's name if it is an addition."""
     batch_id, is_addition, part = load.rpartition(_ADDITION)
     return (batch_id, part) if is_addition else (load, None)

@@ -50,7 +50,7 @@ def keep_scores_current(
     """Score all open events once, then merge each piece and score again the components it touches.
 
     An event that moved to another component also touches the one that it left, which its
-    superseded version names. So compact the fact only while no piece is being stored.
+    superseded version names.
     """
     stored = models.load()
     score_open_events(warehouse, models)

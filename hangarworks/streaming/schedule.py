@@ -22,7 +22,7 @@ class Piece:
     @property
     def name(self) -> str:
         """A name for its part of the tables, which only a repetition of this piece shares."""
-        return f"stream {self.stream_id} piece {self.number}"
+        return f"stream {self.stream_id} #{self.number}"
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,12 @@ class Relay:
         return self
 
     def awaitTermination(self, timeout: int | None = None) -> bool | None:
-        """Wait as for a single query. When the first one has ended, the second is stopped."""
+        """Wait as for a single query. When the first one has ended, the second follows."""
         try:
-            return self._queries[0].awaitTermination(timeout)
+            has_ended = self._queries[0].awaitTermination(timeout)
+            if not self._queries[0].isActive:
+                self._queries[1].processAllAvailable()
+            return has_ended
         finally:
             if not self._queries[0].isActive:
                 self.stop()

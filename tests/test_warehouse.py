@@ -146,9 +146,13 @@ def test_a_read_asks_the_file_system_twice_however_many_loads_there_are(warehous
     assert warehouse.read(PLAIN).count() == 4 and len(asked) == 2
 
 
-def test_only_keyed_tables_are_compacted(warehouse):
-    with pytest.raises(ValueError, match="no key"):
-        warehouse.compact(PLAIN)
+def test_a_piece_repeated_after_a_compaction_still_takes_its_own_place(warehouse):
+    for n in range(4):
+        warehouse.add(PLAIN, batch(warehouse, "week", a=n), f"stream #{n}")
+    warehouse.compact(PLAIN)
+    warehouse.add(PLAIN, batch(warehouse, "week", a=3), "stream #3")
+    assert len(warehouse.loads(PLAIN)) == 2
+    assert tuples(warehouse.read(PLAIN), "n") == [(0,), (1,), (2,), (3,)]
 
 
 def test_reading_one_load_skips_the_others_files(warehouse, tmp_path):
