@@ -263,7 +263,9 @@ def _place(layout: DataFrame, draws: DataFrame, length: int) -> DataFrame:
         "start": F.expr(f"greatest(block * {length} - offset, 0)"),
         "end": F.expr(f"least(block * {length} + length - offset, size)"),
     }
-    return packed.join(draws, ["stream", "block"]).withColumns(bounds).where("end > start")
+    # Spark would judge the draws' size by the number of shards, and broadcast them.
+    joined = packed.join(draws.hint("merge"), ["stream", "block"])
+    return joined.withColumns(bounds).where("end > start")
 
 
 def _excerpt(text: str, bounds: str) -> Column:
