@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hangarworks.llm.batches import MEBIBYTE, slices
 from hangarworks.llm.seekable import SeekableFile, compress_frame, seek_table
 from hangarworks.llm.tables import with_group_totals
+from hangarworks.session import task_count
 from hangarworks.sources.files import qualified
 
 _INDEX = pa.schema(
@@ -138,8 +139,9 @@ def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = N
 
     entries = read_index(spark, folder) if entries is None else entries
     places = entries.select("bundle", "frame", "offset", "length")
-    in_order = places.repartitionByRange("bundle", "frame").sortWithinPartitions(*places.columns)
-    return in_order.mapInArrow(read, from_arrow_schema(_RECORD))
+    # An entry is far smaller than its record, so the number of tasks must not follow their size.
+    dealt = places.repartitionByRange(task_count(spark), "bundle", "frame")
+    return dealt.sortWithinPartitions(*places.columns).mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def _frames(pages: Iterator[dict], date: str, frame_bytes: int) -> Iterator[
