@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import compress
+from string import digits
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 # HTML elements by the part that they play in a page's text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {"", *"p pre blockquote ul ol dl hgroup".split()}
+_PROSE = _HEADINGS | {"", *"p pre blockquote ul ol dl hgroup header".split()}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby
@@ -40,14 +41,14 @@ _FURNITURE_WORDS = frozenset(
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog
     discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo recommended related replies reply respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    social sponsor sponsored subscribe toolbar topbar""".split()
 )
-_ARTICLE_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = frozenset("article entry main post story".split())
 # A class such as has-sidebar describes an element instead of naming it.
 _DESCRIPTION = re.compile(
     r"(?:^|\s)(?:has|no|with|without|tag|category)[-_]\S*|[-_](?:with|no)[-_]\S*"
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"(?<![A-Z\d])[A-Z]?[a-z][a-z\d]*|[A-Z\d][A-Za-z\d]*")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -98,6 +99,7 @@ class _Node:
     children: list["_Node"] = field(default_factory=list)
     is_furniture: bool = False
     is_suspect: bool = False
+    in_article: bool = False
     has_title: bool = False
     is_with_title: bool = False
     in_titled_article: bool = False
@@ -168,15 +170,13 @@ class _Page(HTMLParser):
         self._end_run()
         while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
             self._close()
-        node = self.current = self._add(
-            tag, classes=given.get("class", ""), has_title=tag in ("h1", "main")
-        )
-        names = _DESCRIPTION.sub(
-            "", f"{node.classes} {given.get('id', '')} {given.get('role', '')}"
-        )
-        words = set() if tag in _HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
-        in_article = self.open["article"] or self.open["main"] or words & _ARTICLE_WORDS
-        is_page_header = (tag == "header" or "header" in words) and not in_article
+        classes = given.get("class", "")
+        node = self.current = self._add(tag, classes=classes, has_title=tag in ("h1", "main"))
+        names = _DESCRIPTION.sub("", f"{classes} {given.get('id', '')} {given.get('role', '')}")
+        words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(names)}
+        words = set() if tag in _HEADINGS else words
+        node.in_article = node.parent.in_article or bool({tag, *words - {"main"}} & _ARTICLE_WORDS)
+        is_page_header = "header" in {tag, *words} and not node.in_article
         node.is_furniture = tag in _FURNITURE or _is_hidden(given)
         node.is_suspect = tag == "form" or is_page_header or bool(words & _FURNITURE_WORDS)
         self.open[tag] += 1
@@ -261,9 +261,12 @@ def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
         is_closed = is_complete or parent.tag == "body" or path[marked].tag == "article"
         takes_prose = node.tag in _PROSE or not is_closed
         place = parent.children.index(node)
+        previous = parent.children[place - 1]
+        is_site_name = parent.tag == "body" and previous.tag != "h1"
+        is_title = previous.has_title and not (previous.link_chars or is_complete or is_site_name)
         chosen = [
             (other.tag in _PROSE and takes_prose)
-            or (n == place - 1 and other.has_title and not other.link_chars and not is_complete)
+            or (n == place - 1 and is_title)
             or (n != place and other.density >= threshold and _is_sequel(other, path[: level + 1]))
             for n, other in enumerate(parent.children)
         ]

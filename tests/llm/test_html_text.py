@@ -44,6 +44,9 @@ LAYOUTS = {
         <form><label>{NOISE}</label><button>Send</button></form>""",
     "outweighed": f"""<div><h1>{TITLE}</h1>{BODY}</div>
         <div><a href="/all">Responses</a>{REMARKS * 12}</div>""",
+    "generated names": f"""<div><h1>Site</h1><p>Slogan</p></div><div class="post x3ad9">
+        <header><h2>{TITLE}</h2></header><div class="c-7ad1f">{BODY}</div></div>
+        <div class="topAd2">{NOISE * 9}</div>""",
     "title apart": f"<ul>{LINKS}</ul><h1>{TITLE}</h1><div>{BODY}</div><p>{NOISE}</p>",
     "bare": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>" + "".join(f"<p>{text}" for text in PARAGRAPHS),
 }
