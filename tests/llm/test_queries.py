@@ -48,6 +48,19 @@ def test_query_equals_its_statement(spark, medium_data, tables, query, statement
     assert bag(result.collect()) == bag(expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.source_mix, queries.balanced_shards, queries.repeated_passages],
+    ids=lambda query: query.__name__,
+)
+def test_lost_shuffle_output_is_computed_again_to_the_same_rows(spark, small_data, query):
+    result = query(spark, small_data)
+    before = bag(result.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert bag(result.collect()) == before
+
+
 def test_token_digests_equal_the_librarys(ask):
     ranks = read_ranks(queries.RANK_FILE)
     library = tiktoken.Encoding(
