@@ -48,8 +48,9 @@ _MAX_CROWDED = 1_000_000
 _SIGHTING = np.dtype([("mark", np.int32), ("n_documents", np.int32), ("id", np.int64)])
 
 # A passage that is still to be parsed or, without a text, a span of words that is a duplicate.
-_PASSAGE_SCHEMA = "block long, id long, version int, start int, end int, text binary"
+# `again` lists how many words further on its document has the very same passage.
 _SPAN_SCHEMA = "id long, version int, start int, end int"
+_PASSAGE_SCHEMA = f"block long, {_SPAN_SCHEMA}, text binary, again array<int>"
 _CUT_SCHEMA = "text string, n_words long, n_removed long, spans array<struct<start int, end int>>"
 
 
@@ -199,9 +200,9 @@ def _passages_with_marks(marked: DataFrame, crowded_marks: np.ndarray, min_words
             for some in slices(batch["text"]):
                 documents = batch[some].filter(batch["id"][some].is_valid())
                 distinct, spans = _settle_copies(_passages(documents, crowded.value, min_words))
-                yield distinct
-                no_text = pa.nulls(len(spans), pa.binary())
-                yield pa.record_batch([spans["id"], *spans.columns, no_text], distinct.schema)
+                yield _fold_repeats(distinct)
+                blanks = pa.nulls(len(spans), pa.binary()), _never_again(len(spans))
+                yield pa.record_batch([spans["id"], *spans.columns, *blanks], distinct.schema)
 
     return marked.mapInArrow(cut_up, _PASSAGE_SCHEMA)
 
@@ -232,10 +233,16 @@ def _passages(documents: pa.RecordBatch, crowded: np.ndarray, min_words: int) ->
             "start": (first - words.first[owners]).astype(np.int32),
             "end": (stop - words.first[owners]).astype(np.int32),
             "text": pa.array([content[start:end] for start, end in extents], pa.binary()),
+            "again": _never_again(len(first)),
         }
     )
 
 
+def _never_again(n_rows: int) -> pa.Array:
+    """Empty lists, since Spark is very slow to hand long runs of null lists to Python."""
+    return list_array(np.zeros(0, np.int32), np.zeros(n_rows + 1))
+
+
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
@@ -252,6 +259,18 @@ def _settle_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     )
 
 
+def _fold_repeats(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for equal passages of one document, so that a stuttering text floods no block."""
+    kinds = passages["text"].dictionary_encode().indices.to_numpy()
+    ids, versions, starts = (passages[name].to_numpy() for name in ("id", "version", "start"))
+    order = np.lexsort((versions, ids, kinds))
+    runs = run_offsets(kinds[order], ids[order], versions[order])
+    heads, sizes = order[runs[:-1]], np.diff(runs)
+    shifts = np.delete(starts[order] - np.repeat(starts[heads], sizes), runs[:-1])
+    again = list_array(shifts, offsets_of(sizes - 1))
+    return passages.take(heads).drop_columns("again").append_column("again", again)
+
+
 def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Parse a sorted partition, with the whole anchors of each batch as one reference block."""
 
@@ -266,8 +285,9 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
 
     unfinished = []
     for batch in batches:
-        yield batch.filter(batch["text"].is_null()).drop_columns(["block", "text"])
-        passages, spans = _settle_copies(pa.concat_batches([*unfinished, batch.drop_null()]))
+        yield batch.filter(batch["text"].is_null()).drop_columns(["block", "text", "again"])
+        arrived = batch.filter(batch["text"].is_valid())
+        passages, spans = _settle_copies(pa.concat_batches([*unfinished, arrived]))
         yield spans
         last_anchor = run_offsets(passages["block"].to_numpy())[-2:][0]
         unfinished = [passages[last_anchor:]]
@@ -277,8 +297,12 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
 
 
 def _spans(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One span in the document of each row, with those that touch joined before they travel."""
-    ids, versions = rows["id"].to_numpy(), rows["version"].to_numpy()
+    """Each row's span at every place of its passage. Those that touch are joined to travel."""
+    repeated = np.repeat(np.arange(len(rows)), rows["again"].value_lengths().fill_null(0))
+    every = np.append(np.arange(len(rows)), repeated)
+    shifts = np.append(np.zeros(len(rows), int), rows["again"].flatten())
+    starts, ends = starts[every] + shifts, ends[every] + shifts
+    ids, versions = rows["id"].to_numpy()[every], rows["version"].to_numpy()[every]
     order = np.lexsort((versions, ids))
     runs = run_offsets(ids[order], versions[order])
     documents = np.repeat(np.arange(len(runs) - 1), np.diff(runs))

@@ -59,6 +59,7 @@ def test_shared_passages_copies_and_stutters(spark, small_batches, crowd_size):
             for n in (45, 46)
         ),
         *((n, "la " * (n - 40) + "di " * 20) for n in range(47, 60)),
+        *((n, "tick tock tack " * 30 + prose(n, 5)) for n in range(60, 70)),
         (5, "\n\t".join(words(passage)[20:45])),
     ]
     assert_like_all_windows(spark, rows, crowd_size=crowd_size)
