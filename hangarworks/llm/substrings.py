@@ -115,7 +115,7 @@ def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_sightings(batch, min_words, n_buckets) for batch in filter(len, batches))
 
-    return materialize(
+    per_document = (
         texts.select("id", "text")
         .mapInArrow(sight, "bucket int, sightings binary")
         .repartitionById(n_tasks, "bucket")
@@ -128,6 +128,10 @@ def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
             F.collect_list("n_documents").alias("n_documents"),
         )
     )
+    shared = materialize(per_document)
+    # The next step needs this disk space, and Spark would free it only at some garbage collection.
+    per_document.rdd.cleanShuffleDependencies(blocking=True)
+    return shared
 
 
 def _sightings(batch: pa.RecordBatch, min_words: int, n_buckets: int) -> pa.RecordBatch:
