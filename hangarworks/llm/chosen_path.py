@@ -115,8 +115,7 @@ class Forest:
 
     def similar_groups(self, texts: pa.Array) -> Iterator[list[int]]:
         """The texts that links at the threshold connect, judged on their full sets."""
-        sets = [shingle_sets(texts[some], self.shingle_words) for some in slices(texts)]
-        shingles, sizes = map(np.concatenate, zip(*sets))
+        shingles, sizes = self.sets_of(texts)
         _, codes, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(n_holders[codes] > 1)
         codes, offsets = codes[shared], np.searchsorted(shared, offsets_of(sizes))
@@ -139,6 +138,16 @@ class Forest:
 
         return clusters(len(sizes), linked)
 
+    def n_spare(self, sizes: np.ndarray) -> np.ndarray:
+        """The most shingles of a set that a linked one, which is no smaller, can lack."""
+        share = (1 - self.threshold) / (1 + self.threshold)
+        return sizes * share.numerator // share.denominator
+
+    def sets_of(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The texts' `shingle_sets`, made from a few megabytes at a time."""
+        sets = [shingle_sets(texts[some], self.shingle_words) for some in slices(texts)]
+        return tuple(map(np.concatenate, zip(*sets)))
+
     def _agreeing(self, signatures: np.ndarray) -> Iterator[list[int]]:
         def linked(row: int, others: np.ndarray) -> np.ndarray:
             return (signatures[others] == signatures[row]).sum(axis=1) >= self.min_agreement

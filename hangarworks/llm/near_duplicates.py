@@ -21,6 +21,7 @@ from hangarworks.llm.batches import (
     groups_in,
     list_rows,
     offsets_of,
+    run_offsets,
     scramble,
     slices,
     text_bytes,
@@ -32,6 +33,10 @@ from hangarworks.llm.words import WORD
 from hangarworks.operators.lineage import materialize_measuring
 
 _SKETCH_SCHEMA = "n_shingles long, fingerprint binary, signature binary, nodes array<long>"
+_SIGHTING_SCHEMA = "key long, side long, holder long, excess long, is_own boolean"
+
+# The tiles of a group with up to this many parts cost less than counting its shingles.
+_FEW_PARTS = 4
 
 
 def near_duplicate_classes(
@@ -184,8 +189,8 @@ def _confirm(
     """The components of the `known` links and of all true links within the groups of candidates.
 
     A group that is too large for a task is dealt into parts twice, in different ways. That joins
-    its mutual near copies at a linear cost. Only the rows that are then outside its largest
-    component have to meet all the others.
+    its mutual near copies at a linear cost. Each component is then a side, as are together all
+    that provably have no further link. Only rows outside the largest side have to meet all others.
     """
     sized = with_group_totals(stored(candidates), "leader", ["id"], total=(F.sum, "n_shingles"))
     sized, measured = materialize_measuring(
@@ -197,21 +202,83 @@ def _confirm(
     components = connected_components(known.union(_links_in_tiles(dealt, texts, forest)))
     if (measured["most"] or 0) <= 1:
         return components
-    tiles = _outsider_tiles(sized.where("n_parts > 1"), components, task_shingles)
+    labels = components.withColumnRenamed("leader", "label")
+    labelled = sized.where("n_parts > 1").join(labels, "id", "left")
+    side = F.xxhash64("leader", F.coalesce("label", "id"))
+    sides = _with_main_side(labelled.withColumn("side", side).drop("label"))
+    tiles = _outsider_tiles(_unite_closed_sides(sides, texts, forest), task_shingles)
     return connected_components(components.union(_links_in_tiles(tiles, texts, forest)))
 
 
-def _outsider_tiles(members: DataFrame, components: DataFrame, task_shingles: int) -> DataFrame:
-    """Tiles in which each part of a group's outsiders meets each part of the group."""
-    labels = components.withColumnRenamed("leader", "label")
-    labelled = members.join(labels, "id", "left").selectExpr(
-        "id", "leader", "n_shingles", "xxhash64(leader, coalesce(label, id)) AS side"
-    )
-    sides = with_group_totals(stored(labelled), "side", ["id"], weight=(F.sum, "n_shingles"))
+def _with_main_side(members: DataFrame) -> DataFrame:
+    """Add `main`: the `weight` in shingles and the name of each group's heaviest `side`."""
+    sides = with_group_totals(stored(members), "side", ["id"], weight=(F.sum, "n_shingles"))
     heaviest = (F.max, F.struct("weight", "side"))
-    weighed = with_group_totals(
-        stored(sides), "leader", ["id"], main=heaviest, total=(F.sum, "n_shingles")
+    return stored(with_group_totals(stored(sides), "leader", ["id"], main=heaviest).drop("weight"))
+
+
+def _unite_closed_sides(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """In groups that no side dominates, make one side of all that have too much text of their own.
+
+    Two such sides have no link, as the smaller of two linked sets can spare what the other lacks.
+    So pages from one template, which are all alike but not alike enough, need not meet each other.
+    """
+    is_scattered = F.expr(f"n_parts > {_FEW_PARTS} AND total > 2 * main.weight")
+    scattered = members.where(is_scattered).drop("main")
+    if scattered.isEmpty():
+        return members
+    opened = _open_sides(scattered, texts, forest).withColumn("is_open", F.lit(True))
+    marked = scattered.join(opened, "side", "left")
+    united = marked.withColumn("side", F.expr("IF(is_open, side, xxhash64(leader))"))
+    return members.where(~is_scattered).unionByName(_with_main_side(united.drop("is_open")))
+
+
+def _open_sides(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each `side` with a text that could spare all the shingles which no other side has."""
+
+    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_sightings(part, forest) for part in groups_in(batches, "part"))
+
+    parts = members.selectExpr(
+        "id", "leader", "side", "xxhash64(leader, pmod(xxhash64(id), n_parts)) AS part"
     )
+    by_part = parts.join(texts, "id").repartition("part").distinct().sortWithinPartitions("part")
+    sightings = stored(by_part.mapInArrow(sight, _SIGHTING_SCHEMA))
+    holders = sightings.groupBy("key").agg(F.expr("min(side) < max(side) AS is_shared"))
+    shared = stored(holders.where("is_shared").select("key"))
+    found_elsewhere = sightings.where("is_own").join(shared, "key", "semi")
+    used_up = found_elsewhere.groupBy("side", "holder", "excess").count().where("count >= excess")
+    return used_up.select("side").union(sightings.where("excess <= 0").select("side")).distinct()
+
+
+def _sightings(part: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    """The shingles that are one side's own in this part, and two sides for each of the others.
+
+    `excess` is how many more own shingles the `holder` has than it can spare. No text is left out.
+    """
+    shingles, sizes = forest.sets_of(part["text"])
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    sides = part["side"].to_numpy()[owners]
+    order = np.lexsort((sides, shingles))
+    runs = run_offsets(shingles[order])
+    least, greatest = order[runs[:-1]], order[runs[1:] - 1]
+    is_own = np.empty(len(shingles), bool)
+    is_own[order] = np.repeat(sides[least] == sides[greatest], np.diff(runs))
+    excess = np.bincount(owners[is_own], minlength=len(sizes)) - forest.n_spare(sizes)
+    is_sent = is_own.copy()
+    is_sent[least] = is_sent[greatest] = is_sent[offsets_of(sizes)[:-1]] = True
+    columns = {
+        "key": shingles.view(np.int64) ^ part["leader"][0].as_py(),
+        "side": sides,
+        "holder": owners ^ part["part"][0].as_py(),
+        "excess": excess[owners],
+        "is_own": is_own,
+    }
+    return pa.record_batch(columns).filter(is_sent)
+
+
+def _outsider_tiles(weighed: DataFrame, task_shingles: int) -> DataFrame:
+    """Tiles in which each part of a group's outsiders meets each part of the group."""
     n_outer = f"ceil((total - main.weight) / {task_shingles})"
     n_inner = f"ceil(main.weight / {task_shingles})"
     inner_part = f"{n_outer} + pmod(hash(id), {n_inner})"

@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from hangarworks.llm import near_duplicates
 from hangarworks.llm.chosen_path import Forest, shingle_sets
 from hangarworks.llm.components import LINK_SCHEMA, connected_components
 from hangarworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -39,6 +41,37 @@ def test_nodes_and_groups_that_outgrow_a_task(spark):
     assert_like_all_pairs(spark, rows, task_rows=80, task_shingles=400)
 
 
+def test_texts_from_one_template_need_not_meet_and_keep_their_links(spark, monkeypatch):
+    """Any two have a similarity of 0.7; a text and its variant reach the very threshold."""
+    template = prose("template", 102, 10**9)
+    endings = [words(prose(n, 21, 10**9)) for n in range(240)]
+    variants = [[*endings[n][:4], *words(prose(1000 + n, 17, 10**9))] for n in range(10)]
+    rows = shuffled_ids([" ".join([template, *ending]) for ending in endings + variants])
+    weighed, make_tiles = [], near_duplicates._outsider_tiles
+    monkeypatch.setattr(
+        near_duplicates,
+        "_outsider_tiles",
+        lambda members, size: weighed.append(members) or make_tiles(members, size),
+    )
+    assert sum(not kept for *_, kept in classes_by_all_pairs(rows)) == len(variants)
+    assert_like_all_pairs(spark, rows, task_rows=80, task_shingles=1000)
+    outsiders = weighed[0].where("n_parts > 4 AND side != main.side").select("id").distinct()
+    assert 0 < outsiders.count() <= 2 * len(variants)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 1.0])
+def test_a_set_can_spare_just_what_a_linked_one_of_its_size_or_more_may_lack(threshold):
+    forest = Forest(threshold, recall=0.9, shingle_words=1, seed=0)
+    for size in range(1, 40):
+        lacking = [
+            size - common
+            for larger in range(size, 80)
+            for common in range(size + 1)
+            if common >= threshold * (size + larger - common)
+        ]
+        assert forest.n_spare(np.array([size])) == max(lacking)
+
+
 def test_odd_rows(spark):
     text, other, long = prose(1, 40), prose(2, 40), prose(3, 300_000)
     rows = [
