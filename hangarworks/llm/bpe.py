@@ -2,10 +2,13 @@
 
 import base64
 import os
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from hangarworks.llm.batches import (
     binary_array,
     list_array,
     offsets_of,
+    run_offsets,
     slices,
     text_bytes,
 )
@@ -36,6 +40,24 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+@cache
+def _split_pattern() -> regex.Pattern:
+    """`PRE_TOKEN` with only those letters and digits that Arrow's Unicode tables have as well.
+
+    `regex` takes up new characters before tokenizers do, which split them off like punctuation.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    codes = np.array([*map(ord, known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())])
+    if not len(codes):
+        return PRE_TOKEN
+    runs = run_offsets(codes - np.arange(len(codes)))
+    spans = (f"{chr(codes[start])}-{chr(codes[stop - 1])}" for start, stop in zip(runs, runs[1:]))
+    newer = rf"[\P{{ASCII}}&&[{''.join(spans)}]]"
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", PRE_TOKEN.pattern)
+    return regex.compile(narrowed, regex.VERSION1)
+
+
 class BytePairCodec:
     """Columns that encode and decode with one vocabulary, a few megabytes that Spark broadcasts.
 
@@ -85,6 +107,7 @@ class Vocabulary:
     """The ranks as arrays. The id `none` stands for no token, and for a pair that has no rank."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
+        self.pattern = _split_pattern()
         self.none = max(ranks.values()) + 1
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -116,7 +139,7 @@ class Vocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        matches = map(PRE_TOKEN.findall, stretches.dictionary.to_numpy(zero_copy_only=False))
+        matches = map(self.pattern.findall, stretches.dictionary.to_numpy(zero_copy_only=False))
         split = pa.array(matches, pa.list_(pa.string()), size=len(stretches.dictionary))
         pre_tokens = split.flatten().dictionary_encode()
         ids = self._merge(*text_bytes(pre_tokens.dictionary))

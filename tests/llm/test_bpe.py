@@ -1,4 +1,5 @@
 import random
+import sys
 from itertools import product
 
 import numpy as np
@@ -47,6 +48,14 @@ def encoding_of(ranks):
     )
 
 
+def test_every_character_splits_as_in_the_library(vocabulary, library):
+    """Only after a letter or a digit is the apostrophe free to join the following "s"."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    text = " ".join(f"{chr(code)}'s" for code in codes)
+    ids = vocabulary.encode(pa.array([text])).values.to_numpy()
+    assert np.array_equal(ids, library.encode_ordinary(text))
+
+
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, ranks, library):
     codec = BytePairCodec(ranks)
     rows = spark.createDataFrame([(text, "clash") for text in ODD_TEXTS], "text string, ids string")
