@@ -35,18 +35,28 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which a class, id or role names what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar""".split()
+# Words by which a class, id or role names an advert, or something else that surrounds an article.
+_ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup recommended related replies reply
+    respond share sharing sidebar signup social subscribe toolbar topbar""".split()
+)
+# Headings that open reader comments, teasers and adverts, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement|anzeige|publicité|publicidad",
+    re.IGNORECASE,
 )
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 # A class such as has-sidebar describes an element instead of naming it.
 _DESCRIPTION = re.compile(
-    r"(?:^|\s)(?:has|no|with|without|tag|category)[-_]\S*|[-_](?:with|no)[-_]\S*"
+    r"(?:^|\s)(?:has|no|with|without|tag|category|format)[-_]\S*|[-_](?:with|no)[-_]\S*"
+    r"|(?:comments|sidebar|sharing|ads)[-_](?:open|closed|enabled|disabled|allowed)\b"
 )
 _NAME_WORD = re.compile(r"(?<![A-Z\d])[A-Z]?[a-z][a-z\d]*|[A-Z\d][A-Za-z\d]*")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -118,7 +128,7 @@ class _Page(HTMLParser):
         super().__init__()
         self.current = _Node("body", None)
         self.nodes = [self.current]
-        self.open = Counter()
+        self.open, self.open_unseen = Counter(), Counter()
         self.unseen: list[str] = []
         self.pieces: list[str] = []
         self.in_link, self.link_chars, self.link_tags = False, 0, 0
@@ -133,7 +143,10 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {name: value or "" for name, value in attrs}
+        if self.current.tag == "p" and tag in _PROSE:
+            self._end_unseen_inline()
         if self.unseen:
+            self.open_unseen[tag] += 1
             if tag == self.unseen[0]:
                 self.unseen.append(tag)
         elif tag in _VOID or tag in ("html", "head", "body"):
@@ -141,8 +154,9 @@ class _Page(HTMLParser):
                 self.pieces.append(" ")
             elif tag == "hr":
                 self._end_run()
-        elif tag in _UNSEEN or (tag == "span" and _is_hidden(given)):
+        elif tag in _UNSEEN or (tag in _INLINE and _is_hidden_or_advert(given)):
             self.unseen.append(tag)
+            self.open_unseen.clear()
         elif tag == "a":
             self.in_link = "href" in given
             self.link_tags += self.in_link
@@ -150,9 +164,15 @@ class _Page(HTMLParser):
             self._open(tag, given)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.unseen and self.open_unseen[tag]:
+            self.open_unseen[tag] -= 1
+        elif self.open[tag]:
+            self._end_unseen_inline()
         if self.unseen:
             if tag == self.unseen[0]:
                 self.unseen.pop()
+        elif tag == "br":
+            self.pieces.append(" ")
         elif tag == "a":
             self.in_link = False
         elif self.open[tag]:
@@ -172,9 +192,7 @@ class _Page(HTMLParser):
             self._close()
         classes = given.get("class", "")
         node = self.current = self._add(tag, classes=classes, has_title=tag in ("h1", "main"))
-        names = _DESCRIPTION.sub("", f"{classes} {given.get('id', '')} {given.get('role', '')}")
-        words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(names)}
-        words = set() if tag in _HEADINGS else words
+        words = set() if tag in _HEADINGS else _name_words(given)
         node.in_article = node.parent.in_article or bool({tag, *words - {"main"}} & _ARTICLE_WORDS)
         is_page_header = "header" in {tag, *words} and not node.in_article
         node.is_furniture = tag in _FURNITURE or _is_hidden(given)
@@ -186,6 +204,11 @@ class _Page(HTMLParser):
         self.open[tag] -= 1
         return tag
 
+    def _end_unseen_inline(self) -> None:
+        """An inline element that was left open hides nothing beyond its block."""
+        if self.unseen and self.unseen[0] in _INLINE:
+            self.unseen.clear()
+
     def _end_run(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             run = self._add(
@@ -201,10 +224,28 @@ class _Page(HTMLParser):
         return node
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    return {word.lower().rstrip(digits) for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
+
+
+def _is_hidden_or_advert(attributes: dict[str, str]) -> bool:
+    return _is_hidden(attributes) or bool(_name_words(attributes) & _ADVERT_WORDS)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def _is_headed_as_furniture(node: _Node) -> bool:
+    """Whether a block starts with a heading such as "12 Comments", and is not the article."""
+    if not node.children or node.has_title or node.tag == "article":
+        return False
+    first = node.children[0]
+    text = first.children[0].text if first.tag in _HEADINGS and first.children else ""
+    return bool(_FURNITURE_HEADING.fullmatch(text))
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Give every node its density and the sum of its children's. Furniture counts as link text."""
     body, below = nodes[0], nodes[1:]
@@ -215,6 +256,7 @@ def _measure(nodes: list[_Node]) -> None:
         # A form, or a layout named after its sidebar, may be wrapped around the whole article.
         wraps_page = node.has_title and node.tag != "header" and 2 * node.chars > body.chars
         node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not wraps_page)
+        node.is_furniture |= _is_headed_as_furniture(node)
         holds_title = any(child.tag == "h1" for child in node.children)
         node.is_with_title = node.parent.is_with_title or holds_title
         is_titled_article = node.tag == "article" and node.has_title
@@ -244,8 +286,18 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
 
 
 def _claim(node: _Node) -> tuple[bool, float]:
-    """A subtree's claim to be the article. Lying with the page's title outweighs long comments."""
-    return node.in_titled_article, node.density_sum * (3 if node.is_with_title else 1)
+    """A subtree's claim to be the article. Lying with the page's title outweighs long comments.
+
+    The boxes of a page's layout add up to more than a short article, so their sum counts less.
+    """
+    weight = (3 if node.is_with_title else 1) / (3 if _is_layout(node) else 1)
+    return node.in_titled_article, node.density_sum * weight
+
+
+def _is_layout(node: _Node) -> bool:
+    """Whether a block holds no prose of its own, but only boxes, and one with a list of links."""
+    has_prose = any(child.tag in _PROSE and child.density for child in node.children)
+    return not has_prose and not node.in_article and any(map(_has_link_list, node.children))
 
 
 def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
@@ -278,7 +330,8 @@ def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
 def _is_sequel(other: _Node, path: list[_Node]) -> bool:
     """Whether a node repeats the markup that leads down `path` to the densest subtree.
 
-    Markup without any name says little, so there the likeness must have half the density sum too.
+    Markup without any name says little. There the likeness must have half the density sum too,
+    and no list of links, as sidebars and footers have.
     """
     candidates = [other]
     for step in reversed(path):
@@ -289,7 +342,7 @@ def _is_sequel(other: _Node, path: list[_Node]) -> bool:
     is_named = any(step.classes or step.tag in ("section", "li") for step in path)
     kinds = {child.tag for child in path[0].children if child.density}
     return any(
-        (is_named or 2 * node.density_sum >= path[0].density_sum)
+        (is_named or (2 * node.density_sum >= path[0].density_sum and not _has_link_list(node)))
         and any(child.tag in kinds and child.tag != "div" for child in node.children)
         for node in alike
     )
@@ -306,6 +359,10 @@ def _blocks(parts: list[_Node], threshold: float) -> Iterator[str]:
             pending.extend(reversed(node.children))
 
 
+def _has_link_list(node: _Node) -> bool:
+    return any(child.link_tags > 1 and _is_link_list(child) for child in node.children)
+
+
 def _is_link_list(node: _Node) -> bool:
     """Whether a block is mostly links, and yet neither a title nor a sentence around a link."""
     if node.tag in _HEADINGS or node.has_title or (node.tag == "p" and node.density > 0):

@@ -47,6 +47,12 @@ LAYOUTS = {
     "generated names": f"""<div><h1>Site</h1><p>Slogan</p></div><div class="post x3ad9">
         <header><h2>{TITLE}</h2></header><div class="c-7ad1f">{BODY}</div></div>
         <div class="topAd2">{NOISE * 9}</div>""",
+    "states in names": f"""<div class="post format-aside comments-open"><h2>{TITLE}</h2>{BODY}</div>
+        <div class="comments comments-open">{REMARKS * 12}</div>""",
+    "headed comments": f"""<div><h2>{TITLE}</h2>{BODY}</div>
+        <div><h3>48 Comments</h3>{REMARKS * 12}</div>""",
+    "unnamed sidebar": f"""<div><h1>{TITLE}</h1>{BODY}</div>
+        <div>{paragraphs([NOISE * 4] * 3)}<ul>{LINKS}</ul></div><ul>{LINKS * 9}</ul>""",
     "title apart": f"<ul>{LINKS}</ul><h1>{TITLE}</h1><div>{BODY}</div><p>{NOISE}</p>",
     "bare": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>" + "".join(f"<p>{text}" for text in PARAGRAPHS),
 }
@@ -58,6 +64,12 @@ def test_only_the_article_is_kept(layout):
     assert extract(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+def test_a_short_article_beats_the_sum_of_the_unnamed_boxes_around_it():
+    story = sentences(7, 4)
+    boxes = [f"<ul>{LINKS}</ul>", f"<p>{story}</p>", *[f"<p>{NOISE}</p><ul>{LINKS}</ul>"] * 2]
+    assert extract(paragraphs(boxes, "div")) == story
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -80,6 +92,11 @@ def test_only_the_article_is_kept(layout):
         ),
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
         ("just text", "just text"),
+        ("<p>one</br>two <a href=x hidden>no</a><b style='display:none'>no</b>", "one two"),
+        ("<p>kept <span class=ad>buy</span> <span class=comment># code</span>", "kept # code"),
+        ("<div>one <a class=sponsored><div>buy</div> now</a> two</div>", "one two"),
+        ("<article><p>a<span hidden>no</p><p>b<i hidden>no<p>c</article>", "a\n\nb\n\nc"),
+        ("<div><h1>Comments</h1><p>An essay on them.</div>", "Comments\n\nAn essay on them."),
         ("</div></p><p>stray ends<![odd[ x ]]><p", "stray ends"),
     ],
 )
