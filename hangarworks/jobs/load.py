@@ -164,12 +164,16 @@ class Load:
         keys = f"count(DISTINCT IF(rule_broken IS NULL, {table.key}, NULL))" if table.key else "0"
         _, batches = concurrently(
             self._warehouse.spark,
-            partial(self._warehouse.add, table, _table_rows(table, checked), self._part),
+            partial(self._add, table, _table_rows(table, checked)),
             summarize(checked, ["batch_id"], n_stored=keys, **_COUNTS).collect,
         )
         for counts in batches:
             self._count(table, **counts.asDict())
 
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        self._warehouse.add(table, rows, self._part)
+        self._warehouse.gather_if_due(table, self._part)
+
     def _count(self, table: Table, batch_id: str, n_read: int, n_valid: int, n_stored: int) -> None:
         stages = [("validate", n_read, n_valid), ("dedupe", n_valid, n_stored)]
         for stage, rows_in, rows_out in stages if table.key else stages[:1]:
@@ -191,7 +195,7 @@ class Load:
     def _replace_own(self, table: Table, rows: DataFrame, is_own: str) -> None:
         """Replace the load's audit rows, keeping those of sources that this run did not read."""
         if self._part is not None:
-            self._warehouse.add(table, rows, self._part)
+            self._add(table, rows)
             return
         loads = self._warehouse.loads(table, self._batch_id)
         rows = derive(rows, load_id=literal(self._batch_id))

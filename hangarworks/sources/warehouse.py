@@ -15,7 +15,7 @@ import json
 import re
 import time
 import uuid
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -37,12 +37,20 @@ WHOLE = "whole"
 # Replaced files are left this long for queries that are still reading them.
 GRACE_SECONDS = 6 * 3600
 
+# After this many parts of a stream or of merges, their loads below this size are gathered.
+GATHER_EVERY = 16
+SMALL_LOAD_BYTES = 64 * 1024 * 1024
+
 # Load names come from data, so folder names hold them URL-encoded; this stands for the empty one.
 _EMPTY_NAME = "~"
 _ADDITION = " ++ "
 _CONTENTS_FILE = re.compile(r"contents-(\d+)\.json")
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job has moved loads that a write was to replace. Nothing changed; write again."""
+
+
 @dataclass(frozen=True)
 class _Contents:
     """The folder of each load and that of the superseded keys, relative to the table's folder."""
@@ -134,37 +142,19 @@ class Warehouse:
         rows = derive(rows, load_id=literal(load))
         return self.replace_loads(table, rows, self.loads(table, load))
 
-    def add(self, table: Table, rows: DataFrame, part: str, instead_of: Iterable[str] = ()) -> int:
+    def add(self, table: Table, rows: DataFrame, part: str) -> int:
         """Add rows to their batches, in place of what an earlier part of this name has added."""
-        batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
         earlier = [name for name in self.loads(table) if _batch_and_part(name)[1] == part]
-        rows = derive(rows, load_id=f"concat({batch}, {literal(_ADDITION + part)})")
-        return self.replace_loads(table, rows, [*earlier, *instead_of])
+        return self.replace_loads(table, _as_part(table, rows, part), earlier)
 
     def replace_loads(self, table: Table, rows: DataFrame, loads: Iterable[str]) -> int:
         """In one step, replace the loads named in the rows' `load_id` and clear the given ones.
 
         A load may hold a key only once.
         """
-        shaped = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()),
-            f"IF(load_id = '', '{_EMPTY_NAME}', url_encode(load_id)) AS load_id",
-        )
-        if table.key:
-            shaped = derive(shaped, **{DIGEST: content_digest(table.stored_columns)})
-        counted = Observation()
-        shaped = shaped.observe(counted, F.expr("count(1) AS n_rows"))
-        if table.sorted_by:
-            shaped = shaped.sortWithinPartitions("load_id", table.sorted_by)
-        folder = f"rows/write={uuid.uuid4().hex}"
-        shaped.write.partitionBy("load_id").parquet(self._path(table, folder))
-        written = {
-            _decode(name.removeprefix("load_id=")): f"{folder}/{name}"
-            for name in files.children(self.spark, self._path(table, folder))
-            if name.startswith("load_id=")
-        }
+        written, n_rows = self._write(table, rows)
         self._switch(table, written, set(loads))
-        return counted.get["n_rows"] if written else 0
+        return n_rows
 
     def clear(self, table: Table, loads: Iterable[str]) -> None:
         """Take the given loads out of a table, in one step."""
@@ -175,14 +165,29 @@ class Warehouse:
 
         Nothing that is read, now or after any batch is replaced, depends on whether the table was
         compacted. Of parts named `<series> #<number>` the latest may yet be repeated after a
-        failure, and stays apart. So streams can go on meanwhile, but reloads must wait.
+        failure, and stays apart. So streams can go on meanwhile.
+        """
+        self._gather(table, self._settled_additions(table))
+
+    def gather_if_due(self, table: Table, part: str) -> None:
+        """After every `GATHER_EVERY` parts of a series, compact the table's small additions.
+
+        The folders that a read lists then follow the table's bytes instead of its age. Large
+        loads are never rewritten, and if another job changes the loads meanwhile, that one wins.
         """
-        parts = {load: part for load in self.loads(table) if (part := _batch_and_part(load)[1])}
-        latest = {part.partition(" #")[0]: part for part in parts.values() if " #" in part}
-        settled = [load for load, part in parts.items() if part not in latest.values()]
-        rows = self.stored_rows(table, settled).drop("load_id")
-        rows = best_per_batch(table, rows) if table.key else rows
-        self.add(table, rows, f"compacted {uuid.uuid4().hex}", settled)
+        number = part.rpartition(" #")[2]
+        if not number.isdecimal() or (int(number) + 1) % GATHER_EVERY:
+            return
+        small = {
+            load: folder
+            for load, folder in self._settled_additions(table).items()
+            if _batch_and_part(load)[1] != part
+            and files.measure(self.spark, self._path(table, folder))[1] < SMALL_LOAD_BYTES
+        }
+        per_batch = Counter(_batch_and_part(load)[0] for load in small)
+        several = {load: small[load] for load in small if per_batch[_batch_and_part(load)[0]] > 1}
+        with suppress(ConcurrentChange):
+            self._gather(table, several)
 
     def leftovers(self) -> list[str]:
         """Files and folders that no table uses. They can be deleted while no job is running."""
@@ -202,17 +207,60 @@ class Warehouse:
                 found += unused(self._path(table), used)
         return found
 
-    def _switch(self, table: Table, written: Mapping[str, str], cleared: set[str]) -> None:
-        """Publish the table's next contents. If another job is first, start again from its."""
+    def _settled_additions(self, table: Table) -> dict[str, str]:
+        """The folder of each addition that no failed job can come back to."""
+        folders = self._contents(table).loads
+        parts = {load: part for load in folders if (part := _batch_and_part(load)[1])}
+        by_number = sorted(parts.values(), key=lambda part: (len(part), part))
+        latest = {part.partition(" #")[0]: part for part in by_number if " #" in part}
+        return {load: folders[load] for load, part in parts.items() if part not in latest.values()}
+
+    def _gather(self, table: Table, loads: Mapping[str, str]) -> None:
+        if loads:
+            rows = self._scan(table, loads.values()).drop(DIGEST, "load_id")
+            rows = best_per_batch(table, rows) if table.key else rows
+            written, _ = self._write(table, _as_part(table, rows, f"compacted {uuid.uuid4().hex}"))
+            self._switch(table, written, set(loads), copied=set(loads.values()))
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
+        """Write the rows to new folders. Returns the folder of each load, and the row count."""
+        shaped = rows.selectExpr(
+            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()),
+            f"IF(load_id = '', '{_EMPTY_NAME}', url_encode(load_id)) AS load_id",
+        )
+        if table.key:
+            shaped = derive(shaped, **{DIGEST: content_digest(table.stored_columns)})
+        counted = Observation()
+        shaped = shaped.observe(counted, F.expr("count(1) AS n_rows"))
+        if table.sorted_by:
+            shaped = shaped.sortWithinPartitions("load_id", table.sorted_by)
+        folder = f"rows/write={uuid.uuid4().hex}"
+        shaped.write.partitionBy("load_id").parquet(self._path(table, folder))
+        written = {
+            _decode(name.removeprefix("load_id=")): f"{folder}/{name}"
+            for name in files.children(self.spark, self._path(table, folder))
+            if name.startswith("load_id=")
+        }
+        return written, counted.get["n_rows"] if written else 0
+
+    def _switch(
+        self, table: Table, written: dict[str, str], cleared: set[str], copied: Iterable[str] = ()
+    ) -> None:
+        """Publish the table's next contents. If another job is first, start again from its.
+
+        The `cleared` loads must still exist, and the `copied` folders still be current. Otherwise
+        rows that the other job has moved or removed would be doubled or come back.
+        """
         while True:
             before = self._contents(table)
+            if cleared - before.loads.keys() or not before.paths.issuperset(copied):
+                raise ConcurrentChange(f"Another job has changed {table.name}; run this one again.")
             kept = {load: folder for load, folder in before.loads.items() if load not in cleared}
-            loads = kept | dict(written)
+            loads = kept | written
             if loads == before.loads:
                 return
-            superseded = self._settle(
-                table, before, loads
-            ) if table.key and len(loads) > 1 else None
+            is_contested = table.key and len(loads) > 1
+            superseded = self._settle(table, before, loads) if is_contested else None
             after = _Contents(before.number + 1, loads, superseded)
             with suppress(FileExistsError):
                 text = json.dumps(asdict(after), indent=1)
@@ -268,6 +316,12 @@ class Warehouse:
         return "/".join([self.folder, table.name, *below])
 
 
+def _as_part(table: Table, rows: DataFrame, part: str) -> DataFrame:
+    """Give each row the `load_id` of this part of its batch."""
+    batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)
+    return derive(rows, load_id=f"concat({batch}, {literal(_ADDITION + part)})")
+
+
 def _batch_and_part(load: str) -> tuple[str, str | None]:
     """The batch that a load belongs to, and its part's name if it is an addition."""
     batch_id, is_addition, part = load.rpartition(_ADDITION)

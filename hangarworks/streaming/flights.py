@@ -44,6 +44,7 @@ def track_flight_hours(inbox: Inbox, warehouse: Warehouse, schedule: Schedule) -
 
     def store_totals(changed: Piece) -> None:
         warehouse.add(FLIGHT_HOUR_TOTALS, changed.rows, changed.name)
+        warehouse.gather_if_due(FLIGHT_HOUR_TOTALS, changed.name)
 
     relay = Relay(
         inbox.flight_files(), schedule, "aircraft_tail string, month_start date, hours double"

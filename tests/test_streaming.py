@@ -94,6 +94,19 @@ def test_events_are_merged_and_rejects_kept_once(spark, odd_data, feed):
     feed.check(warehouse.events(), "ingest_events", as_streamed)
 
 
+def test_a_stream_gathers_its_own_pieces(spark, odd_data, feed, monkeypatch):
+    monkeypatch.setattr("hangarworks.sources.warehouse.GATHER_EVERY", 4)
+    warehouse = seeded_warehouse(spark, odd_data, events=False)
+    for n in range(4):
+        write_csv(feed.folder / f"file{n}", [event(f"E{n}"), event(f"B{n}", status="Lost")])
+    arriving = Inbox(spark, str(feed.folder), files_per_piece=1).events()
+    events.merge_events(arriving, warehouse, feed.aliases, feed.schedule).awaitTermination()
+    for table in (tables.FACT_EVENTS, tables.QUARANTINE, tables.QUALITY_METRICS):
+        assert len(warehouse.loads(table, "streamed")) == 2
+    assert tuples(warehouse.events("event_id")) == [(f"E{n}",) for n in range(4)]
+    assert tuples(warehouse.read(tables.QUARANTINE), "record_key") == [(f"B{n}",) for n in range(4)]
+
+
 def test_damaged_records_and_stale_versions_change_no_fact(spark, odd_data, feed):
     warehouse = seeded_warehouse(spark, odd_data, events=False)
 

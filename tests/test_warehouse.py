@@ -10,7 +10,7 @@ from hangarworks.operators.frames import literal_frame
 from hangarworks.session import concurrently
 from hangarworks.sources import files
 from hangarworks.sources.tables import Table
-from hangarworks.sources.warehouse import Warehouse
+from hangarworks.sources.warehouse import ConcurrentChange, Warehouse
 from tests.support import final_plan, tuples
 
 COLUMNS = {"name": "string", "n": "int", "batch_id": "string"}
@@ -155,6 +155,53 @@ def test_a_piece_repeated_after_a_compaction_still_takes_its_own_place(warehouse
     assert tuples(warehouse.read(PLAIN), "n") == [(0,), (1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("table", [PLAIN, KEYED], ids=["plain", "keyed"])
+def test_pieces_are_gathered_as_they_come_also_when_one_is_repeated(warehouse, monkeypatch, table):
+    monkeypatch.setattr("hangarworks.sources.warehouse.GATHER_EVERY", 3)
+    for n in (0, 1, 2, 2, 3, 4, 5):
+        warehouse.add(table, batch(warehouse, "week", a=n), f"stream #{n}")
+        warehouse.gather_if_due(table, f"stream #{n}")
+    assert len(warehouse.loads(table)) == 2
+    assert tuples(warehouse.read(table), "n") == [(n,) for n in ([5] if table.key else range(6))]
+
+
+def test_the_latest_piece_stays_apart_after_an_earlier_one_was_rewritten(warehouse):
+    for n in (9, 10, 9):
+        warehouse.add(PLAIN, batch(warehouse, "week", a=n), f"stream #{n}")
+    warehouse.compact(PLAIN)
+    warehouse.add(PLAIN, batch(warehouse, "week", a=10), "stream #10")
+    assert tuples(warehouse.read(PLAIN), "n") == tuples(batch(warehouse, "week", a=9, b=10), "n")
+
+
+def test_large_pieces_are_not_rewritten(warehouse, monkeypatch):
+    monkeypatch.setattr("hangarworks.sources.warehouse.SMALL_LOAD_BYTES", 1)
+    for n in (13, 14, 15):
+        warehouse.add(PLAIN, batch(warehouse, "week", a=n), f"stream #{n}")
+    before = warehouse.loads(PLAIN)
+    warehouse.gather_if_due(PLAIN, "stream #15")
+    assert warehouse.loads(PLAIN) == before
+
+
+@pytest.mark.parametrize("reload_wins", [False, True])
+def test_of_a_reload_and_a_compaction_at_once_the_later_changes_nothing(
+    spark, warehouse, monkeypatch, reload_wins
+):
+    for n in (1, 2):
+        warehouse.add(PLAIN, batch(warehouse, "week", old=n), f"part {n}")
+    jobs = [lambda own: own.compact(PLAIN), lambda own: store(own, PLAIN, "week", new=3)]
+    first, later = jobs[::-1] if reload_wins else jobs
+    write = warehouse._write
+
+    def overtaken(*arguments):
+        first(Warehouse(spark, warehouse.folder))
+        return write(*arguments)
+
+    monkeypatch.setattr(warehouse, "_write", overtaken)
+    with pytest.raises(ConcurrentChange):
+        later(warehouse)
+    assert tuples(warehouse.read(PLAIN), "n") == ([(3,)] if reload_wins else [(1,), (2,)])
+
+
 def test_reading_one_load_skips_the_others_files(warehouse, tmp_path):
     store(warehouse, PLAIN, "wanted", a=1)
     store(warehouse, PLAIN, "other", b=1)
