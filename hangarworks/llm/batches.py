@@ -14,13 +14,18 @@ SLICE_BYTES = 2 * MEBIBYTE
 
 
 def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows with up to `budget` bytes of text in all; a longer text comes alone."""
+    """Consecutive rows with up to `budget` bytes of text in all; a longer text comes alone.
+
+    Python workers outlive their tasks, so what Arrow and numpy have freed is handed back here.
+    """
     sizes = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + budget, "right")) - 1)
         yield slice(start, stop)
         start = stop
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
