@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by one vantage-point tree per shard (Yianilos, 1993)."""
+"""Approximate nearest neighbours by vantage-point trees over each shard (Yianilos, 1993)."""
 
 from dataclasses import dataclass
 
@@ -17,6 +17,9 @@ from hangarworks.llm.vector_grid import (
 # A distance is the root of a rounded difference, and so is less precise than a score.
 _DISTANCE_SLACK = 1e-6
 
+# The longest row of a tree is at most this many times as long as its shortest.
+_BAND_RATIO = 2
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -33,7 +36,8 @@ def nearest_neighbours(
 
     Every row is indexed. A branch is skipped unless the triangle inequality allows it to hold a
     point that is `relaxation` times nearer than the query's k-th best. So 1 is an exact search,
-    and larger factors trade recall for time. Scores are always exact, in double precision.
+    and larger factors trade recall for time. The factor leaves out the part of a distance that
+    comes only from other rows being longer. Scores are always exact, in double precision.
 
     Ties go to the smaller id, and a query never finds a row with its own id. A row takes no part if
     its id is null, its vector null, empty or zero, or a component null or not finite. Shorter
@@ -48,7 +52,7 @@ def nearest_neighbours(
         usable_vectors(vectors, id_column, vector_column, "double").where(has_direction),
         usable_vectors(queries, id_column, vector_column, "double").where(has_direction),
         k,
-        lambda shard: VantagePointTree(shard, relaxation, leaf_size),
+        lambda shard: LengthBands(shard, relaxation, leaf_size),
         shard_values,
     )
 
@@ -71,21 +75,49 @@ class _Node:
     shells: tuple[tuple[float, float, "_Node"], ...] = ()
 
 
-class VantagePointTree:
-    """A tree over a shard that is lifted onto the unit sphere.
+class LengthBands:
+    """A tree for each band of similar lengths in a shard.
 
-    An added component gives all rows one length. A larger inner product is then a smaller
-    Euclidean distance, which obeys the triangle inequality (Bachrach et al., 2014).
+    In one tree with a much longer row, all others would be lifted to nearly the same point.
     """
 
     def __init__(self, shard: np.ndarray, relaxation: float, leaf_size: int):
         lengths = np.linalg.norm(shard, axis=1)
-        self.scale = lengths.max()
+        left = np.arange(len(shard))
+        self.trees = []
+        while len(left):
+            in_band = lengths[left] >= lengths[left].max() / _BAND_RATIO
+            self.trees.append(VantagePointTree(shard, relaxation, leaf_size, left[in_band]))
+            left = left[~in_band]
+
+    def search(self, queries: np.ndarray, best: BestMatches) -> None:
+        """Start with the longest rows, whose scores can rule out whole bands of shorter ones."""
+        for tree in self.trees:
+            tree.search(queries, best)
+
+
+class VantagePointTree:
+    """A tree over a shard, or over some `rows` of it, lifted onto the unit sphere.
+
+    An added component gives all rows one length. A larger inner product is then a smaller
+    Euclidean distance, which obeys the triangle inequality (Bachrach et al., 2014). It also keeps
+    a shorter row up to `offset` away from a query of its very direction, which is never relaxed.
+    """
+
+    def __init__(
+        self, shard: np.ndarray, relaxation: float, leaf_size: int, rows: np.ndarray | None = None
+    ):
+        self.rows = np.arange(len(shard)) if rows is None else rows
+        vectors = shard[self.rows]
+        lengths = np.linalg.norm(vectors, axis=1)
+        # The lengths of very short rows round to zero.
+        self.scale = lengths.max() or 1.0
         lift = np.sqrt(1 - (lengths / self.scale) ** 2)
-        self.points = np.column_stack([shard / self.scale, lift])
-        self.order = np.arange(len(shard))
+        self.points = np.column_stack([vectors / self.scale, lift])
+        self.offset = _distance(lengths.min() / self.scale)
+        self.order = np.arange(len(vectors))
         self.relaxation, self.leaf_size = relaxation, leaf_size
-        self.root = self._build(0, len(shard))
+        self.root = self._build(0, len(vectors))
 
     def search(self, queries: np.ndarray, best: BestMatches) -> None:
         """Scan each query's own leaf for a first radius, then all leaves which that can reach."""
@@ -100,7 +132,7 @@ class VantagePointTree:
             rows = self.order[leaf.start : leaf.stop]
             cosines = points[asking] @ self.points[rows].T
             query, row = np.nonzero(cosines >= needed_cosine(asking)[:, None])
-            best.consider(asking[query], rows[row])
+            best.consider(asking[query], self.rows[rows[row]])
 
         def descend(node: _Node, asking: np.ndarray) -> None:
             if not node.shells:
@@ -119,11 +151,18 @@ class VantagePointTree:
                 distance = _distance(points[asking] @ node.vantage)
                 for nearest, farthest, child in node.shells:
                     gap = np.maximum(nearest - distance, distance - farthest) - _DISTANCE_SLACK
-                    in_reach = gap * self.relaxation <= _distance(needed_cosine(asking))
+                    in_reach = self._relaxed(gap) <= _distance(needed_cosine(asking))
                     explore(child, asking[in_reach])
 
-        descend(self.root, np.arange(len(queries)))
-        explore(self.root, np.arange(len(queries)))
+        can_gain = np.flatnonzero(needed_cosine(np.arange(len(queries))) <= 1)
+        descend(self.root, can_gain)
+        explore(self.root, can_gain)
+
+    def _relaxed(self, gap: np.ndarray) -> np.ndarray:
+        """Stretch what a gap has beyond the offset. The two parts add up as squares."""
+        squared = np.maximum(gap, 0) ** 2
+        beyond = np.maximum(squared - self.offset**2, 0)
+        return np.sqrt(squared + (self.relaxation**2 - 1) * beyond)
 
     def _build(self, start: int, stop: int) -> _Node:
         """Halve by position, so that copies cannot unbalance the tree."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hangarworks.llm.exact_search import LengthSortedIndex, top_inner_products
-from hangarworks.llm.vantage_search import VantagePointTree, nearest_neighbours, recall
+from hangarworks.llm.vantage_search import LengthBands, VantagePointTree, nearest_neighbours, recall
 from hangarworks.llm.vector_grid import BestMatches
 
 ODD_VECTORS = [
@@ -120,3 +120,33 @@ def test_a_larger_factor_prunes_more_but_still_fills_every_list():
     exact, n_exact = searched(VantagePointTree(shard, 1, 8), shard, shard[:100], 20)
     loose, n_loose = searched(VantagePointTree(shard, 10, 8), shard, shard[:100], 20)
     assert n_loose < n_exact and (loose != exact).any() and (loose < len(shard)).all()
+
+
+@pytest.mark.parametrize("long_rows", [[1.9], [20], [1000], [20, 1000]], ids=str)
+def test_a_few_long_rows_do_not_hide_the_other_neighbours(spark, long_rows):
+    matrix = np.random.default_rng(5).normal(size=(2000, 16))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[1 : 1 + len(long_rows)] *= np.array(long_rows)[:, None]
+    rows = vectors(spark, list(enumerate(matrix.tolist())))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 20, relaxation=1.1).collect()
+    exact = {(query, row) for query, _, row, _ in brute_force(matrix, 20, 20)}
+    share = len(exact & {(row.query_id, row.vec_id) for row in found}) / len(exact)
+    assert share >= 0.9
+
+
+def test_the_factor_spares_the_lift_of_shorter_rows_in_one_tree():
+    shard = np.random.default_rng(6).normal(size=(6000, 3))
+    shard /= np.linalg.norm(shard, axis=1, keepdims=True)
+    shard[-1] *= 1.9
+    found, _ = searched(VantagePointTree(shard, 1.1, 8), shard, shard[:100], 20)
+    exact = np.argsort(-shard[:100] @ shard.T)[:, :20]
+    share = np.mean([np.isin(*of_query) for of_query in zip(exact, found)])
+    assert share >= 0.9
+
+
+def test_factor_one_is_exact_across_bands_of_lengths():
+    random = np.random.default_rng(7)
+    shard = np.abs(random.normal(size=(3000, 6))) * random.lognormal(sigma=3, size=(3000, 1))
+    queries = np.vstack([shard[:30], -shard[:30], random.normal(size=(30, 6))])
+    found, _ = searched(LengthBands(shard, 1, 8), shard, queries, 20)
+    assert (found == np.argsort(-queries @ shard.T)[:, :20]).all()
