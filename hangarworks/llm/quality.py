@@ -12,12 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarworks.llm.batches import list_rows, slices
+from hangarworks.llm.batches import binary_rows, list_rows, scramble, slices, text_bytes
+from hangarworks.llm.tables import stored
 from hangarworks.llm.text_features import N_FEATURES, N_STATISTICS, text_features
 
 # Statistics that vary less than this are not scaled up further.
 _LEAST_SPREAD = 0.1
-_LEARNING_RATE = 0.1
+# The fit ends when a step promises to lower the risk by less than this.
+_TOLERANCE = 1e-6
+
+# Adds up a function of (feature rows, the half that each is in) over all unlabelled documents.
+_Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,149 +58,272 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what the documents whose ids are in `trusted` have that some of the others lack.
 
-    The fit uses at most `sample_size` trusted and as many unlabelled documents, chosen by hashes
-    of their ids; only their features are collected. `prior` replaces the estimated good share.
+    Every document enters the fit as an unlabelled one: the features are stored once, and each step
+    is a sum over that table. Of the trusted documents at most `sample_size` serve as good examples,
+    chosen by hashes of their ids; only their features are collected. `prior` replaces the estimated
+    good share.
 
     Null ids and ids without a document are ignored, null texts count as empty, and repeated rows
     once. Other columns are ignored. With fewer than two trusted documents, as from empty tables,
     nothing can be told apart and every text scores 1.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    present = texts.select("id").where("id IS NOT NULL").distinct()
-    known_good = present.join(trusted.select(F.col(id_column).alias("id")), "id", "semi")
-    positives, unlabelled = _sample_features(texts, [known_good, present], sample_size)
+    table = _feature_table(texts.where("id IS NOT NULL"))
+    positives = _trusted_features(table, trusted.select(F.col(id_column).alias("id")), sample_size)
     if len(positives) < 2:
         return QualityModel(np.zeros(N_FEATURES), np.inf, 1.0)
-    return fit_features(positives, unlabelled, prior)
+    return _fit(positives, _total_over(table), prior)
 
 
 def fit_features(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float | None
 ) -> QualityModel:
-    """Fit the model on two samples of feature rows."""
-    centre, spread = unlabelled.mean(axis=0), np.ones(N_FEATURES, np.float32)
-    spread[:N_STATISTICS] = np.maximum(unlabelled[:, :N_STATISTICS].std(axis=0), _LEAST_SPREAD)
-    positives, unlabelled = (
-        np.pad((sample - centre) / spread, ((0, 0), (0, 1)), constant_values=1)
-        for sample in (positives, unlabelled)
-    )
+    """Fit the model on feature rows that are in memory."""
+    rows = unlabelled.astype(float)
+    # Taking rows in turn could put all texts of a kind that recurs evenly into the same half.
+    halves = (scramble(np.arange(len(rows))) % 2).astype(int)
+    return _fit(positives, lambda measure: measure(rows, halves), prior)
+
+
+def _feature_table(texts: DataFrame) -> DataFrame:
+    """Store one row per `id`, with its packed `features` and the `half` of the corpus it is in."""
+
+    @F.arrow_udf("binary")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(binary_rows, _feature_batches(batches))
+
+    described = texts.select("id", describe("text").alias("features"))
+    one_per_id = described.groupBy("id").agg(F.max("features").alias("features"))
+    return stored(one_per_id.withColumn("half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))))
+
+
+def _feature_batches(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    for texts in batches:
+        for rows in slices(texts):
+            yield text_features(texts[rows])
+
+
+def _unpack(features: pa.Array) -> np.ndarray:
+    return text_bytes(features)[0].view(np.float32).reshape(-1, N_FEATURES).astype(float)
+
+
+def _trusted_features(table: DataFrame, trusted: DataFrame, size: int) -> np.ndarray:
+    """The features of up to `size` trusted documents, in the order of their ids."""
+    known_good = table.select("id").join(trusted, "id", "semi")
+    chosen = known_good.orderBy(F.xxhash64("id", F.lit(0))).limit(size)
+    rows = table.join(F.broadcast(chosen), "id").toArrow().sort_by("id")
+    return _unpack(rows["features"].combine_chunks())
+
+
+def _total_over(table: DataFrame) -> _Total:
+    """Sums over the feature table. A task holds one batch, and each core hands in one sum."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    rows = table.select("features", "half").coalesce(n_cores)
+
+    def total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        shape = measure(np.empty((0, N_FEATURES)), np.empty(0, int)).shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                sums += measure(_unpack(batch["features"]), batch["half"].to_numpy())
+            yield pa.record_batch([list_rows(sums.reshape(1, -1))], ["sums"])
+
+        of_tasks = rows.mapInArrow(add_up, "sums array<double>").toArrow()["sums"]
+        return of_tasks.combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
+
+    return total
+
+
+def _fit(positives: np.ndarray, total: _Total, prior: float | None) -> QualityModel:
+    counts, sums, squares = total(lambda rows, _: np.stack([(rows**n).sum(0) for n in range(3)]))
+    centre = sums / counts
+    spread = np.sqrt(np.maximum(squares / counts - centre**2, _LEAST_SPREAD**2))
+    spread[N_STATISTICS:] = 1
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
+
+    def scaled_total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        return total(lambda rows, halves: measure(scaled(rows), halves))
+
+    positives = scaled(positives)
     if prior is None:
-        prior = estimate_prior(positives, unlabelled)
+        prior = estimate_prior(positives, scaled_total)
     # The convex loss finds the right region; the bounded one then forgives wrongly trusted texts.
-    weights = np.zeros(N_FEATURES + 1, np.float32)
+    weights = np.zeros(N_FEATURES + 1)
     for loss in (_logistic_loss, _sigmoid_loss):
-        weights = _descend(
-            _risk_gradient(positives, unlabelled, prior, loss), weights, len(positives)
-        )
-    slopes = (weights[:-1] / spread).astype(float)
+        risk = _non_negative_risk(positives, scaled_total, counts[0], prior, loss)
+        weights = _minimise(risk, weights, len(positives))
+    slopes = weights[:-1] / spread
     return QualityModel(slopes, float(weights[-1] - slopes @ centre), prior)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positives: np.ndarray, total: _Total) -> float:
     """The share of good texts among the unlabelled ones.
 
-    Each half of the samples is ranked by a model that tells trusted from unlabelled in the other
-    half. The top of the ranking is purely good, so there the unlabelled share over the trusted
-    share is the prior. The cut with the least upper confidence bound is used. One standard error
-    is taken off, since too high a prior lets bad texts pass while a slightly low one is harmless.
+    Each half of the texts is ranked by a model of the other half. The first models only tell
+    trusted from unlabelled. They mix some bad texts in with the good, so their estimate is rough.
+    Models that are fitted with it to tell good from bad rank more cleanly, and give the final one.
     """
-    ranked_positives, ranked_unlabelled = [], []
-    for half in (0, 1):
-        seen, unseen = slice(half, None, 2), slice(1 - half, None, 2)
-        gradient = _contrast_gradient(positives[seen].copy(), unlabelled[seen].copy())
-        weights = _descend(gradient, np.zeros_like(positives[0]), len(positives[seen]))
-        ranked_positives.append(positives[unseen] @ weights)
-        ranked_unlabelled.append(unlabelled[unseen] @ weights)
-    cuts = np.sort(np.concatenate(ranked_positives))
-    others = np.sort(np.concatenate(ranked_unlabelled))
-    trusted_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_share = 1 - np.searchsorted(others, cuts) / len(others)
-    error = 0.5 * np.sqrt(1 / len(cuts) + 1 / len(others))
-    best = np.argmin((unlabelled_share + 4 * error) / trusted_share)
-    return float(np.clip(unlabelled_share[best] / trusted_share[best] * (1 - error), 0.01, 0.99))
+    sizes = total(lambda _, halves: np.bincount(halves, minlength=2))
+    parts = [(positives[half::2], _half_of(total, half), max(sizes[half], 1)) for half in (0, 1)]
+    rankers = np.zeros((2, N_FEATURES + 1))
+    for half, (seen, others, size) in enumerate(parts):
+        rankers[half] = _minimise(_contrast_risk(seen, others, size), rankers[half], len(seen))
+    rough = _best_bin_share(positives, total, rankers)
+    for half, (seen, others, size) in enumerate(parts):
+        risk = _non_negative_risk(seen, others, size, rough, _logistic_loss)
+        rankers[half] = _minimise(risk, rankers[half], len(seen))
+    return _best_bin_share(positives, total, rankers)
 
 
-def _sample_features(texts: DataFrame, id_sets: list[DataFrame], size: int) -> list[np.ndarray]:
-    """The features of up to `size` texts from each set of ids, read in one scan of the texts."""
-    first, second = (
-        ids.orderBy(F.xxhash64("id", F.lit(n))).limit(size).withColumn("sample", F.lit(n))
-        for n, ids in enumerate(id_sets)
-    )
+def _half_of(total: _Total, half: int) -> _Total:
+    def half_total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        return total(lambda rows, halves: measure(rows[halves == half], halves[halves == half]))
 
-    @F.arrow_udf("array<float>")
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(list_rows, _feature_batches(batches))
+    return half_total
 
-    chosen = texts.join(F.broadcast(first.union(second)), "id")
-    described = chosen.select("sample", "id", describe("text").alias("features"))
-    one_per_id = described.groupBy("sample", "id").agg(F.max("features").alias("features"))
-    rows = one_per_id.toArrow().sort_by("id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return [features[rows["sample"].to_numpy() == n] for n in range(len(id_sets))]
 
+def _best_bin_share(positives: np.ndarray, total: _Total, rankers: np.ndarray) -> float:
+    """The prior that follows from ranking each half by the other half's weights.
 
-def _feature_batches(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    for texts in batches:
-        for rows in slices(texts):
-            yield text_features(texts[rows])
+    The top of the ranking is purely good, so there the unlabelled share over the trusted share is
+    the prior. The cut with the least upper confidence bound is used. One standard error is taken
+    off, since too high a prior lets bad texts pass while a slightly low one is harmless.
+    """
+
+    def rank(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return (rows * rankers[1 - halves]).sum(axis=1)
+
+    cuts = np.sort(rank(positives, np.arange(len(positives)) % 2))
 
+    def histogram(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        n_cuts_reached = np.searchsorted(cuts, rank(rows, halves), "right")
+        return np.bincount(n_cuts_reached, minlength=len(cuts) + 1)
 
-def _risk_gradient(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, loss: Callable
-) -> Callable[[np.ndarray], np.ndarray]:
-    """The gradient of the risk of rejecting good texts plus that of accepting bad ones.
+    counts = total(histogram)
+    trusted_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+    unlabelled_share = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    error = 0.5 * np.sqrt(1 / len(cuts) + 1 / counts.sum())
+    best = np.argmin((unlabelled_share + 4 * error) / trusted_share)
+    return float(np.clip(unlabelled_share[best] / trusted_share[best] * (1 - error), 0.01, 0.99))
+
+
+def _non_negative_risk(
+    positives: np.ndarray, total: _Total, n_unlabelled: float, prior: float, loss: Callable
+) -> Callable:
+    """The risk of rejecting good texts, and that of accepting bad ones.
 
     The latter is the risk of accepting unlabelled texts less the good ones' part in it. Below zero
     it can only be overfitted, so there it counts as zero.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        margins = positives @ weights
-        _, slopes = loss(margins)
-        good_as_bad, good_slopes = loss(-margins)
-        all_as_bad, all_slopes = loss(-(unlabelled @ weights))
-        if all_as_bad.mean() < prior * good_as_bad.mean():
-            return prior * slopes @ positives / len(positives)
-        of_positives = prior * (slopes + good_slopes) @ positives / len(positives)
-        return of_positives - all_slopes @ unlabelled / len(unlabelled)
+    def risk(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        all_as_bad = total(lambda rows, _: _summed_loss(-rows, weights, loss)) / n_unlabelled
+        good_as_good = _summed_loss(positives, weights, loss) / len(positives)
+        good_as_bad = _summed_loss(-positives, weights, loss) / len(positives)
+        return prior * good_as_good, all_as_bad - prior * good_as_bad
+
+    return risk
+
+
+def _contrast_risk(positives: np.ndarray, total: _Total, n_unlabelled: float) -> Callable:
+    """The risk of a balanced logistic regression between trusted and unlabelled texts."""
+
+    def risk(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        others = total(lambda rows, _: _summed_loss(-rows, weights, _logistic_loss)) / n_unlabelled
+        both = _summed_loss(positives, weights, _logistic_loss) / len(positives) + others
+        return both, np.zeros_like(both)
+
+    return risk
 
-    return gradient
 
+def _summed_loss(rows: np.ndarray, weights: np.ndarray, loss: Callable) -> np.ndarray:
+    """The loss of all rows, as a quadratic in the step away from `weights`."""
+    losses, slopes, curvatures = loss(rows @ weights)
+    return _quadratic(losses.sum(), slopes @ rows, (rows.T * curvatures) @ rows)
 
-def _contrast_gradient(ones: np.ndarray, others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The gradient of a balanced logistic regression between two samples."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        towards = _logistic_loss(ones @ weights)[1] @ ones / len(ones)
-        return towards - _logistic_loss(-(others @ weights))[1] @ others / len(others)
+def _quadratic(value: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """A second-order expansion as one matrix, so that expansions can be added and scaled."""
+    return np.block([[hessian, gradient[:, None]], [gradient, 2 * value]])
 
-    return gradient
 
+def _value(quadratic: np.ndarray, step: np.ndarray) -> float:
+    point = np.append(step, 1)
+    return point @ quadratic @ point / 2
 
-def _descend(
-    gradient: Callable, weights: np.ndarray, n_examples: int, n_steps: int = 200
-) -> np.ndarray:
-    """Adam with a falling step, and a ridge penalty on all weights but the last, the intercept."""
+
+def _minimise(risk: Callable, weights: np.ndarray, n_examples: int) -> np.ndarray:
+    """Damped Newton steps, with a ridge penalty on all weights but the last, the intercept.
+
+    `risk` gives two quadratics around some weights; the second counts only above zero. Each call
+    is a pass over the corpus, and with curvatures tens of passes do the work of hundreds.
+    """
     penalty = np.full_like(weights, 1e-4 + 0.1 / n_examples)
     penalty[-1] = 0
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, n_steps + 1):
-        slope = gradient(weights) + penalty * weights
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / n_steps) * direction
-    return weights
+    stay = np.zeros_like(weights)
+
+    def around(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        plain, clipped = risk(point)
+        ridge = _quadratic(penalty @ point**2 / 2, penalty * point, np.diag(penalty))
+        return plain + ridge, clipped
+
+    def height(plain: np.ndarray, clipped: np.ndarray, step: np.ndarray) -> float:
+        return _value(plain, step) + max(_value(clipped, step), 0)
+
+    here, damping = around(weights), 1e-3
+    while True:
+        step = _newton_step(*here, damping)
+        promised = height(*here, stay) - height(*here, step)
+        if not promised > _TOLERANCE:
+            return weights
+        there = around(weights + step)
+        gained = height(*here, stay) - height(*there, stay)
+        if gained > 0:
+            weights, here = weights + step, there
+        if gained > promised / 2:
+            damping = max(damping / 4, 1e-8)
+        elif not gained > promised / 10:
+            damping = max(damping * 8, 1e-4)
+
+
+def _newton_step(plain: np.ndarray, clipped: np.ndarray, damping: float) -> np.ndarray:
+    """The step to the least of `plain + max(clipped, 0)`.
+
+    That often lies where `clipped` is just zero. Bisection finds the share of it that leads there.
+    """
+
+    def step(share: float) -> np.ndarray:
+        both = plain + share * clipped
+        curvatures, axes = np.linalg.eigh(both[:-1, :-1])
+        # Taking each curvature as positive leads away from saddles instead of towards them.
+        return -axes @ (both[-1, :-1] @ axes / (np.abs(curvatures) + damping))
+
+    if _value(clipped, without := step(0)) <= 0:
+        return without
+    low, high, found = 0.0, 1.0, step(1)
+    while _value(clipped, found) < -_TOLERANCE / 10 and high - low > 1e-12:
+        middle = (low + high) / 2
+        if _value(clipped, tried := step(middle)) > 0:
+            low = middle
+        else:
+            high, found = middle, tried
+    return found
 
 
-def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss of each margin, and its derivative."""
-    return np.logaddexp(0, -margins), -_sigmoid(-margins)
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss of each margin, and its first and second derivatives."""
+    wrong = _sigmoid(-margins)
+    return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
 
 
-def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss of each margin, and its derivative."""
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss of each margin, and its first and second derivatives."""
     losses = _sigmoid(-margins)
-    return losses, losses * (losses - 1)
+    slopes = losses * (losses - 1)
+    return losses, slopes, slopes * (2 * losses - 1)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -67,6 +67,22 @@ def test_odd_rows_are_fitted_on_and_scored(spark):
     assert np.allclose(again.weights, model.weights)
 
 
+def test_every_unlabelled_document_enters_the_fit_whatever_the_sample_size(spark):
+    texts = [sentences(seed) for seed in range(1500)] + [junk(seed) for seed in range(3)]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    model = fit_quality_model(rows, rows.where("doc_id < 100"), sample_size=100, prior=0.9)
+    whole = fit_features(features(texts[:100]), features(texts), 0.9)
+    assert np.allclose(model.weights, whole.weights)
+    assert model.intercept == pytest.approx(whole.intercept)
+
+
+def test_the_prior_is_not_so_high_that_bad_texts_pass():
+    trusted = features([sentences(seed) for seed in range(5000, 5400)])
+    model = fit_features(trusted, features(mixed(range(1500), 1)), None)
+    assert model.prior <= 0.9
+    assert not accepted(model, [junk(seed) for seed in range(9000, 9300)]).any()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
 def test_with_nothing_trusted_nothing_is_rejected(spark, rows):
     model = fit_quality_model(
