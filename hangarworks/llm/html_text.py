@@ -91,7 +91,7 @@ def extract(html: str) -> str:
     content = [node for node in nodes if node.chars and not node.is_furniture]
     if not content:
         return ""
-    path = [max(content, key=_claim)]
+    path = [max(content, key=lambda node: _claim(node, nodes[0]))]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
@@ -112,7 +112,7 @@ class _Node:
     in_article: bool = False
     has_title: bool = False
     is_with_title: bool = False
-    in_titled_article: bool = False
+    titled_article: "_Node | None" = None
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -260,7 +260,7 @@ def _measure(nodes: list[_Node]) -> None:
         holds_title = any(child.tag == "h1" for child in node.children)
         node.is_with_title = node.parent.is_with_title or holds_title
         is_titled_article = node.tag == "article" and node.has_title
-        node.in_titled_article = node.parent.in_titled_article or is_titled_article
+        node.titled_article = node if is_titled_article else node.parent.titled_article
     for node in reversed(below):
         if node.is_furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -285,13 +285,18 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, base)
 
 
-def _claim(node: _Node) -> tuple[bool, float]:
+def _claim(node: _Node, body: _Node) -> float:
     """A subtree's claim to be the article. Lying with the page's title outweighs long comments.
 
+    An `<article>` with a title triples that weight if it holds a third of the page's plain text.
+    With less it may be a teaser, so its weight shrinks with its share until density alone counts.
     The boxes of a page's layout add up to more than a short article, so their sum counts less.
     """
-    weight = (3 if node.is_with_title else 1) / (3 if _is_layout(node) else 1)
-    return node.in_titled_article, node.density_sum * weight
+    weight = 3 if node.is_with_title else 1
+    if article := node.titled_article:
+        share = (article.chars - article.link_chars) / max(body.chars - body.link_chars, 1)
+        weight = max(3 * weight * min(3 * share, 1), 1)
+    return node.density_sum * weight / (3 if _is_layout(node) else 1)
 
 
 def _is_layout(node: _Node) -> bool:
@@ -315,7 +320,8 @@ def _article_parts(path: list[_Node], threshold: float) -> list[_Node]:
         place = parent.children.index(node)
         previous = parent.children[place - 1]
         is_site_name = parent.tag == "body" and previous.tag != "h1"
-        is_title = previous.has_title and not (previous.link_chars or is_complete or is_site_name)
+        lends_title = previous.has_title and previous.tag != "article"
+        is_title = lends_title and not (previous.link_chars or is_complete or is_site_name)
         chosen = [
             (other.tag in _PROSE and takes_prose)
             or (n == place - 1 and is_title)

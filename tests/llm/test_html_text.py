@@ -21,6 +21,7 @@ REMARKS = "".join(
     f'<div><a href="/u">reader</a><p>{sentences(50 + n, 2)}</p></div>' for n in range(4)
 )
 LONG_COMMENTS = "".join(f"<article><p>{sentences(60 + n, 20)}</p></article>" for n in range(5))
+TEASER = "<article><h1>Teaser</h1><p>One line.</p></article>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav><ul>{LINKS}</ul></nav><main>
         <article><header><h1>{TITLE}</h1></header><div>{BODY}</div>
@@ -70,6 +71,24 @@ def test_a_short_article_beats_the_sum_of_the_unnamed_boxes_around_it():
     assert extract(paragraphs(boxes, "div")) == story
 
 
+@pytest.mark.parametrize("wrapper", ["body", "div", "main"])
+@pytest.mark.parametrize("teaser_first", [False, True])
+def test_a_long_story_beats_a_titled_teaser_beside_it(wrapper, teaser_first):
+    story = f"<div>{BODY}</div>"
+    both = TEASER + story if teaser_first else story + TEASER
+    for menu in ("", f"<ul>{LINKS}</ul>"):
+        assert extract(f"{menu}<{wrapper}>{both}</{wrapper}>") == "\n\n".join(PARAGRAPHS)
+
+
+def test_a_story_of_one_paragraph_is_not_lost_to_a_teaser():
+    story = sentences(7, 20)
+    assert story in extract(f"{TEASER}<div><p>{story}</p></div>")
+
+
+def test_a_titled_article_still_outweighs_longer_unnamed_comments():
+    assert extract(f"<article><h1>{TITLE}</h1>{BODY}</article><div>{REMARKS * 12}</div>") == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
