@@ -3,15 +3,19 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarworks.functions.numbers import double_literal
 from hangarworks.functions.text import one_of
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
+from hangarworks.operators.frames import summarize
 from hangarworks.operators.lookup import look_up
 from hangarworks.session import min_slice_rows, task_count
 
+# A tail is busy if this many of its size would overfill a part of the training rows.
+_BUSY_TAILS_PER_PART = 16
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -74,9 +78,26 @@ def evenly_split(train: DataFrame, encoding: Encoding) -> DataFrame:
 
     One shuffle here keeps a large task from slowing every pass, and makes the fit repeatable.
     """
-    spark = train.sparkSession
-    n_tasks = min(task_count(spark), math.ceil(encoding.n_rows / min_slice_rows(spark)))
-    return train.repartition(n_tasks, "event_id").sortWithinPartitions("event_id")
+    n_parts = _part_count(train.sparkSession, encoding.n_rows)
+    return train.repartition(n_parts, "event_id").sortWithinPartitions("event_id")
+
+
+def split_by_tail(train: DataFrame, encoding: Encoding) -> DataFrame:
+    """Like `evenly_split`, but a tail's rows stay together, so its sums leave only one task.
+
+    The few tails that would fill a good part of a task are still dealt over all of them.
+    """
+    n_parts = _part_count(train.sparkSession, encoding.n_rows)
+    if n_parts == 1:
+        return evenly_split(train, encoding)
+    most_rows = encoding.n_rows // (n_parts * _BUSY_TAILS_PER_PART)
+    busy = summarize(train, [TAIL], is_busy=f"count(1) > {most_rows}").where("is_busy")
+    return (
+        train.join(F.broadcast(busy), TAIL, "left")
+        .repartition(n_parts, F.expr(f"IF(is_busy, event_id, {TAIL})"))
+        .sortWithinPartitions(TAIL, "event_id")
+        .select(*train.columns)
+    )
 
 
 def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
@@ -98,6 +119,10 @@ def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+def _part_count(spark: SparkSession, n_rows: int) -> int:
+    return min(task_count(spark), math.ceil(n_rows / min_slice_rows(spark)))
+
+
 def _usable_scaling(center: float | None, spread: float | None) -> tuple:
     if spread is None or not math.isfinite(center + spread):
         return None, None

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hangarworks.functions.numbers import double_array, double_literal
 from hangarworks.functions.text import literals
-from hangarworks.model.encoding import Encoding, evenly_split
+from hangarworks.model.encoding import Encoding, split_by_tail
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
 from hangarworks.model.linear import LinearModel, Term
 from hangarworks.operators.frames import derive, summarize
@@ -80,7 +80,7 @@ class _NewtonStep:
 def fit_logistic(train: DataFrame, encoding: Encoding) -> LinearModel:
     """Fit the model on rows that hold both labels, with the encoding learnt from them."""
     terms = _shared_terms(encoding)
-    design = materialize(_design(evenly_split(train, encoding), encoding, terms))
+    design = materialize(_design(split_by_tail(train, encoding), encoding, terms))
     step, length = _newton_step(design, _Point(np.zeros(len(terms)))), 1.0
     for _ in range(_MAX_PASSES):
         if step.promised_gain <= _TOLERANCE * step.objective:

@@ -49,6 +49,25 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, column):
+    """Run the query, and count the rows that went through shuffles that carry the column."""
+
+    def count(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(n)) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec" and column in node.schema().catalogString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    frame = frame.select("*")
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def brute_average_precision(scores, labels):
     """The mean, over the positives, of the precision among all rows that score at least as high."""
     scores, labels = np.asarray(scores), np.asarray(labels)
