@@ -16,7 +16,7 @@ from hangarworks.functions.parsing import parse_flag, parse_number, parse_time
 from hangarworks.functions.text import is_blank, literal, one_of
 from hangarworks.ingest.lookups import with_aircraft_known, with_canonical_base
 from hangarworks.operators.dedupe import keep_greatest
-from hangarworks.operators.lookup import look_up
+from hangarworks.operators.lookup import mark_known
 from hangarworks.operators.rules import Rule, with_parsed
 from hangarworks.sources.extracts import EVENT_FIELDS, apply_extract_rules
 from hangarworks.sources.fleet import Fleet
@@ -43,7 +43,6 @@ EVENT_RULES = (
 
 # Columns on which versions cannot differ once they agree on the column named here.
 _SETTLED_BY = {
-    "component_class": "component_id",
     "duration_hours": "closed_at",
     "exceeds_48h": "closed_at",
     "record_loaded_at": "event_id",
@@ -59,7 +58,7 @@ def check_events(
 ) -> DataFrame:
     """Check raw events against the fleet's dimensions and the crosswalk of base spellings.
 
-    Gives the fact's columns, the register's `component_class` and the `carry` columns of `raw`.
+    Gives the fact's columns and the `carry` columns of `raw`, which may be read more than once.
     A row that has a `batch_id` of its own keeps it. Optional values that cannot be read become
     null without rejecting the row. The duration is the time from opening to closing, because the
     source's column of that name holds booked labour.
@@ -74,14 +73,12 @@ def check_events(
         staffing_level=parse_number,
         parts_backorder=parse_flag,
     )
-    register = fleet.components().selectExpr(
-        "component_id", "true AS component_known", "component_class AS registered_class"
-    )
+    register = fleet.components().select("component_id")
     rows = with_aircraft_known(with_canonical_base(rows, aliases, raw), fleet.aircraft(), raw)
     duration = hours_between("parsed_opened_at", "parsed_closed_at")
     own_batch = "batch_id" if "batch_id" in raw.columns else "NULL"
     return apply_extract_rules(
-        look_up(rows, register, "component_id", like=raw),
+        mark_known(rows, register, "component_known", source=raw),
         EVENT_RULES,
         EVENT_FIELDS,
         output=[
@@ -105,7 +102,6 @@ def check_events(
             "parsed_record_loaded_at AS record_loaded_at",
             f"CAST({duration} > {LONG_REPAIR_HOURS} AS int) AS exceeds_48h",
             f"coalesce({own_batch}, {literal(batch_id)}) AS batch_id",
-            "registered_class AS component_class",
             *carry,
         ],
     )

@@ -8,9 +8,9 @@ from hangarworks.ingest.events import check_events, latest_versions
 from hangarworks.ingest.flights import check_flights
 from hangarworks.ingest.inventory import check_inventory
 from hangarworks.ingest.registers import check_aircraft, check_components
-from hangarworks.operators.dedupe import keep_greatest
+from hangarworks.operators.dedupe import keep_greatest, split_repeats
 from hangarworks.operators.lineage import materialize
-from hangarworks.operators.lookup import is_plainly_small
+from hangarworks.operators.lookup import is_plainly_small, look_up
 from hangarworks.operators.rules import accepted
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
@@ -39,8 +39,17 @@ class FleetPreview:
 
     def events(self, *columns: str) -> DataFrame:
         """The named columns of the event fact, which may include the register's class."""
-        wanted = columns or tuple(tables.FACT_EVENTS.columns)
-        return latest_versions(accepted(self.checked_events()), wanted)
+        if "component_class" in columns:
+            own = dict.fromkeys("component_id" if x == "component_class" else x for x in columns)
+            classes = self.components().select("component_id", "component_class")
+            events = look_up(self.events(*own), classes, "component_id", like=self.event_keys())
+            return events.select(*columns)
+        raw, wanted = self.raw.events(), columns or tuple(tables.FACT_EVENTS.columns)
+        if is_plainly_small(raw):
+            return latest_versions(accepted(self.checked_events(raw)), wanted)
+        parts = split_repeats(raw, tables.FACT_EVENTS.key)
+        rivals, single = (accepted(self.checked_events(part)) for part in parts)
+        return single.select(*wanted).unionByName(latest_versions(rivals, wanted))
 
     def event_keys(self) -> DataFrame:
         """The aircraft and component of every raw event."""

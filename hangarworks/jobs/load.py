@@ -156,17 +156,15 @@ class Load:
 
     def _replace_batch(self, table: Table, checked: DataFrame) -> DataFrame:
         checked, counts = materialize_measuring(checked, **_COUNTS)
-        n_stored = self._warehouse.replace(table, _table_rows(table, checked), self._batch_id)
+        rows = _table_rows(table, checked, counts["n_valid"])
+        n_stored = self._warehouse.replace(table, rows, self._batch_id)
         self._count(table, self._batch_id, n_stored=n_stored, **counts)
         return checked
 
     def _add_to_batches(self, table: Table, checked: DataFrame) -> None:
         keys = f"count(DISTINCT IF(rule_broken IS NULL, {table.key}, NULL))" if table.key else "0"
-        _, batches = concurrently(
-            self._warehouse.spark,
-            partial(self._add, table, _table_rows(table, checked)),
-            summarize(checked, ["batch_id"], n_stored=keys, **_COUNTS).collect,
-        )
+        batches = summarize(checked, ["batch_id"], n_stored=keys, **_COUNTS).collect()
+        self._add(table, _table_rows(table, checked, sum(counts.n_valid for counts in batches)))
         for counts in batches:
             self._count(table, **counts.asDict())
 
@@ -206,11 +204,11 @@ class Load:
         self._warehouse.replace_loads(table, rows, loads)
 
 
-def _table_rows(table: Table, checked: DataFrame) -> DataFrame:
+def _table_rows(table: Table, checked: DataFrame, n_valid: int) -> DataFrame:
     """The rows to store. Those without a key get an id that no other load gives out."""
     rows = accepted(checked).selectExpr(*table.columns)
     if table.key:
-        return best_per_batch(table, rows)
+        return best_per_batch(table, rows, n_valid)
     return derive(rows, id=f"concat('{uuid.uuid4().hex}-', hex(monotonically_increasing_id()))")
 
 

@@ -41,26 +41,24 @@ def build_features(
 
     `prior_event_count` counts all of the component's events that were opened earlier, with equal
     times ordered by id. Events that are only counted go through that sort without their details.
-    Stored events get their class after it, raw ones have it from their validation.
+    The others get their class after it.
     """
     scanned = fleet.scans_events
-    details = _DETAILS if scanned else (*_DETAILS, "component_class")
-    events = fleet.events("component_id", *_HISTORY_ORDER, *details)
+    events = fleet.events("component_id", *_HISTORY_ORDER, *_DETAILS)
     history = events.selectExpr(
-        "component_id", *_HISTORY_ORDER, f"IF({where}, struct({', '.join(details)}), NULL) AS own"
+        "component_id", *_HISTORY_ORDER, f"IF({where}, struct({', '.join(_DETAILS)}), NULL) AS own"
     )
     if of_components is not None:
-        like = events if scanned else None
-        history = look_up(history, of_components, "component_id", "semi", like=like)
+        history = look_up(history, of_components, "component_id", "semi", like=fleet.event_keys())
     is_scan = scanned and of_components is None
     rows = (
         positions(history, _HISTORY_ORDER, ["component_id"], stored=is_scan)
         .where("own IS NOT NULL")
         .selectExpr("component_id", *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count")
     )
-    if scanned:
-        classes = fleet.components().select("component_id", "component_class")
-        rows = look_up(rows, classes, "component_id", "inner", like=events.where(where))
+    classes = fleet.components().select("component_id", "component_class")
+    like = events.where(where) if scanned else fleet.event_keys()
+    rows = look_up(rows, classes, "component_id", "inner", like=like)
     return derive(
         rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)"
     ).selectExpr(*FEATURES.columns)

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import summarize
-from hangarworks.operators.lineage import materialize_measuring
-from hangarworks.operators.lookup import rows_with_keys
+from hangarworks.operators.lineage import materialize, materialize_measuring
+from hangarworks.operators.lookup import rows_with_keys, split_by_keys
 
 # The column in which stored versions carry their `content_digest`.
 DIGEST = "content_digest"
@@ -35,6 +35,15 @@ def keep_greatest(
     return best.selectExpr(*(name if name == key else f"best.{name}" for name in rows.columns))
 
 
+def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Of rows that are cheap to read, those whose key may repeat and those without any rival.
+
+    Only the keys are shuffled. So the second part can skip `keep_greatest` and its two sorts.
+    """
+    repeated = summarize(rows, [key], _n="count(1)").where("_n > 1").select(key)
+    return split_by_keys(rows, materialize(repeated))
+
+
 def content_digest(columns: Iterable[str]) -> str:
     """A hash on which two versions agree if they differ at most in `batch_id`, the last column."""
     content = (f"{name} IS NULL, {name}" for name in columns if name != "batch_id")

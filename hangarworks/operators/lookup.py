@@ -4,9 +4,9 @@ A small table is broadcast, and then skew does not matter. But registers grow wi
 the size is checked first. Beyond the limit the join is shuffled and the hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarworks.operators.frames import derive, summarize
@@ -22,6 +22,7 @@ _SAMPLES_PER_SALT = 25
 
 # The 64-bit words of a Bloom filter. That bounds its broadcast, and suits ten million keys.
 _FILTER_WORDS = 1 << 20
+_BYTES_PER_WORD = 32
 
 
 def look_up(
@@ -48,6 +49,22 @@ def look_up(
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def mark_known(rows: DataFrame, keys: DataFrame, flag: str, *, source: DataFrame) -> DataFrame:
+    """Add `flag`: true if the row's key is in a table of that one unique column, else null.
+
+    Nearly all references to a large table are sound, so the keys that it lacks are looked up in
+    its place. Then only keys are shuffled, unless even those are too many to broadcast. `source`
+    is cheap to read and must hold every key of `rows`.
+    """
+    (key,) = keys.columns
+    if is_plainly_small(keys):
+        return look_up(rows, derive(keys, **{flag: "true"}), key)
+    lacking = source.select(key).distinct().join(keys.hint("merge"), key, "anti")
+    marked = look_up(rows, derive(lacking, _lacking="true"), key, like=source)
+    is_known = f"IF({key} IS NULL OR _lacking, NULL, true)"
+    return derive(marked, **{flag: is_known}).drop("_lacking")
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a table of that one column, where no key can be hot.
 
@@ -58,13 +75,23 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     keys, is_small = _measured(keys)
     if is_small:
         return rows.join(F.broadcast(keys), key, "semi")
-    word = f"pmod(xxhash64({key}), {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}))" for n in range(4))
-    words = F.broadcast(summarize(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})"))
-    likely = rows.join(words, F.expr(f"{word} = _word AND _bits | {bits} = _bits"), "semi")
+    likely = rows.join(*_bloom_filter(keys, _FILTER_WORDS), "semi")
     return likely.join(keys.hint("merge"), key, "semi")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a table of that one column, and those whose key surely is not.
+
+    A Bloom filter decides, so no row is shuffled. It keeps to the broadcast limit; the fuller it
+    is, the more rows fall into the first part. Each part reads `rows`.
+    """
+    n_words = min(_FILTER_WORDS, broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD)
+    if n_words < 1:
+        return rows, rows.limit(0)
+    bloom = _bloom_filter(keys, n_words)
+    return rows.join(*bloom, "semi"), rows.join(*bloom, "anti")
+
+
 def is_plainly_small(table: DataFrame) -> bool:
     """Whether a table may be broadcast because even all the files that it is made from could be.
 
@@ -87,6 +114,15 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, (measured["n_bytes"] or 0) <= broadcast_limit(table.sparkSession)
 
 
+def _bloom_filter(keys: DataFrame, n_words: int) -> tuple[DataFrame, Column]:
+    """A broadcast table and a join condition that all the keys meet, and few others."""
+    (key,) = keys.columns
+    word = f"pmod(xxhash64({key}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}))" for n in range(4))
+    words = summarize(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
+    return F.broadcast(words), F.expr(f"{word} = _word AND _bits | {bits} = _bits")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the keys that would fill a good part of a task, with their number of salts.
 

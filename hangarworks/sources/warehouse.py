@@ -26,9 +26,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hangarworks.functions.text import literal
-from hangarworks.operators.dedupe import DIGEST, content_digest, keep_greatest, losing_versions
+from hangarworks.operators.dedupe import (
+    DIGEST,
+    content_digest,
+    keep_greatest,
+    losing_versions,
+    split_repeats,
+)
 from hangarworks.operators.frames import ddl, derive, literal_frame
 from hangarworks.operators.lookup import is_plainly_small, look_up
+from hangarworks.session import min_slice_rows
 from hangarworks.sources import files, tables
 from hangarworks.sources.tables import Table
 
@@ -328,10 +335,17 @@ def _batch_and_part(load: str) -> tuple[str, str | None]:
     return (batch_id, part) if is_addition else (load, None)
 
 
-def best_per_batch(table: Table, rows: DataFrame) -> DataFrame:
-    """Each batch's own winning row for each key."""
+def best_per_batch(table: Table, rows: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Each batch's own winning row for each key.
+
+    Give `n_rows` if the rows are stored. If they are many, only repeated keys are then shuffled.
+    """
+    spark = rows.sparkSession
     within = ["batch_id"] if "batch_id" in table.columns else []
-    return keep_greatest(rows, table.key, table.precedence, within)
+    if n_rows <= min_slice_rows(spark) * spark.sparkContext.defaultParallelism:
+        return keep_greatest(rows, table.key, table.precedence, within)
+    rivals, single = split_repeats(rows, table.key)
+    return single.unionByName(keep_greatest(rivals, table.key, table.precedence, within))
 
 
 def _decode(folder_name: str) -> str:
