@@ -18,7 +18,7 @@ from hangarworks.ingest.registers import check_aircraft, check_components
 from hangarworks.operators.frames import derive, literal_frame, summarize
 from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.rules import accepted, rejected
-from hangarworks.session import concurrently
+from hangarworks.session import concurrently, min_slice_rows
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
 from hangarworks.sources.tables import Table
@@ -179,11 +179,26 @@ class Load:
             self._funnel.append(dict(zip(tables.QUALITY_METRICS.columns, values, strict=True)))
 
     def _store_rejects(self) -> None:
-        rejects = (quarantine_rows(source, checked) for source, checked in self._checked.items())
-        rows = reduce(DataFrame.unionByName, rejects).hint("rebalance")
+        """Gather sparse rejects into few files. Those that fill files as they lie do not move."""
+        sparse, parts = [], []
+        for source, checked in self._checked.items():
+            group = parts if self._rejects_fill_files(source) else sparse
+            group.append(quarantine_rows(source, checked))
+        if sparse:
+            parts.append(reduce(DataFrame.unionByName, sparse).hint("rebalance"))
+        rows = reduce(DataFrame.unionByName, parts)
         rows = derive(rows, quarantine_id="uuid()", quarantined_at=self._started_at)
         self._replace_own(tables.QUARANTINE, rows, one_of("source_table", self._checked))
 
+    def _rejects_fill_files(self, source: str) -> bool:
+        n_rejects = sum(
+            row["rows_quarantined"]
+            for row in self._funnel
+            if (row["table_name"], row["stage"]) == (SOURCES[source].name, "validate")
+        )
+        n_files = n_rejects // min_slice_rows(self._warehouse.spark)
+        return n_files > 0 and n_files >= self._checked[source].rdd.getNumPartitions()
+
     def _store_funnel(self) -> None:
         rows = literal_frame(self._warehouse.spark, tables.QUALITY_METRICS.columns, self._funnel)
         rows = derive(rows, metric_id="uuid()", created_at=self._started_at)

@@ -37,7 +37,8 @@ def replay_quarantined_events(warehouse: Warehouse, aliases: DataFrame) -> int:
         n_recovered="count_if(rule_broken IS NULL)",
     )
     if measured["n_recovered"]:
-        recovered = best_per_batch(FACT_EVENTS, accepted(checked).select(*FACT_EVENTS.columns))
+        versions = accepted(checked).select(*FACT_EVENTS.columns)
+        recovered = best_per_batch(FACT_EVENTS, versions, measured["n_recovered"])
         warehouse.add(FACT_EVENTS, recovered, f"replay {uuid.uuid4().hex}")
         refresh_calendar(warehouse)
     revised = checked.where("NOT rule_broken <=> former_rule").select("load_id").distinct()

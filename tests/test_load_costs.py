@@ -4,6 +4,7 @@ import pytest
 
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs.load import load_warehouse
+from hangarworks.jobs.replay import replay_quarantined_events
 from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
 from hangarworks.sources import tables
 from hangarworks.sources.raw import RawFolder
@@ -67,3 +68,13 @@ def test_only_repeated_events_are_shuffled_to_find_the_latest(spark, raw, wareho
     for events in (written[tables.FACT_EVENTS], FleetPreview(spark, raw.folder).events()):
         assert 0 < shuffled_rows(events, "notes") < N_EVENTS / 50
         assert_matches(events.drop("load_id"), expected(raw.folder, "ingest_events"))
+
+
+def test_many_rejects_are_stored_and_replayed_where_they_lie(raw, warehouse, written, monkeypatch):
+    aliases = raw.base_aliases()
+    monkeypatch.setattr(raw, "base_aliases", lambda: aliases.where("spelling = 'nth'"))
+    load_warehouse(raw, warehouse, sources=("aircraft", "components", "events"))
+    assert shuffled_rows(written[tables.QUARANTINE], "raw_row_json") == 0
+    assert replay_quarantined_events(warehouse, aliases) == N_EVENTS / 2 + 1
+    assert shuffled_rows(written[tables.FACT_EVENTS], "notes") < N_EVENTS / 50
+    assert_matches(warehouse.events(), expected(raw.folder, "ingest_events"))
