@@ -34,7 +34,7 @@ from hangarworks.operators.dedupe import (
     split_repeats,
 )
 from hangarworks.operators.frames import ddl, derive, literal_frame
-from hangarworks.operators.lookup import is_plainly_small, look_up
+from hangarworks.operators.lookup import is_plainly_small, look_up, split_by_keys
 from hangarworks.session import min_slice_rows
 from hangarworks.sources import files, tables
 from hangarworks.sources.tables import Table
@@ -128,9 +128,7 @@ class Warehouse:
         contents = self._contents(table)
         rows = self._scan(table, contents.loads.values())
         if contents.superseded:
-            losers = self._superseded(table, contents)
-            losers = F.broadcast(losers) if is_plainly_small(losers) else losers
-            rows = rows.join(losers, [table.key, "load_id"], "anti")
+            rows = _without(rows, self._superseded(table, contents), table.key)
         return rows.selectExpr(*(table.stored_columns if stamps else table.columns))
 
     def stored_rows(self, table: Table, loads: str | Iterable[str] | None = None) -> DataFrame:
@@ -323,6 +321,15 @@ class Warehouse:
         return "/".join([self.folder, table.name, *below])
 
 
+def _without(rows: DataFrame, losers: DataFrame, key: str) -> DataFrame:
+    """Drop the losers. Even if they are many, rows whose key never lost are not shuffled."""
+    on = [key, "load_id"]
+    if is_plainly_small(losers):
+        return rows.join(F.broadcast(losers), on, "anti")
+    contested, others = split_by_keys(rows, losers.select(key))
+    return others.unionByName(contested.join(losers, on, "anti"))
+
+
 def _as_part(table: Table, rows: DataFrame, part: str) -> DataFrame:
     """Give each row the `load_id` of this part of its batch."""
     batch = "batch_id" if "batch_id" in table.columns else literal(WHOLE)

@@ -78,3 +78,17 @@ def test_many_rejects_are_stored_and_replayed_where_they_lie(raw, warehouse, wri
     assert replay_quarantined_events(warehouse, aliases) == N_EVENTS / 2 + 1
     assert shuffled_rows(written[tables.FACT_EVENTS], "notes") < N_EVENTS / 50
     assert_matches(warehouse.events(), expected(raw.folder, "ingest_events"))
+
+
+def test_a_read_shuffles_only_events_that_may_be_superseded(spark, raw, warehouse, capsys):
+    warehouse.replace(tables.FACT_EVENTS, FleetPreview(spark, raw.folder).events(), "first")
+    again = warehouse.events().where("event_id LIKE 'E%00'").replace("Closed", "Open", "status")
+    warehouse.replace(tables.FACT_EVENTS, again, "second")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(warehouse.events(), "notes") < N_EVENTS / 20
+    assert tuples(warehouse.events("event_id", "status")) == sorted(
+        (f"E{n}", "Open" if n and n % 100 == 0 else "Closed") for n in range(N_EVENTS)
+    )
+    warehouse.events("opened_at", "status").where("status = 'Open'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "notes" not in plan and plan.count("EqualTo(status,Open)") == 2
