@@ -11,7 +11,10 @@ from hangarworks.functions.text import one_of
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL, level_term
 from hangarworks.operators.frames import summarize
 from hangarworks.operators.lookup import look_up
-from hangarworks.session import min_slice_rows, task_count
+from hangarworks.session import min_slice_rows
+
+# Spark ML caches each part of the training rows as one block, which must fit a task's memory.
+_MAX_PART_ROWS = 1_000_000
 
 # A tail is busy if this many of its size would overfill a part of the training rows.
 _BUSY_TAILS_PER_PART = 16
@@ -120,7 +123,10 @@ def encode_terms(features: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def _part_count(spark: SparkSession, n_rows: int) -> int:
-    return min(task_count(spark), math.ceil(n_rows / min_slice_rows(spark)))
+    """Every part costs a task in every pass, so a core gets a second one only for their size."""
+    cores = spark.sparkContext.defaultParallelism
+    per_core = math.ceil(n_rows / (cores * _MAX_PART_ROWS))
+    return min(cores * per_core, math.ceil(n_rows / min_slice_rows(spark)))
 
 
 def _usable_scaling(center: float | None, spread: float | None) -> tuple:

@@ -3,7 +3,7 @@
 import pytest
 
 from hangarworks.model import logistic
-from hangarworks.model.encoding import learn_encoding
+from hangarworks.model.encoding import evenly_split, learn_encoding
 from hangarworks.operators.lineage import materialize
 from hangarworks.session import MIN_SLICE_ROWS_SETTING, temporary_settings
 from tests.support import shuffled_rows, tuples
@@ -40,3 +40,10 @@ def test_a_logistic_pass_shuffles_each_aircraft_once_from_even_parts(spark, trai
     assert max(size for _, size in sizes) < 2 * 15_000 / len(sizes)
     wanted = tuples(train.groupBy("aircraft_tail").count())
     assert tuples(model.tail_terms, "aircraft_tail", "n_rows") == wanted
+
+
+def test_a_pass_has_one_task_per_core_until_the_parts_grow_large(spark, train, monkeypatch):
+    cores, encoding = spark.sparkContext.defaultParallelism, learn_encoding(train)
+    assert evenly_split(train, encoding).rdd.getNumPartitions() == cores
+    monkeypatch.setattr("hangarworks.model.encoding._MAX_PART_ROWS", 10_000 // cores)
+    assert evenly_split(train, encoding).rdd.getNumPartitions() == 2 * cores
