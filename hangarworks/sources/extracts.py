@@ -82,7 +82,8 @@ def by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Unknown columns are ignored and absent ones are missing. A record with a stray or unclosed
     quote, or with more or fewer fields than its header, is damaged. Only one task can parse a
-    file, so that is done once, and the records of a large file are then shared out.
+    file, so that is done once. The records are then shared out if a file holds over twice a core's
+    share of them.
     """
     if "record_text" not in records.columns:
         return records
@@ -98,9 +99,9 @@ def by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         .where("place != header_place")
         .selectExpr("place", "* EXCEPT (place)", *(f"get(cells, at_{x}) AS {x}" for x in fields))
     )
-    n_tasks = task_count(records.sparkSession)
-    if sizes["largest"] > max(_WORTH_SPREADING_BYTES, 2 * sizes["total"] / n_tasks):
-        rows = rows.repartition(n_tasks, "place")
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if sizes["largest"] > max(_WORTH_SPREADING_BYTES, 2 * sizes["total"] / cores):
+        rows = rows.repartition(task_count(records.sparkSession), "place")
     is_sound = f"{matches('record_text', f'{_FIELD}(?:,{_FIELD})*+')} AND {_N_FIELDS} = n_columns"
     rows = derive(rows, **{DAMAGED_TEXT: f"IF({is_sound}, NULL, record_text)"})
     if "batch_id" in fields:

@@ -7,6 +7,7 @@ from hangarworks.jobs.load import load_warehouse
 from hangarworks.jobs.replay import replay_quarantined_events
 from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
 from hangarworks.sources import tables
+from hangarworks.sources.extracts import read_extract
 from hangarworks.sources.raw import RawFolder
 from tests.fleets import LOOKUPS, SCHEMAS, aircraft, component, event, write_table
 from tests.support import assert_matches, expected, shuffled_rows, tuples
@@ -80,6 +81,17 @@ def test_many_rejects_are_stored_and_replayed_where_they_lie(raw, warehouse, wri
     assert_matches(warehouse.events(), expected(raw.folder, "ingest_events"))
 
 
+def test_csv_files_that_keep_all_cores_busy_are_not_shuffled(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(cores):
+        records = "".join(f"E{number}-{n},{'x' * 1000}\n" for n in range(300))
+        (tmp_path / f"{number}.csv").write_text(f"event_id,notes\n{records}")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}):
+        rows = read_extract(spark.read, str(tmp_path), ("event_id", "notes"))
+        assert shuffled_rows(rows, "notes") == 0
+        assert len(set(tuples(rows, "event_id"))) == rows.count() == 300 * cores
+
+
 def test_a_read_shuffles_only_events_that_may_be_superseded(spark, raw, warehouse, capsys):
     warehouse.replace(tables.FACT_EVENTS, FleetPreview(spark, raw.folder).events(), "first")
     again = warehouse.events().where("event_id LIKE 'E%00'").replace("Closed", "Open", "status")
