@@ -1,4 +1,4 @@
-"""Class-balanced gradient-boosted trees, trained by Spark ML on the same eight features.
+"""Class-balanced gradient-boosted trees, as a Spark ML model of the same eight features.
 
 A tree cannot list a growing number of tails as categories. So a tail enters as its share of long
 repairs in the training rows, pulled towards the fleet's share where it has few.
@@ -19,9 +19,11 @@ from hangarworks.functions.numbers import double_literal
 from hangarworks.functions.text import literals
 from hangarworks.model.encoding import Encoding, evenly_split
 from hangarworks.model.features import CODED_FEATURES, LABEL, NUMERIC_FEATURES, TAIL
+from hangarworks.model.tree_growth import BLOCK_SETTINGS, fit_in_blocks
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
+from hangarworks.session import min_slice_rows
 from hangarworks.sources import files
 
 # Every level of every tree is a pass over the training rows.
@@ -93,7 +95,8 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     """Fit trees on rows that hold both labels; `tree_settings` go to `GBTClassifier`.
 
     A training row's tail share leaves out the row's own fold. Otherwise it would contain the
-    row's label, and the trees would trust tails more than they deserve.
+    row's label, and the trees would trust tails more than they deserve. Many rows are packed
+    into blocks first, which gives the same trees in less time.
     """
     folded = derive(train, fold=f"pmod(xxhash64(event_id), {_TAIL_FOLDS})")
     counts = materialize(summarize(folded, [TAIL, "fold"], n="count(1)", n_long=f"sum({LABEL})"))
@@ -108,7 +111,11 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     learner = GBTClassifier(featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings)
     whole_share = _smoothed("sum(n_long)", "sum(n)", encoding)
     tail_shares = summarize(counts, [TAIL], tail_share=whole_share)
-    return BoostedModel(learner.fit(rows), encoding, tail_shares)
+    spark = train.sparkSession
+    are_many = encoding.n_rows > min_slice_rows(spark) * spark.sparkContext.defaultParallelism
+    in_blocks = are_many and settings.keys() <= BLOCK_SETTINGS
+    trees = fit_in_blocks(learner, rows, encoding) if in_blocks else learner.fit(rows)
+    return BoostedModel(trees, encoding, tail_shares)
 
 
 def _smoothed(n_long: str, n_rows: str, encoding: Encoding) -> str:

@@ -39,10 +39,15 @@ class Encoding:
         """Whether there is anything to learn."""
         return 0 < self.n_positive < self.n_rows
 
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        """The row weights of labels 0 and 1 that make both count equally in total."""
+        n_negative = self.n_rows - self.n_positive
+        return self.n_rows / (2 * n_negative), self.n_rows / (2 * self.n_positive)
+
     def class_weight(self) -> str:
-        """The expression for a row weight that makes both labels count equally in total."""
-        positive = double_literal(self.n_rows / (2 * self.n_positive))
-        negative = double_literal(self.n_rows / (2 * (self.n_rows - self.n_positive)))
+        """The expression for a row's class weight."""
+        negative, positive = map(double_literal, self.class_weights)
         return f"IF({LABEL} = 1, {positive}, {negative})"
 
     def scaled(self, feature: str) -> str:

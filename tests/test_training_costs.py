@@ -1,12 +1,15 @@
 """What a pass over the training rows costs. All rows are made up for the tests."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from hangarworks.model import logistic
+from hangarworks.model.boosted import BoostedModel, fit_boosted
 from hangarworks.model.encoding import evenly_split, learn_encoding
+from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
 from hangarworks.session import MIN_SLICE_ROWS_SETTING, temporary_settings
-from tests.support import shuffled_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 N_TAILS = 499
 
@@ -47,3 +50,26 @@ def test_a_pass_has_one_task_per_core_until_the_parts_grow_large(spark, train, m
     assert evenly_split(train, encoding).rdd.getNumPartitions() == cores
     monkeypatch.setattr("hangarworks.model.encoding._MAX_PART_ROWS", 10_000 // cores)
     assert evenly_split(train, encoding).rdd.getNumPartitions() == 2 * cores
+
+
+@pytest.mark.parametrize("where", ["true", "event_id LIKE '%00'"])
+def test_many_rows_are_boosted_in_blocks_to_the_trees_of_spark_ml(
+    spark, train, tmp_path, monkeypatch, where
+):
+    varied = derive(
+        train.where(where),
+        month="1 + pmod(hash(event_id, 1), 12)",
+        base_code="concat('B', pmod(hash(event_id, 2), 5))",
+        component_age_hours="nullif(pmod(hash(event_id, 3), 900), 7) / 3",
+    )
+    odds = "month % 5 * 6 + coalesce(component_age_hours, 0) / 9 + IF(base_code = 'B3', 20, 0)"
+    rows = materialize(derive(varied, exceeds_48h=f"int(pmod(hash(event_id), 100) < {odds})"))
+    encoding = learn_encoding(rows)
+    wanted = fit_boosted(rows, encoding, maxIter=7, subsamplingRate=1.0)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("passed over single rows"))
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+        fit_boosted(rows, encoding, maxIter=7).save(str(tmp_path))
+    model = BoostedModel.load(spark, str(tmp_path))
+    assert model.trees.treeWeights == wanted.trees.treeWeights
+    assert model.global_drivers() == wanted.global_drivers()
+    assert_same_rows(*(tuples(x.score(rows), "event_id", "risk_score") for x in (model, wanted)))
