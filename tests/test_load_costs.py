@@ -5,8 +5,9 @@ import pytest
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs.load import load_warehouse
 from hangarworks.jobs.replay import replay_quarantined_events
+from hangarworks.operators.lineage import materialize
 from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
-from hangarworks.sources import tables
+from hangarworks.sources import extracts, tables
 from hangarworks.sources.extracts import read_extract
 from hangarworks.sources.raw import RawFolder
 from tests.fleets import LOOKUPS, SCHEMAS, aircraft, component, event, write_table
@@ -104,3 +105,19 @@ def test_a_read_shuffles_only_events_that_may_be_superseded(spark, raw, warehous
     warehouse.events("opened_at", "status").where("status = 'Open'").explain("formatted")
     plan = capsys.readouterr().out
     assert "notes" not in plan and plan.count("EqualTo(status,Open)") == 2
+
+
+def test_plain_csv_records_are_checkpointed_without_their_cells(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(extracts, "materialize", lambda x: kept.append(x) or materialize(x))
+    records = ["event_id,notes,batch_id", "E1, a ,b", 'E2,"c,""d""",b', "E3,,", "E4,e,b,f", "E5"]
+    (tmp_path / "updates.csv").write_text("\r\n".join(records))
+    rows = read_extract(spark.read, str(tmp_path), ("event_id", "notes", "batch_id"))
+    assert tuples(kept[0].where("cells IS NOT NULL"), "record_text") == [(records[2],)]
+    assert tuples(rows) == [
+        ("E1", " a ", "b", None),
+        ("E2", 'c,"d"', "b", None),
+        ("E3", None, None, None),
+        ("E4", "e", "b", "E4,e,b,f"),
+        ("E5", None, "b", "E5"),
+    ]
