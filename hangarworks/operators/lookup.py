@@ -1,7 +1,8 @@
 """Joining many rows to a table with one row per key, when a few keys may hold most of the rows.
 
 A small table is broadcast, and then skew does not matter. But registers grow with the fleet, so
-the size is checked first. Beyond the limit the join is shuffled and the hot keys are salted.
+the size is checked first. Beyond the limit the join is shuffled and the hot keys are salted. The
+rows are sorted for it only if even one task's share of the table is beyond the limit.
 """
 
 from collections.abc import Callable, Sequence
@@ -39,13 +40,16 @@ def look_up(
     for that, such as the scan that `rows` come from; without it `rows` are checkpointed first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table, is_small = _measured(table)
-    if is_small:
+    table, n_bytes = _measured(table)
+    limit = broadcast_limit(rows.sparkSession)
+    if n_bytes <= limit:
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         if like is None:
             rows = like = materialize(rows)
-        joined = _salted_join(rows, table, keys, how, _hot_keys(like, keys))
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        method = "shuffle_hash" if n_bytes <= limit * n_tasks else "merge"
+        joined = _salted_join(rows, table, keys, how, _hot_keys(like, keys), method)
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -72,8 +76,8 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     before the shuffle.
     """
     (key,) = keys.columns
-    keys, is_small = _measured(keys)
-    if is_small:
+    keys, n_bytes = _measured(keys)
+    if n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(keys), key, "semi")
     likely = rows.join(*_bloom_filter(keys, _FILTER_WORDS), "semi")
     return likely.join(keys.hint("merge"), key, "semi")
@@ -102,16 +106,16 @@ def is_plainly_small(table: DataFrame) -> bool:
     return n_bytes * _COMPRESSION_RATIO <= broadcast_limit(table.sparkSession)
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, checkpointed unless it is plainly small, and whether it may be broadcast."""
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed table and its bytes in memory. A plainly small one passes with 0 bytes."""
     if is_plainly_small(table):
-        return table, True
+        return table, 0
     widths = (
         f"coalesce(octet_length({name}), 0) + 16L" if kind == "string" else "16L"
         for name, kind in table.dtypes
     )
     table, measured = materialize_measuring(table, n_bytes=f"sum({' + '.join(widths)})")
-    return table, (measured["n_bytes"] or 0) <= broadcast_limit(table.sparkSession)
+    return table, measured["n_bytes"] or 0
 
 
 def _bloom_filter(keys: DataFrame, n_words: int) -> tuple[DataFrame, Column]:
@@ -136,7 +140,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame, method: str
 ) -> DataFrame:
     """Deal a hot key's rows over its salts, and repeat its one row of the table for each salt.
 
@@ -154,7 +158,7 @@ def _salted_join(
         *table.columns, "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt"
     )
     # The hint keeps Spark from broadcasting a table that has just been measured as too large.
-    joined = salted.drop(*hot.columns).join(repeated.hint("merge"), [*keys, "_salt"], how)
+    joined = salted.drop(*hot.columns).join(repeated.hint(method), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
