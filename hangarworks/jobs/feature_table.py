@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hangarworks.model.features import build_features
+from hangarworks.operators.dedupe import content_digest
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up, rows_with_keys
@@ -21,17 +22,21 @@ def refresh_feature_table(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
 
     A late or moved event shifts the history counts of its old and its new component, so all
     events of those components are computed again. Only rows that differ are written. They are
-    also returned, with `old_prior_event_count` and a `change_kind` of inserted or changed.
+    also returned, with `old_prior_event_count` and a `change_kind` of inserted or changed. Of a
+    stored row only the digest and that count are shuffled for the comparison.
     """
     stored = warehouse.read(FEATURES)
     former = rows_with_keys(stored, merged.select("event_id").distinct()).select("component_id")
     touched = materialize(former.union(merged.select("component_id")).distinct())
-    row = f"struct({', '.join(FEATURES.columns)})"
-    old = look_up(stored, touched, "component_id", "semi", like=stored)
+    digest = content_digest(FEATURES.columns)
+    outlines = stored.selectExpr(
+        "event_id", "component_id", f"struct({digest} AS digest, prior_event_count) AS old"
+    )
+    old = look_up(outlines, touched, "component_id", "semi", like=stored)
     changes = materialize(
         build_features(warehouse, of_components=touched)
-        .join(old.selectExpr("event_id", f"{row} AS old"), "event_id", "left")
-        .where(f"NOT {row} <=> old")
+        .join(old.drop("component_id"), "event_id", "left")
+        .where(f"NOT {digest} <=> old.digest")
         .selectExpr(
             *FEATURES.columns,
             "old.prior_event_count AS old_prior_event_count",

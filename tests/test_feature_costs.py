@@ -1,8 +1,11 @@
 """What building and refreshing features shuffles and sorts. All rows are made up for the tests."""
 
+from hangarworks.jobs import feature_table
+from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
+from hangarworks.plans.updates import refresh_features_after_updates
 from hangarworks.session import BROADCAST_LIMIT_SETTING, temporary_settings
-from tests.support import final_plan, tuples
+from tests.support import assert_matches, expected, final_plan, shuffled_rows, tuples
 
 
 def test_rows_are_sorted_for_a_lookup_only_if_a_tasks_share_of_the_table_is_large(spark):
@@ -14,3 +17,14 @@ def test_rows_are_sorted_for_a_lookup_only_if_a_tasks_share_of_the_table_is_larg
             found = look_up(rows, table, "key", like=rows)
             assert ("Sort" in final_plan(found)) == is_sorted
             assert tuples(found, "id", "value") == wanted
+
+
+def test_a_refresh_does_not_shuffle_the_details_of_stored_features(spark, odd_data, monkeypatch):
+    kept = []
+    monkeypatch.setattr(feature_table, "materialize", lambda x: kept.append(x) or materialize(x))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = refresh_features_after_updates(spark, odd_data)
+        n_old = shuffled_rows(kept[-1], "old:")
+        outline = "old:struct<digest:bigint,prior_event_count:bigint>"
+        assert shuffled_rows(kept[-1], outline) == n_old > 0
+    assert_matches(changes, expected(odd_data, "refresh_features_after_updates"))
