@@ -37,6 +37,7 @@ TREE_SETTINGS = {
 }
 
 _INPUTS = (*CODED_FEATURES, TAIL, *NUMERIC_FEATURES)
+_INPUT_COLUMNS = [f"input_{name}" for name in _INPUTS]
 _TAIL_PRIOR_ROWS = 50
 _TAIL_FOLDS = 5
 
@@ -73,7 +74,7 @@ class BoostedModel:
         Unless the features are stored, pass a cheap scan of their tails as `like`.
         """
         rows = look_up(features, self.tail_shares, TAIL, like=features if like is None else like)
-        rows = _with_inputs(rows, self.encoding)
+        rows = _assembled(_with_inputs(rows, self.encoding))
         drivers = ", ".join(
             f"named_struct('feature', '{name}', 'contribution', {double_literal(importance)})"
             for name, importance in self.global_drivers()
@@ -96,7 +97,7 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
 
     A training row's tail share leaves out the row's own fold. Otherwise it would contain the
     row's label, and the trees would trust tails more than they deserve. Many rows are packed
-    into blocks first, which gives the same trees in less time.
+    into blocks instead of vectors, which gives the same trees in less time.
     """
     folded = derive(train, fold=f"pmod(xxhash64(event_id), {_TAIL_FOLDS})")
     counts = materialize(summarize(folded, [TAIL, "fold"], n="count(1)", n_long=f"sum({LABEL})"))
@@ -104,8 +105,8 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     held_out_share = _smoothed(in_other_folds("n_long"), in_other_folds("n"), encoding)
     shares = counts.selectExpr(TAIL, "fold", f"{held_out_share} AS tail_share")
     rows = evenly_split(look_up(folded, shares, [TAIL, "fold"], like=folded), encoding)
-    rows = _with_inputs(rows, encoding)
-    rows = materialize(rows.selectExpr("inputs", LABEL, f"{encoding.class_weight()} AS weight"))
+    weight = f"{encoding.class_weight()} AS weight"
+    rows = _with_inputs(rows, encoding).selectExpr(*_INPUT_COLUMNS, LABEL, weight)
     bins = {"maxBins": max(32, *(len(levels) + 1 for levels in encoding.levels.values()))}
     settings = TREE_SETTINGS | bins | tree_settings
     learner = GBTClassifier(featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings)
@@ -113,8 +114,10 @@ def fit_boosted(train: DataFrame, encoding: Encoding, **tree_settings) -> Booste
     tail_shares = summarize(counts, [TAIL], tail_share=whole_share)
     spark = train.sparkSession
     are_many = encoding.n_rows > min_slice_rows(spark) * spark.sparkContext.defaultParallelism
-    in_blocks = are_many and settings.keys() <= BLOCK_SETTINGS
-    trees = fit_in_blocks(learner, rows, encoding) if in_blocks else learner.fit(rows)
+    if are_many and settings.keys() <= BLOCK_SETTINGS:
+        trees = fit_in_blocks(learner, materialize(rows), _INPUT_COLUMNS, encoding)
+    else:
+        trees = learner.fit(materialize(_assembled(rows).drop(*_INPUT_COLUMNS)))
     return BoostedModel(trees, encoding, tail_shares)
 
 
@@ -124,12 +127,16 @@ def _smoothed(n_long: str, n_rows: str, encoding: Encoding) -> str:
 
 
 def _with_inputs(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add the vector `inputs`. Unseen codes become level 0; unseen tails and null ages average."""
+    """Add the input columns. Unseen codes become level 0; unseen tails and null ages average."""
     columns = [F.expr(f"coalesce(tail_share, {_smoothed('0', '0', encoding)}) AS input_{TAIL}")]
     columns += [F.expr(f"{encoding.scaled(name)} AS input_{name}") for name in NUMERIC_FEATURES]
     for name, levels in encoding.levels.items():
         index = F.expr(f"double(array_position(array({literals(levels)}), string({name})))")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
         columns.append(index.alias(f"input_{name}", metadata=nominal))
-    assembler = VectorAssembler(inputCols=[f"input_{name}" for name in _INPUTS], outputCol="inputs")
-    return assembler.transform(rows.select("*", *columns))
+    return rows.select("*", *columns)
+
+
+def _assembled(rows: DataFrame) -> DataFrame:
+    """Add the input columns as the vector `inputs`."""
+    return VectorAssembler(inputCols=_INPUT_COLUMNS, outputCol="inputs").transform(rows)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarworks.model.encoding import Encoding
@@ -58,16 +57,14 @@ type _Tree = dict[int, _Node]
 
 
 def fit_in_blocks(
-    learner: GBTClassifier, rows: DataFrame, encoding: Encoding
+    learner: GBTClassifier, rows: DataFrame, columns: Sequence[str], encoding: Encoding
 ) -> GBTClassificationModel:
-    """`learner.fit(rows)` for stored rows with the encoding's class weights.
+    """`learner.fit` on the vector of `columns`, for stored rows with the encoding's class weights.
 
     Of the learner's settings only `BLOCK_SETTINGS` and the column names are heeded.
     """
-    attributes = rows.schema[learner.getFeaturesCol()].metadata["ml_attr"]
-    n_levels = {x["idx"]: x["num_vals"] for x in attributes["attrs"].get("nominal", ())}
-    vector = vector_to_array(learner.getFeaturesCol())
-    columns = [vector[n].alias(f"input_{n}") for n in range(attributes["num_attrs"])]
+    attributes = (rows.schema[name].metadata.get("ml_attr", {}) for name in columns)
+    n_levels = {n: x["num_vals"] for n, x in enumerate(attributes) if "num_vals" in x}
     n_bins = min(learner.getMaxBins(), encoding.n_rows)
     n_sampled = min(max(n_bins**2, _EDGE_SAMPLE_ROWS), encoding.n_rows)
     sample = _sample(rows, n_sampled / encoding.n_rows, learner.getSeed())

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from hangarworks.model import logistic
 from hangarworks.model.boosted import BoostedModel, fit_boosted
@@ -73,3 +74,10 @@ def test_many_rows_are_boosted_in_blocks_to_the_trees_of_spark_ml(
     assert model.trees.treeWeights == wanted.trees.treeWeights
     assert model.global_drivers() == wanted.global_drivers()
     assert_same_rows(*(tuples(x.score(rows), "event_id", "risk_score") for x in (model, wanted)))
+
+
+def test_many_rows_are_packed_without_a_vector_for_each(train, monkeypatch):
+    monkeypatch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("built vectors"))
+    rows = derive(train, exceeds_48h="int(hours_since_overhaul > 15)")
+    model = fit_boosted(rows, learn_encoding(rows), maxIter=1, maxDepth=1)
+    assert model.global_drivers()[0] == ("hours_since_overhaul", 1.0)
