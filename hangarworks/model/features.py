@@ -41,7 +41,7 @@ def build_features(
 
     `prior_event_count` counts all of the component's events that were opened earlier, with equal
     times ordered by id. Events that are only counted go through that sort without their details.
-    The others get their class after it.
+    The others get their class where it leaves them.
     """
     scanned = fleet.scans_events
     events = fleet.events("component_id", *_HISTORY_ORDER, *_DETAILS)
@@ -51,14 +51,12 @@ def build_features(
     if of_components is not None:
         history = look_up(history, of_components, "component_id", "semi", like=fleet.event_keys())
     is_scan = scanned and of_components is None
+    classes = fleet.components().select("component_id", "component_class")
     rows = (
-        positions(history, _HISTORY_ORDER, ["component_id"], stored=is_scan)
+        positions(history, _HISTORY_ORDER, ["component_id"], stored=is_scan, groups=classes)
         .where("own IS NOT NULL")
-        .selectExpr("component_id", *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count")
+        .selectExpr(*classes.columns, *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count")
     )
-    classes = fleet.components().select("component_id", "component_class")
-    like = events.where(where) if scanned else fleet.event_keys()
-    rows = look_up(rows, classes, "component_id", "inner", like=like)
     return derive(
         rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)"
     ).selectExpr(*FEATURES.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hangarworks.functions.text import literal
 from hangarworks.operators.frames import derive, summarize
 from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.operators.lookup import is_plainly_small
 from hangarworks.session import min_slice_rows, task_count
 
 _SLICES_PER_TASK = 8
@@ -26,6 +27,7 @@ def running_totals(
     by: Sequence[str] = (),
     *,
     stored: bool = False,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add `<name>_through` and `<name>_total` for each named amount, a non-null expression.
 
@@ -33,6 +35,9 @@ def running_totals(
     `order` lists expressions that sort ascending (negate a number to reverse it) and must tell
     the rows of a group apart: count equal values first, or end with an id. The rows are read up
     to three times, so they are checkpointed unless `stored` says that reading them is cheap.
+
+    `groups` is a table with one row per value of `by`. Only rows of those groups are returned,
+    with its columns. It is joined where the sorted rows lie, so they are not shuffled again.
     """
     if stored:
         n_rows = rows.count()
@@ -42,27 +47,34 @@ def running_totals(
 
     slicing = _plan_slices(rows, n_rows, by, order)
     if slicing is None:
-        return _sum_in_windows(rows, by, order, amounts)
+        return _with_groups(_sum_in_windows(rows, by, order, amounts), groups, by)
 
     is_cut, slice_number = slicing
     carried = _carried_amounts(derive(rows.where(is_cut), _slice=slice_number), by, amounts)
-    rows = derive(rows, _slice=f"IF({is_cut}, {slice_number}, 0)")
+    # Were the slice nullable, a join on it would search for it once more to filter out nulls.
+    rows = derive(rows, _slice=f"IF({is_cut}, coalesce({slice_number}, 0), 0)")
+    summed = _sum_in_windows(rows, [*by, "_slice"], order, amounts)
     corrected = {}
     for name in amounts:
         corrected[f"{name}_through"] = f"{name}_through + coalesce(_{name}_before, 0)"
         corrected[f"{name}_total"] = f"coalesce(_{name}_total, {name}_total)"
     # At most two rows per cut are carried, and the number of cuts follows the cluster's size.
-    joined = _sum_in_windows(rows, [*by, "_slice"], order, amounts).join(
+    joined = _with_groups(summed, groups, by, carried).join(
         F.broadcast(carried), F.expr(f"{_tuple([*by, '_slice'])} = _place"), "left"
     )
     return derive(joined, **corrected).drop("_slice", *carried.columns)
 
 
 def positions(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), *, stored: bool = False
+    rows: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    *,
+    stored: bool = False,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1 and without gaps, and the `group_size`."""
-    counted = running_totals(rows, order, {"row": "1"}, by, stored=stored)
+    counted = running_totals(rows, order, {"row": "1"}, by, stored=stored, groups=groups)
     return counted.withColumnsRenamed({"row_through": "position", "row_total": "group_size"})
 
 
@@ -143,6 +155,21 @@ def _carried_amounts(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, s
     )
 
 
+def _with_groups(
+    rows: DataFrame, groups: DataFrame | None, by: Sequence[str], carried: DataFrame | None = None
+) -> DataFrame:
+    """Join on the windows' own keys. A cut group's row goes to each of its `carried` slices."""
+    if groups is None:
+        return rows
+    if is_plainly_small(groups):
+        return rows.join(F.broadcast(groups), list(by))
+    if carried is None:
+        return rows.join(groups.hint("merge"), list(by))
+    slices = carried.select("_place.*").toDF(*by, "_slice")
+    repeated = groups.join(F.broadcast(slices), list(by), "left")
+    return rows.join(derive(repeated, _slice="coalesce(_slice, 0)").hint("merge"), [*by, "_slice"])
+
+
 def _sum_in_windows(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:

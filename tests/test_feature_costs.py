@@ -1,12 +1,38 @@
 """What building and refreshing features shuffles and sorts. All rows are made up for the tests."""
 
+import pytest
+
+from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs import feature_table
+from hangarworks.model.features import build_features
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.plans.updates import refresh_features_after_updates
-from hangarworks.session import BROADCAST_LIMIT_SETTING, temporary_settings
+from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
+from tests.fleets import LOOKUPS, SCHEMAS, aircraft, component, event, write_table
 from tests.support import assert_matches, expected, final_plan, shuffled_rows, tuples
 
+N_EVENTS = 1200
+
+
+@pytest.fixture
+def busy_fleet(spark, tmp_path):
+    """A raw folder with a register too large to broadcast, and half its events on one component."""
+    content = LOOKUPS | {
+        "raw_aircraft": [aircraft()],
+        "raw_components": [
+            component(f"C{n}", component_class=("actuator", "landing_gear")[n % 2])
+            for n in range(300)
+        ],
+        "raw_events": [
+            event(f"E{n}", component_id=f"C{n % 2 * (n // 2 % 300)}") for n in range(N_EVENTS)
+        ],
+    }
+    for name in SCHEMAS:
+        write_table(tmp_path / f"{name}.parquet", name, content.get(name, []))
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1024", MIN_SLICE_ROWS_SETTING: "50"}):
+        yield str(tmp_path)
+
 
 def test_rows_are_sorted_for_a_lookup_only_if_a_tasks_share_of_the_table_is_large(spark):
     table = spark.range(1000).selectExpr("id AS key", "-id AS value")
@@ -28,3 +54,11 @@ def test_a_refresh_does_not_shuffle_the_details_of_stored_features(spark, odd_da
         outline = "old:struct<digest:bigint,prior_event_count:bigint>"
         assert shuffled_rows(kept[-1], outline) == n_old > 0
     assert_matches(changes, expected(odd_data, "refresh_features_after_updates"))
+
+
+@pytest.mark.parametrize("slice_rows", ["50", "5000"])
+def test_events_are_shuffled_once_for_their_history_and_class(spark, busy_fleet, slice_rows):
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+        features = build_features(FleetPreview(spark, busy_fleet))
+    assert shuffled_rows(features, "hours_since_overhaul") == N_EVENTS
+    assert_matches(features, expected(busy_fleet, "build_features"))
