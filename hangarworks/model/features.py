@@ -7,7 +7,7 @@ spares predicts a long repair well, but nobody knows it at that time.
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import derive
-from hangarworks.operators.lookup import look_up
+from hangarworks.operators.lookup import rows_with_keys, split_by_keys
 from hangarworks.operators.ordered import positions
 from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.tables import FEATURES
@@ -42,20 +42,28 @@ def build_features(
     `prior_event_count` counts all of the component's events that were opened earlier, with equal
     times ordered by id. Events that are only counted go through that sort without their details.
     The others get their class where it leaves them.
+
+    `of_components` is read repeatedly. A Bloom filter of it keeps nearly all other events out of
+    the sort, and those that slip through find no class.
     """
-    scanned = fleet.scans_events
     events = fleet.events("component_id", *_HISTORY_ORDER, *_DETAILS)
     history = events.selectExpr(
         "component_id", *_HISTORY_ORDER, f"IF({where}, struct({', '.join(_DETAILS)}), NULL) AS own"
     )
-    if of_components is not None:
-        history = look_up(history, of_components, "component_id", "semi", like=fleet.event_keys())
-    is_scan = scanned and of_components is None
     classes = fleet.components().select("component_id", "component_class")
-    rows = (
-        positions(history, _HISTORY_ORDER, ["component_id"], stored=is_scan, groups=classes)
-        .where("own IS NOT NULL")
-        .selectExpr(*classes.columns, *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count")
+    if of_components is not None:
+        history, _ = split_by_keys(history, of_components.select("component_id"))
+        classes = rows_with_keys(classes, of_components.select("component_id"))
+    placed = positions(
+        history,
+        _HISTORY_ORDER,
+        ["component_id"],
+        stored=fleet.scans_events,
+        like=fleet.event_keys(),
+        groups=classes,
+    )
+    rows = placed.where("own IS NOT NULL").selectExpr(
+        *classes.columns, *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count"
     )
     return derive(
         rows, priority_code="coalesce(priority_code, 'Unknown')", month="month(opened_at)"

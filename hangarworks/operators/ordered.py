@@ -27,6 +27,7 @@ def running_totals(
     by: Sequence[str] = (),
     *,
     stored: bool = False,
+    like: DataFrame | None = None,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add `<name>_through` and `<name>_total` for each named amount, a non-null expression.
@@ -35,17 +36,19 @@ def running_totals(
     `order` lists expressions that sort ascending (negate a number to reverse it) and must tell
     the rows of a group apart: count equal values first, or end with an id. The rows are read up
     to three times, so they are checkpointed unless `stored` says that reading them is cheap.
+    For stored rows, `like` may name the plain scan that they come from, to plan the slices on.
 
     `groups` is a table with one row per value of `by`. Only rows of those groups are returned,
     with its columns. It is joined where the sorted rows lie, so they are not shuffled again.
     """
     if stored:
-        n_rows = rows.count()
+        like = rows if like is None else like
+        n_rows = like.count()
     else:
         rows, measured = materialize_measuring(rows, n_rows="count(1)")
-        n_rows = measured["n_rows"]
+        like, n_rows = rows, measured["n_rows"]
 
-    slicing = _plan_slices(rows, n_rows, by, order)
+    slicing = _plan_slices(like, n_rows, by, order)
     if slicing is None:
         return _with_groups(_sum_in_windows(rows, by, order, amounts), groups, by)
 
@@ -71,10 +74,11 @@ def positions(
     by: Sequence[str] = (),
     *,
     stored: bool = False,
+    like: DataFrame | None = None,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1 and without gaps, and the `group_size`."""
-    counted = running_totals(rows, order, {"row": "1"}, by, stored=stored, groups=groups)
+    counted = running_totals(rows, order, {"row": "1"}, by, stored=stored, like=like, groups=groups)
     return counted.withColumnsRenamed({"row_through": "position", "row_total": "group_size"})
 
 

@@ -30,7 +30,10 @@ class Fleet(Protocol):
         """
 
     def event_keys(self) -> DataFrame:
-        """A cheap scan of `aircraft_tail` and `component_id`, about as frequent as in `events`."""
+        """A cheap scan of `aircraft_tail` and `component_id`, about as frequent as in `events`.
+
+        If the events are stored, it also has their `opened_at` and `event_id`.
+        """
 
     def flight_hours(self) -> DataFrame:
         """The accepted flight-hour records, repeats included."""

@@ -112,8 +112,9 @@ class Warehouse:
         return events.select(*columns) if columns else events
 
     def event_keys(self) -> DataFrame:
-        """The aircraft and component of every stored version of an event."""
-        return self.stored_rows(tables.FACT_EVENTS).select("aircraft_tail", "component_id")
+        """The aircraft, component, opening time and id of every stored version of an event."""
+        versions = self.stored_rows(tables.FACT_EVENTS)
+        return versions.select("aircraft_tail", "component_id", "opened_at", "event_id")
 
     def flight_hours(self) -> DataFrame:
         """The flight-hours fact."""

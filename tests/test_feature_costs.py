@@ -7,6 +7,7 @@ from hangarworks.jobs import feature_table
 from hangarworks.model.features import build_features
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
+from hangarworks.plans.scratch import seeded_warehouse
 from hangarworks.plans.updates import refresh_features_after_updates
 from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
 from tests.fleets import LOOKUPS, SCHEMAS, aircraft, component, event, write_table
@@ -62,3 +63,19 @@ def test_events_are_shuffled_once_for_their_history_and_class(spark, busy_fleet,
         features = build_features(FleetPreview(spark, busy_fleet))
     assert shuffled_rows(features, "hours_since_overhaul") == N_EVENTS
     assert_matches(features, expected(busy_fleet, "build_features"))
+
+
+def test_the_history_of_many_components_is_shuffled_once_and_never_copied(
+    spark, busy_fleet, monkeypatch
+):
+    warehouse = seeded_warehouse(spark, busy_fleet)
+    touched = materialize(spark.range(100).selectExpr("concat('C', id) AS component_id"))
+    wanted = tuples(build_features(warehouse).where("int(substr(component_id, 2)) < 100"))
+    copied, checkpoint = [], type(touched).checkpoint
+    monkeypatch.setattr(
+        type(touched), "checkpoint", lambda rows: copied.extend(rows.columns) or checkpoint(rows)
+    )
+    features = build_features(warehouse, of_components=touched)
+    assert "event_id" not in copied
+    assert len(wanted) <= shuffled_rows(features, "hours_since_overhaul") < N_EVENTS
+    assert tuples(features) == wanted
