@@ -41,7 +41,7 @@ def rescore_components(warehouse: Warehouse, stored: StoredModel, components: Da
 def _scores(
     warehouse: Warehouse, stored: StoredModel, components: DataFrame | None = None
 ) -> DataFrame:
-    features = build_features(warehouse, IS_OPEN, components)
+    features = build_features(warehouse, IS_OPEN, components, rare=True)
     return derive(
         stored.model.score(features, like=warehouse.event_keys()),
         top_drivers_json="to_json(drivers)",

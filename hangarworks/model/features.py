@@ -7,7 +7,8 @@ spares predicts a long repair well, but nobody knows it at that time.
 from pyspark.sql import DataFrame
 
 from hangarworks.operators.frames import derive
-from hangarworks.operators.lookup import rows_with_keys, split_by_keys
+from hangarworks.operators.lineage import materialize
+from hangarworks.operators.lookup import is_plainly_small, rows_with_keys, split_by_keys
 from hangarworks.operators.ordered import positions
 from hangarworks.sources.fleet import Fleet
 from hangarworks.sources.tables import FEATURES
@@ -35,7 +36,7 @@ _DETAILS = (
 
 
 def build_features(
-    fleet: Fleet, where: str = "true", of_components: DataFrame | None = None
+    fleet: Fleet, where: str = "true", of_components: DataFrame | None = None, *, rare: bool = False
 ) -> DataFrame:
     """One feature row per event that meets the SQL condition, of all components or the given ids.
 
@@ -45,6 +46,9 @@ def build_features(
 
     `of_components` is read repeatedly. A Bloom filter of it keeps nearly all other events out of
     the sort, and those that slip through find no class.
+
+    `rare` says that few events meet the condition, and changes no result. Those are then kept from
+    one pass over the history, and components that have none are filtered out of stored events.
     """
     events = fleet.events("component_id", *_HISTORY_ORDER, *_DETAILS)
     history = events.selectExpr(
@@ -54,6 +58,9 @@ def build_features(
     if of_components is not None:
         history, _ = split_by_keys(history, of_components.select("component_id"))
         classes = rows_with_keys(classes, of_components.select("component_id"))
+    elif rare and fleet.scans_events and not is_plainly_small(events):
+        wanted = materialize(events.where(where).select("component_id"))
+        history, classes = (split_by_keys(rows, wanted)[0] for rows in (history, classes))
     placed = positions(
         history,
         _HISTORY_ORDER,
@@ -61,6 +68,7 @@ def build_features(
         stored=fleet.scans_events,
         like=fleet.event_keys(),
         groups=classes,
+        keep="own IS NOT NULL" if rare else None,
     )
     rows = placed.where("own IS NOT NULL").selectExpr(
         *classes.columns, *_HISTORY_ORDER, "own.*", "position - 1 AS prior_event_count"

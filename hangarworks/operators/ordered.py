@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hangarworks.functions.text import literal
 from hangarworks.operators.frames import derive, summarize
-from hangarworks.operators.lineage import materialize_measuring
+from hangarworks.operators.lineage import materialize, materialize_measuring
 from hangarworks.operators.lookup import is_plainly_small
 from hangarworks.session import min_slice_rows, task_count
 
@@ -29,6 +29,7 @@ def running_totals(
     stored: bool = False,
     like: DataFrame | None = None,
     groups: DataFrame | None = None,
+    keep: str | None = None,
 ) -> DataFrame:
     """Add `<name>_through` and `<name>_total` for each named amount, a non-null expression.
 
@@ -40,6 +41,9 @@ def running_totals(
 
     `groups` is a table with one row per value of `by`. Only rows of those groups are returned,
     with its columns. It is joined where the sorted rows lie, so they are not shuffled again.
+
+    `keep` is a condition for the rows to return, if those are few; the others still count. What
+    crosses the cuts then comes out of the same sort, which spares a pass over all rows.
     """
     if stored:
         like = rows if like is None else like
@@ -50,13 +54,19 @@ def running_totals(
 
     slicing = _plan_slices(like, n_rows, by, order)
     if slicing is None:
-        return _with_groups(_sum_in_windows(rows, by, order, amounts), groups, by)
+        summed = _sum_in_windows(rows, by, order, amounts)
+        return _with_groups(summed.where(keep) if keep else summed, groups, by)
 
     is_cut, slice_number = slicing
-    carried = _carried_amounts(derive(rows.where(is_cut), _slice=slice_number), by, amounts)
     # Were the slice nullable, a join on it would search for it once more to filter out nulls.
-    rows = derive(rows, _slice=f"IF({is_cut}, coalesce({slice_number}, 0), 0)")
-    summed = _sum_in_windows(rows, [*by, "_slice"], order, amounts)
+    sliced = derive(rows, _slice=f"IF({is_cut}, coalesce({slice_number}, 0), 0)")
+    if keep:
+        summed, carried = _kept_and_carried(sliced, by, order, amounts, keep, is_cut)
+    else:
+        summed = _sum_in_windows(sliced, [*by, "_slice"], order, amounts)
+        carried = _carried_amounts(derive(rows.where(is_cut), _slice=slice_number), by, amounts)
+        if groups is not None and not is_plainly_small(groups):
+            carried = materialize(carried)
     corrected = {}
     for name in amounts:
         corrected[f"{name}_through"] = f"{name}_through + coalesce(_{name}_before, 0)"
@@ -76,9 +86,12 @@ def positions(
     stored: bool = False,
     like: DataFrame | None = None,
     groups: DataFrame | None = None,
+    keep: str | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1 and without gaps, and the `group_size`."""
-    counted = running_totals(rows, order, {"row": "1"}, by, stored=stored, like=like, groups=groups)
+    counted = running_totals(
+        rows, order, {"row": "1"}, by, stored=stored, like=like, groups=groups, keep=keep
+    )
     return counted.withColumnsRenamed({"row_through": "position", "row_total": "group_size"})
 
 
@@ -148,6 +161,28 @@ def _count_below(sorted_array: str, length: int, key: str) -> str:
     return f"transform(array({key}), sought -> {search})[0]"
 
 
+def _kept_and_carried(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, str],
+    keep: str,
+    is_cut: str,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep with their sums inside the slice, and the `_carried_amounts` of all rows.
+
+    Beside the kept rows, only the first row of each slice of a cut group is stored, for its totals.
+    Leading with a hash lets the sort tell slices apart by comparing numbers.
+    """
+    hashed = derive(sliced, _hash=f"xxhash64({', '.join([*by, '_slice'])})")
+    keys = ["_hash", *by, "_slice"]
+    leads = f"{is_cut} AND row_number() OVER ({_window(keys, order)}) = 1"
+    summed = derive(_sum_in_windows(hashed, keys, order, amounts), _leads=leads)
+    few = materialize(summed.where(f"_leads OR ({keep})").drop("_hash"))
+    totals = {name: f"{name}_total" for name in amounts}
+    return few.where(keep).drop("_leads"), _carried_amounts(few.where("_leads"), by, totals)
+
+
 def _carried_amounts(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """For each slice of a cut group, what the slices before it and all its slices hold."""
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}

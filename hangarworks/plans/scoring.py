@@ -106,7 +106,7 @@ def _scored_warehouse(spark: SparkSession, raw_folder: str) -> Warehouse:
 def _scores(spark: SparkSession, raw_folder: str, which: str) -> DataFrame:
     model = ModelFolder(spark, raw_folder).load().model
     fleet = FleetPreview(spark, raw_folder)
-    return model.score(build_features(fleet, which), like=fleet.event_keys())
+    return model.score(build_features(fleet, which, rare=which == IS_OPEN), like=fleet.event_keys())
 
 
 def _held_out_scores(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from threading import Lock
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import quote, quote_plus, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,9 @@ _EMPTY_NAME = "~"
 _ADDITION = " ++ "
 _CONTENTS_FILE = re.compile(r"contents-(\d+)\.json")
 
+# The metadata of a `load_id` column that is the same in all rows.
+_ONLY_VALUE = "only_value"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job has moved loads that a write was to replace. Nothing changed; write again."""
@@ -145,7 +148,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, load: str = WHOLE) -> int:
         """Make `rows` all that a load and its additions hold. Returns their number."""
-        rows = derive(rows, load_id=literal(load))
+        rows = derive(rows, load_id=literal(load)).withMetadata("load_id", {_ONLY_VALUE: load})
         return self.replace_loads(table, rows, self.loads(table, load))
 
     def add(self, table: Table, rows: DataFrame, part: str) -> int:
@@ -229,18 +232,28 @@ class Warehouse:
             self._switch(table, written, set(loads), copied=set(loads.values()))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
-        """Write the rows to new folders. Returns the folder of each load, and the row count."""
+        """Write the rows to new folders. Returns the folder of each load, and the row count.
+
+        Rows that are known to be of one load go straight to its folder, without a sort by load.
+        """
+        into = rows.schema["load_id"].metadata.get(_ONLY_VALUE)
+        by_load = ["load_id"] if into is None else []
         shaped = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()),
-            f"IF(load_id = '', '{_EMPTY_NAME}', url_encode(load_id)) AS load_id",
+            *(f"IF({x} = '', '{_EMPTY_NAME}', url_encode({x})) AS {x}" for x in by_load),
         )
         if table.key:
             shaped = derive(shaped, **{DIGEST: content_digest(table.stored_columns)})
         counted = Observation()
         shaped = shaped.observe(counted, F.expr("count(1) AS n_rows"))
         if table.sorted_by:
-            shaped = shaped.sortWithinPartitions("load_id", table.sorted_by)
+            shaped = shaped.sortWithinPartitions(*by_load, table.sorted_by)
         folder = f"rows/write={uuid.uuid4().hex}"
+        if into is not None:
+            folder = f"{folder}/load_id={_encode(into)}"
+            shaped.write.parquet(self._path(table, folder))
+            n_rows = counted.get["n_rows"]
+            return {into: folder} if n_rows else {}, n_rows
         shaped.write.partitionBy("load_id").parquet(self._path(table, folder))
         written = {
             _decode(name.removeprefix("load_id=")): f"{folder}/{name}"
@@ -312,7 +325,10 @@ class Warehouse:
             return literal_frame(self.spark, columns).limit(0)
         reader = self.spark.read.schema(ddl(columns | {"write": "string"}))
         rows = reader.option("basePath", self._path(table, "rows")).parquet(*paths).drop("write")
-        return derive(rows, load_id=f"url_decode(replace(load_id, '{_EMPTY_NAME}'))")
+        # Decoding is paid for row by row, and most rows are in loads with plain names.
+        is_encoded = " OR ".join(f"contains(load_id, '{mark}')" for mark in ("%", "+", _EMPTY_NAME))
+        decoded = f"url_decode(replace(load_id, '{_EMPTY_NAME}'))"
+        return derive(rows, load_id=f"IF({is_encoded}, {decoded}, load_id)")
 
     def _superseded(self, table: Table, contents: _Contents) -> DataFrame:
         reader = self.spark.read.schema(f"{table.key} {table.columns[table.key]}, load_id string")
@@ -356,5 +372,10 @@ def best_per_batch(table: Table, rows: DataFrame, n_rows: int = 0) -> DataFrame:
     return single.unionByName(keep_greatest(rivals, table.key, table.precedence, within))
 
 
+def _encode(load: str) -> str:
+    """The name that `url_encode` and a partitioned write give a load's folder."""
+    return quote(quote_plus(load, "*").replace("~", "%7E"), "+") or _EMPTY_NAME
+
+
 def _decode(folder_name: str) -> str:
     return unquote_plus(unquote(folder_name).replace(_EMPTY_NAME, ""))

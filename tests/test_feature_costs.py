@@ -1,15 +1,19 @@
 """What building and refreshing features shuffles and sorts. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hangarworks.ingest.preview import FleetPreview
-from hangarworks.jobs import feature_table
+from hangarworks.jobs import feature_table, score
 from hangarworks.model.features import build_features
+from hangarworks.model.store import ModelFolder
+from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
 from hangarworks.operators.lookup import look_up
 from hangarworks.plans.scratch import seeded_warehouse
 from hangarworks.plans.updates import refresh_features_after_updates
 from hangarworks.session import BROADCAST_LIMIT_SETTING, MIN_SLICE_ROWS_SETTING, temporary_settings
+from hangarworks.sources.tables import FACT_EVENTS, SCORED_EVENTS
 from tests.fleets import LOOKUPS, SCHEMAS, aircraft, component, event, write_table
 from tests.support import assert_matches, expected, final_plan, shuffled_rows, tuples
 
@@ -79,3 +83,42 @@ def test_the_history_of_many_components_is_shuffled_once_and_never_copied(
     assert "event_id" not in copied
     assert len(wanted) <= shuffled_rows(features, "hours_since_overhaul") < N_EVENTS
     assert tuples(features) == wanted
+
+
+def test_scoring_reads_the_history_once_and_sorts_only_components_with_open_events(
+    spark, busy_fleet, odd_data, monkeypatch
+):
+    warehouse = seeded_warehouse(spark, busy_fleet)
+    events = derive(warehouse.events(), status="IF(event_id LIKE 'E%0_', 'Open', 'Closed')")
+    warehouse.replace(FACT_EVENTS, events, *warehouse.loads(FACT_EVENTS))
+    columns = ("event_id", "component_class", "prior_event_count")
+    wanted = tuples(build_features(warehouse).where("status = 'Open'"), *columns)
+    steps, checkpoint = [], type(events).checkpoint
+    monkeypatch.setattr(type(events), "checkpoint", lambda x: steps.append(x) or checkpoint(x))
+    score.score_open_events(warehouse, ModelFolder(spark, odd_data))
+    assert tuples(warehouse.read(SCORED_EVENTS), *columns) == wanted != []
+    history_files = set(warehouse.events().inputFiles())
+    (sort,) = (x for x in steps if "event_id" in x.columns and history_files <= {*x.inputFiles()})
+    assert final_plan(sort).count("FileScan parquet [event_id") == 1
+    assert shuffled_rows(sort, "opened_at") < N_EVENTS * 3 / 4
+
+
+@pytest.mark.parametrize("load", ["", "plain", "a b+c/~*%=é"])
+def test_one_load_is_written_without_a_sort_by_load(spark, odd_data, warehouse, monkeypatch, load):
+    events = materialize(FleetPreview(spark, odd_data).events())
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    def folders():
+        return {path.split("/")[-2] for path in warehouse.events().inputFiles()}
+
+    warehouse.replace_loads(FACT_EVENTS, derive(events, load_id=f"'{load}'"), [])
+    partitioned = folders()
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert warehouse.replace(FACT_EVENTS, events, load) == events.count()
+    assert plans[0].startswith("Sort [opened_at")
+    assert folders() == partitioned
+    assert set(tuples(warehouse.stored_rows(FACT_EVENTS), "load_id")) == {(load,)}
