@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
-from hangarworks.domain import IS_FINISHED
+from hangarworks.domain import IS_FINISHED, IS_OPEN
 from hangarworks.functions.dates import time_literal
 from hangarworks.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from hangarworks.operators.frames import summarize
@@ -14,6 +14,8 @@ from hangarworks.operators.lineage import materialize_measuring
 
 TRAINING_MONTHS = 24
 
+_USEFUL = {"event_id", "opened_at", LABEL, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES}
+
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -90,7 +92,21 @@ class TimeSplit:
 
 def split_by_time(features: DataFrame) -> TimeSplit:
     """Hold out all but the first two years of the events whose outcome is known."""
-    useful = {"event_id", "opened_at", LABEL, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES}
-    labelled = features.where(IS_FINISHED).drop(*set(features.columns) - useful)
+    labelled = features.where(IS_FINISHED).drop(*set(features.columns) - _USEFUL)
     labelled, measured = materialize_measuring(labelled, start="string(min(opened_at))")
-    return TimeSplit(labelled, measured["start"] and datetime.fromisoformat(measured["start"]))
+    return _starting_at(labelled, **measured)
+
+
+def split_with_open_events(features: DataFrame) -> tuple[TimeSplit, DataFrame]:
+    """`split_by_time`, and the open events with the same columns, from one run of the features."""
+    rows = features.where(f"({IS_FINISHED}) OR {IS_OPEN}")
+    rows, measured = materialize_measuring(
+        rows.drop(*set(features.columns) - _USEFUL - {"status"}),
+        start=f"string(min(IF({IS_FINISHED}, opened_at, NULL)))",
+    )
+    labelled, still_open = (rows.where(which).drop("status") for which in (IS_FINISHED, IS_OPEN))
+    return _starting_at(labelled, **measured), still_open
+
+
+def _starting_at(labelled: DataFrame, start: str | None) -> TimeSplit:
+    return TimeSplit(labelled, start and datetime.fromisoformat(start))

@@ -40,16 +40,32 @@ class TreeBlocks:
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
         self._pending: list[tuple[Forks, np.ndarray]] = []
         self._has_trees = False
+        self._levels: list[np.ndarray] = []
 
     def sums(self, forks: Forks, depth: int) -> np.ndarray:
         """Row counts and sums of targets, each by place at this depth, input, bin and label.
 
         The first tree's target is the label as -1 or 1, a later one's the log loss's descent.
+
+        A tree's depths must be asked for in order. Only the rows of a fork's smaller child are
+        summed, as the other child has the rest of their parent's sums. The root's counts are the
+        same in every tree, so they are taken once.
         """
-        of_part = partial(_sums, self._sizes, self._pending, self._has_trees, forks, depth)
+        smaller = _smaller_children(self._levels[depth - 1], forks) if depth else None
+        is_counted = depth > 0 or not self._levels
+        of_part = partial(
+            _sums, self._sizes, self._pending, self._has_trees, forks, depth, smaller, is_counted
+        )
         total = self._cached[-1].mapPartitions(of_part).reduce(np.add)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
+        if not is_counted:
+            total[0] = self._levels[0][0]
+        for child in (place - 2**depth for place in smaller or ()):
+            rest = self._levels[depth - 1][:, child // 2] - total[:, child]
+            # Rounding must leave nothing in an empty bin, where it would decide between equal cuts.
+            total[:, child ^ 1] = np.where(rest[0] > 0, rest, 0)
+        self._levels[depth:] = [total]
         return total
 
     def add_tree(self, forks: Forks, values: np.ndarray) -> None:
@@ -81,10 +97,25 @@ def _unpack(n_inputs: int, kind: np.dtype, row: tuple[bytes]) -> Block:
     return columns[:-1], columns[-1], np.zeros(columns.shape[1])
 
 
+def _smaller_children(sums: np.ndarray, forks: Forks) -> list[int]:
+    """For each fork at the depth of these sums, the place of the child with fewer rows."""
+    places = []
+    for place, counts in enumerate(sums[0].sum(-1), sums.shape[1]):
+        if place in forks:
+            feature, goes_right = forks[place]
+            of_bin = counts[feature, : len(goes_right)]
+            places.append(2 * place + int(2 * of_bin[goes_right].sum() < of_bin.sum()))
+    return places
+
+
 def _places(bins: np.ndarray, forks: Forks) -> np.ndarray:
+    """Comparing bins with the few at which a fork changes sides is faster than looking them up."""
     places = np.ones(bins.shape[1], np.min_scalar_type(2 * max(forks, default=0) + 1))
     for place, (feature, goes_right) in sorted(forks.items()):
-        places += (places == place) * (place + goes_right).astype(places.dtype).take(bins[feature])
+        is_right = np.full(len(places), goes_right[0])
+        for last in np.flatnonzero(goes_right[:-1] != goes_right[1:]).tolist():
+            is_right ^= bins[feature] > last
+        places += (places == place) * (places + is_right)
     return places
 
 
@@ -101,6 +132,8 @@ def _sums(
     has_trees: bool,
     forks: Forks,
     depth: int,
+    only: Sequence[int] | None,
+    is_counted: bool,
     blocks: Iterable[Block],
 ) -> Iterator[np.ndarray]:
     """One task's share of `TreeBlocks.sums`. Counting two inputs at a time halves the work."""
@@ -108,14 +141,19 @@ def _sums(
     pairs = [(first, len(sizes) - 1 - first) for first in range((len(sizes) + 1) // 2)]
     tables = {(a, b): np.zeros((2, 2 * width, 2, sizes[a], sizes[b])) for a, b in pairs}
     for block in blocks:
+        places = _places(block[0], forks)
+        if only is not None:
+            chosen = np.flatnonzero(np.any([places == place for place in only], axis=0))
+            places, *block = (part.take(chosen, axis=-1) for part in (places, *block))
         bins, labels, margins = _with_trees(pending, block)
         signs = 2.0 * labels - 1
         targets = 4 * signs / (1 + np.exp(2 * signs * margins)) if has_trees else signs
-        groups = 2 * _places(bins, forks).astype(np.int32) + labels
+        groups = 2 * places.astype(np.int32) + labels
         for (a, b), table in tables.items():
             cells = ((groups * sizes[a] + bins[a]) * sizes[b] + bins[b]).astype(np.intp)
             counts, totals = table.reshape(2, -1)
-            counts += np.bincount(cells, minlength=counts.size)
+            if is_counted:
+                counts += np.bincount(cells, minlength=counts.size)
             totals += np.bincount(cells, targets, totals.size)
     sums = np.zeros((2, width, len(sizes), max(sizes), 2))
     for (a, b), table in tables.items():

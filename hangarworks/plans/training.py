@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarworks.domain import IS_OPEN
 from hangarworks.ingest.preview import FleetPreview
 from hangarworks.jobs import refresh, train
 from hangarworks.model import backtest, features
@@ -11,7 +10,7 @@ from hangarworks.model.drift import feature_drift
 from hangarworks.model.encoding import encode_terms, learn_encoding
 from hangarworks.model.linear import TERM_COLUMNS
 from hangarworks.model.logistic import fit_logistic
-from hangarworks.model.split import split_by_time
+from hangarworks.model.split import split_by_time, split_with_open_events
 from hangarworks.operators.frames import derive, literal_frame
 from hangarworks.plans.scratch import empty_model_folder, empty_warehouse, seeded_warehouse
 from hangarworks.sources.raw import RawFolder
@@ -61,12 +60,11 @@ def train_boosted_model(spark: SparkSession, raw_folder: str) -> DataFrame:
 def boosted_global_drivers(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The open events with their scores from trees, and the trees' four most important features."""
     columns = {"event_id": "string", "risk_score": "double", "top_drivers_json": "string"}
-    rows = _features(spark, raw_folder)
-    split = split_by_time(rows)
+    split, still_open = split_with_open_events(_features(spark, raw_folder))
     encoding = learn_encoding(split.train)
     if not encoding.has_both_labels:
         return literal_frame(spark, columns)
-    scored = fit_boosted(split.train, encoding).score(rows.where(IS_OPEN), like=split.labelled)
+    scored = fit_boosted(split.train, encoding).score(still_open)
     return derive(scored, top_drivers_json="to_json(drivers)").selectExpr(*columns)
 
 
@@ -79,15 +77,14 @@ def score_with_saved_model(spark: SparkSession, raw_folder: str) -> DataFrame:
         "n_unseen_levels": "int",
         "model_version": "int",
     }
-    rows = _features(spark, raw_folder)
-    split = split_by_time(rows)
+    split, still_open = split_with_open_events(_features(spark, raw_folder))
     encoding = learn_encoding(split.train)
     if not encoding.has_both_labels:
         return literal_frame(spark, columns)
     models = empty_model_folder(spark)
     models.save(fit_logistic(split.train, encoding), train.describe_training(encoding))
     stored = models.load()
-    scored = stored.model.score(rows.where(IS_OPEN), like=split.labelled)
+    scored = stored.model.score(still_open)
     return derive(scored, model_version=f"{stored.version:d}").selectExpr(*columns)
 
 

@@ -1,16 +1,18 @@
 """What a pass over the training rows costs. All rows are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from hangarworks.model import logistic
+from hangarworks.model import logistic, tree_blocks
 from hangarworks.model.boosted import BoostedModel, fit_boosted
 from hangarworks.model.encoding import evenly_split, learn_encoding
 from hangarworks.operators.frames import derive
 from hangarworks.operators.lineage import materialize
+from hangarworks.plans import training
 from hangarworks.session import MIN_SLICE_ROWS_SETTING, temporary_settings
-from tests.support import assert_same_rows, shuffled_rows, tuples
+from tests.support import assert_same_rows, expected, shuffled_rows, tuples
 
 N_TAILS = 499
 
@@ -81,3 +83,35 @@ def test_many_rows_are_packed_without_a_vector_for_each(train, monkeypatch):
     rows = derive(train, exceeds_48h="int(hours_since_overhaul > 15)")
     model = fit_boosted(rows, learn_encoding(rows), maxIter=1, maxDepth=1)
     assert model.global_drivers()[0] == ("hours_since_overhaul", 1.0)
+
+
+@pytest.mark.parametrize("query", ["boosted_global_drivers", "score_with_saved_model"])
+def test_scoring_after_a_fit_does_not_sort_the_history_again(spark, odd_data, query):
+    scored = getattr(training, query)(spark, odd_data)
+    assert shuffled_rows(scored, "opened_at") == 0
+    events = expected(odd_data, "ingest_events").to_pylist()
+    still_open = sorted((row["event_id"],) for row in events if row["status"] == "Open")
+    assert tuples(scored, "event_id") == still_open != []
+
+
+def test_below_the_root_only_the_rows_of_smaller_children_are_summed(spark, monkeypatch):
+    n_summed, of_part = spark.sparkContext.accumulator(0), tree_blocks._sums
+
+    def counting(*arguments):
+        for sums in of_part(*arguments):
+            n_summed.add(int(sums[0, :, 0].sum()))
+            yield sums
+
+    monkeypatch.setattr(tree_blocks, "_sums", counting)
+    rows = spark.range(1000).selectExpr("id % 10 AS a", "id % 7 AS b", "int(id % 3 = 0) AS label")
+    blocks = tree_blocks.TreeBlocks(rows, [np.arange(9), np.arange(6)])
+    forks = {1: (0, np.arange(10) != 4)}
+    blocks.sums({}, 0)
+    sums = blocks.sums(forks, 1)
+    blocks.close()
+    wanted = np.zeros_like(sums)
+    for *bins, label in rows.collect():
+        for feature, number in enumerate(bins):
+            wanted[:, int(bins[0] != 4), feature, number, label] += (1, 2 * label - 1)
+    assert np.array_equal(sums, wanted)
+    assert n_summed.value == 1000 + 100
